@@ -12,9 +12,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacekeeper.cluster.scratch import materialized
+
 # The joined rows that one task may be left with before their key is cut into slices.
 ROWS_PER_SLICE = 100_000
 
+# The dimension rows that each fact of a key may be tried against before a sweep is cheaper.
+LOOKUP_ROWS_PER_KEY = 32
+
 # A stream can't be searched for heavy keys in advance, so each of its keys gets this many slices.
 STREAM_SLICES = 32
 
@@ -26,6 +31,14 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Use every task for rows that are about to multiply.
+
+    Spark sizes tasks by their input and would leave all of the output to a few of them.
+    """
+    return rows.repartition(shuffle_width(rows), *by)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """True if Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -33,37 +46,41 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(dimension, on, how)`` for skewed facts and a dimension with few rows per key.
 
-    A dimension that passes the size check is left for Spark to broadcast. Otherwise the facts of
-    each heavy key are dealt into slices by their content, so a retried task deals them alike, and
-    only those keys' dimension rows are copied. Equal rows share a slice: merge them beforehand.
+    The dimension is broadcast if it passes the size check, or if a table that it is known to be
+    ``no_larger_than`` does. Otherwise the facts of each heavy key are dealt into slices, and only
+    those keys' dimension rows are copied to each. A fact's slice follows from the partition it is
+    in, which a retried task finds unchanged.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops facts and cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
-        return facts.join(dimension, keys, how)
+    if fits_broadcast(dimension if no_larger_than is None else no_larger_than):
+        return facts.join(F.broadcast(dimension), keys, how)
     if facts.isStreaming:
         sides = [side.withColumn(_SLICES, F.lit(STREAM_SLICES)) for side in (facts, dimension)]
     else:
         heavy = _heavy_keys(facts.groupBy(*keys).count(), keys, F.col("count"))
         sides = [_with_slices(side, heavy, keys) for side in (facts, dimension)]
-    return _dealt(sides[0]).join(_copied(sides[1]), [*keys, _SLICE], how).drop(_SLICE)
+    dealt = _dealt(sides[0], F.spark_partition_id())
+    return dealt.join(_copied(sides[1]), [*keys, _SLICE], how).drop(_SLICE)
 
 
 def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join with many rows per key on both sides, whose output dwarfs its inputs.
 
-    Spark sizes tasks by their input and would leave all of that output to a few of them. Here
     ``left`` is spread over the full shuffle width, and keys are sliced by the rows they yield.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    width = shuffle_width(left)
     if fits_broadcast(right):
-        return left.repartition(width, *left.columns).join(F.broadcast(right), keys)
+        return spread(left, *left.columns).join(F.broadcast(right), keys)
     sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("is_left"))
     )
@@ -71,24 +88,32 @@ def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataF
         (F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))).alias("pairs")
     )
     heavy = _heavy_keys(sizes, keys, F.col("pairs"))
-    dealt = _dealt(_with_slices(left, heavy, keys)).repartition(width, *keys, _SLICE)
-    copied = _copied(_with_slices(right, heavy, keys)).repartition(width, *keys, _SLICE)
+    dealt = spread(_dealt(_with_slices(left, heavy, keys), F.hash(*left.columns)), *keys, _SLICE)
+    copied = spread(_copied(_with_slices(right, heavy, keys)), *keys, _SLICE)
     return dealt.join(copied, [*keys, _SLICE]).drop(_SLICE)
 
 
+def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """Part a table into the keys with few enough rows to be looked up, and the rest, if any."""
+    crowded = materialized(rows.groupBy(key).count().where(F.col("count") > LOOKUP_ROWS_PER_KEY))
+    if crowded.isEmpty():
+        return rows, None
+    return lookup(rows, crowded, key, "left_anti"), lookup(rows, crowded, key, "left_semi")
+
+
 def suffixed(rows: DataFrame, suffix: str, keep: str | None = None) -> DataFrame:
     """One side of a self-join: every column but ``keep`` is renamed to ``<name>_<suffix>``."""
     return rows.toDF(*(name if name == keep else f"{name}_{suffix}" for name in rows.columns))
 
 
 def replicate(rows: DataFrame, copies: str) -> DataFrame:
-    """Turn each row into as many rows as its column ``copies`` says, over as many tasks as need be."""
+    """Turn each row into as many as its column ``copies`` says, in several tasks if need be."""
     batches = rows.where(F.col(copies) > 0).withColumn(
         "_done", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(ROWS_PER_SLICE)))
     )
     in_batch = F.least(F.col(copies) - F.col("_done"), F.lit(ROWS_PER_SLICE)).cast("int")
     return (
-        batches.repartition(shuffle_width(rows), *batches.columns)
+        spread(batches, *batches.columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_batch)))
         .drop(copies, "_done", "_copy")
     )
@@ -103,7 +128,7 @@ def _heavy_keys(sizes: DataFrame, keys: list[str], work: Column) -> DataFrame:
     width = shuffle_width(sizes)
     slices = F.least(F.ceil(work / ROWS_PER_SLICE), F.lit(width)).cast("int")
     heaviest = sizes.where(work > ROWS_PER_SLICE).orderBy(work.desc(), *keys).limit(width)
-    return heaviest.select(*(F.col(key).alias(f"_heavy_{key}") for key in keys), slices.alias(_SLICES))
+    return heaviest.select(*keys, slices).toDF(*(f"_heavy_{key}" for key in keys), _SLICES)
 
 
 def _with_slices(rows: DataFrame, heavy: DataFrame, keys: list[str]) -> DataFrame:
@@ -113,9 +138,8 @@ def _with_slices(rows: DataFrame, heavy: DataFrame, keys: list[str]) -> DataFram
     )
 
 
-def _dealt(rows: DataFrame) -> DataFrame:
-    chosen = F.pmod(F.xxhash64(*rows.columns), F.col(_SLICES)).cast("int")
-    return rows.withColumn(_SLICE, chosen).drop(_SLICES)
+def _dealt(rows: DataFrame, lot: Column) -> DataFrame:
+    return rows.withColumn(_SLICE, F.pmod(lot, F.col(_SLICES))).drop(_SLICES)
 
 
 def _copied(rows: DataFrame) -> DataFrame:

@@ -35,13 +35,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Like ``checkpointed``, but through a Parquet table, so that Spark knows the true size.
 
     Spark's guess at the size of a join is the product of its inputs. Writing the result out
-    replaces the guess with a measurement, which decides whether it may be broadcast.
+    replaces the guess with a measurement, which decides whether it may be broadcast. A job that
+    never ends should name a ``folder`` in a draft of its own, so that such tables don't pile up.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark).new_temporary('table').path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = folder or shared_folder(spark).new_temporary("table") / "rows"
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)

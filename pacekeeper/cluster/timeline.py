@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pacekeeper.cluster.joins import lookup, split_crowded
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.dates import HOUR, epoch_micros
 
 
@@ -76,18 +78,30 @@ def with_previous(rows: DataFrame, column: str, *, keys: Sequence[str], time: st
 
 
 def as_of_join(
-    events: DataFrame, states: DataFrame, column: str, *, keys: Sequence[str], time: str
+    events: DataFrame, states: DataFrame, column: str, *, key: str, time: str
 ) -> DataFrame:
     """Give each event the ``column`` of its key's latest state at or before the event's time.
 
-    Both tables have ``keys`` and ``time``, and a key has one state per time. An event that no
-    state precedes gets null.
+    Both tables have ``key`` and ``time``, and a key has one state per time. Events whose state is
+    missing or null drop out. The events of a key with few states are simply tried against each;
+    only those of a key with many are sorted into one timeline with them.
     """
-    changes = states.select(*keys, time, F.struct(time, column).alias("_state"))
-    timeline = events.unionByName(changes, allowMissingColumns=True)
-    in_force = with_running(
-        timeline, "_in_force", F.max, F.col("_state"), keys=keys, position=epoch_micros(time)
+    few, many = split_crowded(materialized(states.select(key, time, column)), key)
+    until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
+    periods = few.select(key, column, F.col(time).alias("_from"), until.alias("_until"))
+    not_over = F.col("_until").isNull() | (F.col(time) < F.col("_until"))
+    joined = (
+        lookup(events, periods.where(F.col(column).isNotNull()), key)
+        .where((F.col(time) >= F.col("_from")) & not_over)
+        .select(*events.columns, column)
     )
-    return in_force.where(F.col("_state").isNull()).select(
-        *events.columns, F.col("_in_force")[column].alias(column)
+    if many is None:
+        return joined
+    timeline = lookup(events, many.select(key).distinct(), key, "left_semi").unionByName(
+        many.select(key, time, F.struct(time, column).alias("_state")), allowMissingColumns=True
     )
+    swept = with_running(
+        timeline, "_latest", F.max, F.col("_state"), keys=[key], position=epoch_micros(time)
+    ).withColumn(column, F.col("_latest")[column])
+    is_matched_event = F.col("_state").isNull() & F.col(column).isNotNull()
+    return joined.union(swept.where(is_matched_event).select(*joined.columns))

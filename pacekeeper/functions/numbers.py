@@ -33,6 +33,11 @@ def at_least_share(part: Column, whole: Column, share: Fraction) -> Column:
     return part.cast("bigint") * share.denominator >= whole.cast("bigint") * share.numerator
 
 
+def add_known(one: str, other: str) -> Column:
+    """The sum of the two columns that aren't null; null only if both are."""
+    return F.coalesce(F.col(one) + F.col(other), one, other)
+
+
 def whole_number(text: Column) -> Column:
     """Read text as a 64-bit integer; null if it is no number or too large."""
     return text.try_cast("bigint")

@@ -43,11 +43,12 @@ def campaign_contracts(monitor_output: DataFrame) -> DataFrame:
 
 def monthly_targets(monitor_output: DataFrame, custom_targets: DataFrame) -> DataFrame:
     """Each monitored campaign's ``target``: the analyst's, or else the greatest on its rows."""
+    overrides = one_per_campaign(custom_targets, "custom_target", "custom_targets")
     return (
         monitor_output.dropna(subset="campaign")
         .groupBy("campaign")
         .agg(F.max("delivery_target").alias("standard_target"))
-        .join(one_per_campaign(custom_targets, "custom_target", "custom_targets"), "campaign", "left")
+        .join(overrides, "campaign", "left")
         .select("campaign", F.coalesce("custom_target", "standard_target").alias("target"))
     )
 

@@ -1,7 +1,7 @@
 """Read the audit log of campaign edits, and relate the edits to delivery.
 
-A campaign can be heavy in edits as well as in hits. Both are therefore laid on one timeline and
-swept once, never joined to each other by time range.
+Most campaigns have a handful of edits, against which each hit is simply tried. A campaign that is
+heavy in edits as well as in hits has both laid on one timeline, which is swept once.
 """
 
 from datetime import date
@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.joins import lookup
-from pacekeeper.cluster.scratch import checkpointed
+from pacekeeper.cluster.joins import lookup, split_crowded
+from pacekeeper.cluster.scratch import checkpointed, materialized
 from pacekeeper.cluster.timeline import as_of_join, latest_per, with_previous, with_running
 from pacekeeper.functions import clauses
 from pacekeeper.functions.dates import WEEK, epoch_micros, floor_div, wall_clock
@@ -43,7 +43,8 @@ def rule_versions(changes: DataFrame) -> DataFrame:
     An edit that leaves the text as it was starts no version.
     """
     edits = with_previous(rule_changes(changes), "new_value", keys=["campaign"], time="changed_ts")
-    is_new = F.col("previous").isNull() | ~F.col("new_value").eqNullSafe(F.col("previous.new_value"))
+    previous = F.col("previous")
+    is_new = previous.isNull() | ~F.col("new_value").eqNullSafe(previous["new_value"])
     starts = with_datediff(edits.where(is_new), "new_value").select(
         "campaign", "change_id", F.col("changed_ts").alias("valid_from"), "datediff_value"
     )
@@ -77,32 +78,44 @@ def threshold_changes(changes: DataFrame) -> DataFrame:
 
 def change_effects(changes: DataFrame, hits: DataFrame, span: int = WEEK) -> DataFrame:
     """Each threshold change with the distinct sessions in the ``span`` before and after it."""
-    moves = checkpointed(threshold_changes(changes))
-    is_after = F.col("is_after")
-    period_starts = moves.select("change_id", "campaign", "changed_ts").withColumn(
-        "is_after", F.explode(F.lit([False, True]))
-    )
-    probes = period_starts.withColumn(
-        "at", epoch_micros("changed_ts") - F.when(is_after, 0).otherwise(span)
-    ).drop("changed_ts")
-    steps = _session_steps(lookup(hits, campaign_names(moves), "campaign", "left_semi"), span)
+    moves = materialized(threshold_changes(changes))
+    timed = countable_hits(hits).where(F.col("hit_ts").isNotNull())
+    timed = timed.select("campaign", "session_key", epoch_micros("hit_ts").alias("at"))
+    few, many = split_crowded(moves, "campaign")
+    counts = _count_by_lookup(_periods_around(few, span), timed, span)
+    if many is not None:
+        counts = counts.unionByName(_count_by_sweep(_periods_around(many, span), timed, span))
+    is_after, sessions = F.col("is_after"), F.col("sessions")
+    sides = counts.groupBy("change_id").agg(
+        F.max(F.when(~is_after, sessions)).alias("sessions_before"),
+        F.max(F.when(is_after, sessions)).alias("sessions_after"),
+    )
+    return moves.join(sides, "change_id", "left").fillna(0)
+
+
+def _periods_around(moves: DataFrame, span: int) -> DataFrame:
+    """The ``start`` of the period before and of the period after each change."""
+    start = epoch_micros("changed_ts") - F.when(F.col("is_after"), 0).otherwise(span)
+    both = moves.withColumn("is_after", F.explode(F.lit([False, True])))
+    return both.select("change_id", "campaign", "is_after", start.alias("start"))
+
+
+def _count_by_lookup(periods: DataFrame, hits: DataFrame, span: int) -> DataFrame:
+    return (
+        lookup(hits, periods, "campaign")
+        .where((F.col("at") - F.col("start")).between(0, span - 1))
+        .groupBy("change_id", "is_after")
+        .agg(F.count_distinct("session_key").alias("sessions"))
+    )
+
+
+def _count_by_sweep(periods: DataFrame, hits: DataFrame, span: int) -> DataFrame:
+    steps = _session_steps(lookup(hits, campaign_names(periods), "campaign", "left_semi"), span)
+    timeline = periods.withColumnRenamed("start", "at").unionByName(steps, allowMissingColumns=True)
     swept = with_running(
-        probes.unionByName(steps, allowMissingColumns=True),
-        "sessions",
-        F.sum,
-        F.zeroifnull("step"),
-        keys=["campaign"],
-        position=F.col("at"),
-    )
-    counts = (
-        swept.where(F.col("change_id").isNotNull())
-        .groupBy("change_id")
-        .agg(
-            F.max(F.when(~is_after, F.col("sessions"))).alias("sessions_before"),
-            F.max(F.when(is_after, F.col("sessions"))).alias("sessions_after"),
-        )
+        timeline, "sessions", F.sum, F.zeroifnull("step"), keys=["campaign"], position=F.col("at")
     )
-    return moves.join(counts, "change_id")
+    return swept.select("change_id", "is_after", "sessions").dropna()
 
 
 def _session_steps(hits: DataFrame, span: int) -> DataFrame:
@@ -115,10 +128,7 @@ def _session_steps(hits: DataFrame, span: int) -> DataFrame:
     in_order = Window.partitionBy("campaign", "session_key").orderBy("slot")
     opens = F.greatest(F.col("first") - span, F.lag("last").over(in_order)) + 1
     return (
-        countable_hits(hits)
-        .where(F.col("hit_ts").isNotNull())
-        .withColumn("at", epoch_micros("hit_ts"))
-        .groupBy("campaign", "session_key", floor_div(F.col("at"), span).alias("slot"))
+        hits.groupBy("campaign", "session_key", floor_div(F.col("at"), span).alias("slot"))
         .agg(F.min("at").alias("first"), F.max("at").alias("last"))
         .withColumn("opens", opens)
         .selectExpr("campaign", "stack(2, opens, 1, last + 1, -1) as (at, step)")
@@ -130,7 +140,7 @@ def throttle_compliance(hits: DataFrame, changes: DataFrame, audience: DataFrame
     blocked. A check needs the member's age and a rule in force with exactly one sound clause."""
     timed = hits.where(F.col("campaign").isNotNull() & F.col("hit_ts").isNotNull())
     only_clause = F.when(F.size("clauses") == 1, F.get("clauses", 0))
-    throttles = checkpointed(
+    throttles = (
         rule_changes(changes)
         .withColumn("clauses", clauses.clauses("new_value"))
         .select(
@@ -139,21 +149,16 @@ def throttle_compliance(hits: DataFrame, changes: DataFrame, audience: DataFrame
             F.when(clauses.is_evaluable(only_clause), only_clause).alias("clause"),
         )
     )
-    merged = timed.groupBy("campaign", "hit_ts", "member_id").agg(F.count("*").alias("copies"))
     aged = (
-        lookup(merged, birth_dates(audience), "member_id")
-        .select("campaign", "hit_ts", "copies", F.datediff("hit_ts", "date_of_birth").alias("age"))
+        lookup(timed.where(F.col("member_id").isNotNull()), birth_dates(audience), "member_id")
+        .select("campaign", "hit_ts", F.datediff("hit_ts", "date_of_birth").alias("age"))
         .where(F.col("age") >= 0)
     )
-    admitted = clauses.admits(F.col("clause"), F.col("age"))
+    blocked = ~clauses.admits(F.col("clause"), F.col("age"))
     checked = (
-        as_of_join(aged, throttles, "clause", keys=["campaign"], time="hit_ts")
-        .where(F.col("clause").isNotNull())
+        as_of_join(aged, throttles, "clause", key="campaign", time="hit_ts")
         .groupBy("campaign")
-        .agg(
-            F.sum("copies").alias("checked_hits"),
-            F.sum(F.when(~admitted, F.col("copies"))).alias("violations"),
-        )
+        .agg(F.count("*").alias("checked_hits"), F.count_if(blocked).alias("violations"))
     )
     totals = timed.groupBy("campaign").agg(F.count("*").alias("hit_rows"))
     return totals.join(checked, "campaign", "left").fillna(0)

@@ -1,5 +1,8 @@
 """Campaigns that draw on the same sessions, and how to share those sessions out."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -7,21 +10,58 @@ from pyspark.sql import functions as F
 
 from pacekeeper.cluster.components import component_roots
 from pacekeeper.cluster.joins import fan_out, lookup, suffixed
-from pacekeeper.cluster.scratch import checkpointed, materialized
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.numbers import at_least_share
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
-from pacekeeper.operators.delivery import campaign_sessions
+from pacekeeper.operators.delivery import countable_hits
 
-# A session with more campaigns than this is probably a kiosk. The number affects speed only.
-WIDE_SESSION = 32
+# A session with more hits than this is handled as a kiosk's. The number affects speed only.
+KIOSK_HITS = 32
 
 _PAIR = ["campaign_a", "campaign_b"]
+_MEMBERSHIP = ["campaign", "session_key"]
+
+
+@dataclass(frozen=True)
+class Sessions:
+    """Which campaigns each session met, in the most compact form that is safe.
+
+    ``mixes`` has a row per distinct set of ``campaigns`` among ordinary sessions, under the key of
+    one of them and with their number as ``weight``. No such set is longer than ``KIOSK_HITS``.
+    A kiosk's session may meet any number of campaigns, so ``kiosks`` keeps a row for each.
+    """
+
+    mixes: DataFrame
+    kiosks: DataFrame
+
+    @classmethod
+    def of(cls, hits: DataFrame) -> Sessions:
+        """Summarize the hits that have a campaign and a session."""
+        rows = countable_hits(hits).select(*_MEMBERSHIP)
+        busy = materialized(rows.groupBy("session_key").count().where(F.col("count") > KIOSK_HITS))
+        mixes = (
+            lookup(rows, busy, "session_key", "left_anti")
+            .groupBy("session_key")
+            .agg(F.sort_array(F.collect_set("campaign")).alias("campaigns"))
+            .groupBy("campaigns")
+            .agg(F.min("session_key").alias("session_key"), F.count("*").alias("weight"))
+        )
+        kiosks = lookup(rows, busy, "session_key", "left_semi").distinct()
+        return cls(materialized(mixes), materialized(kiosks))
+
+    def memberships(self) -> DataFrame:
+        """A row per campaign and session, with the ``weight`` of sessions that it stands for."""
+        ordinary = self.mixes.withColumn("campaign", F.explode("campaigns")).drop("campaigns")
+        return ordinary.unionByName(self.kiosks.withColumn("weight", F.lit(1)))
+
+    def per_campaign(self) -> DataFrame:
+        """Each campaign's number of ``sessions``."""
+        return self.memberships().groupBy("campaign").agg(F.sum("weight").alias("sessions"))
 
 
 def campaign_overlap(hits: DataFrame, min_shared: int) -> DataFrame:
     """Pairs of campaigns with at least ``min_shared`` sessions in common, and their overlap."""
-    sessions = checkpointed(campaign_sessions(hits))
-    pairs = _overlaps(sessions, min_shared)
+    pairs = _overlaps(Sessions.of(hits), min_shared)
     return pairs.withColumn("overlap", F.col("shared_sessions") / F.col("either")).drop("either")
 
 
@@ -30,80 +70,79 @@ def competing_groups(hits: DataFrame, min_shared: int, min_overlap: Fraction) ->
 
     A group is named after its first campaign.
     """
-    sessions = checkpointed(campaign_sessions(hits))
+    sessions = Sessions.of(hits)
     links = _overlaps(sessions, min_shared).where(
         at_least_share(F.col("shared_sessions"), F.col("either"), min_overlap)
     )
     roots = component_roots(links, *_PAIR).toDF("campaign", "root")
-    group_name = F.coalesce("root", "campaign").alias("group_name")
-    campaigns = sessions.select("campaign").distinct().join(roots, "campaign", "left")
-    campaigns = campaigns.select("campaign", group_name)
+    grouped = lookup(sessions.memberships(), roots, "campaign", "left").withColumn(
+        "group_name", F.coalesce("root", "campaign")
+    )
+    campaigns = grouped.select("campaign", "group_name").distinct()
     sizes = campaigns.groupBy("group_name").agg(F.count("*").alias("group_size"))
     reach = (
-        lookup(sessions, roots, "campaign", "left")
-        .groupBy(group_name)
-        .agg(F.count_distinct("session_key").alias("group_sessions"))
+        grouped.select("group_name", "session_key", "weight")
+        .distinct()
+        .groupBy("group_name")
+        .agg(F.sum("weight").alias("group_sessions"))
     )
     groups = materialized(sizes.join(reach, "group_name"))
     return lookup(campaigns, groups, "group_name").select("campaign", *groups.columns)
 
 
-def _contested(sessions: DataFrame) -> DataFrame:
-    """The rows of sessions with several campaigns, whose number is the session's ``width``."""
-    widths = sessions.groupBy("session_key").agg(F.count("*").alias("width"))
-    return lookup(sessions, widths.where(F.col("width") > 1), "session_key")
-
-
-def _overlaps(sessions: DataFrame, min_shared: int) -> DataFrame:
-    pairs = _shared_sessions(materialized(_contested(sessions)), min_shared)
-    sizes = sessions.groupBy("campaign").agg(F.count("*").alias("sessions"))
+def _overlaps(sessions: Sessions, min_shared: int) -> DataFrame:
+    pairs, sizes = _shared_sessions(sessions, min_shared), materialized(sessions.per_campaign())
     for side in "ab":
         pairs = lookup(pairs, suffixed(sizes, side), f"campaign_{side}")
     either = F.col("sessions_a") + F.col("sessions_b") - F.col("shared_sessions")
-    return pairs.select(*_PAIR, "shared_sessions", "sessions_a", "sessions_b", either.alias("either"))
+    counts = ["shared_sessions", "sessions_a", "sessions_b"]
+    return pairs.select(*_PAIR, *counts, either.alias("either"))
 
 
-def _shared_sessions(contested: DataFrame, min_shared: int) -> DataFrame:
+def _shared_sessions(sessions: Sessions, min_shared: int) -> DataFrame:
     """Exact counts for the pairs that share enough sessions, without pairing up whole kiosks.
 
-    Each campaign holds back its ``min_shared - 1`` widest sessions. Two campaigns with enough in
-    common still meet in the narrowest session they share, which neither can have held back. The
-    held-back sessions are then looked up for just the pairs that met.
+    Each campaign holds back its ``min_shared - 1`` widest kiosk sessions. Two campaigns with
+    enough in common still meet in the narrowest session they share, which neither can have held
+    back. The held-back sessions are then looked up for just the pairs that met.
     """
-    is_wide = F.col("width") > WIDE_SESSION
-    row_key = ["campaign", "session_key"]
-    widest_first = Window.partitionBy("campaign").orderBy(F.desc("width"), "session_key")
-    wide = contested.where(is_wide)
-    held_back = checkpointed(
-        wide.withColumn("place", F.row_number().over(widest_first))
+    kiosks = sessions.kiosks
+    widest_first = Window.partitionBy("campaign").orderBy(F.desc("count"), "session_key")
+    held_back = materialized(
+        lookup(kiosks, kiosks.groupBy("session_key").count(), "session_key")
+        .withColumn("place", F.row_number().over(widest_first))
         .where(F.col("place") < min_shared)
-        .select(*row_key)
+        .select(*_MEMBERSHIP)
     )
-    offered = contested.where(~is_wide).unionByName(wide.join(held_back, row_key, "left_anti"))
-    sides = [suffixed(offered.select(*row_key), side, keep="session_key") for side in "ab"]
-    met = checkpointed(
-        fan_out(*sides, "session_key")
+    offered = kiosks.join(held_back, _MEMBERSHIP, "left_anti")
+    at_kiosks = fan_out(_as_side(offered, "a"), _as_side(offered, "b"), "session_key")
+    met = materialized(
+        sessions.mixes.withColumn("campaign_a", F.explode("campaigns"))
+        .select("campaign_a", F.explode("campaigns").alias("campaign_b"), "weight")
+        .union(at_kiosks.select(*_PAIR, F.lit(1)))
         .where(F.col("campaign_a") < F.col("campaign_b"))
         .groupBy(*_PAIR)
-        .count()
+        .agg(F.sum("weight").alias("weight"))
     )
 
     def held_back_by(holder: str, other: str) -> DataFrame:
-        own = suffixed(held_back, holder, keep="session_key")
-        others = suffixed(wide.select(*row_key), other, keep="session_key")
-        in_question = lookup(met, own, f"campaign_{holder}")
-        shared = in_question.join(others, others.columns, "left_semi")
-        return shared.select(*_PAIR, "session_key")
+        in_question = lookup(met, _as_side(held_back, holder), f"campaign_{holder}")
+        others = _as_side(kiosks, other)
+        return lookup(in_question, others, others.columns).select(*_PAIR, "session_key")
 
     looked_up = held_back_by("a", "b").union(held_back_by("b", "a")).distinct()
     return (
-        met.unionByName(looked_up.select(*_PAIR, F.lit(1).alias("count")))
+        met.union(looked_up.select(*_PAIR, F.lit(1)))
         .groupBy(*_PAIR)
-        .agg(F.sum("count").alias("shared_sessions"))
+        .agg(F.sum("weight").alias("shared_sessions"))
         .where(F.col("shared_sessions") >= min_shared)
     )
 
 
+def _as_side(memberships: DataFrame, side: str) -> DataFrame:
+    return suffixed(memberships, side, keep="session_key")
+
+
 def allocate_sessions(
     hits: DataFrame, targets: DataFrame, passes: int, policy: PacingPolicy = STANDARD_POLICY
 ) -> DataFrame:
@@ -114,32 +153,32 @@ def allocate_sessions(
     A session with a single campaign is never divided, so the passes read only the others.
     """
     goals = materialized(targets.where(F.col("target") > 0))
-    sessions = checkpointed(lookup(campaign_sessions(hits), goals, "campaign", "left_semi"))
-    contested = materialized(_contested(sessions).drop("width"))
-    counts = sessions.groupBy("campaign").agg(F.count("*").alias("sessions"))
-    rates = materialized(goals.join(counts, "campaign").withColumn("admit_rate", F.lit(1.0)))
+    sessions = Sessions.of(lookup(hits, goals, "campaign", "left_semi"))
+    contested = Sessions(sessions.mixes.where(F.size("campaigns") > 1), sessions.kiosks)
+    rates = goals.join(sessions.per_campaign(), "campaign").withColumn("admit_rate", F.lit(1.0))
     wanted = F.col("admit_rate") * (policy.goal_pct / 100) * F.col("target")
+    adjusted = F.least(wanted / F.col("expected_sessions"), F.lit(1.0))
+    claims = materialized(contested.memberships())
     for _ in range(passes):
-        supplied = _with_supply(rates, contested)
-        adjusted = F.least(wanted / F.col("expected_sessions"), F.lit(1.0))
-        rates = materialized(supplied.withColumn("admit_rate", adjusted).select(*rates.columns))
-    return _with_supply(rates, contested)
+        supplied = _with_supply(materialized(rates), claims)
+        rates = supplied.withColumn("admit_rate", adjusted).drop("expected_sessions")
+    return _with_supply(materialized(rates), claims)
 
 
-def _with_supply(rates: DataFrame, contested: DataFrame) -> DataFrame:
+def _with_supply(rates: DataFrame, claims: DataFrame) -> DataFrame:
     """Add the ``expected_sessions`` that each campaign gets under the current rates."""
-    loads = materialized(
-        lookup(contested, rates.select("campaign", "admit_rate"), "campaign")
+    loads = (
+        lookup(claims, rates, "campaign")
         .groupBy("session_key")
         .agg(F.sum("admit_rate").alias("load"))
-        .where(F.col("load") > 1)
+        .where("load > 1")
     )
     divided = (
-        lookup(contested, loads, "session_key")
+        lookup(claims, loads, "session_key", no_larger_than=claims)
         .groupBy("campaign")
-        .agg(F.count("*").alias("divided"), F.sum(1 / F.col("load")).alias("parts"))
+        .agg(F.expr("sum(weight) as divided"), F.expr("sum(weight / load) as parts"))
     )
-    available = F.col("sessions") - F.zeroifnull("divided") + F.zeroifnull("parts")
-    return rates.join(divided, "campaign", "left").select(
-        *rates.columns, (F.col("admit_rate") * available).alias("expected_sessions")
+    available = "sessions - zeroifnull(divided) + zeroifnull(parts)"
+    return rates.join(divided, "campaign", "left").selectExpr(
+        *rates.columns, f"admit_rate * ({available}) as expected_sessions"
     )

@@ -4,7 +4,7 @@ Every count first groups by campaign and session together, which spreads even th
 campaign over all tasks, and only then adds up per campaign.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import lookup
@@ -38,6 +38,18 @@ def campaign_sessions(hits: DataFrame, *details: str) -> DataFrame:
     return countable_hits(hits).select("campaign", "session_key", *details).distinct()
 
 
+def session_periods(hits: DataFrame, period: Column | str, name: str) -> DataFrame:
+    """Per campaign and session key, null included, the sorted days or months in which it has hits.
+
+    The calendar bounds the length of such a list, however many hits the session has.
+    """
+    return (
+        dated_hits(hits.where(F.col("campaign").isNotNull()))
+        .groupBy("campaign", "session_key")
+        .agg(F.sort_array(F.collect_set(period)).alias(name))
+    )
+
+
 def count_sessions(hits: DataFrame, *by: str, name: str = "sessions") -> DataFrame:
     """Sessions per campaign and any further columns; 0 where no hit has a session key."""
     named = hits.where(F.col("campaign").isNotNull())

@@ -49,7 +49,7 @@ def daily_member_sketches(hits: DataFrame) -> DataFrame:
 
 
 def manufacturer_reach(sketches: DataFrame, manufacturers: DataFrame) -> DataFrame:
-    """Unduplicated members per manufacturer and ``period``, a month or 'all', from daily sketches."""
+    """Unduplicated members per manufacturer and ``period``, which is a month or 'all'."""
     merged = F.theta_union_agg("members", SKETCH_BITS)
     periods = F.explode(F.array(F.col("month_key").cast("string"), F.lit("all")))
     return (
@@ -68,7 +68,7 @@ def manufacturer_reach(sketches: DataFrame, manufacturers: DataFrame) -> DataFra
 
 
 def load_lag(hits: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
-    """Per day of hits: how many were loaded over a day late, and quantiles of the lag in seconds."""
+    """Per day of hits: those loaded over a day late, and quantiles of the lag in seconds."""
     lag = F.col("lag")
     estimates = F.percentile_approx(lag / SECOND, list(quantiles.values()), QUANTILE_ACCURACY)
     return (

@@ -8,6 +8,7 @@ to an exact count of members.
 """
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -191,9 +192,8 @@ def eligible_audience(
     """Per targeted campaign, the members in its area, those that its throttle admits as well,
     and those of the latter whom it has not yet reached this month."""
     members = member_cells(audience)
-    thresholds = (
-        with_datediff(monitor_output).groupBy("campaign").agg(F.max("datediff_value").alias("threshold"))
-    )
+    throttles = with_datediff(monitor_output)
+    thresholds = throttles.groupBy("campaign").agg(F.max("datediff_value").alias("threshold"))
     targeted = campaign_names(valid_lists(geo_lists)).join(thresholds, "campaign", "left").fillna(0)
     area = selected_cells(campaign_codes(geo_lists), members, "campaign")
     area = materialized(lookup(area, thresholds, "campaign", "left").fillna(0))
@@ -253,18 +253,21 @@ def greedy_cover(geo_lists: DataFrame, audience: DataFrame, max_picks: int) -> D
     members = member_cells(audience)
     cells = materialized(selected_cells(list_codes(geo_lists), members, "list_id"))
     segments = checkpointed(members.groupBy("region", "segment").agg(F.count("*").alias("members")))
-    picks: list[tuple[int, int, int, int]] = []
-    chosen: list[int] = []
-    covered = 0
-    while len(picks) < max_picks:
-        taken = cells.where(F.col("list_id").isin(chosen)).select("cell")
+    gains: dict[int, int] = {}
+    while len(gains) < max_picks:
+        taken = cells.where(F.col("list_id").isin(list(gains))).select("cell")
         remaining = segments.join(taken.toDF("segment"), "segment", "left_anti")
         remaining = lookup(remaining, taken.toDF("region"), "region", "left_anti")
         best = _members_per_list(cells, remaining).orderBy(F.desc("members"), "list_id").first()
         if best is None:
             break
-        chosen.append(best["list_id"])
-        covered += best["members"]
-        picks.append((len(chosen), best["list_id"], best["members"], covered))
-    schema = "pick_no int, list_id bigint, new_members bigint, covered_members bigint"
-    return geo_lists.sparkSession.createDataFrame(picks, schema)
+        gains[best["list_id"]] = best["members"]
+    columns = {
+        "list_id": gains,
+        "new_members": gains.values(),
+        "covered_members": accumulate(gains.values()),
+    }
+    picks = F.arrays_zip(
+        *(F.lit(list(values)).cast("array<bigint>").alias(name) for name, values in columns.items())
+    )
+    return geo_lists.sparkSession.tvf.posexplode(picks).selectExpr("pos + 1 as pick_no", "col.*")

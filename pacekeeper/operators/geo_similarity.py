@@ -69,10 +69,11 @@ def _similar_sets(sets: DataFrame, min_similarity: Fraction) -> DataFrame:
     pairs = _candidates(sets, min_similarity)
     for side in "ab":
         pairs = lookup(pairs, suffixed(sets.select("set_id", "codes"), side), f"set_id_{side}")
+    common_codes = F.size(F.array_intersect("codes_a", "codes_b")).cast("bigint")
     shared = F.col("shared_tokens")
     either = F.size("codes_a") + F.size("codes_b") - shared
     return (
-        pairs.withColumn("shared_tokens", F.size(F.array_intersect("codes_a", "codes_b")).cast("bigint"))
+        pairs.withColumn("shared_tokens", common_codes)
         .where(at_least_share(shared, either, min_similarity))
         .select("set_id_a", "set_id_b", "shared_tokens", (shared / either).alias("similarity"))
     )
@@ -94,12 +95,13 @@ def _candidates(sets: DataFrame, min_similarity: Fraction) -> DataFrame:
         return at_least_share(shared, one_size + other_size - shared, min_similarity)
 
     left, size = F.col("left"), F.col("size")
-    as_larger = materialized(ranked.where(could_match(left, size, left)))
-    as_smaller = as_larger.where(could_match(left, size, size))
+    prefixes = materialized(ranked.where(could_match(left, size, left)))
+    as_smaller = suffixed(prefixes.where(could_match(left, size, size)), "a", keep="code")
+    as_larger = suffixed(prefixes, "b", keep="code")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_id_a") < F.col("set_id_b")))
     return (
-        fan_out(suffixed(as_larger, "b", keep="code"), suffixed(as_smaller, "a", keep="code"), "code")
+        fan_out(as_larger, as_smaller, "code")
         .where(in_order & could_match(F.least("left_a", "left_b"), size_a, size_b))
         .select("set_id_a", "set_id_b")
         .distinct()

@@ -92,7 +92,7 @@ def _divide_target(streams: DataFrame) -> DataFrame:
 
 
 def _current_rules(monitor_output: DataFrame) -> DataFrame:
-    """One rule text and subscription flag per campaign, from the quick guide's row if it has one."""
+    """One rule text and subscription flag per campaign, by preference the quick guide's."""
     in_guide = is_campaign_level() & (F.col("monitor_name") == TEN_HOUR_MONITOR)
     rules = monitor_output.select(
         "campaign",

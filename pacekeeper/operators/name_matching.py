@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacekeeper.cluster.joins import spread
 from pacekeeper.functions.campaigns import normalized_name
 from pacekeeper.operators.campaigns import campaign_names, not_named_in
 
@@ -57,8 +58,9 @@ def suggest_names(monitor_output: DataFrame, others: Sequence[DataFrame]) -> Dat
 
 
 def _positions(names: DataFrame, column: str, beyond_end: int) -> DataFrame:
-    every = F.sequence(F.lit(_WHOLE), F.length("name") + beyond_end)
-    return names.withColumn("name", normalized_name(column)).withColumn("position", F.explode(every))
+    every = F.explode(F.sequence(F.lit(_WHOLE), F.length("name") + beyond_end))
+    normalized = spread(names, column).withColumn("name", normalized_name(column))
+    return normalized.withColumn("position", every)
 
 
 def _without_position() -> Column:

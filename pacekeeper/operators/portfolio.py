@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import lookup
-from pacekeeper.cluster.scratch import checkpointed
 from pacekeeper.functions.dates import Period
 from pacekeeper.operators.campaigns import named_in
-from pacekeeper.operators.delivery import campaign_sessions, count_sessions, dated_hits, hits_in
+from pacekeeper.operators.delivery import (
+    campaign_sessions,
+    count_sessions,
+    countable_hits,
+    hits_in,
+    session_periods,
+)
 
 
 def category_month_rollup(hits: DataFrame, categories: DataFrame) -> DataFrame:
@@ -16,19 +21,25 @@ def category_month_rollup(hits: DataFrame, categories: DataFrame) -> DataFrame:
     An engagement is a pair of campaign and session. Engagements add up across campaigns, so they
     and the campaigns are rolled up from counts per campaign; only sessions are counted afresh.
     """
-    engagements = checkpointed(campaign_sessions(dated_hits(hits), "month_key"))
-    engagements = engagements.withColumn("month_key", _and_subtotal("month_key"))
-    groups = categories.withColumn("category", _and_subtotal("category")).distinct()
+    engagements = session_periods(countable_hits(hits), "month_key", "months")
+    groups = categories.withColumn("category", F.explode(_and_all(F.array("category")))).distinct()
     by_campaign = (
-        count_sessions(engagements, "month_key")
+        engagements.select("campaign", F.explode(_and_all(F.col("months"))).alias("month_key"))
+        .groupBy("campaign", "month_key")
+        .count()
         .join(groups, "campaign")
         .groupBy("category", "month_key")
-        .agg(F.count("*").alias("campaigns"), F.sum("sessions").alias("engagements"))
+        .agg(F.count("*").alias("campaigns"), F.sum("count").alias("engagements"))
     )
+    # A session's groups are rows of the result, so there are no more than categories times months.
     by_session = (
-        lookup(engagements, groups, "campaign")
+        lookup(engagements, categories, "campaign")
+        .withColumn("month_key", F.explode("months"))
+        .groupBy("session_key")
+        .agg(F.collect_set(F.struct("category", "month_key")).alias("groups"))
+        .select(F.inline(F.array_distinct(F.flatten(F.transform("groups", _and_subtotals)))))
         .groupBy("category", "month_key")
-        .agg(F.count_distinct("session_key").alias("sessions"))
+        .agg(F.count("*").alias("sessions"))
     )
     has_category, has_month = F.col("category").isNotNull(), F.col("month_key").isNotNull()
     grain = (
@@ -44,9 +55,19 @@ def category_month_rollup(hits: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _and_subtotal(column: str) -> Column:
-    """One row with the column's value and one with null, which stands for all values."""
-    return F.explode(F.array(F.col(column), F.lit(None)))
+def _and_all(values: Column) -> Column:
+    """Append null, which in a subtotal stands for all values."""
+    return F.array_append(values, None)
+
+
+def _and_subtotals(group: Column) -> Column:
+    return F.array(
+        *(
+            F.struct(category.alias("category"), month.alias("month_key"))
+            for category in (group["category"], F.lit(None))
+            for month in (group["month_key"], F.lit(None))
+        )
+    )
 
 
 def manufacturer_scorecard(

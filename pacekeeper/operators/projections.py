@@ -130,7 +130,8 @@ def campaign_settings(
         latest_per(known, ["campaign"], described)
         .join(targets, "campaign", "left")
         .join(rules, "campaign", "left")
-        .withColumns({"delivery_target": F.coalesce("target", "delivery_target"), "datediffs": rule})
+        .withColumn("delivery_target", F.coalesce("target", "delivery_target"))
+        .withColumn("datediffs", rule)
         .select("campaign", *described)
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import lookup
 from pacekeeper.functions.campaigns import base_campaign, control_campaign, has_control_suffix
-from pacekeeper.operators.delivery import campaign_sessions, count_sessions, countable_hits
+from pacekeeper.operators.delivery import count_sessions, countable_hits
 from pacekeeper.operators.members import member_states
 
 
@@ -40,7 +40,7 @@ def reach_and_frequency(hits: DataFrame) -> DataFrame:
 def delivery_by_state(hits: DataFrame, audience: DataFrame) -> DataFrame:
     """Each campaign's sessions and members by ``state``, which is 'unknown' if in any doubt."""
     return (
-        lookup(campaign_sessions(hits, "member_id"), member_states(audience), "member_id", "left")
+        lookup(countable_hits(hits), member_states(audience), "member_id", "left")
         .fillna({"state": "unknown"})
         .groupBy("campaign", "state")
         .agg(

@@ -63,8 +63,8 @@ def _band_buckets(members: DataFrame) -> DataFrame:
 def _candidates(buckets: DataFrame, min_similarity: Fraction) -> DataFrame:
     """Pairs that share a bucket and whose sizes are close enough for them to be similar."""
     buckets = materialized(buckets)
-    crowded = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    colliding = checkpointed(lookup(buckets, crowded, "bucket", "left_semi"))
+    crowded = materialized(buckets.groupBy("bucket").count().where(F.col("count") > 1))
+    colliding = materialized(lookup(buckets, crowded, "bucket", "left_semi"))
     sizes = ["size_a", "size_b"]
     return (
         fan_out(*(suffixed(colliding, side, keep="bucket") for side in "ab"), "bucket")

@@ -45,7 +45,7 @@ def admitted_audience(monitor_output: DataFrame, audience: DataFrame, day: date)
     No clause meets single members. Each one cuts the residues of its modulus in two, and the
     members at or below the ``cut`` are counted from a histogram of ages.
     """
-    ages = checkpointed(member_ages(audience, day).groupBy("age").agg(F.count("*").alias("members")))
+    ages = checkpointed(member_ages(audience, day).groupBy("age").count().toDF("age", "members"))
     everyone, oldest = ages.agg(F.sum("members"), F.max("age")).fillna(0).first()
 
     comparison = F.col("comparison")
@@ -83,9 +83,8 @@ def _members_up_to_cut(cuts: DataFrame, ages: DataFrame, oldest: int) -> DataFra
         F.struct((start + F.col("cut")).alias("age"), F.lit(1).alias("sign")),
         F.struct((start - 1).alias("age"), F.lit(-1).alias("sign")),
     )
-    probes = cuts.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(oldest), "cycle"))).select(
-        "cycle", "cut", F.inline(ends)
-    )
+    starts = F.explode(F.sequence(F.lit(0), F.lit(oldest), "cycle"))
+    probes = cuts.withColumn("start", starts).select("cycle", "cut", F.inline(ends))
     totals = with_running(
         probes.unionByName(ages, allowMissingColumns=True),
         "up_to_age",

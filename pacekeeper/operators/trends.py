@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from pacekeeper.functions.dates import Period, calendar_day
 from pacekeeper.operators.delivery import (
-    campaign_sessions,
     count_sessions,
+    countable_hits,
     daily_sessions,
     dated_hits,
     hits_in,
     new_sessions_by_day,
+    session_periods,
 )
 
 
@@ -73,14 +74,13 @@ def rolling_sessions(hits: DataFrame, spans: Sequence[int]) -> DataFrame:
     next active day takes over. Running sums of those entries and exits give the distinct counts
     without copying a session into every window that contains it.
     """
-    same_session = Window.partitionBy("campaign", "session_key").orderBy("hit_date")
-    until_next = F.datediff(F.lead("hit_date").over(same_session), "hit_date")
+    until_next = F.datediff(F.get("active", F.col("place") + 1), "hit_date")
     stays = (
-        campaign_sessions(dated_hits(hits), "datekey")
-        .withColumn("hit_date", calendar_day())
-        .withColumn("days", F.least(until_next, F.lit(max(spans))))
-        .groupBy("campaign", "hit_date", "days")
+        session_periods(countable_hits(hits), calendar_day(), "active")
+        .select("campaign", "active", F.posexplode("active").alias("place", "hit_date"))
+        .groupBy("campaign", "hit_date", F.least(until_next, F.lit(max(spans))).alias("days"))
         .agg(F.count("*").alias("sessions"))
+        .repartition("campaign")
     )
     names = {span: f"sessions_{span}d" for span in spans}
     # Span 0 marks the entry, which all spans share; the others mark their own exits.
@@ -130,6 +130,9 @@ def delivery_anomalies(hits: DataFrame, period: Period, weeks: int, sigmas: int)
     weeks_on = F.col("weeks_on")
     days = (
         daily_sessions(hits_in(hits, evidence))
+        # A campaign that never delivers more than the least tolerance can't stray beyond it.
+        .withColumn("busiest", F.max("sessions").over(Window.partitionBy("campaign")))
+        .where(F.col("busiest") > sigmas)
         .withColumn("weeks_on", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
         .withColumn("hit_date", F.date_add("hit_date", weeks_on * 7))
         .where(F.col("hit_date").between(period.first, period.last))
@@ -153,15 +156,13 @@ def delivery_anomalies(hits: DataFrame, period: Period, weeks: int, sigmas: int)
 
 
 def monthly_delivery(hits: DataFrame) -> DataFrame:
-    """Per campaign and month: ``sessions``, the ``new_sessions`` among them and their running sum."""
-    first_month = F.min("month_key").over(Window.partitionBy("campaign", "session_key"))
+    """Per campaign and month: ``sessions``, the ``new_sessions`` among them and their sum."""
+    new_key = F.when(F.col("place") == 0, F.col("session_key"))
     return (
-        dated_hits(hits.where(F.col("campaign").isNotNull()))
-        .select("campaign", "session_key", "month_key")
-        .distinct()
-        .withColumn("new_key", F.when(F.col("month_key") == first_month, F.col("session_key")))
+        session_periods(hits, "month_key", "months")
+        .select("campaign", "session_key", F.posexplode("months").alias("place", "month_key"))
         .groupBy("campaign", "month_key")
-        .agg(F.count("session_key").alias("sessions"), F.count("new_key").alias("new_sessions"))
+        .agg(F.count("session_key").alias("sessions"), F.count(new_key).alias("new_sessions"))
         .withColumn("sessions_to_date", F.sum("new_sessions").over(_so_far("month_key")))
     )
 
@@ -175,8 +176,9 @@ def shortfall_rollover(targets: DataFrame, hits: DataFrame) -> DataFrame:
     so_far = _so_far("month_key")
     lowest_point = F.least(F.min("balance").over(so_far), F.lit(0))
     owed_in = F.lag("owed_out", default=0).over(Window.partitionBy("campaign").orderBy("month_key"))
+    delivered = count_sessions(dated_hits(hits), "month_key")
     return (
-        targets.join(count_sessions(dated_hits(hits), "month_key"), ["campaign", "month_key"], "left")
+        targets.join(delivered, ["campaign", "month_key"], "left")
         .fillna({"sessions": 0})
         .withColumn("balance", F.sum(F.col("target") - F.col("sessions")).over(so_far))
         .withColumn("owed_out", F.col("balance") - lowest_point)

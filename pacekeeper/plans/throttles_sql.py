@@ -99,7 +99,8 @@ THROTTLE_COMPLIANCE = f"""
 SELECT campaign, count(*) AS hit_rows, count(*) FILTER (checked) AS checked_hits,
        count(*) FILTER (checked AND NOT {_ADMITS}) AS violations
 FROM (
-    SELECT h.campaign, hit_ts::DATE - born AS age, try_cast(moduli[1] AS BIGINT) AS modulus,
+    SELECT h.campaign, hit_ts::DATE - born AS age,
+           nullif(try_cast(moduli[1] AS BIGINT), 0) AS modulus,
            comparisons[1] AS comparison, try_cast(thresholds[1] AS BIGINT) AS threshold,
            age >= 0 AND len(thresholds) = 1 AND modulus > 0 AND threshold IS NOT NULL AS checked
     FROM (SELECT * FROM campaign_hits WHERE campaign IS NOT NULL AND hit_ts IS NOT NULL) h

@@ -5,7 +5,7 @@ load that is offered again is recognized and skipped. A table has one writer at
 """
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,8 +56,6 @@ class AppendTable:
         return [name for name in self.folder.names() if name.startswith(f"{COMMIT}=")]
 
     def _commit(self, load: str, rows: DataFrame) -> None:
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.mode("append").partitionBy(*self._partition_by)
         name = f"{_next_commit(self._commits())}_{load}"
         self.folder.publish(name, lambda draft: writer.parquet(draft.path))
@@ -79,25 +77,29 @@ class UpsertTable(AppendTable):
         super().__init__(folder, schema)
         self._keys = list(keys)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self.read_part(lambda rows: rows)
-
-    def read_part(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows among those that ``narrow`` keeps, which alone are merged.
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table's current rows, or those that meet ``where``.
 
-        If it keeps a row of some key, it must keep that key's later rows too.
+        The condition goes down to the files, so what it rules out is neither read nor merged. It
+        must be one that, once true of a key's row, is true of that key's later rows.
         """
         commits = self._live_commits()
-        rows = narrow(self._scan(commits))
+        rows = self._scan(commits) if where is None else self._scan(commits).where(where)
         return (self._newest(rows) if len(commits) > 1 else rows).drop(COMMIT)
 
-    def merged_with(self, rows: DataFrame, **combine: Callable[[str], Column]) -> DataFrame:
-        """``rows`` combined with the stored rows of the same keys, by one aggregate per column."""
-        wanted = rows.select(*self._keys)
-        known = self.read_part(lambda stored: stored.join(wanted, self._keys, "left_semi"))
-        combined = (aggregate(name).alias(name) for name, aggregate in combine.items())
-        return rows.unionByName(known).groupBy(*self._keys).agg(*combined)
+    def merged_with(
+        self,
+        rows: DataFrame,
+        combine: Mapping[str, Callable[[str, str], Column]],
+        where: Column | None = None,
+    ) -> DataFrame:
+        """``rows``, one per key, with each column combined with the stored value, if there is one.
+
+        ``where`` may rule out stored rows that cannot match.
+        """
+        stored = self.read(where).withColumnsRenamed({name: f"stored_{name}" for name in combine})
+        merged = (merge(name, f"stored_{name}").alias(name) for name, merge in combine.items())
+        return rows.join(stored, self._keys, "left").select(*self._keys, *merged)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(COMMIT))
@@ -166,7 +168,7 @@ class MonthlyTable:
     def fill(self, rows: DataFrame, rebuild: Collection[int] = ()) -> None:
         """From ``rows`` store the months that are missing and those to ``rebuild``, in one pass."""
         settled = sorted(set(self.months()) - set(rebuild))
-        wanted = rows.where(~F.col("month_key").isin(settled)).hint("rebalance", "month_key")
+        wanted = rows.where(~F.col("month_key").isin(settled))
         with self.folder.draft() as draft:
             wanted.write.mode("append").partitionBy("month_key").parquet(draft.path)
             for month in rebuild:

@@ -39,7 +39,7 @@ class HitStore:
         )
         judged = hits.select(*_COLUMNS, fault.alias("outcome"))
         sound = judged.where(F.col("outcome").isNull()).drop("outcome")
-        self.accepted.write(load, lambda: self._new_hits(sound))
+        self.accepted.write(load, lambda: self._new_hits(sound).hint("rebalance", "datekey"))
         surplus = _surplus(sound, self.accepted.read_load(load))
         repeats = surplus.withColumn("outcome", F.lit("repeat"))
         self.quarantine.write(load, judged.dropna(subset="outcome").unionByName(repeats))

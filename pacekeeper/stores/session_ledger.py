@@ -1,10 +1,11 @@
 """A ledger with one row per campaign and session, so that reports need not rescan the log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.functions.dates import is_calendar_day, to_month_key
+from pacekeeper.functions.numbers import add_known
 from pacekeeper.operators.delivery import countable_hits
 from pacekeeper.sources.tables import UpsertTable
 
@@ -13,6 +14,12 @@ _SCHEMA = (
     "campaign string, session_key bigint, hit_rows bigint,"
     " first_datekey int, last_datekey int, last_loaded_ts timestamp_ntz"
 )
+_UPDATES = {
+    "hit_rows": add_known,
+    "first_datekey": F.least,
+    "last_datekey": F.greatest,
+    "last_loaded_ts": F.greatest,
+}
 
 
 class SessionLedger:
@@ -31,34 +38,37 @@ class SessionLedger:
 
     def apply(self, load: str, hits: DataFrame) -> None:
         """Merge one load of hits: insert new sessions and update known ones, at most once."""
-        self._merge(load, _entries(hits))
+        self._apply_loads(hits, F.lit(load))
 
     def apply_by_month(self, hits: DataFrame) -> None:
         """Apply a log as one load per month of ``loaded_ts``, from the first not yet applied.
 
-        A month is applied once, so leave out one that is still being loaded. The log is read a
-        single time, however many months it has.
+        A month is applied once, so leave out one that is still being loaded.
         """
-        month = to_month_key("loaded_ts").cast("string")
-        pending = hits.withColumn("load", month).where(~F.col("load").isin(self.applied_loads()))
-        with self._table.folder.draft() as staged:
-            _entries(pending, "load").write.mode("append").partitionBy("load").parquet(staged.path)
-            for name in staged.names():
-                entries = staged.spark.read.schema(_SCHEMA).parquet(f"{staged.path}/{name}")
-                self._merge(name.removeprefix("load="), entries)
+        self._apply_loads(hits, to_month_key("loaded_ts").cast("string"))
 
-    def _merge(self, load: str, entries: DataFrame) -> None:
-        merged = self._table.merged_with(
-            entries, hit_rows=F.sum, first_datekey=F.min, last_datekey=F.max, last_loaded_ts=F.max
-        )
-        self._table.write(load, merged)
+    def _apply_loads(self, hits: DataFrame, load: Column) -> None:
+        """Summarize all pending loads in one pass over the hits, then merge them in order.
+
+        The portal numbers its sessions as they come, so a load's range of session keys rules out
+        most of the ledger's files.
+        """
+        pending = hits.withColumn("load", load).where(~F.col("load").isin(self.applied_loads()))
+        with self._table.folder.draft() as draft:
+            _entries(pending).write.mode("append").partitionBy("load").parquet(draft.path)
+            staged = draft.spark.read.schema(f"{_SCHEMA}, load string").parquet(draft.path)
+            ranges = staged.groupBy("load").agg(F.min("session_key"), F.max("session_key"))
+            for name, lowest, highest in sorted(ranges.collect()):
+                entries = staged.where(F.col("load") == name)
+                in_range = F.col("session_key").between(lowest, highest)
+                self._table.write(name, self._table.merged_with(entries, _UPDATES, in_range))
 
 
-def _entries(hits: DataFrame, *by: str) -> DataFrame:
+def _entries(hits: DataFrame) -> DataFrame:
     valid_datekey = F.when(is_calendar_day(), F.col("datekey"))
     return (
         countable_hits(hits)
-        .groupBy(*_KEY, *by)
+        .groupBy(*_KEY, "load")
         .agg(
             F.count("*").alias("hit_rows"),
             F.min(valid_datekey).alias("first_datekey"),

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.cluster.joins import lookup
 from pacekeeper.functions.dates import HOUR, hour_slot_start, time_slot
+from pacekeeper.functions.numbers import add_known
 from pacekeeper.sources.tables import UpsertTable
 from pacekeeper.streaming.job import StreamJob, first_seen
 
@@ -71,11 +72,10 @@ class CategoryWindows(StreamJob):
             gains.groupBy("category", "first", "last", "is_hit")
             .count()
             .withColumn("window", F.explode(F.sequence("first", "last")))
-            .select(
-                "category",
-                hour_slot_start(F.col("window")).alias("window_start"),
-                F.when(is_hit, count).otherwise(0).alias("hit_rows"),
-                F.when(~is_hit, count).otherwise(0).alias("sessions"),
+            .groupBy("category", hour_slot_start(F.col("window")).alias("window_start"))
+            .agg(
+                F.sum(F.when(is_hit, count).otherwise(0)).alias("hit_rows"),
+                F.sum(F.when(~is_hit, count).otherwise(0)).alias("sessions"),
             )
         )
-        return self._windows.merged_with(per_window, hit_rows=F.sum, sessions=F.sum)
+        return self._windows.merged_with(per_window, {"hit_rows": add_known, "sessions": add_known})

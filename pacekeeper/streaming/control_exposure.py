@@ -5,49 +5,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.joins import fan_out, lookup
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.campaigns import base_campaign, control_campaign, has_control_suffix
-from pacekeeper.functions.dates import DAY, WEEK, epoch_micros, floor_div, time_slot
+from pacekeeper.functions.dates import DAY, WEEK, epoch_micros, floor_div
+from pacekeeper.sources.tables import AppendTable
 from pacekeeper.streaming.job import StreamJob
 
+_KEY = ["campaign", "member_id"]
+_SEEN = "campaign string, member_id bigint, hit_ts timestamp_ntz, at bigint, is_control boolean"
+_PAIRS = (
+    "control_campaign string, member_id bigint, control_ts timestamp_ntz, exposure_ts timestamp_ntz"
+)
+
 
 class ControlExposure(StreamJob):
     """Appends each pair of a control hit and an exposure up to ``days`` days before it, once.
 
-    The stream is joined with itself, so either hit may arrive first. The exposure's week is part of
-    the join key: a control hit asks only for the weeks in its reach, and a member with very many
-    hits is spread over as many keys as weeks.
+    Either hit may arrive first, and any campaign may yet get a control group, so every hit has to
+    be remembered. A join of the stream with itself would hold the whole log in the executors'
+    state. It is kept as a narrow table instead, of which a batch reads only the time in its reach.
     """
 
     def __init__(self, folder: Folder, days: int) -> None:
         super().__init__(folder)
         self._reach = days * DAY
+        self._seen = AppendTable(folder / "seen", _SEEN, partition_by=["is_control"])
+        self._pairs = AppendTable(folder / "pairs", _PAIRS)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         hits = stream.select("campaign", "member_id", "hit_ts").dropna()
-        exposures = hits.dropDuplicates().select(
-            "campaign",
-            "member_id",
-            time_slot("hit_ts", WEEK).alias("week"),
-            F.col("hit_ts").alias("exposure_ts"),
-        )
-        first_week = floor_div(epoch_micros("hit_ts") - self._reach, WEEK)
-        controls = (
-            hits.where(has_control_suffix())
-            .dropDuplicates()
-            .select(
-                base_campaign().alias("campaign"),
-                "member_id",
-                F.explode(F.sequence(first_week, time_slot("hit_ts", WEEK))).alias("week"),
-                F.col("hit_ts").alias("control_ts"),
-            )
+        marks = {"at": epoch_micros("hit_ts"), "is_control": has_control_suffix()}
+        return [self._to_table(hits.withColumns(marks), self._seen, then=self._append_pairs)]
+
+    def read(self) -> DataFrame:
+        return self._pairs.read()
+
+    def _append_pairs(self, load: str) -> None:
+        """Pair up the hits that the load could have a part in, and keep the pairs that are new."""
+        first, last = self._seen.read_load(load).agg(F.min("at"), F.max("at")).first()
+        if first is None:
+            return
+        seen, at = self._seen.read(), F.col("at")
+        with self.folder.draft() as scratch:
+            controls = seen.where(F.col("is_control") & at.between(first, last + self._reach))
+            controls = controls.withColumn("campaign", base_campaign()).distinct()
+            controls = materialized(controls, scratch / "controls")
+            exposures = seen.where(at.between(first - self._reach, last))
+            exposures = lookup(exposures, controls.select(*_KEY).distinct(), _KEY, "left_semi")
+            exposures = materialized(exposures.distinct(), scratch / "exposures")
+            self._pairs.write(load, self._pair_up(controls, exposures).subtract(self._pairs.read()))
+
+    def _pair_up(self, controls: DataFrame, exposures: DataFrame) -> DataFrame:
+        """The exposure's week is part of the key, so a control hit meets only those in reach."""
+        week = floor_div(F.col("at"), WEEK)
+        weeks_in_reach = F.explode(F.sequence(floor_div(F.col("at") - self._reach, WEEK), week))
+        pairs = fan_out(
+            exposures.select(*_KEY, week, "hit_ts").toDF(*_KEY, "week", "exposure_ts"),
+            controls.select(*_KEY, weeks_in_reach, "hit_ts").toDF(*_KEY, "week", "control_ts"),
+            [*_KEY, "week"],
         )
         lead_time = epoch_micros("control_ts") - epoch_micros("exposure_ts")
-        pairs = (
-            controls.join(exposures, ["campaign", "member_id", "week"])
-            .where(lead_time.between(0, self._reach))
-            .select(control_campaign("campaign"), "member_id", "control_ts", "exposure_ts")
+        return pairs.where(lead_time.between(0, self._reach)).select(
+            control_campaign("campaign"), "member_id", "control_ts", "exposure_ts"
         )
-        return [self._to_files("pairs", pairs)]
-
-    def read(self) -> DataFrame:
-        return self._read_files("pairs")

@@ -10,6 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.sources.tables import AppendTable
 
+# Without a watermark the state grows with the log, so it belongs on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in one folder, and resumes from there."""
@@ -26,8 +35,19 @@ class StreamJob(ABC):
         """The job's result as of the last stored batch."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start the job under a trigger such as ``processingTime="5 minutes"``."""
-        return [writer.trigger(**trigger).start() for writer in self.writers(stream)]
+        """Start the job under a trigger such as ``processingTime="5 minutes"``.
+
+        ``STATE_SETTINGS`` apply to its queries wherever the session makes no choice of its own.
+        """
+        conf = stream.sparkSession.conf
+        unchosen = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+        for name in unchosen:
+            conf.set(name, STATE_SETTINGS[name])
+        try:
+            return [writer.trigger(**trigger).start() for writer in self.writers(stream)]
+        finally:
+            for name in unchosen:
+                conf.unset(name)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, then stop and return the result."""
@@ -68,13 +88,8 @@ class StreamJob(ABC):
             load = f"batch-{batch_id}"
             if load in table.loads():
                 batch.write.format("noop").mode("append").save()
-            elif prepare is None:
-                table.write(load, batch)
             else:
-                try:
-                    table.write(load, prepare(batch.persist()))
-                finally:
-                    batch.unpersist()
+                table.write(load, prepare(batch) if prepare else batch)
             if then:
                 then(load)
 

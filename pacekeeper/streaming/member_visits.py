@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.cluster.joins import lookup
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.dates import MINUTE, epoch_micros, time_slot
 from pacekeeper.sources.tables import AppendTable, UpsertTable
 from pacekeeper.streaming.job import StreamJob
@@ -56,28 +57,30 @@ class MemberVisits(StreamJob):
         )
 
     def _rebuild_visits(self, load: str) -> None:
-        arrived = _earliest(self._activity.read_load(load).select("member_id", "slot"))
-        recent = self._visits.read_part(
-            lambda visits: visits.where(F.col("last_slot") >= _overall_earliest(arrived) - 1)
-        )
+        arrived = self._activity.read_load(load).select("member_id", F.col("slot").alias("since"))
+        recent = self._visits.read(where=F.col("last_slot") >= _earliest(arrived) - 1)
         reopened = (
             _standing(recent)
-            .join(arrived, "member_id")
+            .join(_earliest_per_member(arrived), "member_id")
             .where(F.col("last_slot") >= F.col("since") - 1)
             .select(*_KEY, F.col("last_slot").alias("former_last_slot"))
         )
-        affected = _earliest(arrived.union(reopened.select(*_KEY)))
-        activity = self._activity.read().where(F.col("slot") >= _overall_earliest(affected))
-        activity = lookup(activity, affected, "member_id").where(F.col("slot") >= F.col("since"))
-        # A reopened visit that was absorbed by another one leaves a row without a start.
-        rows = self._visits_in(activity).join(reopened, _KEY, "full")
-        rows = rows.withColumn("last_slot", F.coalesce("last_slot", "former_last_slot"))
-        self._visits.write(load, rows.drop("former_last_slot"))
-
-    def _visits_in(self, activity: DataFrame) -> DataFrame:
+        with self.folder.draft() as scratch:
+            affected = _earliest_per_member(arrived.union(reopened.select(*_KEY)))
+            affected = materialized(affected, scratch / "affected")
+            activity = self._activity.read().where(F.col("slot") >= _earliest(affected))
+            activity = lookup(activity, affected, "member_id").where("slot >= since")
+            continued = materialized(self._continued_slots(activity), scratch / "continued")
+            # A reopened visit that was absorbed by another one leaves a row without a start.
+            rows = _count_visits(activity, continued).join(reopened, _KEY, "full")
+            rows = rows.withColumn("last_slot", F.coalesce("last_slot", "former_last_slot"))
+            self._visits.write(load, rows.drop("former_last_slot"))
+
+    def _continued_slots(self, activity: DataFrame) -> DataFrame:
+        """The slots that carry on a visit, each with the ``first_slot`` of that visit."""
         in_order = Window.partitionBy("member_id").orderBy("slot")
         continues = F.col("first") - F.lag("last").over(in_order) <= self._pause
-        slots = (
+        return (
             activity.groupBy("member_id", "slot")
             .agg(
                 F.min(epoch_micros("first_ts")).alias("first"),
@@ -85,29 +88,32 @@ class MemberVisits(StreamJob):
             )
             .withColumn("opening", F.when(continues, None).otherwise(F.col("slot")))
             .select("member_id", "slot", F.max("opening").over(in_order).alias("first_slot"))
+            .where(F.col("first_slot") < F.col("slot"))
         )
-        return (
-            activity.join(slots, ["member_id", "slot"])
-            .groupBy(*_KEY)
-            .agg(
-                F.max("slot").alias("last_slot"),
-                F.min("first_ts").alias("visit_start"),
-                F.max("last_ts").alias("visit_end"),
-                F.sum("hit_rows").alias("hit_rows"),
-                F.count_distinct("session_key").alias("sessions"),
-                F.count_distinct("campaign").alias("campaigns"),
-            )
+
+
+def _count_visits(activity: DataFrame, continued_slots: DataFrame) -> DataFrame:
+    return (
+        activity.join(continued_slots, ["member_id", "slot"], "left")
+        .groupBy("member_id", F.coalesce("first_slot", "slot").alias("first_slot"))
+        .agg(
+            F.max("slot").alias("last_slot"),
+            F.min("first_ts").alias("visit_start"),
+            F.max("last_ts").alias("visit_end"),
+            F.sum("hit_rows").alias("hit_rows"),
+            F.count_distinct("session_key").alias("sessions"),
+            F.count_distinct("campaign").alias("campaigns"),
         )
+    )
 
 
 def _standing(visits: DataFrame) -> DataFrame:
     return visits.where(F.col("visit_start").isNotNull())
 
 
-def _earliest(member_slots: DataFrame) -> DataFrame:
-    slots = member_slots.toDF("member_id", "since")
-    return slots.groupBy("member_id").agg(F.min("since").alias("since"))
+def _earliest_per_member(starts: DataFrame) -> DataFrame:
+    return starts.groupBy("member_id").agg(F.min("since").alias("since"))
 
 
-def _overall_earliest(members: DataFrame) -> int:
-    return members.agg(F.min("since")).first()[0] or 0
+def _earliest(starts: DataFrame) -> int:
+    return starts.agg(F.min("since")).first()[0] or 0

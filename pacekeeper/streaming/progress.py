@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.functions.dates import Period
-from pacekeeper.functions.numbers import percent_of_goal
+from pacekeeper.functions.numbers import add_known, percent_of_goal
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
 from pacekeeper.operators.campaigns import campaign_contracts, monthly_targets
 from pacekeeper.report import PacingReport
@@ -55,7 +55,7 @@ class _CountingJob(StreamJob):
             F.sum(F.when(F.col("new_ever"), has_key)).alias("lifetime_sessions"),
             F.sum(F.when(F.col("new_in_month"), has_key)).alias("monthly_sessions"),
         )
-        return self._counts.merged_with(gains, lifetime_sessions=F.sum, monthly_sessions=F.sum)
+        return self._counts.merged_with(gains, dict.fromkeys(gains.columns[1:], add_known))
 
     def _refresh(self, load: str) -> None:
         self._result.write(load, self._result_rows(self._counts.read_load(load)))
