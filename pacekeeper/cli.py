@@ -4,13 +4,14 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.functions.dates import Period
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
 from pacekeeper.operators import geo_lists
 from pacekeeper.plans.catalog import JOBS
@@ -60,14 +61,19 @@ def _geo_rules(spark: SparkSession, source: Source, options: argparse.Namespace)
 
 
 def _run(spark: SparkSession, source: Source, options: argparse.Namespace) -> int:
-    job: Callable[..., DataFrame] = JOBS[options.job]
+    job = JOBS[options.job]
     offered = {
         "output": options.store,
         "run_time": options.run_time,
         "report_date": options.run_time.date(),
+        "category": options.category,
+        "since": options.since,
+        "period": options.since and Period(options.since, options.run_time.date()),
+        "rebuild": options.rebuild,
     }
     wanted = inspect.signature(job).parameters
-    result = job(spark, source, **{name: offered[name] for name in offered if name in wanted})
+    settings = {name: offered[name] for name in wanted if offered.get(name) is not None}
+    result = job(spark, source, **settings)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -131,4 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--store", help="the folder in which the job keeps its tables and progress")
     run.add_argument("--save", help="a new folder for the result; without it, rows are shown")
+    run.add_argument("--category", help="the therapeutic category, for jobs that take one")
+    run.add_argument(
+        "--since", type=date.fromisoformat, help="the first day, for jobs that look at a period"
+    )
+    run.add_argument("--rebuild", type=int, nargs="+", help="stored months to redo, as yyyyMM")
     return parser

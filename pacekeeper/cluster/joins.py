@@ -5,30 +5,25 @@ next step doesn't reuse the partitioning. Joins between aggregates meet neither
 heavy keys are cut into slices here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacekeeper.cluster.resources import shuffle_width
 from pacekeeper.cluster.scratch import materialized
 
-# The joined rows that one task may be left with before their key is cut into slices.
-ROWS_PER_SLICE = 100_000
-
-# The dimension rows that each fact of a key may be tried against before a sweep is cheaper.
-LOOKUP_ROWS_PER_KEY = 32
+# A key that yields more rows than this is cut into slices, up to a few for every task.
+ROWS_PER_SLICE = 20_000
+MAX_SLICES_PER_TASK = 4
 
 # A stream can't be searched for heavy keys in advance, so each of its keys gets this many slices.
 STREAM_SLICES = 32
 
-_SLICE, _SLICES = "_slice", "_slices"
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# The dimension rows that each fact of a key may be tried against before a sweep is cheaper.
+LOOKUP_ROWS_PER_KEY = 32
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
@@ -36,7 +31,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
     Spark sizes tasks by their input and would leave all of the output to a few of them.
     """
-    return rows.repartition(shuffle_width(rows), *by)
+    return rows.repartition(shuffle_width(rows.sparkSession), *by)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -56,8 +51,8 @@ def lookup(
 
     The dimension is broadcast if it passes the size check, or if a table that it is known to be
     ``no_larger_than`` does. Otherwise the facts of each heavy key are dealt into slices, and only
-    those keys' dimension rows are copied to each. A fact's slice follows from the partition it is
-    in, which a retried task finds unchanged.
+    those keys' dimension rows are copied to each. Dealing reads every column of the facts, so
+    select those you need first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops facts and cannot be a {how} join")
@@ -65,40 +60,53 @@ def lookup(
     if fits_broadcast(dimension if no_larger_than is None else no_larger_than):
         return facts.join(F.broadcast(dimension), keys, how)
     if facts.isStreaming:
-        sides = [side.withColumn(_SLICES, F.lit(STREAM_SLICES)) for side in (facts, dimension)]
+        sides = [side.withColumn("_slice", F.lit(STREAM_SLICES)) for side in (facts, dimension)]
     else:
-        heavy = _heavy_keys(facts.groupBy(*keys).count(), keys, F.col("count"))
-        sides = [_with_slices(side, heavy, keys) for side in (facts, dimension)]
-    dealt = _dealt(sides[0], F.spark_partition_id())
-    return dealt.join(_copied(sides[1]), [*keys, _SLICE], how).drop(_SLICE)
+        sizes = facts.groupBy(*keys).agg(F.count("*").alias("_work"))
+        heavy = _heavy_keys(sizes, keys, {"_slice": _slices_due(sizes)})
+        sides = [_with_slice_counts(side, heavy, keys) for side in (facts, dimension)]
+    dealt, copied = _dealt(sides[0], "_slice"), _copied(sides[1], "_slice")
+    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
 def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join with many rows per key on both sides, whose output dwarfs its inputs.
 
-    ``left`` is spread over the full shuffle width, and keys are sliced by the rows they yield.
+    If ``right`` passes the size check it is broadcast to an evenly spread ``left``. Otherwise a
+    heavy key's pairs are cut into a grid: left rows are dealt to its lines and right rows to its
+    columns, in the proportion that needs the fewest copies.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right):
         return spread(left, *left.columns).join(F.broadcast(right), keys)
-    sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("is_left"))
+    on_left, on_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    sizes = (
+        left.select(*keys, F.lit(True).alias("_is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(
+            (on_left.cast("double") * on_right).alias("_work"),
+            F.try_divide(on_left, on_right).alias("_aspect"),
+        )
     )
-    sizes = sides.groupBy(*keys).agg(
-        (F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))).alias("pairs")
-    )
-    heavy = _heavy_keys(sizes, keys, F.col("pairs"))
-    dealt = spread(_dealt(_with_slices(left, heavy, keys), F.hash(*left.columns)), *keys, _SLICE)
-    copied = spread(_copied(_with_slices(right, heavy, keys)), *keys, _SLICE)
-    return dealt.join(copied, [*keys, _SLICE]).drop(_SLICE)
+    cells = _slices_due(sizes)
+    lines = F.least(F.ceil(F.sqrt(cells * F.col("_aspect"))), cells)
+    grid = {"_line": lines, "_column": F.ceil(cells / lines)}
+    heavy = _heavy_keys(sizes, keys, grid)
+    left = _copied(_dealt(_with_slice_counts(left, heavy, keys), "_line"), "_column")
+    right = _copied(_dealt(_with_slice_counts(right, heavy, keys), "_column"), "_line")
+    cell = [*keys, *grid]
+    return spread(left, *cell).join(spread(right, *cell), cell).drop(*grid)
 
 
 def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """Part a table into the keys with few enough rows to be looked up, and the rest, if any."""
-    crowded = materialized(rows.groupBy(key).count().where(F.col("count") > LOOKUP_ROWS_PER_KEY))
+    crowded = rows.groupBy(key).count().where(F.col("count") > LOOKUP_ROWS_PER_KEY)
     if crowded.isEmpty():
         return rows, None
-    return lookup(rows, crowded, key, "left_anti"), lookup(rows, crowded, key, "left_semi")
+    crowded = materialized(crowded)
+    few, many = (lookup(rows, crowded, key, how) for how in ("left_anti", "left_semi"))
+    return materialized(few), materialized(many)
 
 
 def suffixed(rows: DataFrame, suffix: str, keep: str | None = None) -> DataFrame:
@@ -107,41 +115,52 @@ def suffixed(rows: DataFrame, suffix: str, keep: str | None = None) -> DataFrame
 
 
 def replicate(rows: DataFrame, copies: str) -> DataFrame:
-    """Turn each row into as many as its column ``copies`` says, in several tasks if need be."""
-    batches = rows.where(F.col(copies) > 0).withColumn(
-        "_done", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(ROWS_PER_SLICE)))
-    )
-    in_batch = F.least(F.col(copies) - F.col("_done"), F.lit(ROWS_PER_SLICE)).cast("int")
-    return (
-        spread(batches, *batches.columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_batch)))
-        .drop(copies, "_done", "_copy")
+    """Turn each row into as many as its column ``copies`` says, in several tasks if need be.
+
+    That column then numbers a row's copies from 0.
+    """
+    last = F.col(copies) - 1
+    batches = rows.where(last >= 0).withColumn(
+        "_first", F.explode(F.sequence(F.lit(0), last, F.lit(ROWS_PER_SLICE)))
     )
+    numbers = F.sequence("_first", F.least(F.col("_first") + (ROWS_PER_SLICE - 1), last))
+    return spread(batches, *batches.columns).withColumn(copies, F.explode(numbers)).drop("_first")
+
+
+def _slices_due(sizes: DataFrame) -> Column:
+    most = shuffle_width(sizes.sparkSession) * MAX_SLICES_PER_TASK
+    return F.least(F.ceil(F.col("_work") / ROWS_PER_SLICE), F.lit(most))
 
 
-def _heavy_keys(sizes: DataFrame, keys: list[str], work: Column) -> DataFrame:
-    """The slices due to the heaviest keys.
+def _heavy_keys(sizes: DataFrame, keys: list[str], counts: Mapping[str, Column]) -> DataFrame:
+    """The keys with the most ``_work``, and their ``counts`` of slices.
 
     One row per task is enough, and bounds the broadcast: any further key has less than an even
     share of the work and is joined whole.
     """
-    width = shuffle_width(sizes)
-    slices = F.least(F.ceil(work / ROWS_PER_SLICE), F.lit(width)).cast("int")
-    heaviest = sizes.where(work > ROWS_PER_SLICE).orderBy(work.desc(), *keys).limit(width)
-    return heaviest.select(*keys, slices).toDF(*(f"_heavy_{key}" for key in keys), _SLICES)
+    heavy = sizes.where(F.col("_work") > ROWS_PER_SLICE)
+    heaviest = heavy.orderBy(F.desc("_work"), *keys).limit(shuffle_width(sizes.sparkSession))
+    return heaviest.select(
+        *(F.col(key).alias(f"_heavy_{key}") for key in keys),
+        *(count.cast("int").alias(name) for name, count in counts.items()),
+    )
 
 
-def _with_slices(rows: DataFrame, heavy: DataFrame, keys: list[str]) -> DataFrame:
+def _with_slice_counts(rows: DataFrame, heavy: DataFrame, keys: list[str]) -> DataFrame:
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_heavy_{key}")) for key in keys))
-    return rows.join(F.broadcast(heavy), same_key, "left").select(
-        *rows.columns, F.coalesce(_SLICES, F.lit(1)).alias(_SLICES)
-    )
+    counts = (F.coalesce(name, F.lit(1)).alias(name) for name in heavy.columns[len(keys) :])
+    return rows.join(F.broadcast(heavy), same_key, "left").select(*rows.columns, *counts)
 
 
-def _dealt(rows: DataFrame, lot: Column) -> DataFrame:
-    return rows.withColumn(_SLICE, F.pmod(lot, F.col(_SLICES))).drop(_SLICES)
+def _dealt(rows: DataFrame, slices: str) -> DataFrame:
+    """Replace a count of slices by one of them, chosen by the row's content and its partition.
+
+    The partition tells equal rows apart, and a retried task finds both as they were.
+    """
+    lot = F.hash(F.spark_partition_id(), *rows.columns)
+    return rows.withColumn(slices, F.pmod(lot, F.col(slices)))
 
 
-def _copied(rows: DataFrame) -> DataFrame:
-    every = F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))
-    return rows.withColumn(_SLICE, every).drop(_SLICES)
+def _copied(rows: DataFrame, slices: str) -> DataFrame:
+    """Replace a count of slices by each of them."""
+    return rows.withColumn(slices, F.explode(F.sequence(F.lit(0), F.col(slices) - 1)))

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.resources import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_single_process(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pacekeeper-"))
     return Folder(spark, context.getCheckpointDir())

@@ -83,8 +83,9 @@ def as_of_join(
     """Give each event the ``column`` of its key's latest state at or before the event's time.
 
     Both tables have ``key`` and ``time``, and a key has one state per time. Events whose state is
-    missing or null drop out. The events of a key with few states are simply tried against each;
-    only those of a key with many are sorted into one timeline with them.
+    missing or null drop out. The events of a key with few states are simply tried against each.
+    Those of a key with many are sorted into one timeline with them, for which equal events are
+    merged: ``copies`` tells how many events a row stands for.
     """
     few, many = split_crowded(materialized(states.select(key, time, column)), key)
     until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
@@ -93,11 +94,13 @@ def as_of_join(
     joined = (
         lookup(events, periods.where(F.col(column).isNotNull()), key)
         .where((F.col(time) >= F.col("_from")) & not_over)
-        .select(*events.columns, column)
+        .select(*events.columns, column, F.lit(1).alias("copies"))
     )
     if many is None:
         return joined
-    timeline = lookup(events, many.select(key).distinct(), key, "left_semi").unionByName(
+    crowded = lookup(events, materialized(many.select(key).distinct()), key, "left_semi")
+    merged = crowded.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    timeline = merged.unionByName(
         many.select(key, time, F.struct(time, column).alias("_state")), allowMissingColumns=True
     )
     swept = with_running(

@@ -19,6 +19,9 @@ CLAUSE_PATTERN = (
 )
 CONFLICT_LABEL = "multiple datediffs"
 
+# The modulus that the pacing formula assumes of every clause.
+USUAL_MODULUS = 100
+
 _MODULUS_GROUP, _COMPARISON_GROUP, _THRESHOLD_GROUP = 2, 3, 4
 
 

@@ -41,7 +41,7 @@ def raw_proposal(
     """
     admitted_pct = 100 - datediff.cast("double")
     needed_pct = F.try_divide(policy.goal_pct * admitted_pct, projected_pct)
-    return F.when(~_is_paused(datediff), round_half_even(100 - needed_pct, 1))
+    return F.when(~is_paused(datediff), round_half_even(100 - needed_pct, 1))
 
 
 def restricted_proposal(
@@ -68,7 +68,7 @@ def restricted_proposal(
     nearest_end = F.when(proposal < 0, UNTHROTTLED).otherwise(TIGHTEST)
     pointless = (proposal == 100) | (is_open & (proposal < 1))
     fulfilled = (mtd_pct >= 100) & (is_control | kind.isin(pausable_kinds))
-    pause = F.when(~is_control & ~_is_paused(datediff), PAUSED)
+    pause = F.when(is_control | is_paused(datediff), no_change).otherwise(PAUSED)
     return (
         F.when(off_scale, nearest_end)
         .when(pointless, no_change)
@@ -94,5 +94,6 @@ def pacing_action(proposal: Column, datediff: Column) -> Column:
     )
 
 
-def _is_paused(datediff: Column) -> Column:
+def is_paused(datediff: Column) -> Column:
+    """True for the datediffs at which a campaign delivers next to nothing."""
     return datediff.isin(TIGHTEST, PAUSED)

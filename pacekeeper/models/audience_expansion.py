@@ -8,7 +8,7 @@ whether one campaign reaches everybody or one member sees every campaign.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.joins import fan_out, lookup
+from pacekeeper.cluster.joins import fan_out, lookup, replicate
 from pacekeeper.cluster.scratch import checkpointed, materialized
 from pacekeeper.cluster.timeline import with_running
 from pacekeeper.operators.reach import campaign_members
@@ -61,7 +61,7 @@ def _peers(pairs: DataFrame, served: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each served campaign's closest peers, scored by its members' votes on a cosine scale."""
     lot = [F.xxhash64("member_id", "campaign"), F.col("campaign")]
     votes = _top(pairs, "member_id", lot, VOTES_PER_MEMBER)
-    tallies = (
+    tallies = checkpointed(
         lookup(pairs, votes.select("member_id", F.col("campaign").alias("peer")), "member_id")
         .where(F.col("campaign") != F.col("peer"))
         .groupBy("campaign", "peer")
@@ -91,7 +91,7 @@ def _popular_members(pairs: DataFrame, served: DataFrame, suggestions: int) -> D
         inclusive=False,
         stretch=2 ** (_LOT_BITS - 8),
     ).fillna(0)
-    places = F.explode(F.sequence(F.lit(0), F.col("size") + suggestions - 1)).alias("ahead")
-    return lookup(served.select("campaign", places), ranked, "ahead").select(
+    offers = served.select("campaign", (F.col("size") + suggestions).alias("ahead"))
+    return lookup(replicate(offers, "ahead"), ranked, "ahead").select(
         "campaign", "member_id", _score(POPULARITY_WEIGHT / (1 + F.col("ahead")))
     )

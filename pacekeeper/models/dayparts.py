@@ -38,7 +38,8 @@ def daypart_clusters(hits: DataFrame, clusters: int, min_sessions: int) -> DataF
     profiles = checkpointed(
         hourly_profiles(hits, min_sessions).withColumn("shares", array_to_vector("shares"))
     )
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    if profiles.select("shares").distinct().count() < 2:
         return profiles.drop("shares").withColumn("cluster_id", F.lit(0))
     kmeans = KMeans(featuresCol="shares", predictionCol="cluster_id", k=clusters, maxIter=50)
     fits = (kmeans.setSeed(seed).fit(profiles) for seed in SEEDS)

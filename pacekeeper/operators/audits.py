@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.functions.campaigns import TEN_HOUR_MONITOR
+from pacekeeper.functions.campaigns import TEN_HOUR_MONITOR, is_campaign_level
 from pacekeeper.functions.dates import Period, is_calendar_day, to_month_key, wall_clock
 from pacekeeper.operators.campaigns import campaign_names
 from pacekeeper.operators.delivery import count_sessions, countable_hits, dated_hits, hits_in
@@ -111,6 +111,35 @@ def coverage_gaps(
     )
 
 
+def guide_omissions(
+    monitor_output: DataFrame, counts: DataFrame, excluded_campaigns: DataFrame
+) -> DataFrame:
+    """Each monitored campaign that the quick guide lacks, with the first ``reason`` that applies.
+
+    Its ``monthly_sessions``, from ``session_counts``, are delivery that nobody is pacing.
+    """
+    in_guide = is_campaign_level() & (F.col("monitor_name") == TEN_HOUR_MONITOR)
+    excluded = campaign_names(excluded_campaigns).withColumn("is_excluded", F.lit(True))
+    reason = (
+        F.when(F.col("is_excluded"), "excluded")
+        .when(F.col("campaign_level_rows") == 0, "stream_level_only")
+        .when(F.col("guide_rows") == 0, "no_ten_hour_forecast")
+        .when(F.col("lifetime_sessions").isNull(), "never_delivered")
+    )
+    return (
+        monitor_output.groupBy("campaign")
+        .agg(
+            F.count_if(is_campaign_level()).alias("campaign_level_rows"),
+            F.count_if(in_guide).alias("guide_rows"),
+        )
+        .join(excluded, "campaign", "left")
+        .join(counts, "campaign", "left")
+        .select("campaign", reason.alias("reason"), "monthly_sessions")
+        .fillna(0)
+        .dropna()
+    )
+
+
 def reconcile_delivered(monitor_output: DataFrame, hits: DataFrame, report_date: date) -> DataFrame:
     """The ten-hour monitor's month-to-date count beside the log's, with and without late loads."""
     reported = (

@@ -1,6 +1,6 @@
 """Facts about campaigns that many jobs need: names, goals, categories and manufacturers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacekeeper.functions.campaigns import MANUFACTURER_LABEL
@@ -22,14 +22,15 @@ def not_named_in(rows: DataFrame, table: DataFrame) -> DataFrame:
     return rows.join(campaign_names(table), "campaign", "left_anti")
 
 
-def one_per_campaign(entries: DataFrame, value: str, table: str) -> DataFrame:
-    """An analyst's table of one ``value`` per campaign; the job fails on a campaign with two.
+def one_per_campaign(entries: DataFrame, table: str) -> DataFrame:
+    """An analyst's table of one entry per campaign; the job fails on a campaign with two.
 
     Silently picking one entry would hide the mistake, and keeping both would double report rows.
     """
-    counted = entries.groupBy("campaign").agg(F.count("*").alias("n"), F.max(value).alias(value))
+    is_alone = F.count("*").over(Window.partitionBy("campaign")) == 1
     complaint = F.format_string(f"{table} lists the campaign '%s' more than once", "campaign")
-    return counted.where(F.assert_true(F.col("n") == 1, complaint).isNull()).drop("n")
+    checked = F.assert_true("is_alone", complaint).isNull()
+    return entries.withColumn("is_alone", is_alone).where(checked).drop("is_alone")
 
 
 def campaign_contracts(monitor_output: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def campaign_contracts(monitor_output: DataFrame) -> DataFrame:
 
 def monthly_targets(monitor_output: DataFrame, custom_targets: DataFrame) -> DataFrame:
     """Each monitored campaign's ``target``: the analyst's, or else the greatest on its rows."""
-    overrides = one_per_campaign(custom_targets, "custom_target", "custom_targets")
+    overrides = one_per_campaign(custom_targets, "custom_targets")
     return (
         monitor_output.dropna(subset="campaign")
         .groupBy("campaign")

@@ -110,7 +110,8 @@ def _count_by_lookup(periods: DataFrame, hits: DataFrame, span: int) -> DataFram
 
 
 def _count_by_sweep(periods: DataFrame, hits: DataFrame, span: int) -> DataFrame:
-    steps = _session_steps(lookup(hits, campaign_names(periods), "campaign", "left_semi"), span)
+    concerned = materialized(campaign_names(periods))
+    steps = _session_steps(lookup(hits, concerned, "campaign", "left_semi"), span)
     timeline = periods.withColumnRenamed("start", "at").unionByName(steps, allowMissingColumns=True)
     swept = with_running(
         timeline, "sessions", F.sum, F.zeroifnull("step"), keys=["campaign"], position=F.col("at")
@@ -149,8 +150,9 @@ def throttle_compliance(hits: DataFrame, changes: DataFrame, audience: DataFrame
             F.when(clauses.is_evaluable(only_clause), only_clause).alias("clause"),
         )
     )
+    identified = timed.select("campaign", "hit_ts", "member_id").dropna()
     aged = (
-        lookup(timed.where(F.col("member_id").isNotNull()), birth_dates(audience), "member_id")
+        lookup(identified, birth_dates(audience), "member_id")
         .select("campaign", "hit_ts", F.datediff("hit_ts", "date_of_birth").alias("age"))
         .where(F.col("age") >= 0)
     )
@@ -158,7 +160,10 @@ def throttle_compliance(hits: DataFrame, changes: DataFrame, audience: DataFrame
     checked = (
         as_of_join(aged, throttles, "clause", key="campaign", time="hit_ts")
         .groupBy("campaign")
-        .agg(F.count("*").alias("checked_hits"), F.count_if(blocked).alias("violations"))
+        .agg(
+            F.sum("copies").alias("checked_hits"),
+            F.sum(F.when(blocked, F.col("copies"))).alias("violations"),
+        )
     )
     totals = timed.groupBy("campaign").agg(F.count("*").alias("hit_rows"))
     return totals.join(checked, "campaign", "left").fillna(0)
@@ -216,7 +221,7 @@ def target_edits(changes: DataFrame, since: date) -> tuple[DataFrame, DataFrame]
 
 def merge_targets(custom_targets: DataFrame, valid_edits: DataFrame) -> DataFrame:
     """Apply each campaign's last edit. ``origin`` is 'kept', 'updated' or 'inserted'."""
-    stored = one_per_campaign(custom_targets, "custom_target", "custom_targets")
+    stored = one_per_campaign(custom_targets, "custom_targets")
     unedited = F.col("change_id").isNull()
     origin = (
         F.when(unedited, "kept")

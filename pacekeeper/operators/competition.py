@@ -153,7 +153,7 @@ def allocate_sessions(
     A session with a single campaign is never divided, so the passes read only the others.
     """
     goals = materialized(targets.where(F.col("target") > 0))
-    sessions = Sessions.of(lookup(hits, goals, "campaign", "left_semi"))
+    sessions = Sessions.of(lookup(hits.select(*_MEMBERSHIP), goals, "campaign", "left_semi"))
     contested = Sessions(sessions.mixes.where(F.size("campaigns") > 1), sessions.kiosks)
     rates = goals.join(sessions.per_campaign(), "campaign").withColumn("admit_rate", F.lit(1.0))
     wanted = F.col("admit_rate") * (policy.goal_pct / 100) * F.col("target")

@@ -38,15 +38,16 @@ def campaign_sessions(hits: DataFrame, *details: str) -> DataFrame:
     return countable_hits(hits).select("campaign", "session_key", *details).distinct()
 
 
-def session_periods(hits: DataFrame, period: Column | str, name: str) -> DataFrame:
+def session_periods(hits: DataFrame, period: Column, name: str) -> DataFrame:
     """Per campaign and session key, null included, the sorted days or months in which it has hits.
 
     The calendar bounds the length of such a list, however many hits the session has.
     """
     return (
         dated_hits(hits.where(F.col("campaign").isNotNull()))
+        .withColumn(name, period)
         .groupBy("campaign", "session_key")
-        .agg(F.sort_array(F.collect_set(period)).alias(name))
+        .agg(F.sort_array(F.collect_set(name)).alias(name))
     )
 
 

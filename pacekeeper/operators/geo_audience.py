@@ -1,24 +1,19 @@
-"""Match geographic lists to the audience.
-
-A single state code selects millions of members, so the pairs of list and member far outnumber both
-tables. Counting therefore works on *cells*. Members whom the same state codes select form a
-*region*; those whom the same state and ZIP codes select form a *segment* of it. A list takes
-regions whole and, outside those, single segments. Its cells never overlap, so their sizes add up
-to an exact count of members.
-"""
+"""Match geographic lists to the audience. Members are counted by whole cells, never one by one."""
 
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import fan_out, lookup
 from pacekeeper.cluster.scratch import checkpointed, materialized
+from pacekeeper.functions.clauses import USUAL_MODULUS
 from pacekeeper.functions.dates import Period
-from pacekeeper.functions.geo import address_codes, is_state_code
+from pacekeeper.functions.geo import address_codes
 from pacekeeper.operators.campaigns import campaign_names
-from pacekeeper.operators.delivery import campaign_sessions, hits_in
+from pacekeeper.operators.delivery import countable_hits, hits_in
+from pacekeeper.operators.geo_cells import Cells, both_cells
 from pacekeeper.operators.geo_lists import (
     campaign_codes,
     list_codes,
@@ -28,55 +23,7 @@ from pacekeeper.operators.geo_lists import (
 )
 from pacekeeper.operators.members import member_ages
 from pacekeeper.operators.proposals import with_datediff
-
-# The modulus that the pacing formula assumes of every throttle.
-THROTTLE_MODULUS = 100
-
-
-def member_cells(audience: DataFrame) -> DataFrame:
-    """Each member's ``codes``, ``region`` and ``segment``, and whether any address is known.
-
-    A member's set of codes is bounded by the codes that exist, however many rows the member has.
-    A cell is named by a 128-bit digest of its codes.
-    """
-    members = (
-        audience.select(
-            "member_id",
-            F.col("city_state_zip").isNotNull().alias("has_address"),
-            F.explode_outer(address_codes()).alias("code"),
-        )
-        .groupBy("member_id")
-        .agg(
-            F.bool_or("has_address").alias("has_address"),
-            F.sort_array(F.collect_set("code")).alias("codes"),
-        )
-    )
-    region = _cell_name("region", F.filter("codes", is_state_code))
-    segment = _cell_name("segment", F.col("codes"))
-    return materialized(members.withColumns({"region": region, "segment": segment}))
-
-
-def _cell_name(level: str, codes: Column) -> Column:
-    return F.md5(F.concat_ws(",", F.lit(level), codes))
-
-
-def _both_cells() -> Column:
-    return F.explode(F.array("region", "segment")).alias("cell")
-
-
-def selected_cells(codes: DataFrame, members: DataFrame, owner: str) -> DataFrame:
-    """The non-overlapping cells that each ``owner``, a list or a campaign, selects by its codes."""
-    is_state = is_state_code(F.col("code"))
-    held = members.select("region", "segment", F.explode("codes").alias("code"))
-    wanted = codes.select(owner, "code")
-
-    def reached(kind: Column, *cell: str) -> DataFrame:
-        cells = held.where(kind).select("code", *cell).distinct()
-        return fan_out(wanted.where(kind), cells, "code").select(owner, *cell).distinct()
-
-    regions = reached(is_state, "region")
-    segments = reached(~is_state, "region", "segment").join(regions, [owner, "region"], "left_anti")
-    return regions.union(segments.select(owner, "segment")).toDF(owner, "cell")
+from pacekeeper.operators.reach import campaign_members
 
 
 def audience_matches(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
@@ -84,10 +31,10 @@ def audience_matches(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
 
     The pairs leave the last join already distinct, so this largest result is never shuffled.
     """
-    members = member_cells(audience)
-    cells = selected_cells(list_codes(geo_lists), members, "list_id")
-    placed = members.select("member_id", _both_cells())
-    return fan_out(cells, placed, "cell").select("list_id", "member_id")
+    cells = Cells.of(audience)
+    selected = checkpointed(cells.selected_by(list_codes(geo_lists), "list_id"))
+    placed = cells.members.select("member_id", both_cells())
+    return fan_out(selected, placed, "cell").select("list_id", "member_id")
 
 
 def token_audit(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
@@ -117,11 +64,11 @@ def token_audit(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
 
 def list_reach(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
     """Each valid list's distinct ``tokens``, its ``members`` and their share of the audience."""
-    members = member_cells(audience)
-    cells = selected_cells(list_codes(geo_lists), members, "list_id")
-    reach = _members_per_list(cells, members.withColumn("members", F.lit(1)))
+    cells = Cells.of(audience)
+    selected = checkpointed(cells.selected_by(list_codes(geo_lists), "list_id"))
+    reach = _members_per_list(selected, cells.members.withColumn("members", F.lit(1)))
     tokens = F.size(F.array_distinct("tokens")).cast("bigint").alias("tokens")
-    everyone = members.agg(F.count("*")).scalar()
+    everyone = cells.members.agg(F.count("*")).scalar()
     return (
         valid_lists(geo_lists)
         .select("list_id", tokens)
@@ -131,24 +78,24 @@ def list_reach(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
     )
 
 
-def _members_per_list(cells: DataFrame, segments: DataFrame) -> DataFrame:
+def _members_per_list(selected: DataFrame, segments: DataFrame) -> DataFrame:
     total = F.sum("members").alias("members")
-    sizes = segments.select(_both_cells(), "members").groupBy("cell").agg(total)
-    return lookup(cells, sizes, "cell").groupBy("list_id").agg(total)
+    sizes = segments.select(both_cells(), "members").groupBy("cell").agg(total)
+    return lookup(selected, sizes, "cell").groupBy("list_id").agg(total)
 
 
 def targeting_load(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
     """For every member, the numbers of valid ``lists`` and of ``campaigns`` that select them."""
-    members = member_cells(audience)
-    by_list = selected_cells(list_codes(geo_lists), members, "list_id")
-    by_campaign = selected_cells(campaign_codes(geo_lists), members, "campaign")
-    load = (
+    cells = Cells.of(audience)
+    by_list = cells.selected_by(list_codes(geo_lists), "list_id")
+    by_campaign = cells.selected_by(campaign_codes(geo_lists), "campaign")
+    load = materialized(
         by_list.unionByName(by_campaign, allowMissingColumns=True)
         .groupBy("cell")
         .agg(F.count("list_id").alias("lists"), F.count("campaign").alias("campaigns"))
     )
     return (
-        lookup(members.select("member_id", _both_cells()), materialized(load), "cell", "left")
+        lookup(cells.members.select("member_id", both_cells()), load, "cell", "left")
         .groupBy("member_id")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("lists", "campaigns")))
     )
@@ -159,12 +106,13 @@ def delivery_by_area(geo_lists: DataFrame, audience: DataFrame, hits: DataFrame)
 
     A session with several members takes the most favourable verdict among them.
     """
-    members = member_cells(audience)
+    cells = Cells.of(audience)
     targeted = campaign_names(valid_lists(geo_lists))
-    area = materialized(selected_cells(campaign_codes(geo_lists), members, "campaign"))
-    visits = campaign_sessions(lookup(hits, targeted, "campaign", "left_semi"), "member_id")
-    placed = lookup(visits, members.drop("codes"), "member_id", "left").select(
-        "campaign", "session_key", "has_address", _both_cells()
+    area = materialized(cells.selected_by(campaign_codes(geo_lists), "campaign"))
+    visits = countable_hits(hits).select("campaign", "session_key", "member_id")
+    visits = checkpointed(lookup(visits, targeted, "campaign", "left_semi").distinct())
+    placed = lookup(visits, cells.members, "member_id", "left").select(
+        "campaign", "session_key", "has_address", both_cells()
     )
     inside, located = F.col("inside"), F.col("has_address")
     counts = (
@@ -189,23 +137,24 @@ def eligible_audience(
     hits: DataFrame,
     report_date: date,
 ) -> DataFrame:
-    """Per targeted campaign, the members in its area, those that its throttle admits as well,
-    and those of the latter whom it has not yet reached this month."""
-    members = member_cells(audience)
+    """How many members each targeted campaign has left to reach this month.
+
+    Of its ``area_members``, the ``eligible_members`` pass its highest threshold, and of those the
+    ``unreached_members`` have had no hit of it before the report date in that month.
+    """
+    cells = Cells.of(audience)
     throttles = with_datediff(monitor_output)
     thresholds = throttles.groupBy("campaign").agg(F.max("datediff_value").alias("threshold"))
     targeted = campaign_names(valid_lists(geo_lists)).join(thresholds, "campaign", "left").fillna(0)
-    area = selected_cells(campaign_codes(geo_lists), members, "campaign")
+    area = cells.selected_by(campaign_codes(geo_lists), "campaign")
     area = materialized(lookup(area, thresholds, "campaign", "left").fillna(0))
 
-    residue = (F.col("age") % THROTTLE_MODULUS).alias("residue")
-    aged = materialized(
-        members.join(member_ages(audience, report_date), "member_id", "left").select(
-            "member_id", "region", "segment", residue
-        )
+    residues = member_ages(audience, report_date).select(
+        "member_id", (F.col("age") % USUAL_MODULUS).alias("residue")
     )
-    met = hits_in(hits, Period.month_to_date(report_date)).select("campaign", "member_id")
-    reached = lookup(met.dropna().distinct(), aged, "member_id")
+    aged = materialized(cells.members.join(residues, "member_id", "left"))
+    met = campaign_members(hits_in(hits, Period.month_to_date(report_date)))
+    reached = lookup(met, aged, "member_id")
 
     admitted = F.aggregate(
         F.filter("residues", lambda entry: entry["residue"] >= F.col("threshold")),
@@ -234,7 +183,7 @@ def eligible_audience(
 def _residue_counts(aged_members: DataFrame, *by: str) -> DataFrame:
     """Per cell its ``members``, and as ``residues`` their number for each of the 100 residues."""
     return (
-        aged_members.select(*by, _both_cells(), "residue")
+        aged_members.select(*by, both_cells(), "residue")
         .groupBy(*by, "cell", "residue")
         .count()
         .groupBy(*by, "cell")
@@ -246,19 +195,21 @@ def _residue_counts(aged_members: DataFrame, *by: str) -> DataFrame:
 
 
 def greedy_cover(geo_lists: DataFrame, audience: DataFrame, max_picks: int) -> DataFrame:
-    """Pick lists one by one, each time the list that adds the most members, the oldest in a tie.
+    """Pick lists one by one: the list that adds the most members, in a tie the smallest id.
 
     Every pick is a pass over the cells, from which only the winning row is fetched.
     """
-    members = member_cells(audience)
-    cells = materialized(selected_cells(list_codes(geo_lists), members, "list_id"))
-    segments = checkpointed(members.groupBy("region", "segment").agg(F.count("*").alias("members")))
+    cells = Cells.of(audience)
+    selected = materialized(cells.selected_by(list_codes(geo_lists), "list_id"))
+    segments = checkpointed(
+        cells.members.groupBy("region", "segment").agg(F.count("*").alias("members"))
+    )
     gains: dict[int, int] = {}
     while len(gains) < max_picks:
-        taken = cells.where(F.col("list_id").isin(list(gains))).select("cell")
+        taken = selected.where(F.col("list_id").isin(list(gains))).select("cell")
         remaining = segments.join(taken.toDF("segment"), "segment", "left_anti")
         remaining = lookup(remaining, taken.toDF("region"), "region", "left_anti")
-        best = _members_per_list(cells, remaining).orderBy(F.desc("members"), "list_id").first()
+        best = _members_per_list(selected, remaining).orderBy(F.desc("members"), "list_id").first()
         if best is None:
             break
         gains[best["list_id"]] = best["members"]

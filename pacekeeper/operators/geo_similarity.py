@@ -27,7 +27,7 @@ def similar_lists(geo_lists: DataFrame, min_similarity: Fraction) -> DataFrame:
         F.size("codes").cast("bigint").alias("shared_tokens"),
         F.lit(1.0).alias("similarity"),
     )
-    pairs = _similar_sets(sets, min_similarity).unionByName(among_copies)
+    pairs = checkpointed(_similar_sets(sets, min_similarity).unionByName(among_copies))
     for side in "ab":
         pairs = fan_out(pairs, suffixed(copies, side), f"set_id_{side}")
     first, second = F.col("list_id_a"), F.col("list_id_b")

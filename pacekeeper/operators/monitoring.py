@@ -38,7 +38,7 @@ def as_forecasts(monitor_output: DataFrame) -> DataFrame:
 
 def apply_custom_targets(forecasts: DataFrame, custom_targets: DataFrame) -> DataFrame:
     """Where an analyst has set a target, use it and restate the projection against it."""
-    overrides = one_per_campaign(custom_targets, "custom_target", "custom_targets")
+    overrides = one_per_campaign(custom_targets, "custom_targets")
     restated = F.when(F.col("custom_target").isNull(), F.col("projected_pct")).otherwise(
         report_percent("month_projection", "custom_target")
     )
@@ -58,8 +58,8 @@ def reportable_forecasts(
     Repeats are merged before targets are replaced, so rows that differed only in their standard
     target stay apart.
     """
-    kept = not_named_in(campaign_level(monitor_output), excluded_campaigns)
-    return apply_custom_targets(as_forecasts(kept).distinct(), custom_targets)
+    forecasts = as_forecasts(campaign_level(monitor_output)).distinct()
+    return apply_custom_targets(not_named_in(forecasts, excluded_campaigns), custom_targets)
 
 
 def for_monitor(forecasts: DataFrame, monitor_name: str) -> DataFrame:

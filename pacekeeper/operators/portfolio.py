@@ -21,7 +21,7 @@ def category_month_rollup(hits: DataFrame, categories: DataFrame) -> DataFrame:
     An engagement is a pair of campaign and session. Engagements add up across campaigns, so they
     and the campaigns are rolled up from counts per campaign; only sessions are counted afresh.
     """
-    engagements = session_periods(countable_hits(hits), "month_key", "months")
+    engagements = session_periods(countable_hits(hits), F.col("month_key"), "months")
     groups = categories.withColumn("category", F.explode(_and_all(F.array("category")))).distinct()
     by_campaign = (
         engagements.select("campaign", F.explode(_and_all(F.col("months"))).alias("month_key"))

@@ -39,8 +39,9 @@ def reach_and_frequency(hits: DataFrame) -> DataFrame:
 
 def delivery_by_state(hits: DataFrame, audience: DataFrame) -> DataFrame:
     """Each campaign's sessions and members by ``state``, which is 'unknown' if in any doubt."""
+    visits = countable_hits(hits).select("campaign", "session_key", "member_id")
     return (
-        lookup(countable_hits(hits), member_states(audience), "member_id", "left")
+        lookup(visits, member_states(audience), "member_id", "left")
         .fillna({"state": "unknown"})
         .groupBy("campaign", "state")
         .agg(

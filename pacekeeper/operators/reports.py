@@ -16,7 +16,7 @@ def with_manufacturer(rows: DataFrame, campaign_labels: DataFrame) -> DataFrame:
 
 def with_note(rows: DataFrame, campaign_notes: DataFrame) -> DataFrame:
     """Add the analyst's ``note`` on the campaign, or null."""
-    return rows.join(one_per_campaign(campaign_notes, "note", "campaign_notes"), "campaign", "left")
+    return rows.join(one_per_campaign(campaign_notes, "campaign_notes"), "campaign", "left")
 
 
 def by_campaign(forecasts: DataFrame) -> DataFrame:

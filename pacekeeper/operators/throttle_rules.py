@@ -10,6 +10,7 @@ from pacekeeper.cluster.joins import lookup
 from pacekeeper.cluster.scratch import checkpointed, materialized
 from pacekeeper.cluster.timeline import with_running
 from pacekeeper.functions import clauses
+from pacekeeper.functions.numbers import whole_number
 from pacekeeper.operators.members import member_ages
 
 _AGES_PER_STRETCH = 1024
@@ -24,7 +25,10 @@ def lint_rules(monitor_output: DataFrame) -> DataFrame:
         "unread_clause": openings > F.size(written),
         "conflict": clauses.in_conflict(written),
         "reversed": F.exists(clauses.comparisons("datediffs"), lambda sign: sign.startswith("<")),
-        "other_modulus": F.exists(clauses.moduli("datediffs"), lambda m: ~m.rlike(r"\A0*100\z")),
+        "other_modulus": F.exists(
+            clauses.moduli("datediffs"),
+            lambda modulus: ~whole_number(modulus).eqNullSafe(clauses.USUAL_MODULUS),
+        ),
     }
     problems = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
     return (

@@ -159,7 +159,7 @@ def monthly_delivery(hits: DataFrame) -> DataFrame:
     """Per campaign and month: ``sessions``, the ``new_sessions`` among them and their sum."""
     new_key = F.when(F.col("place") == 0, F.col("session_key"))
     return (
-        session_periods(hits, "month_key", "months")
+        session_periods(hits, F.col("month_key"), "months")
         .select("campaign", "session_key", F.posexplode("months").alias("place", "month_key"))
         .groupBy("campaign", "month_key")
         .agg(F.count("session_key").alias("sessions"), F.count(new_key).alias("new_sessions"))

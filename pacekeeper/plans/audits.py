@@ -4,8 +4,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacekeeper.functions.dates import Period
 from pacekeeper.models.categories import suggest_categories
-from pacekeeper.operators import audits, name_matching
+from pacekeeper.operators import audits, delivery, name_matching
 from pacekeeper.plans.defaults import REPORT_DATE
 from pacekeeper.sources.warehouse import Source, Warehouse
 
@@ -33,6 +34,15 @@ def campaign_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
     return audits.coverage_gaps(tables.campaign_hits, tables.monitor_output, _configuration(tables))
 
 
+def quick_guide_omissions(
+    spark: SparkSession, source: Source, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Why a monitored campaign is missing from the quick guide, and what it delivers unwatched."""
+    tables = Warehouse.at(spark, source)
+    counts = delivery.session_counts(tables.campaign_hits, Period.month_of(report_date))
+    return audits.guide_omissions(tables.monitor_output, counts, tables.excluded_campaigns)
+
+
 def campaign_name_matches(spark: SparkSession, source: Source) -> DataFrame:
     """The monitored campaign behind each mistyped name in the log or the configuration."""
     tables = Warehouse.at(spark, source)

@@ -5,9 +5,11 @@ from pacekeeper.plans.common_sql import (
     COUNTABLE,
     DATED_HITS,
     HIT_DATE,
+    IN_MONTH,
     IN_MONTH_TO_DATE,
     MONITORED,
 )
+from pacekeeper.plans.reports_sql import QUICK_GUIDE
 
 _CONFIGURED = """(
     SELECT DISTINCT campaign FROM custom_targets
@@ -70,6 +72,20 @@ FROM (
 WHERE campaign IS NOT NULL
 """
 
+QUICK_GUIDE_OMISSIONS = f"""
+WITH whole AS (SELECT * FROM monitor_output WHERE campaign IS NOT NULL AND {CAMPAIGN_LEVEL})
+SELECT campaign,
+       CASE WHEN campaign IN (SELECT campaign FROM excluded_campaigns) THEN 'excluded'
+            WHEN campaign NOT IN (SELECT campaign FROM whole) THEN 'stream_level_only'
+            WHEN campaign IN (SELECT campaign FROM whole WHERE monitor_name = '10 bizhr, 5w avg')
+                THEN 'never_delivered'
+            ELSE 'no_ten_hour_forecast' END AS reason,
+       (SELECT count(DISTINCT session_key) FROM campaign_hits h
+        WHERE h.campaign = missing.campaign AND {IN_MONTH}) AS monthly_sessions
+FROM (SELECT campaign FROM monitor_output EXCEPT SELECT campaign FROM ({QUICK_GUIDE})) missing
+WHERE campaign IS NOT NULL
+"""
+
 _NORMALIZED = "regexp_replace(trim(lower(campaign), ' '), ' +', ' ', 'g')"
 
 # DuckDB's levenshtein counts bytes, so it only narrows the pairs; single edits are then spelt out.

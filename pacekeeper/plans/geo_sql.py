@@ -47,17 +47,16 @@ links AS (
 )"""
 
 GEO_RULES = f"""{WITH_TOKENS}
-SELECT list_id, concat_ws(chr(10),
-    '(',
-    repeat(' ', 8) || '(',
-    repeat(' ', 15) || 'ContainsAny(',
-    repeat(' ', 23) || 'PatientAnswer("Contact.CityStateZip"),',
-    repeat(' ', 31) || '", '
-        || string_agg(token, '|' || chr(10) || repeat(' ', 31) || ', ' ORDER BY pos) || '",',
-    repeat(' ', 23) || '"|"',
-    repeat(' ', 15) || ')',
-    repeat(' ', 8) || ')',
-    ')') AS rule
+SELECT list_id, '(
+        (
+               ContainsAny(
+                       PatientAnswer("Contact.CityStateZip"),
+                               ", ' || string_agg(token, '|
+                               , ' ORDER BY pos) || '",
+                       "|"
+               )
+        )
+)' AS rule
 FROM codes GROUP BY list_id
 """
 

@@ -1,6 +1,6 @@
 """Jobs on throttles: what they are, what they should be, and what they really do."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from pacekeeper.cluster.scratch import output_folder
 from pacekeeper.functions.dates import Period, wall_clock
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
 from pacekeeper.models.throttle_response import fit_response
-from pacekeeper.operators import changes, delivery, proposals, throttle_rules
-from pacekeeper.plans.defaults import REPORT_DATE
+from pacekeeper.operators import campaigns, changes, follow_up, proposals, throttle_rules
+from pacekeeper.plans.defaults import REPORT_DATE, RUN_TIME
 from pacekeeper.report import PacingReport
 from pacekeeper.sources.tables import SnapshotTable
 from pacekeeper.sources.warehouse import Source, Warehouse
@@ -65,14 +65,36 @@ def report_run_diff(
 ) -> DataFrame:
     """The proposals that appear or disappear once some more days of hits have been loaded."""
     tables = Warehouse.at(spark, source)
-    forecasts, month = PacingReport.forecasts_of(tables), Period.month_of(report_date)
+    earlier, later = (
+        _report_as_of(tables, report_date, report_date + timedelta(days)).proposals()
+        for days in (0, days_later)
+    )
+    return proposals.proposal_changes(earlier, later)
+
+
+def proposal_uptake(
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, days: int = 7
+) -> DataFrame:
+    """Whether analysts applied, followed, overruled or ignored each proposal of a past run."""
+    tables = Warehouse.at(spark, source)
+    advice = _report_as_of(tables, run_time.date(), run_time).proposals()
+    return follow_up.proposal_uptake(advice, tables.campaign_changes, run_time, timedelta(days))
 
-    def proposals_on(day: date) -> DataFrame:
-        loaded = tables.campaign_hits.where(F.col("loaded_ts") < wall_clock(day))
-        return PacingReport(tables, forecasts, delivery.session_counts(loaded, month)).proposals()
 
-    later = report_date + timedelta(days=days_later)
-    return proposals.proposal_changes(proposals_on(report_date), proposals_on(later))
+def _report_as_of(tables: Warehouse, report_date: date, moment: date | datetime) -> PacingReport:
+    """The report for a month on the hits that had been loaded before ``moment``."""
+    loaded = tables.campaign_hits.where(F.col("loaded_ts") < wall_clock(moment))
+    return PacingReport.of(tables.with_tables(campaign_hits=loaded), report_date)
+
+
+def pause_latency(
+    spark: SparkSession, source: Source, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """How long campaigns ran on after meeting their monthly target, and what they gave away."""
+    tables = Warehouse.at(spark, source)
+    targets = campaigns.monthly_targets(tables.monitor_output, tables.custom_targets)
+    month = Period.month_of(report_date)
+    return follow_up.pause_latency(tables.campaign_hits, tables.campaign_changes, targets, month)
 
 
 def throttle_rule_lint(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,13 @@
 """The throttle jobs in DuckDB SQL."""
 
-from pacekeeper.plans.common_sql import CLAUSE, with_datediff
+from pacekeeper.plans.common_sql import (
+    CLAUSE,
+    COUNTABLE,
+    DATED_HITS,
+    GOALS,
+    IN_MONTH,
+    with_datediff,
+)
 from pacekeeper.plans.reports_sql import report
 
 RULE_CHANGES = with_datediff(
@@ -63,6 +70,37 @@ UNION ALL
 SELECT *, 'dropped' FROM (FROM earlier EXCEPT FROM later)
 """
 
+PROPOSAL_UPTAKE = f"""{report(hit_test="loaded_ts < TIMESTAMP '2024-02-15 08:00:00'")}
+SELECT DISTINCT campaign, p.datediff_value, proposed_datediff, changed_ts,
+       c.datediff_value AS new_threshold,
+       CASE WHEN changed_ts IS NULL THEN 'ignored'
+            WHEN new_threshold IN (floor(proposed_datediff), ceil(proposed_datediff)) THEN 'applied'
+            WHEN sign(new_threshold - p.datediff_value) = sign(proposed_datediff - p.datediff_value)
+                THEN 'followed'
+            ELSE 'overruled' END AS outcome
+FROM proposals p LEFT JOIN (
+    SELECT * FROM {RULE_CHANGES}
+    WHERE changed_ts BETWEEN TIMESTAMP '2024-02-15 08:00:00' AND TIMESTAMP '2024-02-22 08:00:00'
+    QUALIFY changed_ts = max(changed_ts) OVER (PARTITION BY campaign)
+) c USING (campaign)
+WHERE proposed_datediff IS NOT NULL AND proposed_datediff IS DISTINCT FROM p.datediff_value
+"""
+
+PAUSE_LATENCY = f"""
+SELECT campaign, target, reached_on, sessions - target AS surplus_sessions,
+       min(changed_ts::DATE) FILTER (
+           datediff_value IN (99, 999) AND changed_ts::DATE BETWEEN reached_on AND DATE '2024-02-29'
+       ) AS paused_on,
+       (paused_on - reached_on)::INTEGER AS days_to_pause
+FROM (
+    SELECT campaign, min(hit_date) AS reached_on, count(*) OVER (PARTITION BY campaign) AS sessions,
+           row_number() OVER (PARTITION BY campaign ORDER BY reached_on) AS place
+    FROM {DATED_HITS} WHERE {COUNTABLE} AND {IN_MONTH} GROUP BY campaign, session_key
+) JOIN {GOALS} USING (campaign) LEFT JOIN {RULE_CHANGES} USING (campaign)
+WHERE place = target AND NOT contains(campaign, 'Survey Control')
+GROUP BY campaign, target, reached_on, sessions
+"""
+
 THROTTLE_RULE_LINT = f"""
 SELECT campaign, problem, count(*) AS rule_texts
 FROM (

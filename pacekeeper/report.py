@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.resources import side_by_side
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.campaigns import SEVEN_DAY_MONITOR, TEN_HOUR_MONITOR
 from pacekeeper.functions.dates import Period
@@ -54,7 +55,8 @@ class PacingReport:
 
     def frozen(self) -> PacingReport:
         """The same report on saved forecasts and counts, so its tables agree and share the work."""
-        forecasts, counts = materialized(self.forecasts), materialized(self.counts)
+        inputs = [self.forecasts, self.counts]
+        forecasts, counts = side_by_side(self.counts.sparkSession, materialized, inputs)
         return replace(self, forecasts=forecasts, counts=counts)
 
     def projection(self, monitor_name: str) -> DataFrame:

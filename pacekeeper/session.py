@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and stream batches repeat more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 

@@ -63,7 +63,7 @@ class Warehouse:
         unknown = tables.keys() - TABLES.keys()
         if unknown:
             raise ValueError(f"not input tables: {sorted(unknown)}")
-        return Warehouse(lambda name: tables[name] if name in tables else self._read(name))
+        return Warehouse(lambda name: tables[name] if name in tables else self.table(name))
 
     def with_database(
         self, spark: SparkSession, database: Database, splits: Mapping[str, Split | None]

@@ -67,4 +67,5 @@ class HitStore:
 def _surplus(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """``rows.exceptAll(kept)``, but a flood of copies of one row is spread over many tasks."""
     signed = rows.withColumn("copies", F.lit(1)).unionByName(kept.withColumn("copies", F.lit(-1)))
-    return replicate(signed.groupBy(*_COLUMNS).agg(F.sum("copies").alias("copies")), "copies")
+    balance = signed.groupBy(*_COLUMNS).agg(F.sum("copies").alias("copies"))
+    return replicate(balance, "copies").drop("copies")

@@ -29,10 +29,11 @@ class CategoryWindows(StreamJob):
         self._windows = UpsertTable(folder / "windows", _SCHEMA, ["category", "window_start"])
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        timed = stream.select("campaign", "session_key", time_slot("hit_ts", HOUR).alias("last"))
         hits = (
-            lookup(stream.where(F.col("hit_ts").isNotNull()), self._categories, "campaign")
-            .select("category", "session_key", time_slot("hit_ts", HOUR).alias("last"))
+            lookup(timed.dropna(subset="last"), self._categories, "campaign")
             .withColumn("first", F.col("last") - (self._hours - 1))
+            .drop("campaign")
         )
         gains = (
             hits.drop("session_key")

@@ -5,9 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.resources import shuffle_width
 from pacekeeper.sources.schemas import TABLES, conform, ddl
 from pacekeeper.sources.warehouse import Source, Warehouse
 
+# A replayed batch gets a file for each task, unless that would leave a task fewer rows than this.
+MIN_ROWS_PER_TASK = 30_000
+
 
 def arriving(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
@@ -23,12 +27,15 @@ def replayed(source: Source, table: str, folder: Folder, batches: int) -> DataFr
     """
     spark = folder.spark
     rows = Warehouse.at(spark, source).table(table)
-    if isinstance(source, str) and (files := len(rows.inputFiles())) >= max(batches, 2):
+    files = 0 if isinstance(source, Warehouse) else len(rows.inputFiles())
+    if files >= max(batches, 2) and not (folder / "landing").exists():
         return arriving(spark, f"{source}/{table}.parquet", table, math.ceil(files / batches))
 
     def cut_up(draft: Folder) -> None:
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-        writer.mode("append").parquet(draft.path)
+        per_batch = math.ceil(rows.count() / batches)
+        per_task = max(math.ceil(per_batch / shuffle_width(spark)), MIN_ROWS_PER_TASK)
+        per_file = min(per_batch, per_task)
+        rows.write.option("maxRecordsPerFile", per_file).mode("append").parquet(draft.path)
 
     landing = folder.publish("landing", cut_up)
     return arriving(spark, landing.path, table, math.ceil(len(landing.names()) / batches))

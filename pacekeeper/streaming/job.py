@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.resources import WIDTH_SETTING, shuffle_width
 from pacekeeper.sources.tables import AppendTable
 
 # Without a watermark the state grows with the log, so it belongs on disk rather than on the heap.
@@ -40,9 +41,10 @@ class StreamJob(ABC):
         ``STATE_SETTINGS`` apply to its queries wherever the session makes no choice of its own.
         """
         conf = stream.sparkSession.conf
-        unchosen = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+        settings = {**STATE_SETTINGS, WIDTH_SETTING: shuffle_width(stream.sparkSession)}
+        unchosen = [name for name in settings if conf.get(name, None) is None]
         for name in unchosen:
-            conf.set(name, STATE_SETTINGS[name])
+            conf.set(name, settings[name])
         try:
             return [writer.trigger(**trigger).start() for writer in self.writers(stream)]
         finally:

@@ -61,7 +61,7 @@ def test_a_fan_out_equals_the_join_and_spreads_its_output(large):
 def test_copies_of_one_row_are_made_in_many_tasks(large):
     rows = frame(large, "name string, copies bigint", [("flood", 10_050), ("one", 1), ("none", 0)])
     copies = joins.replicate(rows, "copies")
-    assert sorted_tuples(copies.groupBy("name").count()) == [("flood", 10_050), ("one", 1)]
+    assert sorted_tuples(copies) == [*(("flood", number) for number in range(10_050)), ("one", 0)]
     assert busiest_share(copies) < 0.15
 
 
@@ -85,7 +85,7 @@ def test_as_of_join_finds_the_state_in_force_for_quiet_and_busy_keys(spark):
     states += [("quiet", at(20), 1), ("quiet", at(50), None), ("quiet", at(90), 2)]
     events = [(key, at(step)) for key in ("busy", "quiet", "stateless") for step in range(220)]
     joined = timeline.as_of_join(
-        frame(spark, "key string, at timestamp_ntz", events),
+        frame(spark, "key string, at timestamp_ntz", events * 3),
         frame(spark, "key string, at timestamp_ntz, state int", states),
         "state",
         key="key",
@@ -95,8 +95,8 @@ def test_as_of_join_finds_the_state_in_force_for_quiet_and_busy_keys(spark):
     for key, moment in events:
         earlier = [state for name, since, state in states if name == key and since <= moment]
         if earlier and earlier[-1] is not None:
-            expected.append((key, moment, earlier[-1]))
-    assert sorted_tuples(joined) == expected
+            expected.append((key, moment, earlier[-1], 3))
+    assert sorted_tuples(joined.groupBy("key", "at", "state").sum("copies")) == expected
 
 
 def test_components_of_shuffled_chains_and_a_star(spark):

@@ -50,6 +50,7 @@ PROPOSALS = [
     ([], 80, 50, "plain", (-28.8, 0, 0)),
     ([], 150, 50, "plain", (31.3, 31.3, 31.3)),
     ([20, 30], 120, 110, "plain", (None, None, None)),
+    ([2**63], 120, 110, "plain", (None, 999, 999)),
     ([20], None, 110, "plain", (None, 999, 999)),
     ([20], 0, 50, "plain", (None, None, None)),
     ([20], 120, None, "plain", (31.3, 31.3, 31.3)),

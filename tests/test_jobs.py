@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from pacekeeper.cluster import joins
-from pacekeeper.operators import competition
+from pacekeeper.operators import competition, geo_cells
 from pacekeeper.plans.catalog import JOBS
 from tests.support import assert_same_rows, sql, write_tables
 
@@ -51,7 +51,7 @@ def run_selected(request, spark, test, source, settings) -> Iterator[dict[str, F
 
     items = (item for item in request.session.items if item.function is test)
     names = [item.callspec.params["name"] for item in items]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
@@ -77,6 +77,7 @@ class TestOnAwkwardTables:
             patch.setattr(joins, "ROWS_PER_SLICE", 5)
             patch.setattr(joins, "LOOKUP_ROWS_PER_KEY", 3)
             patch.setattr(competition, "KIOSK_HITS", 3)
+            patch.setattr(geo_cells, "BROAD_ONE_IN", 25)
             yield from run_selected(request, spark, cls.test_job, awkward, AS_IF_LARGE)
 
     @pytest.mark.parametrize("name", JOBS)

@@ -100,6 +100,13 @@ def test_dayparts_are_tight_clusters_of_the_true_profiles(spark, sample):
     assert distances.min(axis=1).sum() <= 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_campaigns_with_one_and_the_same_profile_form_one_cluster(spark):
+    january = Period.month_of(date(2024, 1, 1))
+    hits = steady_hits("A", 1, january) + steady_hits("B", 2, january)
+    clusters = audiences.daypart_clusters(spark, warehouse(spark, campaign_hits=hits))
+    assert sorted_tuples(clusters) == [("A", 31, 10, 0), ("B", 62, 10, 0)]
+
+
 def reached(source, first, last):
     members = f"""
         SELECT campaign, list(DISTINCT member_id) FROM campaign_hits
