@@ -13,7 +13,6 @@ from pyspark.sql import SparkSession
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.functions.dates import Period
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
-from pacekeeper.operators import geo_lists
 from pacekeeper.plans.catalog import JOBS
 from pacekeeper.report import publish_report
 from pacekeeper.session import build_session
@@ -47,16 +46,16 @@ def _report(spark: SparkSession, source: Source, options: argparse.Namespace) ->
         policy=PacingPolicy(options.goal_pct, options.pause_repeated),
         with_csv=options.csv,
     )
-    log.info("The report is in %s/%s", options.output, run.name)
+    log.info("The report is in %s", run.path)
     return 0
 
 
 def _geo_rules(spark: SparkSession, source: Source, options: argparse.Namespace) -> int:
     lists = Warehouse.at(spark, source).geo_lists
     run = RuleRun(Folder(spark, options.output), options.run_time)
-    run.publish(geo_lists.rules(lists), geo_lists.rejections(lists), options.text_files)
+    run.publish(lists, options.text_files)
     rejected = run.rejected().count()
-    log.info("The rules are in %s/%s; %d lists were rejected", options.output, run.name, rejected)
+    log.info("The rules are in %s; %d lists were rejected", run.path, rejected)
     return 1 if rejected and options.strict else 0
 
 
@@ -88,7 +87,7 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     settings = json.loads(options.database.read_text())
     database = Database(settings["url"], settings.get("options", {}))
     splits = {name: split and Split(**split) for name, split in settings["tables"].items()}
-    return Warehouse.at(spark, source).with_database(spark, database, splits)
+    return Warehouse.at(spark, source).with_database(database, splits)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -36,7 +36,7 @@ class Cells:
 
     @classmethod
     def of(cls, audience: DataFrame) -> Cells:
-        """Divide an audience. A cell is named by a 128-bit digest of its codes.
+        """Divide an audience.
 
         A member's set of codes is bounded by the codes that exist, however many rows they have.
         """
@@ -54,7 +54,7 @@ class Cells:
                 F.sort_array(F.collect_set("code")).alias("codes"),
             )
             .withColumn("broad", broad)
-            .withColumns({"region": _name("region", "broad"), "segment": _name("segment", "codes")})
+            .withColumns({"region": _name("R", "broad"), "segment": _name("S", "codes")})
         )
         narrow_code = F.explode(F.array_except("codes", "broad")).alias("code")
         return cls(
@@ -90,4 +90,6 @@ def _common_codes(addresses: DataFrame) -> list[str]:
 
 
 def _name(level: str, codes: str) -> Column:
-    return F.md5(F.concat_ws(",", F.lit(level), codes))
+    """A cell is named by its codes, or by their digest where that is shorter."""
+    spelt_out = F.concat_ws(",", F.lit(level), codes)
+    return F.when(F.length(spelt_out) < 64, spelt_out).otherwise(F.sha2(spelt_out, 256))

@@ -14,6 +14,7 @@ CONFIGURATION_TABLES = ("custom_targets", "excluded_campaigns", "maxed_out", "ca
 
 
 def _configuration(tables: Warehouse) -> list[DataFrame]:
+    tables.check(*CONFIGURATION_TABLES)
     return [tables.table(name) for name in CONFIGURATION_TABLES]
 
 

@@ -25,7 +25,7 @@ def geo_rules_export(
     """Publish a targeting rule for every valid list, with the rejected lists set apart."""
     lists = Warehouse.at(spark, source).geo_lists
     run = RuleRun(output_folder(spark, output, "geo-rules"), run_time)
-    run.publish(geo_lists.rules(lists), geo_lists.rejections(lists), text_files)
+    run.publish(lists, text_files)
     return run.rules().select("list_id", "rule", F.lit(run.name).alias("run_name"))
 
 

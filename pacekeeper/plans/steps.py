@@ -273,6 +273,6 @@ def sink_geo_rules(
     """Publish the rules, and return what each list got: its rule or its rejection."""
     lists = Warehouse.at(spark, source).geo_lists
     run = RuleRun(output_folder(spark, output, "geo-rules"), run_time)
-    run.publish(geo_lists.rules(lists), geo_lists.rejections(lists))
+    run.publish(lists)
     answers = run.rules().unionByName(run.rejected(), allowMissingColumns=True)
     return answers.select("list_id", "rule", "message")

@@ -13,10 +13,15 @@ from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.campaigns import SEVEN_DAY_MONITOR, TEN_HOUR_MONITOR
 from pacekeeper.functions.dates import Period
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
-from pacekeeper.operators import delivery, monitoring, proposals, reports
+from pacekeeper.operators import delivery, monitoring, reports
+from pacekeeper.operators.proposals import propose_throttles, with_progress
 from pacekeeper.sources.runs import ReportRun
 from pacekeeper.sources.warehouse import Warehouse
 
+# The tables that every report reads, and those that only the quick guide adds.
+COMMON_INPUTS = ("campaign_hits", "monitor_output", "custom_targets", "excluded_campaigns")
+GUIDE_INPUTS = ("maxed_out", "campaign_labels", "campaign_notes")
+
 
 @dataclass(frozen=True)
 class PacingReport:
@@ -40,6 +45,7 @@ class PacingReport:
         policy: PacingPolicy = STANDARD_POLICY,
     ) -> PacingReport:
         """The report for the whole calendar month of ``report_date``."""
+        tables.check(*COMMON_INPUTS)
         counts = delivery.session_counts(tables.campaign_hits, Period.month_of(report_date))
         return cls(tables, cls.forecasts_of(tables, category), counts, policy)
 
@@ -56,7 +62,7 @@ class PacingReport:
     def frozen(self) -> PacingReport:
         """The same report on saved forecasts and counts, so its tables agree and share the work."""
         inputs = [self.forecasts, self.counts]
-        forecasts, counts = side_by_side(self.counts.sparkSession, materialized, inputs)
+        forecasts, counts = side_by_side(self.tables.spark, materialized, inputs)
         return replace(self, forecasts=forecasts, counts=counts)
 
     def projection(self, monitor_name: str) -> DataFrame:
@@ -71,14 +77,15 @@ class PacingReport:
     def progress(self) -> DataFrame:
         """The ten-hour monitor's forecasts with their campaigns' progress."""
         ten_hour = monitoring.for_monitor(self.forecasts, TEN_HOUR_MONITOR)
-        return proposals.with_progress(ten_hour, self.campaign_totals())
+        return with_progress(ten_hour, self.campaign_totals())
 
     def proposals(self) -> DataFrame:
         """``progress`` with the current throttle and every stage of the proposed one."""
-        return proposals.propose_throttles(self.progress(), self.tables.maxed_out, self.policy)
+        return propose_throttles(self.progress(), self.tables.maxed_out, self.policy)
 
     def quick_guide(self) -> DataFrame:
         """The proposals with whom to tell, the manufacturer, and with the analyst's own note."""
+        self.tables.check(*GUIDE_INPUTS)
         labelled = reports.with_manufacturer(self.proposals(), self.tables.campaign_labels)
         return reports.QUICK_GUIDE.select(reports.with_note(labelled, self.tables.campaign_notes))
 
@@ -110,6 +117,7 @@ def publish_report(
         category = monitoring.REPORT_GROUP
 
     def build() -> dict[str, DataFrame]:
+        tables.check(*COMMON_INPUTS, *GUIDE_INPUTS)
         return PacingReport.of(tables, run_time.date(), category, policy).frozen().by_title()
 
     settings = {"category": category or None, **asdict(policy)}

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacekeeper.cluster.resources import side_by_side
 from pacekeeper.sources.database import Database, Split
 from pacekeeper.sources.schemas import TABLES, conform
 
@@ -36,7 +37,8 @@ class Warehouse:
     maxed_out = _Table()
     category_groups = _Table()
 
-    def __init__(self, read: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> None:
+        self.spark = spark
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
@@ -45,12 +47,12 @@ class Warehouse:
         """The tables ``<name>.parquet`` in a folder. A warehouse is returned as it is."""
         if isinstance(source, Warehouse):
             return source
-        return cls(lambda name: spark.read.parquet(f"{source}/{name}.parquet"))
+        return cls(spark, lambda name: spark.read.parquet(f"{source}/{name}.parquet"))
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, namespace: str) -> Warehouse:
         """The tables or views ``<namespace>.<name>`` of the session's catalog."""
-        return cls(lambda name: spark.table(f"{namespace}.{name}"))
+        return cls(spark, lambda name: spark.table(f"{namespace}.{name}"))
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table; raises ``SchemaMismatch`` if it lacks any."""
@@ -58,20 +60,26 @@ class Warehouse:
             self._opened[name] = conform(self._read(name), TABLES[name], name)
         return self._opened[name]
 
+    def check(self, *names: str) -> None:
+        """Open several tables at once, so that a faulty one shows before any work is done."""
+        side_by_side(self.spark, self.table, [name for name in names if name not in self._opened])
+
     def with_tables(self, **tables: DataFrame) -> Warehouse:
         """The same warehouse with some of its tables replaced."""
         unknown = tables.keys() - TABLES.keys()
         if unknown:
             raise ValueError(f"not input tables: {sorted(unknown)}")
-        return Warehouse(lambda name: tables[name] if name in tables else self.table(name))
 
-    def with_database(
-        self, spark: SparkSession, database: Database, splits: Mapping[str, Split | None]
-    ) -> Warehouse:
+        def read(name: str) -> DataFrame:
+            return tables[name] if name in tables else self.table(name)
+
+        return Warehouse(self.spark, read)
+
+    def with_database(self, database: Database, splits: Mapping[str, Split | None]) -> Warehouse:
         """The same warehouse, but the tables named in ``splits`` come from a SQL database."""
         return self.with_tables(
             **{
-                name: database.read(spark, f"SELECT * FROM {name}", TABLES[name], split)
+                name: database.read(self.spark, f"SELECT * FROM {name}", TABLES[name], split)
                 for name, split in splits.items()
             }
         )

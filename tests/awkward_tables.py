@@ -233,5 +233,5 @@ def _members(dice: random.Random) -> list[Row]:
     births += [date(1950, 1, 1) + timedelta(days=dice.randrange(20_000)) for _ in range(25)]
     return [
         {"member_id": member_id, "city_state_zip": address(), "date_of_birth": dice.choice(births)}
-        for member_id in [*range(55), *range(15), 1, 1, 1]
+        for member_id in [*range(55), *range(15), *[1] * 60]
     ]

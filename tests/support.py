@@ -64,7 +64,7 @@ def table(spark: SparkSession, name: str, rows: Iterable[Row]) -> DataFrame:
 
 def warehouse(spark: SparkSession, **rows: Iterable[Row]) -> Warehouse:
     """Input tables with these rows; the others are empty."""
-    return Warehouse(lambda name: table(spark, name, rows.get(name, [])))
+    return Warehouse(spark, lambda name: table(spark, name, rows.get(name, [])))
 
 
 def write_tables(folder: Path, **rows: Iterable[Row]) -> str:

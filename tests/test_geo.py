@@ -48,9 +48,10 @@ def test_a_list_is_rejected_at_its_first_bad_token(spark):
 def test_the_export_gives_each_list_its_rule_or_its_message_once(spark, folder):
     lists = lists_of(spark, ["ny ,\N{NO-BREAK SPACE}00501,\nny", "N/A"])
     tables = warehouse(spark).with_tables(geo_lists=lists)
-    run = RuleRun(folder, datetime(2024, 3, 1, 7, 5))
+    run_time = datetime(2024, 3, 1, 7, 5)
+    run = RuleRun(folder, run_time)
     for _ in range(2):
-        exported = geo.geo_rules_export(spark, tables, folder.path, run.run_time, text_files=True)
+        exported = geo.geo_rules_export(spark, tables, folder.path, run_time, text_files=True)
         assert tuples(exported) == [(0, RULE, "format_zip_for_config_202403010705")]
 
     assert run.rule_text(0) == RULE

@@ -10,6 +10,7 @@ from pacekeeper.functions.campaigns import SEVEN_DAY_MONITOR
 from pacekeeper.operators.reports import CAMPAIGN_TOTALS, LAYOUTS, QUICK_GUIDE
 from pacekeeper.plans import reports, reports_sql
 from pacekeeper.report import publish_report
+from pacekeeper.sources.schemas import SchemaMismatch
 from tests.support import assert_same_rows, forecast, hit, sql, table, tuples, warehouse
 
 RUN_TIME = datetime(2024, 2, 15, 8)
@@ -133,6 +134,14 @@ def test_a_failed_run_leaves_nothing_and_a_rerun_one_copy(spark, tables, folder)
         publish_report(tables, folder, RUN_TIME, category="Pain")
 
 
+def test_a_mistyped_input_fails_a_run_before_any_work(spark, tables, folder):
+    unreadable_log = tables.campaign_hits.where("raise_error('the log was read') is null")
+    mistyped = spark.range(1).toDF("campaign")
+    faulty = tables.with_tables(campaign_hits=unreadable_log, maxed_out=mistyped)
+    with pytest.raises(SchemaMismatch, match="maxed_out: campaign is bigint"):
+        publish_report(faulty, folder, RUN_TIME)
+
+
 def test_row_positions_run_on_across_files(spark, sample, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

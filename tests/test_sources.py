@@ -51,7 +51,7 @@ def test_a_database_gives_the_same_rows_as_files_in_several_parts(spark):
     writer.jdbc(database.url, "campaign_labels")
 
     splits = {"campaign_labels": Split("id", parts=3)}
-    read = warehouse(spark).with_database(spark, database, splits).campaign_labels
+    read = warehouse(spark).with_database(database, splits).campaign_labels
     direct = labels.select(*read.columns)
     assert read.select(F.spark_partition_id()).distinct().count() == 3
     assert_same_rows(read, direct)
