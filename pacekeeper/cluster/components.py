@@ -15,15 +15,15 @@ from pacekeeper.cluster.scratch import materialized
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Map each linked ``node`` to its ``root``, the smallest node that it is connected to.
 
-    Roots themselves have no row. Every step is written to the shared folder, so a lost executor
-    costs one step at most.
+    Roots themselves have no row. Every pass is written to the shared folder, so a lost executor
+    costs one pass at most.
     """
     ordered = links.select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
     edges = materialized(ordered.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = materialized(_small_star(materialized(_large_star(edges))))
+        edges = materialized(_small_star(_large_star(edges), no_larger_than=edges))
     return edges
 
 
@@ -33,10 +33,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, no_larger_than: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest among them."""
     other = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    tied = lookup(edges, _lowest_neighbours(edges), "node")
+    tied = lookup(edges, _lowest_neighbours(edges), "node", no_larger_than=no_larger_than)
     return tied.select(other.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

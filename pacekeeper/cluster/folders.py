@@ -30,12 +30,12 @@ class Folder:
         """True if anything is at this path."""
         return self._files.exists(self._handle)
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without the hidden ones that Spark's readers skip."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names with that prefix, without the hidden ones that Spark's readers skip."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._handle))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if name.startswith(prefix) and name[0] not in "_.")
 
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""

@@ -66,6 +66,9 @@ def lookup(
         heavy = _heavy_keys(sizes, keys, {"_slice": _slices_due(sizes)})
         sides = [_with_slice_counts(side, heavy, keys) for side in (facts, dimension)]
     dealt, copied = _dealt(sides[0], "_slice"), _copied(sides[1], "_slice")
+    if how == "inner":
+        # Spark's estimate ignores exploded arrays, and might have it broadcast the facts instead.
+        copied = copied.hint("merge")
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 

@@ -1,8 +1,9 @@
 """Suggest the members whom a campaign is likely to reach next, by collaborative filtering.
 
 A campaign's peers are the campaigns that its members also saw. A member scores the summed
-closeness of the peers that reached them. Every step is linear in the pairs of campaign and member,
-whether one campaign reaches everybody or one member sees every campaign.
+closeness of the peers that reached them, and all other members follow by popularity, so every
+campaign gets a full list. Every step is linear in the pairs of campaign and member, whether one
+campaign reaches everybody or one member sees every campaign.
 """
 
 from pyspark.sql import Column, DataFrame, Window

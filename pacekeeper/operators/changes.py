@@ -137,8 +137,10 @@ def _session_steps(hits: DataFrame, span: int) -> DataFrame:
 
 
 def throttle_compliance(hits: DataFrame, changes: DataFrame, audience: DataFrame) -> DataFrame:
-    """Per campaign: its hits, those that a throttle can be checked on, and those it should have
-    blocked. A check needs the member's age and a rule in force with exactly one sound clause."""
+    """Per campaign: its hits, those that can be checked, and those its throttle should have barred.
+
+    A check needs the member's age and a rule in force with exactly one sound clause.
+    """
     timed = hits.where(F.col("campaign").isNotNull() & F.col("hit_ts").isNotNull())
     only_clause = F.when(F.size("clauses") == 1, F.get("clauses", 0))
     throttles = (

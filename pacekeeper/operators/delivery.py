@@ -46,7 +46,8 @@ def session_periods(hits: DataFrame, period: Column, name: str) -> DataFrame:
     return (
         dated_hits(hits.where(F.col("campaign").isNotNull()))
         .withColumn(name, period)
-        .groupBy("campaign", "session_key")
+        # Spark sorts to collect, and sorts fastest when the first key settles most comparisons.
+        .groupBy("session_key", "campaign")
         .agg(F.sort_array(F.collect_set(name)).alias(name))
     )
 

@@ -47,8 +47,10 @@ def proposal_uptake(
 def pause_latency(
     hits: DataFrame, changes: DataFrame, targets: DataFrame, month: Period
 ) -> DataFrame:
-    """For each campaign that met its monthly target: when it did, when it was next paused in that
-    month, if at all, and the ``surplus_sessions`` that it gave away. Control groups run on."""
+    """When each campaign met its monthly target, and when in that month it was next paused.
+
+    ``surplus_sessions`` are those it gave away. Control groups are meant to run on and left out.
+    """
     goals = targets.where((F.col("target") > 0) & ~is_survey_control())
     reached = materialized(
         contract_completion(hits_in(hits, month), goals.toDF("campaign", "contracted_total"))

@@ -1,4 +1,4 @@
-"""Match geographic lists to the audience. Members are counted by whole cells, never one by one."""
+"""Match geographic lists to the audience. Whole areas are counted by cells, not by members."""
 
 from datetime import date
 from itertools import accumulate
@@ -10,7 +10,6 @@ from pacekeeper.cluster.joins import fan_out, lookup
 from pacekeeper.cluster.scratch import checkpointed, materialized
 from pacekeeper.functions.clauses import USUAL_MODULUS
 from pacekeeper.functions.dates import Period
-from pacekeeper.functions.geo import address_codes
 from pacekeeper.operators.campaigns import campaign_names
 from pacekeeper.operators.delivery import countable_hits, hits_in
 from pacekeeper.operators.geo_cells import Cells, both_cells
@@ -21,7 +20,7 @@ from pacekeeper.operators.geo_lists import (
     valid_lists,
     with_kind,
 )
-from pacekeeper.operators.members import member_ages
+from pacekeeper.operators.members import member_ages, member_codes
 from pacekeeper.operators.proposals import with_datediff
 from pacekeeper.operators.reach import campaign_members
 
@@ -39,11 +38,7 @@ def audience_matches(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
 
 def token_audit(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
     """Every token with its ``kind``, whether it ``is_repeat``, and the ``members`` it selects."""
-    residents = (
-        audience.select("member_id", F.explode(address_codes()).alias("token"))
-        .groupBy("token")
-        .agg(F.count_distinct("member_id").alias("residents"))
-    )
+    residents = member_codes(audience).groupBy("code").count().toDF("token", "residents")
     # A group here is part of one list, and a list is a single row of the input.
     occurrences = (
         list_tokens(geo_lists)
@@ -106,20 +101,21 @@ def delivery_by_area(geo_lists: DataFrame, audience: DataFrame, hits: DataFrame)
 
     A session with several members takes the most favourable verdict among them.
     """
-    cells = Cells.of(audience)
-    targeted = campaign_names(valid_lists(geo_lists))
-    area = materialized(cells.selected_by(campaign_codes(geo_lists), "campaign"))
+    area = materialized(campaign_codes(geo_lists))
+    targeted = campaign_names(area)
     visits = countable_hits(hits).select("campaign", "session_key", "member_id")
-    visits = checkpointed(lookup(visits, targeted, "campaign", "left_semi").distinct())
-    placed = lookup(visits, cells.members, "member_id", "left").select(
-        "campaign", "session_key", "has_address", both_cells()
-    )
-    inside, located = F.col("inside"), F.col("has_address")
+    visits = materialized(lookup(visits, targeted, "campaign", "left_semi").distinct())
+    met = fan_out(campaign_members(visits), member_codes(audience), "member_id")
+    residents = campaign_members(lookup(met, area, ["campaign", "code"], "left_semi"))
+    residents = materialized(residents).withColumn("inside", F.lit(True))
+    addressed = audience.dropna(subset="city_state_zip").select("member_id").distinct()
+    placed = lookup(visits, addressed.withColumn("located", F.lit(True)), "member_id", "left")
+    inside, located = F.col("inside"), F.col("located")
     counts = (
-        lookup(placed, area.withColumn("inside", F.lit(True)), ["campaign", "cell"], "left")
+        lookup(placed, residents, ["campaign", "member_id"], "left")
         .fillna(False)
         .groupBy("campaign", "session_key")
-        .agg(F.bool_or(inside).alias("inside"), F.bool_or(located).alias("has_address"))
+        .agg(F.bool_or(inside).alias("inside"), F.bool_or(located).alias("located"))
         .groupBy("campaign")
         .agg(
             F.count_if(inside).alias("inside_sessions"),

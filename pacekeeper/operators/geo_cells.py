@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pacekeeper.cluster.joins import fan_out
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.geo import address_codes, is_state_code
+from pacekeeper.functions.text import compact_key
 
 # Every state code is broad, and so is a ZIP code that makes up more than one in this many of the
 # codes in all addresses. The number affects speed only.
@@ -26,8 +27,8 @@ BROAD_ONE_IN = 200
 class Cells:
     """The audience, divided into cells.
 
-    ``members`` gives each member's ``region`` and ``segment``, and ``has_address`` if any is known.
-    The other two tables list each region's broad codes and each segment's further ones.
+    ``members`` gives each member's ``region`` and ``segment``. The other two tables list each
+    region's broad codes and each segment's further ones.
     """
 
     members: DataFrame
@@ -36,23 +37,16 @@ class Cells:
 
     @classmethod
     def of(cls, audience: DataFrame) -> Cells:
-        """Divide an audience.
+        """Divide an audience into cells that are named by their codes.
 
         A member's set of codes is bounded by the codes that exist, however many rows they have.
         """
-        addresses = audience.select(
-            "member_id",
-            F.col("city_state_zip").isNotNull().alias("has_address"),
-            F.explode_outer(address_codes()).alias("code"),
-        )
+        addresses = audience.select("member_id", F.explode_outer(address_codes()).alias("code"))
         common = _common_codes(addresses)
         broad = F.filter("codes", lambda code: is_state_code(code) | code.isin(common))
         members = materialized(
             addresses.groupBy("member_id")
-            .agg(
-                F.bool_or("has_address").alias("has_address"),
-                F.sort_array(F.collect_set("code")).alias("codes"),
-            )
+            .agg(F.sort_array(F.collect_set("code")).alias("codes"))
             .withColumn("broad", broad)
             .withColumns({"region": _name("R", "broad"), "segment": _name("S", "codes")})
         )
@@ -90,6 +84,4 @@ def _common_codes(addresses: DataFrame) -> list[str]:
 
 
 def _name(level: str, codes: str) -> Column:
-    """A cell is named by its codes, or by their digest where that is shorter."""
-    spelt_out = F.concat_ws(",", F.lit(level), codes)
-    return F.when(F.length(spelt_out) < 64, spelt_out).otherwise(F.sha2(spelt_out, 256))
+    return compact_key(F.concat_ws(",", F.lit(level), codes))

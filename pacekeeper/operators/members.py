@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.functions.geo import address_state
+from pacekeeper.functions.geo import address_codes, address_state
 
 
 def birth_dates(audience: DataFrame) -> DataFrame:
@@ -20,6 +20,11 @@ def member_ages(audience: DataFrame, day: date) -> DataFrame:
     return birth_dates(audience).select("member_id", age).where(F.col("age") >= 0)
 
 
+def member_codes(audience: DataFrame) -> DataFrame:
+    """Every distinct pair of a member and a ``code`` that selects one of their addresses."""
+    return audience.select("member_id", F.explode(address_codes()).alias("code")).distinct()
+
+
 def member_states(audience: DataFrame) -> DataFrame:
     """The ``state`` of every member whose addresses name exactly one."""
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import spread
 from pacekeeper.functions.campaigns import normalized_name
+from pacekeeper.functions.text import compact_key
 from pacekeeper.operators.campaigns import campaign_names, not_named_in
 
 # Positions count from 1; this one stands for a name with nothing left out.
@@ -31,7 +32,7 @@ def suggest_names(monitor_output: DataFrame, others: Sequence[DataFrame]) -> Dat
     # Names filed under one key are equally close to whatever finds them, so the first will do.
     index = (
         _positions(campaign_names(monitor_output), "campaign", beyond_end=0)
-        .groupBy("position", _without_position().alias("rest"))
+        .groupBy("position", compact_key(_without_position()).alias("rest"))
         .agg(F.min("campaign").alias("campaign"))
     )
     position, name = F.col("position"), F.col("name")
@@ -68,4 +69,4 @@ def _without_position() -> Column:
 
 
 def _key(position: Column, rest: Column) -> Column:
-    return F.struct(position.alias("position"), rest.alias("rest"))
+    return F.struct(position.alias("position"), compact_key(rest).alias("rest"))

@@ -53,7 +53,7 @@ class AppendTable:
         return self._scan([name for name in self._commits() if _load_of(name) == load]).drop(COMMIT)
 
     def _commits(self) -> list[str]:
-        return [name for name in self.folder.names() if name.startswith(f"{COMMIT}=")]
+        return _commits_in(self.folder)
 
     def _commit(self, load: str, rows: DataFrame) -> None:
         writer = rows.write.mode("append").partitionBy(*self._partition_by)
@@ -68,7 +68,7 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table with one row per key: a load inserts its new keys and replaces the known ones.
 
-    A load costs what it holds rather than what the table holds, because readers pick each key's
+    A load writes only its own rows, never the whole table, because readers pick each key's
     newest row. Every so often the current rows are saved as a snapshot; folders before the last
     snapshot are no longer read, and only their names still matter.
     """
@@ -134,7 +134,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
         rows = checkpointed(rows)
-        commits, content = self.folder.names(), fingerprint(rows)
+        commits, content = _commits_in(self.folder), fingerprint(rows)
         if not commits or _load_of(commits[-1]) != content:
             name = f"{_next_commit(commits)}_{content}"
             self.folder.publish(name, lambda draft: rows.write.mode("append").parquet(draft.path))
@@ -142,7 +142,7 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The latest version."""
-        return self.folder.spark.read.parquet(f"{self.folder.path}/{self.folder.names()[-1]}")
+        return self.folder.spark.read.parquet(f"{self.folder.path}/{_commits_in(self.folder)[-1]}")
 
 
 class MonthlyTable:
@@ -175,10 +175,10 @@ class MonthlyTable:
                 (draft / f"month_key={month}").create()
             for name in draft.names():
                 builds = self.folder / name
-                (draft / name).move_to(builds / _next_commit(builds.names()))
+                (draft / name).move_to(builds / _next_commit(_commits_in(builds)))
 
     def _current_builds(self) -> dict[int, str]:
-        builds = {name: (self.folder / name).names() for name in self.folder.names()}
+        builds = {name: _commits_in(self.folder / name) for name in self.folder.names("month_key=")}
         return {
             int(name.partition("=")[2]): f"{name}/{commits[-1]}"
             for name, commits in builds.items()
@@ -193,6 +193,10 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{count}-{int(total or 0) % 2**64:016x}"
 
 
+def _commits_in(folder: Folder) -> list[str]:
+    return folder.names(f"{COMMIT}=")
+
+
 def _load_of(commit: str) -> str:
     return commit.partition("_")[2]
 

@@ -9,7 +9,7 @@ from pacekeeper.functions.numbers import add_known
 from pacekeeper.operators.delivery import countable_hits
 from pacekeeper.sources.tables import UpsertTable
 
-_KEY = ["campaign", "session_key"]
+_KEY = ["session_key", "campaign"]
 _SCHEMA = (
     "campaign string, session_key bigint, hit_rows bigint,"
     " first_datekey int, last_datekey int, last_loaded_ts timestamp_ntz"

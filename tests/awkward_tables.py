@@ -30,6 +30,7 @@ CAMPAIGNS = [
     *(f"Plain {letter}" for letter in "ABCDEFGHIJKL"),
 ]
 STRAY_NAMES = ["giant  2024 ", "Giant 202", "Giant 20245", "Gaint 2024", "Plain Z", "Santé 健康 ?"]
+STRAY_NAMES += ["x" * 299, "x" * 150 + "y" + "x" * 149, "x" * 298]
 CATEGORIES = ["Cardiology", "Cardiology", "cardiology", "Cardiology ", "Sleep", "cm", "Pain", None]
 MONITORS = ["10 bizhr, 5w avg", "10 bizhr, 5w avg", "7d, 5w avg", "7D, 5W AVG", "other", None]
 LABEL_CATEGORIES = ["Manufacturer", "Manufacturer", "Manufacturer", "Manufacturer ", "Format", None]

@@ -1,8 +1,10 @@
 """Every job against its SQL, on realistic, awkward and empty tables."""
 
 import importlib
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -56,6 +58,11 @@ def run_selected(request, spark, test, source, settings) -> Iterator[dict[str, F
     pool.shutdown(cancel_futures=True)
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).resolve().parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^### (\w+)$", guide, re.MULTILINE) == list(JOBS)
+
+
 class TestOnSample:
     @pytest.fixture(scope="class")
     @classmethod
