@@ -17,19 +17,17 @@ from pacekeeper.cluster.scratch import checkpointed, materialized
 from pacekeeper.functions.numbers import at_least_share
 from pacekeeper.operators.geo_lists import valid_lists
 
+_PAIR = ["set_id_a", "set_id_b"]
+
 
 def similar_lists(geo_lists: DataFrame, min_similarity: Fraction) -> DataFrame:
     """Every pair of valid lists that is at least that similar, ``list_a`` being the smaller id."""
-    sets, copies = _distinct_sets(geo_lists)
-    among_copies = sets.where(F.col("copies") > 1).select(
-        F.col("set_id").alias("set_id_a"),
-        F.col("set_id").alias("set_id_b"),
-        F.size("codes").cast("bigint").alias("shared_tokens"),
-        F.lit(1.0).alias("similarity"),
-    )
-    pairs = checkpointed(_similar_sets(sets, min_similarity).unionByName(among_copies))
+    search = _Search(geo_lists, min_similarity)
+    among_copies = search.sets.where(F.col("copies") > 1).select("set_id", "set_id")
+    candidates = search.candidates(search.prefixes, search.prefixes).union(among_copies)
+    pairs = checkpointed(search.verified(candidates))
     for side in "ab":
-        pairs = fan_out(pairs, suffixed(copies, side), f"set_id_{side}")
+        pairs = fan_out(pairs, suffixed(search.lists, side), f"set_id_{side}")
     first, second = F.col("list_id_a"), F.col("list_id_b")
     return pairs.where((F.col("set_id_a") != F.col("set_id_b")) | (first < second)).select(
         F.least(first, second).alias("list_a"),
@@ -44,65 +42,92 @@ def list_families(geo_lists: DataFrame, min_similarity: Fraction) -> DataFrame:
 
     ``family_id`` is the smallest list id in it.
     """
-    sets, copies = _distinct_sets(geo_lists)
-    roots = component_roots(_similar_sets(sets, min_similarity), "set_id_a", "set_id_b")
-    families = lookup(copies, roots.toDF("set_id", "root"), "set_id", "left").select(
-        "list_id", F.coalesce("root", "set_id").alias("family_id")
+    search = _Search(geo_lists, min_similarity)
+    roots = component_roots(search.connecting_links(), *_PAIR).toDF("set_id", "root")
+    families = materialized(
+        lookup(search.lists, roots, "set_id", "left").select(
+            "list_id", F.coalesce("root", "set_id").alias("family_id")
+        )
     )
-    families = materialized(families)
     sizes = families.groupBy("family_id").agg(F.count("*").alias("family_size"))
     return lookup(families, sizes, "family_id").select("list_id", "family_id", "family_size")
 
 
-def _distinct_sets(geo_lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets of ``codes``, each named after its first list, and each list's set."""
-    codes = F.sort_array(F.array_distinct("tokens")).alias("codes")
-    lists = checkpointed(valid_lists(geo_lists).select("list_id", codes))
-    sets = checkpointed(
-        lists.groupBy("codes").agg(F.min("list_id").alias("set_id"), F.count("*").alias("copies"))
-    )
-    return sets, materialized(lookup(lists, sets, "codes").select("list_id", "set_id"))
-
+class _Search:
+    """The valid lists, prepared for finding the similar ones.
 
-def _similar_sets(sets: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """Count the shared codes of every candidate pair and keep the similar ones."""
-    pairs = _candidates(sets, min_similarity)
-    for side in "ab":
-        pairs = lookup(pairs, suffixed(sets.select("set_id", "codes"), side), f"set_id_{side}")
-    common_codes = F.size(F.array_intersect("codes_a", "codes_b")).cast("bigint")
-    shared = F.col("shared_tokens")
-    either = F.size("codes_a") + F.size("codes_b") - shared
-    return (
-        pairs.withColumn("shared_tokens", common_codes)
-        .where(at_least_share(shared, either, min_similarity))
-        .select("set_id_a", "set_id_b", "shared_tokens", (shared / either).alias("similarity"))
-    )
-
-
-def _candidates(sets: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """Pairs of sets, the smaller first, that could be similar judging by their rarest shared code.
-
-    With codes ordered from rare to common, two sets can share no more codes than either has
-    ``left`` from their first shared code on.
+    ``sets`` are the distinct sets of ``codes``, each named after its first list, and ``lists``
+    gives each list's set. ``prefixes`` holds each set's rarest codes: so many that a similar set
+    must share one of them.
     """
-    entries = sets.select("set_id", F.size("codes").alias("size"), F.explode("codes").alias("code"))
-    common_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "code")
-    ranked = lookup(entries, entries.groupBy("code").count(), "code").select(
-        "code", "set_id", "size", F.row_number().over(common_first).alias("left")
-    )
 
-    def could_match(shared: Column, one_size: Column, other_size: Column) -> Column:
-        return at_least_share(shared, one_size + other_size - shared, min_similarity)
-
-    left, size = F.col("left"), F.col("size")
-    prefixes = materialized(ranked.where(could_match(left, size, left)))
-    as_smaller = suffixed(prefixes.where(could_match(left, size, size)), "a", keep="code")
-    as_larger = suffixed(prefixes, "b", keep="code")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_id_a") < F.col("set_id_b")))
-    return (
-        fan_out(as_larger, as_smaller, "code")
-        .where(in_order & could_match(F.least("left_a", "left_b"), size_a, size_b))
-        .select("set_id_a", "set_id_b")
-        .distinct()
-    )
+    def __init__(self, geo_lists: DataFrame, min_similarity: Fraction) -> None:
+        self._min_similarity = min_similarity
+        codes = F.sort_array(F.array_distinct("tokens")).alias("codes")
+        lists = checkpointed(valid_lists(geo_lists).select("list_id", codes))
+        first_and_count = F.min("list_id").alias("set_id"), F.count("*").alias("copies")
+        self.sets = checkpointed(lists.groupBy("codes").agg(*first_and_count))
+        self.lists = materialized(lookup(lists, self.sets, "codes").select("list_id", "set_id"))
+        self.prefixes = materialized(self._prefixes())
+
+    def candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        """Pair up prefixes by code, keeping the sets that could be similar.
+
+        Two sets can share no more codes than either has ``left`` from their rarest shared code on.
+        """
+        smaller = smaller.where(self._suffices(F.col("left"), F.col("size"), F.col("size")))
+        in_order = F.expr("(size_a, set_id_a) < (size_b, set_id_b)")
+        enough_left = self._suffices(F.least("left_a", "left_b"), F.col("size_a"), F.col("size_b"))
+        return (
+            fan_out(suffixed(larger, "b", keep="code"), suffixed(smaller, "a", keep="code"), "code")
+            .where(in_order & enough_left)
+            .select(*_PAIR)
+            .distinct()
+        )
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of sets that are similar, with their ``shared_tokens`` and ``similarity``."""
+        coded, codes = pairs, self.sets.select("set_id", "codes")
+        for side in "ab":
+            coded = lookup(coded, suffixed(codes, side), f"set_id_{side}")
+        common = F.size(F.array_intersect("codes_a", "codes_b")).cast("bigint")
+        shared, size_a, size_b = F.col("shared_tokens"), F.size("codes_a"), F.size("codes_b")
+        similarity = (shared / (size_a + size_b - shared)).alias("similarity")
+        return (
+            coded.withColumn("shared_tokens", common)
+            .where(self._suffices(shared, size_a, size_b))
+            .select(*pairs.columns, shared, similarity)
+        )
+
+    def connecting_links(self) -> DataFrame:
+        """Enough of the similar pairs to connect the same sets as all of them would.
+
+        The sets under a code are first compared with one of them, drawn by lot. Those that match
+        are connected through it and need no comparing with each other, which keeps a crowd of near
+        copies from being paired up. The others are compared with everyone, so nothing is missed.
+        """
+        hubs = self.prefixes.groupBy("code").agg(
+            F.min_by("set_id", F.xxhash64("set_id")).alias("set_id_a")
+        )
+        spokes = lookup(self.prefixes.selectExpr("code", "set_id as set_id_b"), hubs, "code")
+        spokes = materialized(self.verified(checkpointed(spokes)))
+        matched = spokes.selectExpr("code", "set_id_b as set_id")
+        settled, others = (
+            self.prefixes.join(matched, matched.columns, how) for how in ("left_semi", "left_anti")
+        )
+        open_pairs = self.candidates(self.prefixes, others).union(self.candidates(others, settled))
+        return self.verified(checkpointed(open_pairs)).select(*_PAIR).union(spokes.select(*_PAIR))
+
+    def _prefixes(self) -> DataFrame:
+        size = F.size("codes").alias("size")
+        entries = self.sets.select("set_id", size, F.explode("codes").alias("code"))
+        common_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "code")
+        return (
+            lookup(entries, entries.groupBy("code").count(), "code")
+            .select("code", "set_id", "size", F.row_number().over(common_first).alias("left"))
+            .where(self._suffices(F.col("left"), F.col("size"), F.col("left")))
+        )
+
+    def _suffices(self, shared: Column, one_size: Column, other_size: Column) -> Column:
+        """True if two sets of these sizes are similar when they share that many codes."""
+        return at_least_share(shared, one_size + other_size - shared, self._min_similarity)

@@ -1,5 +1,6 @@
 """Geographic lists: validation, the exact rule text, the export and families of copies."""
 
+import random
 from datetime import datetime
 from fractions import Fraction
 from itertools import combinations
@@ -76,6 +77,27 @@ def test_no_similar_pair_is_missed_among_all_subsets(spark, threshold):
     ]
 
 
+def test_families_are_the_components_of_all_similar_pairs(spark):
+    dice = random.Random(5)
+    sets = [set(dice.sample(range(13), dice.randint(4, 9))) for _ in range(300)]
+    family = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+            first, second = sorted([family[a], family[b]])
+            family = [first if member == second else member for member in family]
+    lists = lists_of(spark, (",".join(f"{code:05d}" for code in codes) for codes in sets))
+    assert sorted_tuples(geo_similarity.list_families(lists, Fraction(4, 5))) == [
+        (list_id, first, family.count(first)) for list_id, first in enumerate(family)
+    ]
+
+
+def test_a_crowd_of_near_copies_is_one_family_without_being_paired_up(spark):
+    codes = [f"{code:05d}" for code in range(50)]
+    lists = lists_of(spark, (",".join(kept) for kept in combinations(codes, 47)))
+    families = geo_similarity.list_families(lists, Fraction(4, 5))
+    assert tuples(families.drop("list_id").distinct()) == [(0, 19_600)]
+
+
 def test_a_long_chain_of_edits_and_a_flood_of_copies_are_one_family(spark):
     chain = [",".join(f"{code:05d}" for code in range(start, start + 9)) for start in range(60)]
     lists = lists_of(spark, ["AB", *reversed(chain), *[chain[30]] * 20_000])
