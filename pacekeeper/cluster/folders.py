@@ -7,12 +7,15 @@ checkpoints need too: a file system whose renames are atomic.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS_NOTE = "_settings.json"
+
 
 class Folder:
     """A path, reached through the session's Hadoop file system."""
@@ -67,13 +70,26 @@ class Folder:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def publish(self, name: str, fill: Callable[[Folder], None]) -> Folder:
-        """Have ``fill`` write the subfolder ``name``, unless an earlier run has published it."""
+    def publish(
+        self,
+        name: str,
+        fill: Callable[[Folder], None],
+        settings: Mapping[str, object] | None = None,
+    ) -> Folder:
+        """Have ``fill`` write the subfolder ``name``, unless an earlier run has published it.
+
+        Any ``settings`` are noted in it. A subfolder that was published with other settings is
+        refused rather than passed off as this one.
+        """
         target = self / name
         if not target.exists():
             with self.draft() as draft:
                 fill(draft)
+                if settings:
+                    draft.write_note(_SETTINGS_NOTE, json.dumps(settings))
                 draft.move_to(target)
+        elif settings and json.loads(noted := target.read_note(_SETTINGS_NOTE)) != settings:
+            raise FileExistsError(f"{target.path} was made with other settings: {noted}")
         return target
 
     def write_note(self, name: str, text: str) -> None:

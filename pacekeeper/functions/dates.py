@@ -55,6 +55,9 @@ class Period:
         """Whole weeks that end on the eve of ``day``."""
         return cls(day - timedelta(weeks=weeks), day - timedelta(days=1))
 
+    def __str__(self) -> str:
+        return f"{self.first} to {self.last}"
+
     def __len__(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 

@@ -30,8 +30,8 @@ def input_quality(hits: DataFrame, monitor_output: DataFrame, audience: DataFram
     }
     results = [
         _check_values(hits, hit_requirements),
-        _check_reference("hit_unmonitored", hits, "campaign", monitor_output),
-        _check_reference("hit_unknown_member", hits, "member_id", audience),
+        _check_known("hit_unmonitored", hits, "campaign", monitor_output),
+        _check_known("hit_unknown_member", hits, "member_id", audience),
         _check_unique("hit_repeat", hits, hits.columns),
         _check_values(monitor_output, monitor_requirements),
         _check_unique("monitor_repeated_key", monitor_output, ["campaign", "monitor_name"]),
@@ -44,7 +44,7 @@ def _check_values(rows: DataFrame, requirements: Mapping[str, Column]) -> DataFr
     return _tally(rows, F.count("*"), failed)
 
 
-def _check_reference(name: str, rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+def _check_known(name: str, rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
     found = known.select(key, F.lit(True).alias("found")).distinct()
     marked = rows.groupBy(key).count().join(found, key, "left")
     dangling = F.col(key).isNotNull() & F.col("found").isNull()

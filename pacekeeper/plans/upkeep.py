@@ -33,7 +33,7 @@ def session_ledger_upsert(
 ) -> DataFrame:
     """Merge the log, one month of loads at a time, into a ledger of delivered sessions."""
     ledger = SessionLedger(output_folder(spark, output, "session-ledger"))
-    ledger.apply_by_month(Warehouse.at(spark, source).campaign_hits)
+    ledger.apply(Warehouse.at(spark, source).campaign_hits)
     return ledger.read()
 
 
@@ -53,7 +53,7 @@ def throttle_rule_history(
 ) -> DataFrame:
     """Merge the audit log into a stored history of when each rule text and threshold applied."""
     history = RuleHistory(output_folder(spark, output, "rule-history"))
-    history.merge_in_order_logged(Warehouse.at(spark, source).campaign_changes, loads)
+    history.merge(Warehouse.at(spark, source).campaign_changes, loads)
     return history.read()
 
 

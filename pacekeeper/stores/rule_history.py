@@ -31,19 +31,27 @@ class RuleHistory:
         """The current intervals."""
         return self._versions.read()
 
-    def merge(self, load: str, changes: DataFrame) -> None:
-        """Take in a load of changes, in any order, and redo the campaigns that it touches."""
-        self._edits.write(load, changes.where(F.col("setting") == RULE_SETTING).distinct())
-        touched = campaign_names(self._edits.read_load(load))
-        edits = lookup(self._edits.read(), touched, "campaign", "left_semi")
-        self._versions.write(load, lambda: rule_versions(edits))
-
-    def merge_in_order_logged(self, changes: DataFrame, loads: int) -> None:
-        """Take in a whole audit log as that many loads of consecutive change ids."""
-        first, last = changes.agg(F.min("change_id"), F.max("change_id")).first()
+    def merge(self, changes: DataFrame, loads: int = 1) -> None:
+        """Take in the changes not seen before, as that many loads of consecutive change ids.
+
+        Changes may come in any order and any number of times. Each load redoes the intervals of
+        the campaigns that it touches.
+        """
+        self._update_versions()
+        edits = changes.where(F.col("setting") == RULE_SETTING).distinct()
+        unseen = edits.join(self._edits.read(), "change_id", "left_anti")
+        first, last = unseen.agg(F.min("change_id"), F.max("change_id")).first()
         if first is None:
             return
         step = (last - first) // loads + 1
         for start in range(first, last + 1, step):
-            end = min(start + step - 1, last)
-            self.merge(f"{start}-to-{end}", changes.where(F.col("change_id").between(start, end)))
+            in_load = F.col("change_id").between(start, min(start + step - 1, last))
+            self._edits.write(f"load-{len(self._edits.loads()) + 1}", unseen.where(in_load))
+            self._update_versions()
+
+    def _update_versions(self) -> None:
+        """Bring the intervals up to the stored edits, also those that a stopped run left behind."""
+        for load in self._edits.loads()[len(self._versions.loads()) :]:
+            touched = campaign_names(self._edits.read_load(load))
+            edits = lookup(self._edits.read(), touched, "campaign", "left_semi")
+            self._versions.write(load, rule_versions(edits))

@@ -1,10 +1,10 @@
 """A ledger with one row per campaign and session, so that reports need not rescan the log."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.folders import Folder
-from pacekeeper.functions.dates import is_calendar_day, to_month_key
+from pacekeeper.functions.dates import epoch_micros, is_calendar_day, to_month_key
 from pacekeeper.functions.numbers import add_known
 from pacekeeper.operators.delivery import countable_hits
 from pacekeeper.sources.tables import UpsertTable
@@ -20,6 +20,7 @@ _UPDATES = {
     "last_datekey": F.greatest,
     "last_loaded_ts": F.greatest,
 }
+_THROUGH = "-through-"
 
 
 class SessionLedger:
@@ -33,42 +34,41 @@ class SessionLedger:
         return self._table.read()
 
     def applied_loads(self) -> list[str]:
-        """The loads that have been merged, oldest first."""
+        """The merged loads, oldest first, each as ``<yyyyMM>-through-<microseconds>``."""
         return self._table.loads()
 
-    def apply(self, load: str, hits: DataFrame) -> None:
-        """Merge one load of hits: insert new sessions and update known ones, at most once."""
-        self._apply_loads(hits, F.lit(load))
+    def apply(self, hits: DataFrame) -> None:
+        """Merge the hits loaded since the last applied load: new sessions in, known ones updated.
 
-    def apply_by_month(self, hits: DataFrame) -> None:
-        """Apply a log as one load per month of ``loaded_ts``, from the first not yet applied.
-
-        A month is applied once, so leave out one that is still being loaded.
+        Hits with the same ``loaded_ts`` must be offered together. Each calendar month of it is one
+        load, and all are summarized in one pass over the log. The portal numbers its sessions as
+        they come, so a load's range of session keys rules out most of the ledger's files.
         """
-        self._apply_loads(hits, to_month_key("loaded_ts").cast("string"))
-
-    def _apply_loads(self, hits: DataFrame, load: Column) -> None:
-        """Summarize all pending loads in one pass over the hits, then merge them in order.
-
-        The portal numbers its sessions as they come, so a load's range of session keys rules out
-        most of the ledger's files.
-        """
-        pending = hits.withColumn("load", load).where(~F.col("load").isin(self.applied_loads()))
         with self._table.folder.draft() as draft:
-            _entries(pending).write.mode("append").partitionBy("load").parquet(draft.path)
-            staged = draft.spark.read.schema(f"{_SCHEMA}, load string").parquet(draft.path)
-            ranges = staged.groupBy("load").agg(F.min("session_key"), F.max("session_key"))
-            for name, lowest, highest in sorted(ranges.collect()):
-                entries = staged.where(F.col("load") == name)
+            pending = _entries(self._not_yet_applied(hits))
+            pending.write.mode("append").partitionBy("month").parquet(draft.path)
+            staged = draft.spark.read.schema(pending.schema).parquet(draft.path)
+            loads = staged.groupBy("month").agg(
+                F.max(epoch_micros("last_loaded_ts")), F.min("session_key"), F.max("session_key")
+            )
+            for month, through, lowest, highest in sorted(loads.collect()):
+                entries = staged.where(F.col("month") == month)
                 in_range = F.col("session_key").between(lowest, highest)
-                self._table.write(name, self._table.merged_with(entries, _UPDATES, in_range))
+                merged = self._table.merged_with(entries, _UPDATES, in_range)
+                self._table.write(f"{month}{_THROUGH}{through}", merged)
+
+    def _not_yet_applied(self, hits: DataFrame) -> DataFrame:
+        applied = self.applied_loads()
+        if not applied:
+            return hits
+        return hits.where(epoch_micros("loaded_ts") > int(applied[-1].partition(_THROUGH)[2]))
 
 
 def _entries(hits: DataFrame) -> DataFrame:
     valid_datekey = F.when(is_calendar_day(), F.col("datekey"))
     return (
         countable_hits(hits)
-        .groupBy(*_KEY, "load")
+        .groupBy(*_KEY, to_month_key("loaded_ts").alias("month"))
         .agg(
             F.count("*").alias("hit_rows"),
             F.min(valid_datekey).alias("first_datekey"),

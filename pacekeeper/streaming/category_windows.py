@@ -23,7 +23,7 @@ class CategoryWindows(StreamJob):
     """
 
     def __init__(self, folder: Folder, categories: DataFrame, hours: int) -> None:
-        super().__init__(folder)
+        super().__init__(folder, hours=hours)
         self._categories = categories
         self._hours = hours
         self._windows = UpsertTable(folder / "windows", _SCHEMA, ["category", "window_start"])

@@ -28,7 +28,7 @@ class ControlExposure(StreamJob):
     """
 
     def __init__(self, folder: Folder, days: int) -> None:
-        super().__init__(folder)
+        super().__init__(folder, days=days)
         self._reach = days * DAY
         self._seen = AppendTable(folder / "seen", _SEEN, partition_by=["is_control"])
         self._pairs = AppendTable(folder / "pairs", _PAIRS)

@@ -9,33 +9,46 @@ from pacekeeper.cluster.resources import shuffle_width
 from pacekeeper.sources.schemas import TABLES, conform, ddl
 from pacekeeper.sources.warehouse import Source, Warehouse
 
-# A replayed batch gets a file for each task, unless that would leave a task fewer rows than this.
+# A replayed batch should give each task enough to do, and stay small enough to be redone cheaply.
 MIN_ROWS_PER_TASK = 30_000
+MAX_FILES_PER_TASK = 4
 
 
 def arriving(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    files = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return conform(files, TABLES[table], table)
+    """The Parquet files that land in a folder, as a stream with the table's declared schema.
+
+    Files that are there already must have that schema, or ``SchemaMismatch`` is raised.
+    """
+    if Folder(spark, path).names():
+        conform(spark.read.parquet(path), TABLES[table], table)
+    return _file_stream(spark, path, table, files_per_batch)
 
 
 def replayed(source: Source, table: str, folder: Folder, batches: int) -> DataFrame:
-    """A stored table as a stream of about that many batches, to bring a new job up to date.
+    """A stored table as a stream, to bring a new job up to date.
 
-    A table of many files is read where it lies. Any other is first cut into files in ``folder``.
+    It comes in about that many batches, or in more if it is large. A table of many files is read
+    where it lies, and any other is first cut into files in ``folder``.
     """
-    spark = folder.spark
+    spark, tasks = folder.spark, shuffle_width(folder.spark)
     rows = Warehouse.at(spark, source).table(table)
-    files = 0 if isinstance(source, Warehouse) else len(rows.inputFiles())
-    if files >= max(batches, 2) and not (folder / "landing").exists():
-        return arriving(spark, f"{source}/{table}.parquet", table, math.ceil(files / batches))
 
     def cut_up(draft: Folder) -> None:
         per_batch = math.ceil(rows.count() / batches)
-        per_task = max(math.ceil(per_batch / shuffle_width(spark)), MIN_ROWS_PER_TASK)
-        per_file = min(per_batch, per_task)
+        per_file = min(per_batch, max(math.ceil(per_batch / tasks), MIN_ROWS_PER_TASK))
         rows.write.option("maxRecordsPerFile", per_file).mode("append").parquet(draft.path)
 
-    landing = folder.publish("landing", cut_up)
-    return arriving(spark, landing.path, table, math.ceil(len(landing.names()) / batches))
+    files = 0 if isinstance(source, Warehouse) else len(rows.inputFiles())
+    if files >= max(batches, 2) and not (folder / "landing").exists():
+        path = f"{source}/{table}.parquet"
+    else:
+        landing = folder.publish("landing", cut_up)
+        path, files = landing.path, len(landing.names())
+    files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_TASK * tasks)
+    return _file_stream(spark, path, table, files_per_batch)
+
+
+def _file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.schema(ddl(TABLES[table]))
+    files = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return conform(files, TABLES[table], table)

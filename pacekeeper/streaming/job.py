@@ -22,10 +22,15 @@ STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its progress in one folder, and resumes from there."""
+    """A job that keeps its tables and its progress in one folder, and resumes from there.
 
-    def __init__(self, folder: Folder) -> None:
+    ``settings`` are what the saved state depends on. A folder that was begun with other ones, such
+    as another month, is refused.
+    """
+
+    def __init__(self, folder: Folder, **settings: str | int) -> None:
         self.folder = folder
+        self._progress = folder.publish("_progress", Folder.create, settings)
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
@@ -67,7 +72,7 @@ class StreamJob(ABC):
         return (
             stream.writeStream.format("parquet")
             .option("path", f"{self.folder.path}/{name}")
-            .option("checkpointLocation", f"{self.folder.path}/_progress/{name}")
+            .option("checkpointLocation", f"{self._progress.path}/{name}")
         )
 
     def _read_files(self, name: str) -> DataFrame:
@@ -97,7 +102,7 @@ class StreamJob(ABC):
 
         return (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder.path}/_progress/main")
+            .option("checkpointLocation", f"{self._progress.path}/main")
             .foreachBatch(store)
         )
 

@@ -35,7 +35,7 @@ class MemberVisits(StreamJob):
     """
 
     def __init__(self, folder: Folder, pause_minutes: int) -> None:
-        super().__init__(folder)
+        super().__init__(folder, pause_minutes=pause_minutes)
         self._pause = pause_minutes * MINUTE
         self._activity = AppendTable(folder / "activity", _ACTIVITY)
         self._visits = UpsertTable(folder / "visits", _VISITS, _KEY)

@@ -28,7 +28,7 @@ class _CountingJob(StreamJob):
     """Counts each campaign's sessions and rewrites the result rows of those whose counts grew."""
 
     def __init__(self, folder: Folder, month: Period, result: UpsertTable) -> None:
-        super().__init__(folder)
+        super().__init__(folder, month=str(month))
         self._month = month
         self._counts = UpsertTable(folder / "counts", _COUNTS, ["campaign"])
         self._result = result

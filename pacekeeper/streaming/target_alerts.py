@@ -28,7 +28,7 @@ class TargetAlerts(StreamJob):
     """
 
     def __init__(self, folder: Folder, targets: DataFrame, month: Period) -> None:
-        super().__init__(folder)
+        super().__init__(folder, month=str(month))
         self._targets = materialized(targets.where((F.col("target") > 0) & ~is_survey_control()))
         self._month = month
         self._arrivals = AppendTable(folder / "arrivals", _ARRIVALS)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from pacekeeper.functions.dates import Period
 from pacekeeper.plans import streams, streams_sql
-from pacekeeper.sources.schemas import TABLES
+from pacekeeper.sources.schemas import TABLES, SchemaMismatch
 from pacekeeper.streaming.control_exposure import ControlExposure
 from pacekeeper.streaming.feeds import BillableSessions, GeoRuleFeed, LatestForecasts
 from pacekeeper.streaming.inputs import arriving
@@ -86,6 +86,18 @@ def test_a_proposal_turns_into_a_pause_as_sessions_arrive(spark, folder, deliver
     assert guide(hit("A", 1, 20240203), hit("A", 2, 20240229)) == [(100, 999)]
 
 
+def test_progress_saved_for_one_month_is_not_resumed_for_another(spark, folder):
+    LiveQuickGuide(folder, warehouse(spark), FEBRUARY)
+    with pytest.raises(FileExistsError, match="2024-02-01 to 2024-02-29"):
+        LiveQuickGuide(folder, warehouse(spark), Period.month_of(date(2024, 3, 1)))
+
+
+def test_files_of_another_table_are_refused(spark, folder):
+    spark.range(1).write.parquet(folder.path)
+    with pytest.raises(SchemaMismatch, match="list_id is missing"):
+        arriving(spark, folder.path, "geo_lists", files_per_batch=1)
+
+
 def test_an_alert_is_raised_at_once_and_moved_by_earlier_loads(spark, folder, deliver):
     job = TargetAlerts(folder, frame(spark, "campaign string, target bigint", [("A", 2)]), FEBRUARY)
 

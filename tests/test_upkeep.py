@@ -68,12 +68,12 @@ def test_a_hit_from_an_earlier_load_is_a_repeat(spark, folder):
 
 
 def test_a_late_hit_updates_its_ledger_entry_once(spark, folder):
-    ledger, later = SessionLedger(folder), datetime(2024, 3, 1)
+    ledger, later = SessionLedger(folder), datetime(2024, 2, 20)
     on_time = [hit("A", 1, 20240205), hit("A", 9, None)]
-    late = [hit("A", 1, 20240131, loaded_ts=later), hit("A", 1, 20240230)]
-    for load, rows in [("on-time", on_time), ("007", late), ("007", late)]:
-        ledger.apply(load, table(spark, "campaign_hits", rows))
-    assert ledger.applied_loads() == ["on-time", "007"]
+    late = [hit("A", 1, datekey, loaded_ts=later) for datekey in (20240131, 20240230)]
+    for log in [on_time, on_time + late, late]:
+        ledger.apply(table(spark, "campaign_hits", log))
+    assert [load[:6] for load in ledger.applied_loads()] == ["202402", "202402"]
     assert sorted_tuples(ledger.read()) == [
         ("A", 1, 3, 20240131, 20240205, later),
         ("A", 9, 1, None, None, datetime(2024, 2, 1)),
@@ -81,16 +81,16 @@ def test_a_late_hit_updates_its_ledger_entry_once(spark, folder):
 
 
 def test_late_edits_split_and_merge_stored_intervals(spark, folder):
-    def merge(load, *edits):
+    def merge(*edits):
         rows = [change(key, "A", day, "datediffs", f"{AGE}%100 > {n}") for key, day, n in edits]
-        history.merge(load, table(spark, "campaign_changes", rows))
+        history.merge(table(spark, "campaign_changes", rows))
         days = history.read().selectExpr("day(valid_from)", "day(valid_to)", "datediff_value")
         return sorted_tuples(days)
 
     history = RuleHistory(folder)
-    assert merge("first", (1, 1, 10), (2, 9, 10)) == [(1, None, 10)]
-    assert merge("late", (3, 5, 50)) == [(1, 5, 10), (5, 9, 50), (9, None, 10)]
-    assert merge("correction", (4, 5, 10)) == [(1, None, 10)]
+    assert merge((1, 1, 10), (3, 9, 10)) == [(1, None, 10)]
+    assert merge((1, 1, 10), (2, 5, 50), (3, 9, 10)) == [(1, 5, 10), (5, 9, 50), (9, None, 10)]
+    assert merge((4, 5, 10)) == [(1, None, 10)]
 
 
 def test_target_edits_insert_update_delete_and_quarantine(spark, folder):
