@@ -26,12 +26,13 @@ STREAM_SLICES = 32
 LOOKUP_ROWS_PER_KEY = 32
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Use every task for rows that are about to multiply.
 
-    Spark sizes tasks by their input and would leave all of the output to a few of them.
+    Spark sizes tasks by their input and would leave all of the output to a few of them. It would
+    also skip a shuffle by the plain columns of rows that have just been made distinct.
     """
-    return rows.repartition(shuffle_width(rows.sparkSession), *by)
+    return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*rows.columns))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -81,7 +82,7 @@ def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataF
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right):
-        return spread(left, *left.columns).join(F.broadcast(right), keys)
+        return spread(left).join(F.broadcast(right), keys)
     on_left, on_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
     sizes = (
         left.select(*keys, F.lit(True).alias("_is_left"))
@@ -98,8 +99,8 @@ def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataF
     heavy = _heavy_keys(sizes, keys, grid)
     left = _copied(_dealt(_with_slice_counts(left, heavy, keys), "_line"), "_column")
     right = _copied(_dealt(_with_slice_counts(right, heavy, keys), "_column"), "_line")
-    cell = [*keys, *grid]
-    return spread(left, *cell).join(spread(right, *cell), cell).drop(*grid)
+    cell, width = [*keys, *grid], shuffle_width(left.sparkSession)
+    return left.repartition(width, *cell).join(right.repartition(width, *cell), cell).drop(*grid)
 
 
 def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
@@ -127,7 +128,7 @@ def replicate(rows: DataFrame, copies: str) -> DataFrame:
         "_first", F.explode(F.sequence(F.lit(0), last, F.lit(ROWS_PER_SLICE)))
     )
     numbers = F.sequence("_first", F.least(F.col("_first") + (ROWS_PER_SLICE - 1), last))
-    return spread(batches, *batches.columns).withColumn(copies, F.explode(numbers)).drop("_first")
+    return spread(batches).withColumn(copies, F.explode(numbers)).drop("_first")
 
 
 def _slices_due(sizes: DataFrame) -> Column:

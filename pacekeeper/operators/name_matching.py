@@ -60,7 +60,7 @@ def suggest_names(monitor_output: DataFrame, others: Sequence[DataFrame]) -> Dat
 
 def _positions(names: DataFrame, column: str, beyond_end: int) -> DataFrame:
     every = F.explode(F.sequence(F.lit(_WHOLE), F.length("name") + beyond_end))
-    normalized = spread(names, column).withColumn("name", normalized_name(column))
+    normalized = spread(names).withColumn("name", normalized_name(column))
     return normalized.withColumn("position", every)
 
 

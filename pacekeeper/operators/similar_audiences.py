@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import fan_out, lookup, suffixed
+from pacekeeper.cluster.resources import shuffle_width
 from pacekeeper.cluster.scratch import checkpointed, materialized
 from pacekeeper.functions.numbers import at_least_share
 from pacekeeper.operators.reach import campaign_members
@@ -28,7 +29,7 @@ def similar_audiences(hits: DataFrame, min_similarity: Fraction) -> DataFrame:
     candidates = materialized(_candidates(_band_buckets(members), min_similarity))
     shared = (
         fan_out(suffixed(members, "a", keep="member_id"), candidates, "campaign_a")
-        .join(suffixed(members, "b", keep="member_id"), ["campaign_b", "member_id"], "left_semi")
+        .join(suffixed(members, "b", keep="member_id"), ["member_id", "campaign_b"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
     )
@@ -52,7 +53,9 @@ def _band_buckets(members: DataFrame) -> DataFrame:
         for band in bands
     )
     return (
-        members.withColumn("batch", F.explode(F.lit(list(range(BANDS // _BANDS_PER_BATCH)))))
+        # Ranges keep a small campaign in one task, which then sends a single signature for it.
+        members.repartitionByRange(shuffle_width(members.sparkSession), "campaign", "member_id")
+        .withColumn("batch", F.explode(F.lit(list(range(BANDS // _BANDS_PER_BATCH)))))
         .selectExpr("campaign", "batch", *hashes)
         .groupBy("campaign", "batch")
         .agg(F.count("*").alias("size"), F.expr(f"array({buckets})").alias("buckets"))

@@ -53,8 +53,16 @@ class TargetAlerts(StreamJob):
         return lookup(_first_loads(batch), watched, "campaign").where(in_time).drop("reached_ts")
 
     def _raise_alerts(self, load: str) -> None:
-        touched = named_in(self._targets, self._arrivals.read_load(load))
-        sessions = _first_loads(lookup(self._arrivals.read(), touched, "campaign"), "target")
+        """Order the sessions of those campaigns in the load that may have enough of them."""
+        arrivals = self._arrivals.read()
+        due = (
+            named_in(self._targets, self._arrivals.read_load(load))
+            .join(arrivals.groupBy("campaign").count(), "campaign")
+            .where(F.col("count") >= F.col("target"))
+        )
+        sessions = _first_loads(
+            lookup(arrivals, due, "campaign", no_larger_than=self._targets), "target"
+        )
         totals = with_running(
             sessions.groupBy("campaign", "target", "loaded_ts").count(),
             "sessions",

@@ -58,6 +58,10 @@ def test_a_fan_out_equals_the_join_and_spreads_its_output(large):
     assert busiest_share(pairs) < 0.25
 
 
+def test_freshly_distinct_rows_are_still_spread(spark):
+    assert busiest_share(joins.spread(spark.range(1000).selectExpr("id % 900 x").distinct())) < 0.25
+
+
 def test_copies_of_one_row_are_made_in_many_tasks(large):
     rows = frame(large, "name string, copies bigint", [("flood", 10_050), ("one", 1), ("none", 0)])
     copies = joins.replicate(rows, "copies")

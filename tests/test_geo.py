@@ -1,12 +1,15 @@
 """Geographic lists: validation, the exact rule text, the export and families of copies."""
 
 import random
+import re
 from datetime import datetime
 from fractions import Fraction
 from itertools import combinations
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pacekeeper.operators import geo_lists, geo_similarity
 from pacekeeper.plans import geo
@@ -25,6 +28,9 @@ RULE = """(
         )
 )"""
 
+# Made-up pieces of lists: codes, and scraps of digits, letters and white space.
+PIECES = st.sampled_from(["aÑ", " 00501\t"]) | st.text("0٣aÑ- \n\N{NO-BREAK SPACE}", max_size=6)
+
 
 def lists_of(spark, texts):
     rows = [{"list_id": list_id, "raw": raw} for list_id, raw in enumerate(texts)]
@@ -46,6 +52,18 @@ def test_a_list_is_rejected_at_its_first_bad_token(spark):
     assert tuples(geo_lists.rules(lists)) == []
 
 
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(st.lists(PIECES, max_size=4).map(",".join), min_size=50))
+def test_every_list_gets_either_a_rule_or_a_rejection(spark, texts):
+    def is_valid(text):
+        return all(re.fullmatch(r"\s*(\d{5}|[aÑ]{2})\s*", piece) for piece in text.split(","))
+
+    lists = lists_of(spark, texts)
+    for answer, validity in [(geo_lists.rules, True), (geo_lists.rejections, False)]:
+        expected = [(key,) for key, text in enumerate(texts) if is_valid(text) == validity]
+        assert sorted_tuples(answer(lists).select("list_id")) == expected
+
+
 def test_the_export_gives_each_list_its_rule_or_its_message_once(spark, folder):
     lists = lists_of(spark, ["ny ,\N{NO-BREAK SPACE}00501,\nny", "N/A"])
     tables = warehouse(spark).with_tables(geo_lists=lists)

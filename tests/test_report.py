@@ -65,6 +65,15 @@ def test_totals_count_sessions_and_lead_with_the_most_complete(spark, tables):
     ]
 
 
+def test_repeating_hits_and_forecasts_changes_nothing(spark, sample_tables):
+    doubled = {
+        name: sample_tables.table(name).union(sample_tables.table(name))
+        for name in ("campaign_hits", "monitor_output", "campaign_labels", "maxed_out")
+    }
+    guide = reports.quick_guide(spark, sample_tables.with_tables(**doubled))
+    assert_same_rows(guide, reports.quick_guide(spark, sample_tables))
+
+
 def test_the_report_date_chooses_the_month(spark, tables):
     january = reports.campaign_totals(spark, tables, report_date=date(2024, 1, 2))
     assert campaigns(january.where("monthly_sessions = 1")) == "AC"

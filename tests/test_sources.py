@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pacekeeper.functions.numbers import add_known
+from pacekeeper.functions.numbers import add_known, is_finite
 from pacekeeper.operators.campaigns import campaign_manufacturers
+from pacekeeper.plans.reports import quick_guide
 from pacekeeper.sources import tables
 from pacekeeper.sources.database import Database, Split
 from pacekeeper.sources.schemas import SchemaMismatch
@@ -63,6 +64,20 @@ def test_a_database_gives_the_same_rows_as_files_in_several_parts(spark):
         database.read(spark, nothing, {"id": "string"})
 
 
+def test_the_guide_is_the_same_with_the_warehouse_tables_in_a_database(spark, awkward):
+    files = Warehouse.at(spark, awkward)
+    storable = files.monitor_output.where(is_finite("projected_over_under_budget"))
+    files = files.with_tables(monitor_output=storable)
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    splits = {"campaign_hits": Split("session_key", parts=4), "monitor_output": None}
+    for name in splits:
+        rows = files.table(name)
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(database.url, name)
+    remote = files.with_database(database, splits)
+    assert_same_rows(remote.campaign_hits, files.campaign_hits)
+    assert_same_rows(quick_guide(spark, remote), quick_guide(spark, files))
+
+
 def test_a_load_offered_twice_is_stored_once(spark, folder):
     log = tables.AppendTable(folder, SCHEMA, partition_by=["name"])
     assert tuples(log.read()) == []

@@ -27,6 +27,7 @@ from tests.support import (
     sorted_tuples,
     sql,
     stop_before_publishing,
+    table,
     tuples,
     warehouse,
 )
@@ -44,15 +45,15 @@ def deliver(spark, tmp_path):
     landing, numbers = tmp_path / "landing", count()
     landing.mkdir()
 
-    def deliver(job, *rows, table="campaign_hits"):
-        pq.write_table(arrow_table(TABLES[table], rows), landing / f"{next(numbers)}.parquet")
-        return job.catch_up(arriving(spark, str(landing), table, files_per_batch=1))
+    def deliver(job, *rows, name="campaign_hits"):
+        pq.write_table(arrow_table(TABLES[name], rows), landing / f"{next(numbers)}.parquet")
+        return job.catch_up(arriving(spark, str(landing), name, files_per_batch=1))
 
     return deliver
 
 
 @pytest.mark.parametrize(
-    "job, table",
+    "job, stored",
     [
         (streams.stream_quick_guide, "guide"),
         (streams.stream_pacing_progress, "counts"),
@@ -64,12 +65,12 @@ def deliver(spark, tmp_path):
         (streams.stream_monitor_upsert, "latest"),
     ],
 )
-def test_a_job_stopped_within_its_second_batch_resumes(spark, awkward, folder, job, table):
-    with stop_before_publishing(f"{table}/commit=0000000002"):
+def test_a_job_stopped_within_its_second_batch_resumes(spark, awkward, folder, job, stored):
+    with stop_before_publishing(f"{stored}/commit=0000000002"):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             job(spark, awkward, folder.path, batches=3)
     result = job(spark, awkward, folder.path, batches=3)
-    assert len((folder / table).names()) == 3
+    assert len((folder / stored).names()) == 3
     assert_same_rows(result, sql(awkward, getattr(streams_sql, job.__name__.upper())))
 
 
@@ -146,22 +147,38 @@ def test_a_session_is_billed_once_a_month_and_unusable_hits_are_kept(spark, fold
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, folder, tmp_path):
+    landing, job = tmp_path / "landing", BillableSessions(folder)
+    landing.mkdir()
+    stream = arriving(spark, str(landing), "campaign_hits", files_per_batch=1)
+    feed, quarantine = job.start(stream, processingTime="1 second")
+    try:
+        for sessions in ([1, 2], [2, 3]):
+            hits = table(spark, "campaign_hits", [hit("A", key, 20240201) for key in sessions])
+            hits.coalesce(1).write.mode("append").parquet(str(landing))
+            feed.processAllAvailable()
+            assert job.read().count() == max(sessions)
+    finally:
+        feed.stop()
+        quarantine.stop()
+
+
 def test_a_correction_for_an_older_date_replaces_nothing(folder, deliver):
     def snapshot(snapshot_id, day, campaign="A"):
         key = {"campaign": campaign, "monitor_name": "any"}
         return {**key, "snapshot_id": snapshot_id, "snapshot_date": date(2024, 2, day)}
 
     job = LatestForecasts(folder)
-    deliver(job, snapshot(1, 12), table="monitor_history")
-    latest = deliver(job, snapshot(2, 5), snapshot(3, 19, None), table="monitor_history")
+    deliver(job, snapshot(1, 12), name="monitor_history")
+    latest = deliver(job, snapshot(2, 5), snapshot(3, 19, None), name="monitor_history")
     assert tuples(latest.select("snapshot_id")) == [(1,)]
     assert tuples(job.quarantine().select("snapshot_id")) == [(3,)]
 
 
 def test_each_submitted_list_is_answered_once(folder, deliver):
     job = GeoRuleFeed(folder)
-    deliver(job, {"list_id": 1, "raw": "N/A"}, table="geo_lists")
-    answers = deliver(job, {"list_id": 2, "raw": "NY,NY"}, table="geo_lists")
+    deliver(job, {"list_id": 1, "raw": "N/A"}, name="geo_lists")
+    answers = deliver(job, {"list_id": 2, "raw": "NY,NY"}, name="geo_lists")
     assert sorted_tuples(answers.drop("rule", "message")) == [(1, False, 1), (2, True, 2)]
 
 
