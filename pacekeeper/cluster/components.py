@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import lookup
-from pacekeeper.cluster.scratch import materialized
+from pacekeeper.cluster.scratch import Passes
 
 
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -21,9 +21,10 @@ def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame
     ordered = links.select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
-    edges = materialized(ordered.where(F.col("node") != F.col("root")).distinct())
+    passes = Passes(links.sparkSession)
+    edges = passes.save(ordered.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = materialized(_small_star(_large_star(edges), no_larger_than=edges))
+        edges = passes.save(_small_star(_large_star(edges), no_larger_than=edges))
     return edges
 
 

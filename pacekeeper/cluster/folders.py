@@ -37,30 +37,31 @@ class Folder:
         """The sorted names with that prefix, without the hidden ones that Spark's readers skip."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._handle))
+        # One call fetches the whole listing; asking entry by entry would cost a round trip each.
+        java = self.spark._jvm
+        paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._handle))
+        listing = java.scala.collection.mutable.ArraySeq.make(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if name.startswith(prefix) and name[0] not in "_.")
 
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._files.mkdirs(self._handle)
 
-    def new_temporary(self, purpose: str) -> Folder:
+    def new_temporary(self, purpose: str) -> TemporaryFolder:
         """Make a subfolder with a name of its own, which goes when the application ends."""
-        made = self / f"{purpose}-{uuid.uuid4().hex}"
-        made.create()
-        made._files.deleteOnExit(made._handle)
-        return made
+        return TemporaryFolder(self, purpose)
 
     @contextmanager
     def draft(self) -> Iterator[Folder]:
         """Lend a new hidden subfolder. Whatever is still in it afterwards is discarded."""
-        made = self / f".draft-{uuid.uuid4().hex}"
+        made = self.new_temporary(".draft")
         content = made / "content"
         content.create()
         try:
             yield content
         finally:
-            made._files.delete(made._handle, True)
+            made.discard()
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder to ``target``, which must not exist."""
@@ -107,3 +108,17 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made on the spot under a new name, and is the only kind that is removed."""
+
+    def __init__(self, parent: Folder, purpose: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._handle)
+
+    def discard(self) -> None:
+        """Remove it now rather than when the application ends."""
+        self._files.delete(self._handle, True)
+        self._files.cancelDeleteOnExit(self._handle)

@@ -47,13 +47,15 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     no_larger_than: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(dimension, on, how)`` for skewed facts and a dimension with few rows per key.
 
     The dimension is broadcast if it passes the size check, or if a table that it is known to be
     ``no_larger_than`` does. Otherwise the facts of each heavy key are dealt into slices, and only
     those keys' dimension rows are copied to each. Dealing reads every column of the facts, so
-    select those you need first.
+    select those you need first. Finding the heavy keys takes a pass over the facts, unless
+    ``key_counts`` gives a rough ``count`` of them for each key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops facts and cannot be a {how} join")
@@ -63,7 +65,8 @@ def lookup(
     if facts.isStreaming:
         sides = [side.withColumn("_slice", F.lit(STREAM_SLICES)) for side in (facts, dimension)]
     else:
-        sizes = facts.groupBy(*keys).agg(F.count("*").alias("_work"))
+        counts = facts.groupBy(*keys).count() if key_counts is None else key_counts
+        sizes = counts.select(*keys, F.col("count").alias("_work"))
         heavy = _heavy_keys(sizes, keys, {"_slice": _slices_due(sizes)})
         sides = [_with_slice_counts(side, heavy, keys) for side in (facts, dimension)]
     dealt, copied = _dealt(sides[0], "_slice"), _copied(sides[1], "_slice")

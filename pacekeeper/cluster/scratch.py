@@ -1,28 +1,27 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+Each lies in a subfolder that is made for it, and goes when the application ends, if not before.
+"""
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.folders import Folder, TemporaryFolder
 from pacekeeper.cluster.resources import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """This application's part of the folder named in ``spark.checkpoint.dir``.
+    """The folder named in ``spark.checkpoint.dir``, or else the context's checkpoint folder.
 
-    Only a session that runs in a single process may leave the setting out; it then gets a
-    temporary folder.
+    Only a session that runs in a single process may have neither; it uses the temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not is_single_process(spark):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pacekeeper-"))
-    return Folder(spark, context.getCheckpointDir())
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not named and not is_single_process(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Folder(spark, named or tempfile.gettempdir())
 
 
 def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder:
@@ -30,14 +29,8 @@ def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder
     return Folder(spark, path) if path else shared_folder(spark).new_temporary(purpose)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, for a plan that goes on to read them several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialized(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Like ``checkpointed``, but through a Parquet table, so that Spark knows the true size.
+    """Compute ``rows`` now, once, for a plan that reads them again or needs their true size.
 
     Spark's guess at the size of a join is the product of its inputs. Writing the result out
     replaces the guess with a measurement, which decides whether it may be broadcast. A job that
@@ -47,3 +40,19 @@ def materialized(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     folder = folder or shared_folder(spark).new_temporary("table") / "rows"
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+class Passes:
+    """The state of an iteration. Each pass is written out, and then the one before is discarded."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._shared = shared_folder(spark)
+        self._latest: TemporaryFolder | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next pass. What earlier calls returned can no longer be read."""
+        earlier, self._latest = self._latest, self._shared.new_temporary("pass")
+        saved = materialized(rows, self._latest / "rows")
+        if earlier:
+            earlier.discard()
+        return saved

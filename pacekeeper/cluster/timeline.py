@@ -78,27 +78,36 @@ def with_previous(rows: DataFrame, column: str, *, keys: Sequence[str], time: st
 
 
 def as_of_join(
-    events: DataFrame, states: DataFrame, column: str, *, key: str, time: str
+    events: DataFrame,
+    states: DataFrame,
+    column: str,
+    *,
+    key: str,
+    time: str,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Give each event the ``column`` of its key's latest state at or before the event's time.
 
     Both tables have ``key`` and ``time``, and a key has one state per time. Events whose state is
     missing or null drop out. The events of a key with few states are simply tried against each.
     Those of a key with many are sorted into one timeline with them, for which equal events are
-    merged: ``copies`` tells how many events a row stands for.
+    merged: ``copies`` tells how many events a row stands for. ``key_counts`` are as in ``lookup``.
     """
     few, many = split_crowded(materialized(states.select(key, time, column)), key)
+    if many is not None:
+        events = materialized(events)
     until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
     periods = few.select(key, column, F.col(time).alias("_from"), until.alias("_until"))
     not_over = F.col("_until").isNull() | (F.col(time) < F.col("_until"))
     joined = (
-        lookup(events, periods.where(F.col(column).isNotNull()), key)
+        lookup(events, periods.where(F.col(column).isNotNull()), key, key_counts=key_counts)
         .where((F.col(time) >= F.col("_from")) & not_over)
         .select(*events.columns, column, F.lit(1).alias("copies"))
     )
     if many is None:
         return joined
-    crowded = lookup(events, materialized(many.select(key).distinct()), key, "left_semi")
+    crowded_keys = materialized(many.select(key).distinct())
+    crowded = lookup(events, crowded_keys, key, "left_semi", key_counts=key_counts)
     merged = crowded.groupBy(*events.columns).agg(F.count("*").alias("copies"))
     timeline = merged.unionByName(
         many.select(key, time, F.struct(time, column).alias("_state")), allowMissingColumns=True

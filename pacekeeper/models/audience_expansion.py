@@ -1,98 +1,88 @@
-"""Suggest the members whom a campaign is likely to reach next, by collaborative filtering.
+"""Suggest the members whom a campaign is likely to reach next, from communities of campaigns.
 
-A campaign's peers are the campaigns that its members also saw. A member scores the summed
-closeness of the peers that reached them, and all other members follow by popularity, so every
-campaign gets a full list. Every step is linear in the pairs of campaign and member, whether one
-campaign reaches everybody or one member sees every campaign.
+Campaigns that draw on the same members are found by label propagation between campaigns and
+members, steered by modularity (Barber and Clark, 2009). A member scores the share of a community's
+campaigns that reached them, and all other members follow by popularity, so every campaign gets a
+full list. Every pair of campaign and member counts in every step, and every step is linear in
+those pairs, whether one campaign reaches everybody or one member sees every campaign.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.joins import fan_out, lookup, replicate
-from pacekeeper.cluster.scratch import checkpointed, materialized
+from pacekeeper.cluster.joins import lookup, replicate
+from pacekeeper.cluster.scratch import Passes, materialized
 from pacekeeper.cluster.timeline import with_running
 from pacekeeper.operators.reach import campaign_members
 
-# Each member votes for this many of their campaigns, drawn by lot, so no member outweighs others.
-VOTES_PER_MEMBER = 5
+# How often labels pass from the campaigns to their members and back.
+EXCHANGES = 2
 
-# The size of the neighbourhood, and how much larger than a campaign its peers may be: having seen
-# a far larger campaign says little about a member.
-PEERS = 10
-MAX_PEER_GROWTH = 10
-
-# The weight of general popularity, which is meant to decide only where the peers don't.
-POPULARITY_WEIGHT = 1e-9
+# The weight of general popularity, which is meant to decide only where the community doesn't.
+POPULARITY_WEIGHT = 1e-12
 
 _LOT_BITS = 24
 
 
 def suggest_members(hits: DataFrame, suggestions: int, min_members: int) -> DataFrame:
     """The best members for each campaign with enough of its own, among those it hasn't reached."""
-    pairs = checkpointed(campaign_members(hits))
-    sizes = materialized(pairs.groupBy("campaign").agg(F.count("*").alias("size")))
-    served = sizes.where(F.col("size") >= min_members)
-
-    peers = materialized(_peers(pairs, served, sizes))
-    from_peers = fan_out(pairs.toDF("peer", "member_id"), peers, "peer").drop("peer")
-    reached = pairs.withColumn("reached", F.lit(True))
-    scored = (
-        from_peers.unionByName(_popular_members(pairs, served, suggestions))
-        .unionByName(reached, allowMissingColumns=True)
+    pairs = materialized(campaign_members(hits))
+    communities = _communities(pairs)
+    # A campaign may have reached the first members of a ranking, but no more than its size.
+    served = communities.where(F.col("size") >= min_members).select(
+        "campaign", "community", (F.col("size") + suggestions).alias("ahead")
+    )
+    offers = replicate(served, "ahead")
+    in_community = _ranked(lookup(pairs, communities, "campaign"), "community")
+    campaigns = materialized(communities.groupBy("community").agg(F.count("*").alias("campaigns")))
+    local = lookup(
+        lookup(offers, campaigns, "community"),
+        in_community,
+        ["community", "ahead"],
+        no_larger_than=pairs,
+    ).withColumn("score", F.col("count") / F.col("campaigns"))
+    popular = lookup(offers, _ranked(pairs), "ahead", no_larger_than=pairs)
+    popular = popular.withColumn("score", POPULARITY_WEIGHT * F.col("count"))
+    best_first = Window.partitionBy("campaign").orderBy(F.desc("score"), "member_id")
+    return (
+        local.unionByName(popular, allowMissingColumns=True)
+        .unionByName(pairs.withColumn("reached", F.lit(True)), allowMissingColumns=True)
         .groupBy("campaign", "member_id")
-        .agg(F.sum("score").alias("score"), F.count("reached").alias("reached"))
+        .agg(F.max("score").alias("score"), F.count("reached").alias("reached"))
         .where(F.col("reached") == 0)
+        .select("campaign", F.row_number().over(best_first).alias("place"), "member_id", "score")
+        .where(F.col("place") <= suggestions)
     )
-    best = _top(scored, "campaign", [F.desc("score"), F.col("member_id")], suggestions)
-    return best.select("campaign", "place", "member_id", F.col("score").cast("double"))
-
-
-def _top(rows: DataFrame, key: str, order: list[Column], places: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
-
-
-def _score(value: Column) -> Column:
-    """Scores are decimals, whose sums don't depend on the order in which tasks finish."""
-    return value.cast("decimal(18, 17)").alias("score")
 
 
-def _peers(pairs: DataFrame, served: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each served campaign's closest peers, scored by its members' votes on a cosine scale."""
-    lot = [F.xxhash64("member_id", "campaign"), F.col("campaign")]
-    votes = _top(pairs, "member_id", lot, VOTES_PER_MEMBER)
-    tallies = checkpointed(
-        lookup(pairs, votes.select("member_id", F.col("campaign").alias("peer")), "member_id")
-        .where(F.col("campaign") != F.col("peer"))
-        .groupBy("campaign", "peer")
-        .count()
-    )
-    sized = lookup(lookup(tallies, served, "campaign"), sizes.toDF("peer", "peer_size"), "peer")
-    closeness = F.col("count") / F.sqrt("size") / F.sqrt("peer_size")
-    comparable = sized.where(F.col("peer_size") <= F.col("size") * MAX_PEER_GROWTH).select(
-        "campaign", "peer", _score(closeness)
-    )
-    return _top(comparable, "campaign", [F.desc("score"), F.col("peer")], PEERS).drop("place")
-
-
-def _popular_members(pairs: DataFrame, served: DataFrame, suggestions: int) -> DataFrame:
-    """Offer each campaign the most popular members: as many as it has, and ``suggestions`` more.
-
-    That always includes enough whom it hasn't reached, even if it has no peers at all.
-    """
+def _communities(pairs: DataFrame) -> DataFrame:
+    """Each campaign's ``community`` and its ``size`` in members. It begins in one of its own."""
+    passes, total = Passes(pairs.sparkSession), pairs.count()
+    own = pairs.groupBy("campaign").agg(F.count("*").alias("size"))
+    labels = passes.save(own.withColumn("community", F.xxhash64("campaign")))
+    for giver, taker in [("campaign", "member_id"), ("member_id", "campaign")] * EXCHANGES:
+        shares = labels.groupBy("community").agg((F.sum("size") / total).alias("share"))
+        votes = lookup(pairs, labels.drop("size"), giver).groupBy(taker, "community").count()
+        sizes = pairs.groupBy(taker).agg(F.count("*").alias("size"))
+        votes = lookup(votes, shares, "community", no_larger_than=labels)
+        votes = lookup(votes, sizes, taker, no_larger_than=pairs)
+        # Votes count only beyond those that a community's size would get it by chance.
+        surprise = F.round(F.col("count") - F.col("size") * F.col("share"))
+        winner = F.max(F.struct(surprise, "community"))["community"].alias("community")
+        labels = passes.save(votes.groupBy(taker, "size").agg(winner))
+    return labels
+
+
+def _ranked(pairs: DataFrame, *within: str) -> DataFrame:
+    """Each member's ``count`` of campaigns, and how many members are ``ahead``; ties go by lot."""
     lot = F.pmod(F.xxhash64("member_id"), F.lit(2**_LOT_BITS))
-    ranked = with_running(
-        pairs.groupBy("member_id").count(),
+    return with_running(
+        pairs.groupBy(*within, "member_id").count(),
         "ahead",
         F.sum,
         F.lit(1),
-        keys=[],
+        keys=within,
         position=lot - F.shiftleft("count", _LOT_BITS),
         inclusive=False,
         stretch=2 ** (_LOT_BITS - 8),
     ).fillna(0)
-    offers = served.select("campaign", (F.col("size") + suggestions).alias("ahead"))
-    return lookup(replicate(offers, "ahead"), ranked, "ahead").select(
-        "campaign", "member_id", _score(POPULARITY_WEIGHT / (1 + F.col("ahead")))
-    )

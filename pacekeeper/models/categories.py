@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import lookup
-from pacekeeper.cluster.scratch import checkpointed, materialized
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.operators.reach import campaign_members
 
 # Every member or label starts out as if seen with this many campaigns of the usual mix.
@@ -19,10 +19,10 @@ SMOOTHING = 5
 def suggest_categories(monitor_output: DataFrame, hits: DataFrame, labels: DataFrame) -> DataFrame:
     """Every monitored campaign's ``known_category``, if its rows agree, and a suggested one."""
     campaigns = materialized(_known_categories(monitor_output))
-    category_sizes = checkpointed(_count_by_category(campaigns).toDF("category", "size"))
+    category_sizes = materialized(_count_by_category(campaigns).toDF("category", "size"))
     labelled = category_sizes.agg(F.sum("size")).first()[0]
 
-    traits = checkpointed(lookup(_traits(hits, labels), campaigns, "campaign"))
+    traits = materialized(lookup(_traits(hits, labels), campaigns, "campaign"))
     trait_counts = lookup(_count_by_category(traits, "trait"), category_sizes, "category")
     evidence = lookup(traits, materialized(trait_counts), "trait").withColumn(
         "count", _without_own("count")

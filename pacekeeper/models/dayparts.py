@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.scratch import checkpointed
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.operators.delivery import countable_hits
 
 # k-means settles in a local optimum, so it starts from several seeds and the best fit is kept.
@@ -35,7 +35,7 @@ def hourly_profiles(hits: DataFrame, min_sessions: int) -> DataFrame:
 
 def daypart_clusters(hits: DataFrame, clusters: int, min_sessions: int) -> DataFrame:
     """Give every campaign with enough sessions the ``cluster_id`` of its hourly profile."""
-    profiles = checkpointed(
+    profiles = materialized(
         hourly_profiles(hits, min_sessions).withColumn("shares", array_to_vector("shares"))
     )
     # Spark's k-means fails unless there are at least two different points.

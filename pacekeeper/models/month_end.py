@@ -1,7 +1,7 @@
 """Learn from closed months how a month that is under way will end.
 
-Every closed month is looked at as it stood on the report date's day of the month, and labelled
-with how it ended. The current month's later days are only ever returned, for scoring.
+Every closed month, however old, is looked at as it stood on the report date's day of the month,
+and labelled with how it ended. The current month's later days are only ever returned, for scoring.
 """
 
 from datetime import date
@@ -14,10 +14,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.scratch import checkpointed
+from pacekeeper.cluster.joins import lookup
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.dates import Period, calendar_day, datekey_of
 from pacekeeper.operators.campaigns import recorded_targets
-from pacekeeper.operators.delivery import countable_hits, dated_hits, hits_in
+from pacekeeper.operators.delivery import countable_hits, dated_hits
 
 # Daily rates are measured over the month so far and over its last days, up to this many.
 RATE_SPANS = {"month_rate": 31, "week_rate": 7, "latest_rate": 3}
@@ -30,14 +31,18 @@ def forecast_month_end(hits: DataFrame, report_date: date) -> DataFrame:
     """Each delivering campaign's ``predicted_sessions`` for the month, by linear regression.
 
     The model predicts the daily rate of the remaining days from the rates so far. Counts vary in
-    proportion to their size, so examples are weighted by its inverse. Without a closed month to
-    learn from, the month's rate is carried on.
+    proportion to their size, so examples are weighted by its inverse. A month in which the whole
+    log has a single day stems from a placeholder date, such as 1900-01-01, and shows no course to
+    learn. Without a closed month to learn from, the month's rate is carried on.
     """
-    examples = checkpointed(
+    examples = materialized(
         _with_rates(_month_counts(hits, report_date), report_date).where(F.col("mtd_sessions") > 0)
     )
     closed, current = _closed_and_current(examples, report_date)
     to_come = F.col("actual_sessions") - F.col("mtd_sessions")
+    spans_days = (F.min("earliest_day") < F.max("latest_day")).alias("spans_days")
+    real_months = materialized(closed.groupBy("month_key").agg(spans_days).where("spans_days"))
+    closed = lookup(closed, real_months, "month_key", "left_semi")
     training = closed.where(F.col("days_left") > 0).withColumns(
         {"label": to_come / F.col("days_left"), "weight": 1 / F.col("mtd_sessions")}
     )
@@ -59,15 +64,14 @@ def underdelivery_risk(monitor_history: DataFrame, hits: DataFrame, report_date:
     units of its random variation. Until closed months show both outcomes, the first of them
     stands in for the model.
     """
-    known_by_then = F.col("snapshot_date").between(_history(report_date).first, report_date) & (
-        F.dayofmonth("snapshot_date") < report_date.day
-    )
+    taken_on = F.col("snapshot_date")
+    known_by_then = (taken_on < report_date) & (F.dayofmonth(taken_on) < report_date.day)
     months = recorded_targets(monitor_history.where(known_by_then)).join(
         _month_counts(hits, report_date), ["campaign", "month_key"], "left"
     )
     features = {f"{rate}_gap": _gap_to_target(rate) for rate in RATE_SPANS}
     features["size"] = F.log("target")
-    examples = checkpointed(
+    examples = materialized(
         _with_rates(months.fillna(0), report_date).withColumns(
             {**features, "missed": F.col("actual_sessions") < F.col("target")}
         )
@@ -82,12 +86,6 @@ def underdelivery_risk(monitor_history: DataFrame, hits: DataFrame, report_date:
     return scored.select("campaign", "target", "risk", "missed")
 
 
-def _history(report_date: date) -> Period:
-    """The report's month and the twelve before it."""
-    month = Period.month_of(report_date)
-    return Period(month.first.replace(year=month.first.year - 1), month.last)
-
-
 def _month_counts(hits: DataFrame, report_date: date) -> DataFrame:
     """Per campaign and month: all its sessions, and those that began in each span of days."""
     day, days_over = F.col("day"), report_date.day - 1
@@ -96,13 +94,16 @@ def _month_counts(hits: DataFrame, report_date: date) -> DataFrame:
         for name, span in RATE_SPANS.items()
     )
     return (
-        dated_hits(countable_hits(hits_in(hits, _history(report_date))))
+        dated_hits(countable_hits(hits))
+        .where(F.col("datekey") <= datekey_of(Period.month_of(report_date).last))
         .groupBy("campaign", "month_key", "session_key")
         .agg((F.min("datekey") % 100).alias("day"))
         .groupBy("campaign", "month_key")
         .agg(
             F.count("*").alias("actual_sessions"),
             F.count_if(day <= days_over).alias("mtd_sessions"),
+            F.min("day").alias("earliest_day"),
+            F.max("day").alias("latest_day"),
             *spans,
         )
     )

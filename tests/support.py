@@ -1,8 +1,10 @@
 """Helpers to build small tables and to compare results."""
 
+import importlib
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.functions.campaigns import TEN_HOUR_MONITOR
+from pacekeeper.plans.catalog import JOBS
 from pacekeeper.sources.schemas import TABLES, ddl
 from pacekeeper.sources.warehouse import Warehouse
 
@@ -84,6 +87,45 @@ def sql(folder: str, query: str, **results: pa.Table) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+def job_sql(name: str) -> str:
+    """The SQL that restates a job."""
+    return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper())
+
+
+@dataclass
+class Work:
+    """What Spark did for some queries: their plans, and the rows that they wrote to shuffles."""
+
+    plans: list[str] = field(default_factory=list)
+    shuffled_rows: int = 0
+
+    def scans_of(self, file: str) -> list[str]:
+        """The descriptions of the scans of a file."""
+        nodes = (node for plan in self.plans for node in plan.split("\n\n"))
+        return [node for node in nodes if file in node]
+
+
+@contextmanager
+def metered(spark: SparkSession) -> Iterator[Work]:
+    """Record the work of all queries in the block, from the application's own status store."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def newest_first() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return as_java(store.executionsList().reverseIterator())
+
+    work, latest = Work(), next(newest_first(), None)
+    yield work
+    for execution in newest_first():
+        if latest and execution.executionId() <= latest.executionId():
+            break
+        work.plans.append(execution.physicalPlanDescription())
+        for stage in as_java(execution.stages().iterator()):
+            attempt = spark._jsc.sc().statusStore().lastStageAttempt(stage)
+            work.shuffled_rows += attempt.shuffleWriteRecords()
+
+
 class Stopped(Exception):
     """Stands for whatever ends a job halfway."""
 

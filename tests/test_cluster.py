@@ -119,6 +119,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = scratch.Passes(spark)
+    first = passes.save(spark.range(3))
+    (file, *_), second = first.inputFiles(), passes.save(first.where("id > 0"))
+    assert not Path(file.removeprefix("file:")).exists()
+    assert sorted_tuples(second) == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     forecast,
     hit,
+    metered,
     sorted_tuples,
     sql,
     tuples,
@@ -79,6 +80,17 @@ def test_forecasts_need_little_or_no_history(spark, since):
     assert risks["steady"] < 0.5 < risks["silent"]
 
 
+def test_a_month_two_years_back_affects_the_fit_and_a_placeholder_date_does_not(spark):
+    def predicted(*history):
+        hits = steady_hits("A", 2, Period.month_to_date(date(2024, 2, 15)))
+        hits += [row for period in history for row in steady_hits("A", 2, period)]
+        result = forecasts.month_end_forecast(spark, warehouse(spark, campaign_hits=hits))
+        return result.first()["predicted_sessions"]
+
+    assert predicted(Period(date(1900, 1, 1), date(1900, 1, 1))) == pytest.approx(58)
+    assert predicted(Period.month_to_date(date(2022, 2, 15))) == pytest.approx(28)
+
+
 def test_dayparts_are_tight_clusters_of_the_true_profiles(spark, sample):
     first_hours = """
         SELECT campaign, hour(min(hit_ts)) FROM campaign_hits
@@ -146,6 +158,19 @@ def test_campaigns_without_peers_get_whoever_is_left(spark):
     assert [row[3] for row in rows[3:]] == sorted((row[3] for row in rows[3:]), reverse=True)
 
 
+def test_a_member_of_every_campaign_leaves_the_work_linear(spark):
+    pairs = spark.range(30_000).selectExpr(
+        "string(id div 30) as campaign",
+        "if(id % 30 = 0, -1, id % 9000) as member_id",
+        "20240201 as datekey",
+    )
+    hits = warehouse(spark).campaign_hits.unionByName(pairs, allowMissingColumns=True)
+    tables = warehouse(spark).with_tables(campaign_hits=hits)
+    with metered(spark) as work:
+        assert audiences.audience_expansion(spark, tables).count() == 10_000
+    assert work.shuffled_rows < 25 * 30_000
+
+
 def test_suggested_categories_are_mostly_right_and_ignore_the_campaigns_own(spark, sample_tables):
     rows = sorted_tuples(audits.category_suggestions(spark, sample_tables))
     known = [row for row in rows if row[1] is not None]
@@ -204,7 +229,10 @@ def test_rebuilt_monitors_match_upstream_accuracy_and_can_feed_the_report(spark,
     assert error(rebuilt) <= error(sample_tables.monitor_output)
 
 
-def test_streams_share_the_target_and_are_paced_apart(spark):
+@pytest.mark.parametrize(
+    "target, projected_pct, proposal", [(101, 86.14, 4.3), (60, 145, 43.2), (42, 207.14, 999)]
+)
+def test_an_ended_stream_leaves_the_target_to_the_live_one(spark, target, projected_pct, proposal):
     five_weeks = Period.weeks_before(date(2024, 2, 15), 5)
     long_ago = Period.weeks_before(date(2023, 12, 15), 5)
     tables = warehouse(
@@ -212,15 +240,17 @@ def test_streams_share_the_target_and_are_paced_apart(spark):
         campaign_hits=steady_hits("A", 3, five_weeks, stream_name="intake")
         + steady_hits("A", 1, long_ago),
         monitor_output=[forecast("A", delivery_target=1, datediffs=f"{AGE}%100 > 20")],
-        custom_targets=[{"campaign": "A", "custom_target": 101}],
+        custom_targets=[{"campaign": "A", "custom_target": target}],
     )
     assert sorted_tuples(delivery.message_stream_pacing(spark, tables)) == [
-        ("A", "intake", 101, 0.75, 76, 42, 55.26, 87, 114.47, "20", 28),
-        ("A", "unknown", 101, 0.25, 25, 0, 0, 0, 0, "20", None),
+        ("A", "intake", 42, 105, target, 87, pytest.approx(projected_pct, abs=0.01), 20, proposal),
+        ("A", "unknown", 0, 0, 0, 0, None, 20, 999 if proposal == 999 else None),
     ]
+    if proposal != 999:
+        assert 87 * (100 - proposal) / (100 - 20) == pytest.approx(1.03 * target, abs=0.1)
 
 
-def test_stream_targets_add_up_to_the_campaigns(spark, awkward):
-    paced = delivery.message_stream_pacing(spark, awkward)
-    sums = tuples(paced.groupBy("campaign", "campaign_target").sum("stream_target"))
-    assert sums and all(target == total for _, target, total in sums)
+def test_no_campaign_short_of_its_target_has_a_stream_paused(spark, sample):
+    paused = delivery.message_stream_pacing(spark, sample).where("proposed_datediff = 999")
+    campaigns = forecasts.five_week_projection(spark, sample).join(paused, "campaign", "left_semi")
+    assert set(tuples(campaigns.selectExpr("mtd_sessions >= target"))) == {(True,)}
