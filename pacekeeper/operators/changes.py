@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import lookup, split_crowded
-from pacekeeper.cluster.scratch import checkpointed, materialized
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.cluster.timeline import as_of_join, latest_per, with_previous, with_running
 from pacekeeper.functions import clauses
 from pacekeeper.functions.dates import WEEK, epoch_micros, floor_div, wall_clock
@@ -25,6 +25,9 @@ RULE_SETTING = "datediffs"
 TARGET_SETTING = "custom_target"
 ASSIGNMENT_SETTING = "assignment"
 
+# The one value of an assignment that takes a campaign off the air.
+UNASSIGNED = "unassigned"
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each campaign's last change; of two at the same instant, the one logged later."""
@@ -49,14 +52,14 @@ def rule_versions(changes: DataFrame) -> DataFrame:
         "campaign", "change_id", F.col("changed_ts").alias("valid_from"), "datediff_value"
     )
     versions = with_running(
-        checkpointed(starts),
+        materialized(starts),
         "version_no",
         F.sum,
         F.lit(1),
         keys=["campaign"],
         position=epoch_micros("valid_from"),
     )
-    versions = checkpointed(versions.withColumn("version_no", F.col("version_no").cast("int")))
+    versions = materialized(versions.withColumn("version_no", F.col("version_no").cast("int")))
     ends = versions.selectExpr("campaign", "version_no - 1 as version_no", "valid_from as valid_to")
     return versions.join(ends, ["campaign", "version_no"], "left").select(
         "campaign", "version_no", "change_id", "valid_from", "valid_to", "datediff_value"
@@ -152,22 +155,26 @@ def throttle_compliance(hits: DataFrame, changes: DataFrame, audience: DataFrame
             F.when(clauses.is_evaluable(only_clause), only_clause).alias("clause"),
         )
     )
+    # One pass counts the hits per campaign and per member, which also tells both joins' heavy keys.
+    keys = ["campaign", "member_id"]
+    counts = materialized(timed.groupingSets([[key] for key in keys], *keys).count())
+    by_campaign, by_member = (counts.select(key, "count").dropna() for key in keys)
     identified = timed.select("campaign", "hit_ts", "member_id").dropna()
     aged = (
-        lookup(identified, birth_dates(audience), "member_id")
+        lookup(identified, birth_dates(audience), "member_id", key_counts=by_member)
         .select("campaign", "hit_ts", F.datediff("hit_ts", "date_of_birth").alias("age"))
         .where(F.col("age") >= 0)
     )
     blocked = ~clauses.admits(F.col("clause"), F.col("age"))
     checked = (
-        as_of_join(aged, throttles, "clause", key="campaign", time="hit_ts")
+        as_of_join(aged, throttles, "clause", key="campaign", time="hit_ts", key_counts=by_campaign)
         .groupBy("campaign")
         .agg(
             F.sum("copies").alias("checked_hits"),
             F.sum(F.when(blocked, F.col("copies"))).alias("violations"),
         )
     )
-    totals = timed.groupBy("campaign").agg(F.count("*").alias("hit_rows"))
+    totals = by_campaign.withColumnRenamed("count", "hit_rows")
     return totals.join(checked, "campaign", "left").fillna(0)
 
 
@@ -200,7 +207,7 @@ def last_updates(changes: DataFrame, hits: DataFrame, report_date: date) -> Data
 
 def _update_type() -> Column:
     setting = F.col("setting")
-    assignment = F.when(F.col("new_value") == "unassigned", "unassignment").otherwise("assignment")
+    assignment = F.when(F.col("new_value") == UNASSIGNED, "unassignment").otherwise("assignment")
     return (
         F.when(setting == RULE_SETTING, "pacing change")
         .when(setting == TARGET_SETTING, "target change")
@@ -209,16 +216,17 @@ def _update_type() -> Column:
     )
 
 
-def target_edits(changes: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
-    """The edits of custom targets from a day on, as the valid ones and the invalid ones.
+def is_valid_target() -> Column:
+    """True for an edit that holds up to 18 plain digits, or null to remove the custom target."""
+    return F.col("new_value").isNull() | F.col("new_value").rlike(r"\A[0-9]{1,18}\z")
 
-    A valid edit holds up to 18 plain digits, or null to remove the custom target.
-    """
+
+def target_edits(changes: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
+    """The edits of custom targets from a day on, as the valid ones and the invalid ones."""
     edits = changes.where(
         (F.col("setting") == TARGET_SETTING) & (F.col("changed_ts") >= wall_clock(since))
     ).distinct()
-    is_valid = F.col("new_value").isNull() | F.col("new_value").rlike(r"\A[0-9]{1,18}\z")
-    return edits.where(is_valid), edits.where(~is_valid)
+    return edits.where(is_valid_target()), edits.where(~is_valid_target())
 
 
 def merge_targets(custom_targets: DataFrame, valid_edits: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pacekeeper.cluster.scratch import output_folder
 from pacekeeper.functions.dates import Period
 from pacekeeper.operators import campaigns, delivery, estimates
 from pacekeeper.operators.similar_audiences import similar_audiences
 from pacekeeper.plans.defaults import REPORT_DATE
-from pacekeeper.sources.tables import MonthlyTable
+from pacekeeper.sources.growth import fingerprints
+from pacekeeper.sources.tables import PeriodTable
 from pacekeeper.sources.warehouse import Source, Warehouse
 
 
@@ -29,12 +31,19 @@ def approx_manufacturer_reach(
 ) -> DataFrame:
     """Estimated unduplicated members per manufacturer and month, from stored daily sketches.
 
-    Sketches are stored for the months that ``output`` lacks and for those to ``rebuild``.
+    A month is sketched anew if its hits have changed; one that has left the log keeps its sketches.
+    If ``rebuild`` names months as yyyyMM, those are replaced and no others.
     """
     tables = Warehouse.at(spark, source)
+    hits = tables.campaign_hits.select("campaign", "datekey", "member_id")
+
+    def sketch(months: list[int]) -> DataFrame:
+        in_reach = F.col("datekey").between(months[0] * 100, months[-1] * 100 + 99)
+        return estimates.daily_member_sketches(hits.where(in_reach))
+
     schema = "campaign string, datekey int, members binary, month_key int"
-    sketches = MonthlyTable(output_folder(spark, output, "member-sketches"), schema)
-    sketches.fill(estimates.daily_member_sketches(tables.campaign_hits), rebuild)
+    sketches = PeriodTable(output_folder(spark, output, "member-sketches"), schema, "month_key")
+    sketches.refresh(fingerprints(delivery.dated_hits(hits), F.col("month_key")), sketch, rebuild)
     manufacturers = campaigns.campaign_manufacturers(tables.campaign_labels)
     return estimates.manufacturer_reach(sketches.read(), manufacturers)
 

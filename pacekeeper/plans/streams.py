@@ -1,7 +1,8 @@
 """Bring each streaming job up to date by replaying a stored table through it in batches.
 
-Run again with the same ``output``, a job resumes from its saved progress. To keep one running on
-arriving files instead, give ``streaming.inputs.arriving`` to the job's ``start``.
+Run again with the same ``output``, a job resumes from its saved progress and takes in the rows
+that the table has gained. To keep one running on arriving files instead, give
+``streaming.inputs.arriving`` to the job's ``start``.
 """
 
 from datetime import date

@@ -1,14 +1,17 @@
 """Jobs that keep stored tables current. Each can be run again, also after a stop, without harm."""
 
+import hashlib
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pacekeeper.cluster.scratch import output_folder
-from pacekeeper.operators import campaigns, changes, trends
+from pacekeeper.cluster.scratch import materialized, output_folder
+from pacekeeper.operators import campaigns, changes, delivery, hindsight, trends
 from pacekeeper.plans.defaults import REPORT_DATE
-from pacekeeper.sources.tables import MonthlyTable, SnapshotTable, fingerprint
+from pacekeeper.sources.growth import fingerprint, fingerprints
+from pacekeeper.sources.tables import PeriodTable, SnapshotTable
 from pacekeeper.sources.warehouse import Source, Warehouse
 from pacekeeper.stores.hit_store import HitStore
 from pacekeeper.stores.rule_history import RuleHistory
@@ -20,20 +23,24 @@ def hit_log_ingest(
 ) -> DataFrame:
     """Store the raw log as a clean table by day, and count what was accepted or set aside.
 
-    A load without a name is recognized by its content, which takes one more pass over it.
+    The source is the whole log, of which the rows not yet stored are taken. If it holds only one
+    ``load`` of new rows, naming that saves the comparison.
     """
     hits = Warehouse.at(spark, source).campaign_hits
     store = HitStore(output_folder(spark, output, "hits"))
-    store.ingest(load or fingerprint(hits), hits)
+    if load:
+        store.ingest(load, hits)
+    else:
+        store.catch_up(hits)
     return store.summary()
 
 
 def session_ledger_upsert(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, recount: bool = True
 ) -> DataFrame:
     """Merge the log, one month of loads at a time, into a ledger of delivered sessions."""
     ledger = SessionLedger(output_folder(spark, output, "session-ledger"))
-    ledger.apply(Warehouse.at(spark, source).campaign_hits)
+    ledger.apply(Warehouse.at(spark, source).campaign_hits, recount)
     return ledger.read()
 
 
@@ -62,10 +69,42 @@ def monthly_delivery_backfill(
 ) -> DataFrame:
     """Store the monitored campaigns' session counts for every month of the log.
 
-    Months that ``output`` already has stay as they are, unless ``rebuild`` names them as yyyyMM.
+    A stored month is rebuilt if the log up to its end or the monitored campaigns have changed. If
+    ``rebuild`` names months as yyyyMM, those are replaced and no others.
     """
     tables = Warehouse.at(spark, source)
-    counts = trends.monthly_delivery(tables.campaign_hits)
-    stored = MonthlyTable(output_folder(spark, output, "monthly-delivery"), counts.schema.toDDL())
-    stored.fill(campaigns.named_in(counts, tables.monitor_output), rebuild)
+    hits, monitored = tables.campaign_hits, campaigns.campaign_names(tables.monitor_output)
+    sessions = delivery.dated_hits(hits).select("month_key", "campaign", "session_key")
+    history, states = hashlib.blake2b(fingerprint(monitored).encode(), digest_size=8), {}
+    for month, state in sorted(fingerprints(sessions, F.col("month_key")).items()):
+        history.update(f"{month}:{state}".encode())
+        states[month] = history.hexdigest()
+
+    def counts(months: list[int]) -> DataFrame:
+        so_far = hits.where(F.col("datekey") < (months[-1] + 1) * 100)
+        return campaigns.named_in(trends.monthly_delivery(so_far), monitored)
+
+    schema = trends.monthly_delivery(hits).schema.toDDL()
+    stored = PeriodTable(output_folder(spark, output, "monthly-delivery"), schema, "month_key")
+    stored.refresh(states, counts, rebuild)
+    return stored.read()
+
+
+def proposal_history_backfill(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    rebuild_days: Collection[date] = (),
+) -> DataFrame:
+    """Store the proposals of every past snapshot day, from what was known before that day.
+
+    A stored day is replaced if its rows have changed. If there are ``rebuild_days``, those are
+    replaced and no others.
+    """
+    tables, folder = Warehouse.at(spark, source), output_folder(spark, output, "proposal-history")
+    inputs = tables.monitor_history, tables.campaign_hits, tables.campaign_changes
+    with folder.draft() as scratch:
+        rows = materialized(hindsight.past_proposals(*inputs), scratch / "proposals")
+        stored = PeriodTable(folder, rows.schema.toDDL(), "run_date")
+        stored.refresh(fingerprints(rows, F.col("run_date")), lambda days: rows, rebuild_days)
     return stored.read()

@@ -1,7 +1,15 @@
 """What the stored tables must hold after their upkeep jobs, in DuckDB SQL."""
 
-from pacekeeper.plans.common_sql import COUNTABLE, DATED_HITS, HIT_DATE, MONITORED
-from pacekeeper.plans.throttles_sql import RULE_CHANGES
+from pacekeeper.plans.common_sql import (
+    COUNTABLE,
+    DATED_HITS,
+    HIT_DATE,
+    MONITORED,
+    half_even,
+    with_datediff,
+)
+from pacekeeper.plans.reports_sql import RESTRICTED_PROPOSAL
+from pacekeeper.plans.throttles_sql import RULE_VERSIONS
 
 HIT_LOG_INGEST = f"""
 SELECT loaded_ts::DATE AS load_date, outcome, count(*) AS row_count,
@@ -40,16 +48,7 @@ UNION ALL
 SELECT campaign, custom_target, NULL, 'kept' FROM custom_targets ANTI JOIN deciding USING (campaign)
 """
 
-THROTTLE_RULE_HISTORY = f"""
-SELECT campaign, row_number() OVER in_order::INTEGER AS version_no, change_id,
-       changed_ts AS valid_from, lead(changed_ts) OVER in_order AS valid_to, datediff_value
-FROM (
-    SELECT * FROM {RULE_CHANGES}
-    QUALIFY [new_value] IS DISTINCT FROM
-            lag([new_value]) OVER (PARTITION BY campaign ORDER BY changed_ts)
-)
-WINDOW in_order AS (PARTITION BY campaign ORDER BY changed_ts)
-"""
+THROTTLE_RULE_HISTORY = RULE_VERSIONS
 
 MONTHLY_DELIVERY_BACKFILL = f"""
 SELECT *, sum(new_sessions) OVER (PARTITION BY campaign ORDER BY month_key)::BIGINT
@@ -62,3 +61,46 @@ FROM (
     GROUP BY campaign, month_key
 )
 """
+
+
+def _last_known(test: str) -> str:
+    """The value of the last edit that passes ``test`` before the day of the run ``r``."""
+    return f"""(
+    SELECT new_value FROM campaign_changes c
+    WHERE c.campaign = r.campaign AND changed_ts < run_date AND {test}
+    ORDER BY changed_ts DESC, change_id DESC LIMIT 1)"""
+
+
+def _of_target(part: str) -> str:
+    percent = half_even(f"{part} / monthly_target * 100", 100)
+    return f"CASE WHEN monthly_target > 0 AND isfinite({percent}) THEN {percent} END"
+
+
+_LAST_RULE = _last_known("setting = 'datediffs'")
+_LAST_TARGET = _last_known(
+    "setting = 'custom_target' AND coalesce(regexp_full_match(new_value, '[0-9]{1,18}'), true)"
+)
+
+PROPOSAL_HISTORY_BACKFILL = f"""
+WITH runs AS (
+    SELECT *, snapshot_date AS run_date FROM monitor_history
+    WHERE monitor_name = '10 bizhr, 5w avg' AND campaign IS NOT NULL
+    QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY campaign, snapshot_date)
+),
+known AS (
+    SELECT *, {_LAST_RULE} AS rule,
+           coalesce({_LAST_TARGET}::BIGINT, delivery_target) AS monthly_target,
+           (SELECT count(DISTINCT session_key) FROM {DATED_HITS} h
+            WHERE h.campaign = r.campaign AND loaded_ts < run_date
+              AND last_day(hit_date) = last_day(run_date)) AS monthly_sessions
+    FROM runs r
+),
+rated AS (
+    SELECT *, {_of_target("monthly_sessions")} AS mtd_pct,
+           {_of_target("projected_engagements")} AS projected_pct
+    FROM {with_datediff("known", "rule")}
+)
+SELECT campaign, run_date, monthly_target, monthly_sessions, mtd_pct, projected_pct,
+       datediff_value, restricted_proposal
+FROM (SELECT *, {RESTRICTED_PROPOSAL} FROM rated)
+"""

@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.cluster.joins import lookup
-from pacekeeper.cluster.scratch import checkpointed
+from pacekeeper.cluster.scratch import materialized
+from pacekeeper.sources.growth import fingerprint
 
 COMMIT = "commit"
 SNAPSHOT = "snapshot"
 
-# An upsert table is rewritten whole once a read would have to merge more folders than this.
+# A table is compacted once a read would have to merge more folders than this.
 MAX_MERGED_COMMITS = 16
 
 
@@ -32,26 +33,32 @@ class AppendTable:
 
     def loads(self) -> list[str]:
         """The names of the loads that are stored, oldest first."""
-        return [_load_of(commit) for commit in self._commits() if _load_of(commit) != SNAPSHOT]
+        return [load for load in map(_load_of, self._commits()) if not load.startswith(SNAPSHOT)]
 
     def write(self, load: str, rows: DataFrame | Callable[[], DataFrame]) -> None:
         """Store ``rows`` as the load of that name, unless it is stored already.
 
         Rows that are costly to prepare can be given as a function, called only if need be.
         """
-        if load == SNAPSHOT or not re.fullmatch(r"[A-Za-z0-9_-]+", load):
+        if load.startswith(SNAPSHOT) or not re.fullmatch(r"[A-Za-z0-9_-]+", load):
             raise ValueError(f"{load!r} cannot name a load")
         if load not in self.loads():
             self._commit(load, rows() if callable(rows) else rows)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._scan(self._commits()).drop(COMMIT)
+        return self._scan(_live(self._commits())).drop(COMMIT)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load wrote."""
         return self._scan([name for name in self._commits() if _load_of(name) == load]).drop(COMMIT)
 
+    def read_before(self, load: str) -> DataFrame:
+        """The rows that the loads before this one wrote."""
+        commits = self._commits()
+        earlier = commits[: list(map(_load_of, commits)).index(load)]
+        return self._scan(_live(earlier)).drop(COMMIT)
+
     def _commits(self) -> list[str]:
         return _commits_in(self.folder)
 
@@ -65,6 +72,30 @@ class AppendTable:
         return _read_subfolders(self.folder, commits, schema)
 
 
+class CompactingTable(AppendTable):
+    """An append table that is read after every load, and so keeps the folders to read few.
+
+    Once there are many folders of like age, a snapshot takes their place. Snapshots are merged in
+    the same way, so a row is rewritten only a logarithmic number of times. Files are sorted by
+    ``order``, which lets a filter on it skip most of each.
+    """
+
+    def __init__(
+        self, folder: Folder, schema: str, order: str, partition_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(folder, schema, partition_by)
+        self._order = [*partition_by, order]
+
+    def _commit(self, load: str, rows: DataFrame) -> None:
+        super()._commit(load, rows.sortWithinPartitions(*self._order))
+        loads = len(self.loads())
+        while loads % MAX_MERGED_COMMITS == 0:
+            newest = _live(self._commits())[-MAX_MERGED_COMMITS:]
+            merged = self._scan(newest).drop(COMMIT).sortWithinPartitions(*self._order)
+            super()._commit(f"{SNAPSHOT}-{_first_covered(newest[0])}", merged)
+            loads //= MAX_MERGED_COMMITS
+
+
 class UpsertTable(AppendTable):
     """A table with one row per key: a load inserts its new keys and replaces the known ones.
 
@@ -77,14 +108,16 @@ class UpsertTable(AppendTable):
         super().__init__(folder, schema)
         self._keys = list(keys)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The table's current rows, or those that meet ``where``.
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or those that meet ``where`` and whose key is ``among`` some.
 
-        The condition goes down to the files, so what it rules out is neither read nor merged. It
-        must be one that, once true of a key's row, is true of that key's later rows.
+        Both apply before rows are merged, and the condition goes down to the files. It must be one
+        that, once true of a key's row, is true of that key's later rows.
         """
-        commits = self._live_commits()
+        commits = _live(self._commits())
         rows = self._scan(commits) if where is None else self._scan(commits).where(where)
+        if among is not None:
+            rows = lookup(rows, among, among.columns, "left_semi").select(*rows.columns)
         return (self._newest(rows) if len(commits) > 1 else rows).drop(COMMIT)
 
     def merged_with(
@@ -92,13 +125,15 @@ class UpsertTable(AppendTable):
         rows: DataFrame,
         combine: Mapping[str, Callable[[str, str], Column]],
         where: Column | None = None,
+        among: DataFrame | None = None,
     ) -> DataFrame:
         """``rows``, one per key, with each column combined with the stored value, if there is one.
 
-        ``where`` may rule out stored rows that cannot match.
+        ``where`` and ``among`` may rule out stored rows that cannot match.
         """
-        stored = self.read(where).withColumnsRenamed({name: f"stored_{name}" for name in combine})
-        merged = (merge(name, f"stored_{name}").alias(name) for name, merge in combine.items())
+        names = {name: f"stored_{name}" for name in combine}
+        stored = self.read(where, among).withColumnsRenamed(names)
+        merged = (merge(name, names[name]).alias(name) for name, merge in combine.items())
         return rows.join(stored, self._keys, "left").select(*self._keys, *merged)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -106,14 +141,9 @@ class UpsertTable(AppendTable):
         ranked = rows.withColumn("recency", F.row_number().over(newest_first))
         return ranked.where(F.col("recency") == 1).drop("recency")
 
-    def _live_commits(self) -> list[str]:
-        commits = self._commits()
-        snapshots = [place for place, name in enumerate(commits) if _load_of(name) == SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
-
     def _commit(self, load: str, rows: DataFrame) -> None:
         super()._commit(load, rows)
-        if len(self._live_commits()) > MAX_MERGED_COMMITS:
+        if len(_live(self._commits())) > MAX_MERGED_COMMITS:
             super()._commit(SNAPSHOT, self.read())
 
 
@@ -133,11 +163,11 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
-        rows = checkpointed(rows)
-        commits, content = _commits_in(self.folder), fingerprint(rows)
-        if not commits or _load_of(commits[-1]) != content:
-            name = f"{_next_commit(commits)}_{content}"
-            self.folder.publish(name, lambda draft: rows.write.mode("append").parquet(draft.path))
+        commits = _commits_in(self.folder)
+        with self.folder.draft() as draft:
+            content = fingerprint(materialized(rows, draft / "rows"))
+            if not commits or _load_of(commits[-1]) != content:
+                (draft / "rows").move_to(self.folder / f"{_next_commit(commits)}_{content}")
         return self.read()
 
     def read(self) -> DataFrame:
@@ -145,52 +175,58 @@ class SnapshotTable:
         return self.folder.spark.read.parquet(f"{self.folder.path}/{_commits_in(self.folder)[-1]}")
 
 
-class MonthlyTable:
-    """A table divided by ``month_key``, whose months are built and rebuilt independently.
+class PeriodTable:
+    """A table divided by a month or day in ``column``, whose periods are built independently.
 
-    A month's rows are those of the last folder in ``month_key=<yyyyMM>/commit=<number>``.
+    A period's rows are those of the last folder in ``<column>=<period>/commit=<number>_<state>``.
+    The state names what they were built from, so a later run can tell whether they still hold.
     """
 
-    def __init__(self, folder: Folder, schema: str) -> None:
+    def __init__(self, folder: Folder, schema: str, column: str) -> None:
         self.folder = folder
         self._schema = schema
-
-    def months(self) -> list[int]:
-        """The months that have been built."""
-        return sorted(self._current_builds())
+        self._column = column
 
     def read(self) -> DataFrame:
-        """The latest build of every month."""
+        """The latest build of every period."""
+        builds = [f"{name}/{commit}" for name, commit in self._latest_builds().items()]
         schema = f"{self._schema}, {COMMIT} string"
-        builds = list(self._current_builds().values())
         return _read_subfolders(self.folder, builds, schema).drop(COMMIT)
 
-    def fill(self, rows: DataFrame, rebuild: Collection[int] = ()) -> None:
-        """From ``rows`` store the months that are missing and those to ``rebuild``, in one pass."""
-        settled = sorted(set(self.months()) - set(rebuild))
-        wanted = rows.where(~F.col("month_key").isin(settled))
+    def refresh(
+        self,
+        states: Mapping[object, str],
+        build: Callable[[list], DataFrame],
+        rebuild: Collection = (),
+    ) -> None:
+        """Store the periods that are missing or were built from other ``states``, in one pass.
+
+        ``build`` is given those periods in order, unless there are none. If any are named to
+        ``rebuild``, no other stored period is replaced. Periods without a state stay as they are.
+        """
+        built = {name: _load_of(commit) for name, commit in self._latest_builds().items()}
+        due = set(rebuild)
+        for period, state in states.items():
+            stored = built.get(self._name(period))
+            if stored is None or (stored != state and not rebuild):
+                due.add(period)
+        if not due:
+            return
+        rows = build(sorted(due)).where(F.col(self._column).isin(due))
         with self.folder.draft() as draft:
-            wanted.write.mode("append").partitionBy("month_key").parquet(draft.path)
-            for month in rebuild:
-                (draft / f"month_key={month}").create()
-            for name in draft.names():
-                builds = self.folder / name
-                (draft / name).move_to(builds / _next_commit(_commits_in(builds)))
-
-    def _current_builds(self) -> dict[int, str]:
-        builds = {name: _commits_in(self.folder / name) for name in self.folder.names("month_key=")}
-        return {
-            int(name.partition("=")[2]): f"{name}/{commits[-1]}"
-            for name, commits in builds.items()
-            if commits
-        }
+            rows.write.mode("append").partitionBy(self._column).parquet(draft.path)
+            for period in sorted(due):
+                made, builds = draft / self._name(period), self.folder / self._name(period)
+                made.create()
+                commit = _next_commit(_commits_in(builds))
+                made.move_to(builds / f"{commit}_{states.get(period, 'empty')}")
 
+    def _name(self, period: object) -> str:
+        return f"{self._column}={period}"
 
-def fingerprint(rows: DataFrame) -> str:
-    """A name for a load that depends only on its rows, so the same input always gets the same."""
-    digest = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    count, total = rows.agg(F.count("*"), F.sum(digest.cast("decimal(28, 0)"))).first()
-    return f"{count}-{int(total or 0) % 2**64:016x}"
+    def _latest_builds(self) -> dict[str, str]:
+        builds = {name: _commits_in(self.folder / name) for name in self.folder.names(self._column)}
+        return {name: commits[-1] for name, commits in builds.items() if commits}
 
 
 def _commits_in(folder: Folder) -> list[str]:
@@ -201,9 +237,28 @@ def _load_of(commit: str) -> str:
     return commit.partition("_")[2]
 
 
+def _number_of(commit: str) -> int:
+    return int(re.search(r"\d+", commit).group())
+
+
 def _next_commit(commits: Sequence[str]) -> str:
-    last = int(re.search(r"\d+", commits[-1]).group()) if commits else 0
-    return f"{COMMIT}={last + 1:010d}"
+    return f"{COMMIT}={_number_of(commits[-1]) + 1 if commits else 1:010d}"
+
+
+def _first_covered(commit: str) -> int:
+    """A load stands for itself, and a snapshot for all commits from the one that it names on."""
+    load = _load_of(commit)
+    return int(load.partition("-")[2] or 1) if load.startswith(SNAPSHOT) else _number_of(commit)
+
+
+def _live(commits: Sequence[str]) -> list[str]:
+    """The commits that no snapshot stands for."""
+    live: list[str] = []
+    for commit in commits:
+        while live and _number_of(live[-1]) >= _first_covered(commit):
+            live.pop()
+        live.append(commit)
+    return live
 
 
 def _read_subfolders(folder: Folder, names: Sequence[str], schema: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """The cleaned engagement log, stored by day, with a quarantine for what didn't get in."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.folders import Folder
-from pacekeeper.cluster.joins import replicate
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.dates import is_calendar_day
+from pacekeeper.sources.growth import surplus, unseen_rows
 from pacekeeper.sources.schemas import TABLES, ddl
 from pacekeeper.sources.tables import AppendTable
 
@@ -19,12 +21,34 @@ _IDENTITY = [name for name in _COLUMNS if name != "loaded_ts"]
 
 
 class HitStore:
-    """Every row that is ingested ends up in exactly one of ``accepted`` and ``quarantine``."""
+    """Every row that is ingested is written to exactly one of ``accepted`` and ``quarantine``.
+
+    Loads may come out of order. If a copy of an accepted hit turns up that was loaded earlier, it is
+    accepted too, and the other is noted as ``displaced``. That one then counts as a repeat.
+    """
 
     def __init__(self, folder: Folder) -> None:
         schema = ddl(TABLES["campaign_hits"])
+        self._folder = folder
         self.accepted = AppendTable(folder / "accepted", schema, partition_by=["datekey"])
         self.quarantine = AppendTable(folder / "quarantine", f"{schema}, outcome string")
+        self.displaced = AppendTable(folder / "displaced", schema)
+
+    def clean_hits(self) -> DataFrame:
+        """The earliest copy of every sound hit."""
+        accepted, displaced = self.accepted.read(), self.displaced.read()
+        return accepted.join(displaced, _agree(accepted, displaced, _COLUMNS), "left_anti")
+
+    def catch_up(self, log: DataFrame) -> None:
+        """Ingest, as one load, the rows of a growing log that haven't been stored yet."""
+        loads = len(self.accepted.loads())
+        if not loads:
+            return self.ingest("growth-1", log)
+        self._note_displaced()
+        stored = self.accepted.read().unionByName(self.quarantine.read().drop("outcome"))
+        if (unseen := unseen_rows(log, stored)) is not None:
+            with self._folder.draft() as scratch:
+                self.ingest(f"growth-{loads + 1}", materialized(unseen, scratch / "unseen"))
 
     def ingest(self, load: str, hits: DataFrame) -> None:
         """Store a load of raw hits. Offering it again only completes what a stop left undone.
@@ -40,32 +64,43 @@ class HitStore:
         judged = hits.select(*_COLUMNS, fault.alias("outcome"))
         sound = judged.where(F.col("outcome").isNull()).drop("outcome")
         self.accepted.write(load, lambda: self._new_hits(sound).hint("rebalance", "datekey"))
-        surplus = _surplus(sound, self.accepted.read_load(load))
-        repeats = surplus.withColumn("outcome", F.lit("repeat"))
+        repeats = surplus(sound, self.accepted.read_load(load))
+        repeats = repeats.withColumn("outcome", F.lit("repeat"))
         self.quarantine.write(load, judged.dropna(subset="outcome").unionByName(repeats))
+        self._note_displaced()
 
     def summary(self) -> DataFrame:
         """The stored rows and their sessions per ``load_date`` and ``outcome``."""
-        accepted = self.accepted.read().withColumn("outcome", F.lit("accepted"))
         return (
-            accepted.unionByName(self.quarantine.read())
+            self.quarantine.read()
+            .unionByName(self.clean_hits().withColumn("outcome", F.lit("accepted")))
+            .unionByName(self.displaced.read().withColumn("outcome", F.lit("repeat")))
             .groupBy(F.to_date("loaded_ts").alias("load_date"), "outcome")
             .agg(F.count("*").alias("row_count"), F.count_distinct("session_key").alias("sessions"))
         )
 
     def _new_hits(self, sound: DataFrame) -> DataFrame:
-        """The earliest copy of each hit that isn't stored yet. Only the load's days are read."""
+        """The earliest copy of each hit, unless one that is no later is stored."""
         firsts = sound.groupBy(*_IDENTITY).agg(F.min("loaded_ts").alias("loaded_ts"))
         if not self.accepted.loads():
             return firsts
-        days = sound.agg(F.collect_set("datekey")).first()[0]
-        stored = self.accepted.read().where(F.col("datekey").isin(days))
-        same_hit = reduce(and_, (firsts[name].eqNullSafe(stored[name]) for name in _IDENTITY))
-        return firsts.join(stored, same_hit, "left_anti")
+        stored = _on_days_of(sound, self.accepted.read())
+        is_known = _agree(firsts, stored, _IDENTITY) & (stored["loaded_ts"] <= firsts["loaded_ts"])
+        return firsts.join(stored, is_known, "left_anti")
+
+    def _note_displaced(self) -> None:
+        """List the rows that each load has displaced, also for loads that a stop cut short."""
+        noted = set(self.displaced.loads())
+        for load in (load for load in self.accepted.loads()[1:] if load not in noted):
+            arrived, gone = self.accepted.read_load(load), self.displaced.read()
+            stored = _on_days_of(arrived, self.accepted.read_before(load))
+            rivals = stored.join(arrived, _agree(stored, arrived, _IDENTITY), "left_semi")
+            self.displaced.write(load, rivals.join(gone, _agree(rivals, gone, _COLUMNS), "anti"))
+
+
+def _on_days_of(load: DataFrame, stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("datekey").isin(load.agg(F.collect_set("datekey")).first()[0]))
 
 
-def _surplus(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """``rows.exceptAll(kept)``, but a flood of copies of one row is spread over many tasks."""
-    signed = rows.withColumn("copies", F.lit(1)).unionByName(kept.withColumn("copies", F.lit(-1)))
-    balance = signed.groupBy(*_COLUMNS).agg(F.sum("copies").alias("copies"))
-    return replicate(balance, "copies").drop("copies")
+def _agree(one: DataFrame, other: DataFrame, columns: Sequence[str]) -> Column:
+    return reduce(and_, (one[name].eqNullSafe(other[name]) for name in columns))

@@ -1,10 +1,14 @@
 """A ledger with one row per campaign and session, so that reports need not rescan the log."""
 
-from pyspark.sql import DataFrame
+import re
+from collections import Counter
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.folders import Folder
-from pacekeeper.functions.dates import epoch_micros, is_calendar_day, to_month_key
+from pacekeeper.functions.dates import is_calendar_day, to_month_key, wall_clock
 from pacekeeper.functions.numbers import add_known
 from pacekeeper.operators.delivery import countable_hits
 from pacekeeper.sources.tables import UpsertTable
@@ -20,7 +24,10 @@ _UPDATES = {
     "last_datekey": F.greatest,
     "last_loaded_ts": F.greatest,
 }
-_THROUGH = "-through-"
+
+# A load's name: its month, the ledger's latest loaded_ts, and the month's rows, all so far.
+_LOAD_NAME = "{month}-through-{through:%Y%m%dT%H%M%S%f}-rows-{rows}"
+_LOAD_PARTS = re.compile(r"(\d+)-through-(\w+)-rows-(\d+)")
 
 
 class SessionLedger:
@@ -34,45 +41,70 @@ class SessionLedger:
         return self._table.read()
 
     def applied_loads(self) -> list[str]:
-        """The merged loads, oldest first, each as ``<yyyyMM>-through-<microseconds>``."""
+        """The names of the merged loads, oldest first. Each begins with its month as yyyyMM."""
         return self._table.loads()
 
-    def apply(self, hits: DataFrame) -> None:
+    def apply(self, hits: DataFrame, recount: bool = True) -> None:
         """Merge the hits loaded since the last applied load: new sessions in, known ones updated.
 
-        Hits with the same ``loaded_ts`` must be offered together. Each calendar month of it is one
-        load, and all are summarized in one pass over the log. The portal numbers its sessions as
-        they come, so a load's range of session keys rules out most of the ledger's files.
+        Each calendar month of ``loaded_ts`` is one load, and all are summarized in one pass over
+        the new part of the log. The portal numbers its sessions as they come, so a load's range of
+        session keys rules out most of the ledger's files.
+
+        The old part is counted again, and a month that has gained rows is redone. A source whose
+        new rows are always later than all others can do without this ``recount``.
         """
+        hits, (through, _) = countable_hits(hits), self._progress()
+        if through:
+            if recount:
+                self._redo_grown_months(hits.where(F.col("loaded_ts") <= wall_clock(through)))
+            hits = hits.where(F.col("loaded_ts") > wall_clock(through))
+        _, applied = self._progress()
         with self._table.folder.draft() as draft:
-            pending = _entries(self._not_yet_applied(hits))
+            pending = _entries(hits, _month())
             pending.write.mode("append").partitionBy("month").parquet(draft.path)
             staged = draft.spark.read.schema(pending.schema).parquet(draft.path)
             loads = staged.groupBy("month").agg(
-                F.max(epoch_micros("last_loaded_ts")), F.min("session_key"), F.max("session_key")
+                F.max("last_loaded_ts"), F.sum("hit_rows"), *_key_range()
             )
-            for month, through, lowest, highest in sorted(loads.collect()):
+            for month, through, rows, *keys in sorted(loads.collect()):
                 entries = staged.where(F.col("month") == month)
-                in_range = F.col("session_key").between(lowest, highest)
-                merged = self._table.merged_with(entries, _UPDATES, in_range)
-                self._table.write(f"{month}{_THROUGH}{through}", merged)
+                in_range = F.col("session_key").between(*keys)
+                name = _LOAD_NAME.format(month=month, through=through, rows=applied[month] + rows)
+                self._table.write(name, self._table.merged_with(entries, _UPDATES, in_range))
+
+    def _progress(self) -> tuple[datetime | None, Counter]:
+        """The latest ``loaded_ts`` that has been applied, and the rows applied per month."""
+        loads = [_LOAD_PARTS.fullmatch(name).groups() for name in self.applied_loads()]
+        through = datetime.strptime(loads[-1][1], "%Y%m%dT%H%M%S%f") if loads else None
+        return through, Counter({int(month): int(rows) for month, _, rows in loads})
+
+    def _redo_grown_months(self, old_hits: DataFrame) -> None:
+        """Summarize a grown month's sessions afresh, and replace the entries that lacked rows."""
+        through, applied = self._progress()
+        months = old_hits.groupBy(_month()).agg(F.count("*"), *_key_range())
+        for month, rows, *keys in sorted(months.collect()):
+            if rows > applied[month]:
+                in_range = F.col("session_key").between(*keys)
+                known = self._table.read(in_range).select(*_KEY, F.col("hit_rows").alias("known"))
+                entries = _entries(old_hits.where(in_range)).join(known, _KEY, "left")
+                grown = entries.where(F.col("hit_rows") > F.zeroifnull("known")).drop("known")
+                self._table.write(_LOAD_NAME.format(month=month, through=through, rows=rows), grown)
+
+
+def _month() -> Column:
+    return to_month_key("loaded_ts").alias("month")
+
 
-    def _not_yet_applied(self, hits: DataFrame) -> DataFrame:
-        applied = self.applied_loads()
-        if not applied:
-            return hits
-        return hits.where(epoch_micros("loaded_ts") > int(applied[-1].partition(_THROUGH)[2]))
+def _key_range() -> tuple[Column, Column]:
+    return F.min("session_key"), F.max("session_key")
 
 
-def _entries(hits: DataFrame) -> DataFrame:
+def _entries(hits: DataFrame, *by: Column) -> DataFrame:
     valid_datekey = F.when(is_calendar_day(), F.col("datekey"))
-    return (
-        countable_hits(hits)
-        .groupBy(*_KEY, to_month_key("loaded_ts").alias("month"))
-        .agg(
-            F.count("*").alias("hit_rows"),
-            F.min(valid_datekey).alias("first_datekey"),
-            F.max(valid_datekey).alias("last_datekey"),
-            F.max("loaded_ts").alias("last_loaded_ts"),
-        )
+    return hits.groupBy(*_KEY, *by).agg(
+        F.count("*").alias("hit_rows"),
+        F.min(valid_datekey).alias("first_datekey"),
+        F.max(valid_datekey).alias("last_datekey"),
+        F.max("loaded_ts").alias("last_loaded_ts"),
     )

@@ -9,7 +9,7 @@ from pacekeeper.cluster.joins import fan_out, lookup
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.campaigns import base_campaign, control_campaign, has_control_suffix
 from pacekeeper.functions.dates import DAY, WEEK, epoch_micros, floor_div
-from pacekeeper.sources.tables import AppendTable
+from pacekeeper.sources.tables import AppendTable, CompactingTable
 from pacekeeper.streaming.job import StreamJob
 
 _KEY = ["campaign", "member_id"]
@@ -24,13 +24,14 @@ class ControlExposure(StreamJob):
 
     Either hit may arrive first, and any campaign may yet get a control group, so every hit has to
     be remembered. A join of the stream with itself would hold the whole log in the executors'
-    state. It is kept as a narrow table instead, of which a batch reads only the time in its reach.
+    state. It is kept as a narrow table instead, of which a batch reads only the time in its reach
+    and shuffles only its own members' hits of its own campaigns.
     """
 
     def __init__(self, folder: Folder, days: int) -> None:
         super().__init__(folder, days=days)
         self._reach = days * DAY
-        self._seen = AppendTable(folder / "seen", _SEEN, partition_by=["is_control"])
+        self._seen = CompactingTable(folder / "seen", _SEEN, "at", partition_by=["is_control"])
         self._pairs = AppendTable(folder / "pairs", _PAIRS)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
@@ -42,19 +43,26 @@ class ControlExposure(StreamJob):
         return self._pairs.read()
 
     def _append_pairs(self, load: str) -> None:
-        """Pair up the hits that the load could have a part in, and keep the pairs that are new."""
-        first, last = self._seen.read_load(load).agg(F.min("at"), F.max("at")).first()
+        """Pair new control hits with all exposures, and known control hits with new exposures."""
+        arrived, at, is_new = self._seen.read_load(load), F.col("at"), F.col("is_new")
+        first, last = arrived.agg(F.min(at), F.max(at)).first()
         if first is None:
             return
-        seen, at = self._seen.read(), F.col("at")
+        earlier = self._seen.read_before(load)
         with self.folder.draft() as scratch:
-            controls = seen.where(F.col("is_control") & at.between(first, last + self._reach))
-            controls = controls.withColumn("campaign", base_campaign()).distinct()
-            controls = materialized(controls, scratch / "controls")
-            exposures = seen.where(at.between(first - self._reach, last))
-            exposures = lookup(exposures, controls.select(*_KEY).distinct(), _KEY, "left_semi")
-            exposures = materialized(exposures.distinct(), scratch / "exposures")
-            self._pairs.write(load, self._pair_up(controls, exposures).subtract(self._pairs.read()))
+            touched = arrived.select(*_KEY).union(_controls(arrived).select(*_KEY)).distinct()
+            in_reach = _controls(earlier.where(at.between(first, last + self._reach)))
+            known = lookup(in_reach, touched, _KEY, "left_semi", no_larger_than=arrived)
+            controls = materialized(_marked(_controls(arrived), known), scratch / "controls")
+
+            watched = controls.select(*_KEY).distinct()
+            sides = arrived, earlier.where(at.between(first - self._reach, last))
+            exposures = _marked(*(lookup(side, watched, _KEY, "left_semi") for side in sides))
+            exposures = materialized(exposures, scratch / "exposures")
+            pairs = self._pair_up(controls.where(is_new), exposures).union(
+                self._pair_up(controls.where(~is_new), exposures.where(is_new))
+            )
+            self._pairs.write(load, pairs)
 
     def _pair_up(self, controls: DataFrame, exposures: DataFrame) -> DataFrame:
         """The exposure's week is part of the key, so a control hit meets only those in reach."""
@@ -69,3 +77,16 @@ class ControlExposure(StreamJob):
         return pairs.where(lead_time.between(0, self._reach)).select(
             control_campaign("campaign"), "member_id", "control_ts", "exposure_ts"
         )
+
+
+def _controls(hits: DataFrame) -> DataFrame:
+    """The control hits, under the name of the campaign that they are the control of."""
+    return hits.where("is_control").withColumn("campaign", base_campaign())
+
+
+def _marked(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct hits of both; one ``is_new`` if it is not among the earlier."""
+    both = arrived.withColumn("is_new", F.lit(True)).unionByName(
+        earlier.withColumn("is_new", F.lit(False))
+    )
+    return both.groupBy(*_KEY, "hit_ts", "at").agg(F.bool_and("is_new").alias("is_new"))

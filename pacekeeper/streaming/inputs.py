@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.cluster.resources import shuffle_width
+from pacekeeper.sources.growth import unseen_rows
 from pacekeeper.sources.schemas import TABLES, conform, ddl
 from pacekeeper.sources.warehouse import Source, Warehouse
 
@@ -25,27 +26,28 @@ def arriving(spark: SparkSession, path: str, table: str, files_per_batch: int) -
 
 
 def replayed(source: Source, table: str, folder: Folder, batches: int) -> DataFrame:
-    """A stored table as a stream, to bring a new job up to date.
+    """A stored table as a stream, to bring a job up to date however the table has grown.
 
-    It comes in about that many batches, or in more if it is large. A table of many files is read
-    where it lies, and any other is first cut into files in ``folder``.
+    The rows that no earlier call has seen are cut into new files in ``folder``, so it doesn't
+    matter whether the table gained files or was rewritten. They come in about that many batches,
+    or in more if they are many. A folder that only gains files needs no copy: use ``arriving``.
     """
-    spark, tasks = folder.spark, shuffle_width(folder.spark)
-    rows = Warehouse.at(spark, source).table(table)
+    spark, tasks, landing = folder.spark, shuffle_width(folder.spark), folder / "landing"
+    rows, landed = Warehouse.at(spark, source).table(table), landing.names()
+    if landed:
+        earlier = spark.read.schema(rows.schema).parquet(*(f"{landing.path}/{n}" for n in landed))
+        rows = unseen_rows(rows, earlier)
 
     def cut_up(draft: Folder) -> None:
         per_batch = math.ceil(rows.count() / batches)
         per_file = min(per_batch, max(math.ceil(per_batch / tasks), MIN_ROWS_PER_TASK))
         rows.write.option("maxRecordsPerFile", per_file).mode("append").parquet(draft.path)
 
-    files = 0 if isinstance(source, Warehouse) else len(rows.inputFiles())
-    if files >= max(batches, 2) and not (folder / "landing").exists():
-        path = f"{source}/{table}.parquet"
-    else:
-        landing = folder.publish("landing", cut_up)
-        path, files = landing.path, len(landing.names())
+    if rows is not None:
+        landing.publish(f"growth-{len(landed) + 1:06d}", cut_up)
+    files = len((landing / landing.names()[-1]).names())
     files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_TASK * tasks)
-    return _file_stream(spark, path, table, files_per_batch)
+    return _file_stream(spark, f"{landing.path}/growth-*", table, files_per_batch)
 
 
 def _file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:

@@ -4,21 +4,25 @@ Time is cut into slots as long as the pause that ends a visit. A member's hits i
 belong to one visit, so visits are found among slots, of which even a kiosk has few per day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.cluster.joins import lookup
 from pacekeeper.cluster.scratch import materialized
-from pacekeeper.functions.dates import MINUTE, epoch_micros, time_slot
-from pacekeeper.sources.tables import AppendTable, UpsertTable
+from pacekeeper.functions.dates import DAY, MINUTE, epoch_micros, floor_div, time_slot
+from pacekeeper.sources.tables import CompactingTable, UpsertTable
 from pacekeeper.streaming.job import StreamJob
 
+# Activity is stored in order of its shelf: its day, and one of this many lots of members.
+SHELVES_PER_DAY = 16
+
+_SLOT = ["member_id", "slot"]
 _KEY = ["member_id", "first_slot"]
 _ACTIVITY = (
     "member_id bigint, slot bigint, session_key bigint, campaign string,"
-    " first_ts timestamp_ntz, last_ts timestamp_ntz, hit_rows bigint"
+    " first_ts timestamp_ntz, last_ts timestamp_ntz, hit_rows bigint, shelf bigint"
 )
 _VISITS = (
     "member_id bigint, first_slot bigint, last_slot bigint, visit_start timestamp_ntz,"
@@ -30,14 +34,14 @@ class MemberVisits(StreamJob):
     """A visit ends when a member is inactive for more than ``pause_minutes``.
 
     Spark's session windows close for good behind a watermark, whereas here a late hit may join two
-    visits at any time. A batch therefore reopens its members' visits from its earliest hit on and
-    rebuilds them from the stored activity. Older visits and activity are skipped unread.
+    visits at any time. A batch therefore reopens the visits that its hits fall in or beside, and
+    rebuilds them from the stored activity, of which it reads only the shelves concerned.
     """
 
     def __init__(self, folder: Folder, pause_minutes: int) -> None:
         super().__init__(folder, pause_minutes=pause_minutes)
         self._pause = pause_minutes * MINUTE
-        self._activity = AppendTable(folder / "activity", _ACTIVITY)
+        self._activity = CompactingTable(folder / "activity", _ACTIVITY, "shelf")
         self._visits = UpsertTable(folder / "visits", _VISITS, _KEY)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
@@ -50,26 +54,42 @@ class MemberVisits(StreamJob):
 
     def _summarize(self, hits: DataFrame) -> DataFrame:
         slot = time_slot("hit_ts", self._pause).alias("slot")
-        return hits.groupBy("member_id", slot, "session_key", "campaign").agg(
+        activity = hits.groupBy("member_id", slot, "session_key", "campaign").agg(
             F.min("hit_ts").alias("first_ts"),
             F.max("hit_ts").alias("last_ts"),
             F.count("*").alias("hit_rows"),
         )
+        return activity.withColumn("shelf", self._shelf())
+
+    def _shelf(self) -> Column:
+        day = floor_div(F.col("slot") * self._pause, DAY)
+        return day * SHELVES_PER_DAY + F.pmod(F.xxhash64("member_id"), F.lit(SHELVES_PER_DAY))
+
+    def _reopened(self, arrived: DataFrame) -> DataFrame:
+        """The stored visits that hold or adjoin any of the slots."""
+        earliest = arrived.agg(F.min("slot")).first()[0] or 0
+        members = arrived.select("member_id").distinct()
+        visits = _standing(self._visits.read(F.col("last_slot") >= earliest - 1, among=members))
+        nearby = F.explode(F.sequence(F.col("first_slot") - 1, F.col("last_slot") + 1))
+        return (
+            visits.select(*_KEY, F.col("last_slot").alias("former_last_slot"), nearby.alias("slot"))
+            .join(arrived, _SLOT, "left_semi")
+            .drop("slot")
+            .distinct()
+        )
+
+    def _activity_in(self, slots: DataFrame) -> DataFrame:
+        shelves = slots.agg(F.collect_set(self._shelf())).first()[0]
+        on_shelves = f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})"
+        return self._activity.read().where(on_shelves).join(slots, _SLOT, "left_semi")
 
     def _rebuild_visits(self, load: str) -> None:
-        arrived = self._activity.read_load(load).select("member_id", F.col("slot").alias("since"))
-        recent = self._visits.read(where=F.col("last_slot") >= _earliest(arrived) - 1)
-        reopened = (
-            _standing(recent)
-            .join(_earliest_per_member(arrived), "member_id")
-            .where(F.col("last_slot") >= F.col("since") - 1)
-            .select(*_KEY, F.col("last_slot").alias("former_last_slot"))
-        )
+        arrived = self._activity.read_load(load).select(*_SLOT).distinct()
         with self.folder.draft() as scratch:
-            affected = _earliest_per_member(arrived.union(reopened.select(*_KEY)))
-            affected = materialized(affected, scratch / "affected")
-            activity = self._activity.read().where(F.col("slot") >= _earliest(affected))
-            activity = lookup(activity, affected, "member_id").where("slot >= since")
+            reopened = materialized(self._reopened(arrived), scratch / "reopened")
+            each_slot = F.explode(F.sequence("first_slot", "former_last_slot"))
+            held = reopened.select("member_id", each_slot)
+            activity = self._activity_in(materialized(arrived.union(held), scratch / "slots"))
             continued = materialized(self._continued_slots(activity), scratch / "continued")
             # A reopened visit that was absorbed by another one leaves a row without a start.
             rows = _count_visits(activity, continued).join(reopened, _KEY, "full")
@@ -94,7 +114,7 @@ class MemberVisits(StreamJob):
 
 def _count_visits(activity: DataFrame, continued_slots: DataFrame) -> DataFrame:
     return (
-        activity.join(continued_slots, ["member_id", "slot"], "left")
+        activity.join(continued_slots, _SLOT, "left")
         .groupBy("member_id", F.coalesce("first_slot", "slot").alias("first_slot"))
         .agg(
             F.max("slot").alias("last_slot"),
@@ -109,11 +129,3 @@ def _count_visits(activity: DataFrame, continued_slots: DataFrame) -> DataFrame:
 
 def _standing(visits: DataFrame) -> DataFrame:
     return visits.where(F.col("visit_start").isNotNull())
-
-
-def _earliest_per_member(starts: DataFrame) -> DataFrame:
-    return starts.groupBy("member_id").agg(F.min("since").alias("since"))
-
-
-def _earliest(starts: DataFrame) -> int:
-    return starts.agg(F.min("since")).first()[0] or 0

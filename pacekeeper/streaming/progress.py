@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.dates import Period
 from pacekeeper.functions.numbers import add_known, percent_of_goal
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
@@ -67,9 +68,9 @@ class PacingProgress(_CountingJob):
     def __init__(self, folder: Folder, tables: Warehouse, month: Period) -> None:
         schema = f"{_COUNTS}, contract_pct double, mtd_pct double"
         super().__init__(folder, month, UpsertTable(folder / "progress", schema, ["campaign"]))
-        self._goals = monthly_targets(tables.monitor_output, tables.custom_targets).join(
-            campaign_contracts(tables.monitor_output), "campaign", "left"
-        )
+        targets = monthly_targets(tables.monitor_output, tables.custom_targets)
+        contracts = campaign_contracts(tables.monitor_output)
+        self._goals = materialized(targets.join(contracts, "campaign", "left"))
 
     def _result_rows(self, counts: DataFrame) -> DataFrame:
         delivering = counts.where(F.col("lifetime_sessions") > 0).fillna(0)

@@ -10,12 +10,13 @@ from pacekeeper.cluster.scratch import materialized
 from pacekeeper.cluster.timeline import with_running
 from pacekeeper.functions.campaigns import is_survey_control
 from pacekeeper.functions.dates import Period, epoch_micros
-from pacekeeper.operators.campaigns import named_in
+from pacekeeper.functions.numbers import add_known
 from pacekeeper.operators.delivery import countable_hits, hits_in
-from pacekeeper.sources.tables import AppendTable, UpsertTable
+from pacekeeper.sources.tables import CompactingTable, UpsertTable
 from pacekeeper.streaming.job import StreamJob
 
 _ARRIVALS = "campaign string, session_key bigint, loaded_ts timestamp_ntz"
+_TALLIES = "campaign string, count bigint"
 _ALERTS = "campaign string, target bigint, reached_ts timestamp_ntz, sessions_at_alert bigint"
 
 
@@ -25,13 +26,15 @@ class TargetAlerts(StreamJob):
     Control groups are never paused and so not watched. An alert is stored by the batch that
     completes the target, and moves earlier if rows that were loaded before it turn up afterwards.
     Rows loaded after it can't move it and aren't kept, so storage follows targets, not traffic.
+    A tally of each campaign's stored rows tells whether a batch has to look at them at all.
     """
 
     def __init__(self, folder: Folder, targets: DataFrame, month: Period) -> None:
         super().__init__(folder, month=str(month))
         self._targets = materialized(targets.where((F.col("target") > 0) & ~is_survey_control()))
         self._month = month
-        self._arrivals = AppendTable(folder / "arrivals", _ARRIVALS)
+        self._arrivals = CompactingTable(folder / "arrivals", _ARRIVALS, "campaign")
+        self._tallies = UpsertTable(folder / "tallies", _TALLIES, ["campaign"])
         self._alerts = UpsertTable(folder / "alerts", _ALERTS, ["campaign"])
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
@@ -53,29 +56,31 @@ class TargetAlerts(StreamJob):
         return lookup(_first_loads(batch), watched, "campaign").where(in_time).drop("reached_ts")
 
     def _raise_alerts(self, load: str) -> None:
-        """Order the sessions of those campaigns in the load that may have enough of them."""
-        arrivals = self._arrivals.read()
-        due = (
-            named_in(self._targets, self._arrivals.read_load(load))
-            .join(arrivals.groupBy("campaign").count(), "campaign")
-            .where(F.col("count") >= F.col("target"))
-        )
-        sessions = _first_loads(
-            lookup(arrivals, due, "campaign", no_larger_than=self._targets), "target"
-        )
-        totals = with_running(
-            sessions.groupBy("campaign", "target", "loaded_ts").count(),
-            "sessions",
-            F.sum,
-            F.col("count"),
-            keys=["campaign"],
-            position=epoch_micros("loaded_ts"),
-        )
-        reached = totals.where(F.col("sessions") >= F.col("target"))
-        alerts = reached.groupBy("campaign", "target").agg(
-            F.min("loaded_ts").alias("reached_ts"), F.min("sessions").alias("sessions_at_alert")
-        )
-        self._alerts.write(load, alerts)
+        """Add the load to the tallies, and look at its campaigns that may have enough sessions."""
+        gains = self._arrivals.read_load(load).groupBy("campaign").count()
+        tallies = self._tallies.merged_with(gains, {"count": add_known}, among=gains.drop("count"))
+        self._tallies.write(load, tallies)
+        with self.folder.draft() as scratch:
+            due = self._tallies.read_load(load).join(self._targets, "campaign")
+            due = materialized(due.where(F.col("count") >= F.col("target")), scratch / "due")
+            arrivals = self._arrivals.read().limit(0) if due.isEmpty() else self._arrivals.read()
+            arrivals = lookup(arrivals, due.drop("count"), "campaign", key_counts=due)
+            self._alerts.write(load, _alerts(_first_loads(arrivals, "target")))
+
+
+def _alerts(sessions: DataFrame) -> DataFrame:
+    totals = with_running(
+        sessions.groupBy("campaign", "target", "loaded_ts").count(),
+        "sessions",
+        F.sum,
+        F.col("count"),
+        keys=["campaign"],
+        position=epoch_micros("loaded_ts"),
+    )
+    reached = totals.where(F.col("sessions") >= F.col("target"))
+    return reached.groupBy("campaign", "target").agg(
+        F.min("loaded_ts").alias("reached_ts"), F.min("sessions").alias("sessions_at_alert")
+    )
 
 
 def _first_loads(arrivals: DataFrame, *by: str) -> DataFrame:

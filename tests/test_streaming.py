@@ -182,10 +182,14 @@ def test_each_submitted_list_is_answered_once(folder, deliver):
     assert sorted_tuples(answers.drop("rule", "message")) == [(1, False, 1), (2, True, 2)]
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward, folder, tmp_path):
+def test_a_replayed_table_may_gain_files_or_be_rewritten(spark, awkward, folder, tmp_path):
+    def replay(rows, files, mode):
+        rows.repartition(files).write.parquet(f"{tmp_path}/geo_lists.parquet", mode)
+        return streams.stream_geo_rules(spark, str(tmp_path), folder.path, batches=3)
+
     lists = spark.read.parquet(f"{awkward}/geo_lists.parquet")
-    lists.repartition(6).write.parquet(f"{tmp_path}/geo_lists.parquet")
-    answers = streams.stream_geo_rules(spark, str(tmp_path), folder.path, batches=3)
-    assert folder.names() == ["rejected", "rules"]
+    replay(lists.where("pmod(list_id, 3) = 0"), 6, "error")
     assert (folder / "_progress/rules/commits").names() == ["0", "1", "2"]
-    assert_same_rows(answers, sql(awkward, streams_sql.STREAM_GEO_RULES))
+    answers = replay(lists.where("pmod(list_id, 3) = 1"), 1, "append")
+    assert answers.count() == lists.where("pmod(list_id, 3) < 2").count()
+    assert_same_rows(replay(lists, 4, "overwrite"), sql(awkward, streams_sql.STREAM_GEO_RULES))
