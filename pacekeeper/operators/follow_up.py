@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import lookup
 from pacekeeper.cluster.scratch import materialized
+from pacekeeper.cluster.timeline import with_running
 from pacekeeper.functions.campaigns import is_survey_control
-from pacekeeper.functions.dates import Period, wall_clock
+from pacekeeper.functions.dates import HOUR, Period, calendar_day, epoch_micros, wall_clock
 from pacekeeper.functions.pacing import is_paused
-from pacekeeper.operators.changes import latest_changes, rule_changes
-from pacekeeper.operators.delivery import hits_in
+from pacekeeper.operators.changes import latest_changes, rule_changes, rule_versions
+from pacekeeper.operators.delivery import countable_hits, hits_in
 from pacekeeper.operators.proposals import with_datediff
-from pacekeeper.operators.trends import contract_completion
 
 
 def proposal_uptake(
@@ -21,8 +21,9 @@ def proposal_uptake(
 ) -> DataFrame:
     """Each proposal beside the threshold that the campaign was last given within ``patience``.
 
-    The ``outcome`` is 'applied' if that is the proposal rounded either way, 'followed' if it moved
-    in the proposed direction, 'overruled' for any other edit and 'ignored' without one.
+    The ``outcome`` is 'ignored' without an edit or if the threshold stayed, 'unreadable' if the new
+    rule has no single threshold, 'applied' if that is the proposal rounded either way or both are
+    pauses, 'followed' if it moved in the proposed direction, and otherwise 'overruled'.
     """
     in_time = F.col("changed_ts").between(wall_clock(run_time), wall_clock(run_time + patience))
     edits = with_datediff(latest_changes(rule_changes(changes.where(in_time))), "new_value").select(
@@ -30,8 +31,9 @@ def proposal_uptake(
     )
     old, proposed, new = F.col("datediff_value"), F.col("proposed_datediff"), F.col("new_threshold")
     outcome = (
-        F.when(F.col("changed_ts").isNull(), "ignored")
-        .when(F.abs(new - proposed) < 1, "applied")
+        F.when(F.col("changed_ts").isNull() | (new == old), "ignored")
+        .when(new.isNull(), "unreadable")
+        .when((F.abs(new - proposed) < 1) | (is_paused(new) & is_paused(proposed)), "applied")
         .when((new - old) * (proposed - old) > 0, "followed")
         .otherwise("overruled")
     )
@@ -47,28 +49,65 @@ def proposal_uptake(
 def pause_latency(
     hits: DataFrame, changes: DataFrame, targets: DataFrame, month: Period
 ) -> DataFrame:
-    """When each campaign met its monthly target, and when in that month it was next paused.
+    """When each campaign met its monthly target, and how long it then ran on until a pause.
 
-    ``surplus_sessions`` are those it gave away. Control groups are meant to run on and left out.
+    The rule in force decides: a campaign was 'already paused', was 'paused' in that month or
+    'paused later', or was 'never paused'. ``surplus_sessions`` are the month's sessions beyond the
+    target up to the pause. Control groups are meant to run on and are left out.
     """
-    goals = targets.where((F.col("target") > 0) & ~is_survey_control())
-    reached = materialized(
-        contract_completion(hits_in(hits, month), goals.toDF("campaign", "contracted_total"))
-        .select("campaign", "contracted_total", "completed_on", "surplus_sessions")
-        .toDF("campaign", "target", "reached_on", "surplus_sessions")
-        .dropna()
-    )
-    pauses = (
-        with_datediff(rule_changes(changes), "new_value")
-        .where(is_paused(F.col("datediff_value")))
-        .select("campaign", F.to_date("changed_ts").alias("paused_on"))
-    )
-    first_pauses = (
+    goals = materialized(targets.where((F.col("target") > 0) & ~is_survey_control()))
+    fulfilled = materialized(_moments_at_target(hits_in(hits, month), goals))
+    reached = fulfilled.groupBy("campaign", "target").agg(F.min("began_ts").alias("reached_ts"))
+    reached = materialized(reached)
+    reached_ts, paused_ts = F.col("reached_ts"), F.col("paused_ts")
+    pauses = rule_versions(changes).where(is_paused(F.col("datediff_value")))
+    first_pauses = materialized(
         lookup(pauses, reached, "campaign")
-        .where(F.col("paused_on").between(F.col("reached_on"), month.last))
+        .where(F.col("valid_to").isNull() | (F.col("valid_to") > reached_ts))
+        .groupBy("campaign")
+        .agg(F.min("valid_from").alias("paused_ts"))
+    )
+    surpluses = (
+        lookup(fulfilled, first_pauses, "campaign", "left")
+        .where(paused_ts.isNull() | (F.col("began_ts") < paused_ts))
         .groupBy("campaign")
-        .agg(F.min("paused_on").alias("paused_on"))
+        .agg(F.max(F.col("sessions") - F.col("target")).alias("surplus_sessions"))
+    )
+    status = (
+        F.when(paused_ts.isNull(), "never paused")
+        .when(paused_ts <= reached_ts, "already paused")
+        .when(F.to_date(paused_ts) <= month.last, "paused")
+        .otherwise("paused later")
+    )
+    ran_on = F.greatest(epoch_micros("paused_ts") - epoch_micros("reached_ts"), F.lit(0))
+    return (
+        reached.join(first_pauses, "campaign", "left")
+        .withColumn("pause_status", status)
+        .withColumn("hours_to_pause", F.when(paused_ts.isNotNull(), ran_on / HOUR))
+        .join(surpluses, "campaign", "left")
+        .fillna({"surplus_sessions": 0})
+    )
+
+
+def _moments_at_target(hits: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each moment at which sessions began, once their running number has reached the target.
+
+    A hit without a time counts from the start of its day.
+    """
+    began = F.coalesce("hit_ts", calendar_day().cast("timestamp_ntz"))
+    moments = materialized(
+        countable_hits(hits)
+        .groupBy("campaign", "session_key")
+        .agg(F.min(began).alias("began_ts"))
+        .groupBy("campaign", "began_ts")
+        .count()
     )
-    return reached.join(first_pauses, "campaign", "left").withColumn(
-        "days_to_pause", F.datediff("paused_on", "reached_on")
+    counted = with_running(
+        lookup(moments, goals, "campaign"),
+        "sessions",
+        F.sum,
+        F.col("count"),
+        keys=["campaign"],
+        position=epoch_micros("began_ts"),
     )
+    return counted.where(F.col("sessions") >= F.col("target"))

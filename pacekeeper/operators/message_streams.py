@@ -5,19 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.timeline import latest_per
-from pacekeeper.functions.campaigns import TEN_HOUR_MONITOR, is_campaign_level, subscription_flag
-from pacekeeper.functions.dates import Period, datekey_of
-from pacekeeper.functions.numbers import report_percent
+from pacekeeper.functions.campaigns import is_subscription, subscription_flag
+from pacekeeper.functions.dates import Period
+from pacekeeper.functions.numbers import percent_of_goal
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
-from pacekeeper.operators.delivery import (
-    count_sessions,
-    countable_hits,
-    dated_hits,
-    session_counts,
-)
-from pacekeeper.operators.projections import weekday_outlook
-from pacekeeper.operators.proposals import propose_throttles
+from pacekeeper.operators import proposals
+from pacekeeper.operators.delivery import count_sessions, countable_hits, hits_in, session_counts
+from pacekeeper.operators.projections import BASELINE_WEEKS
 
 _STREAM = ["campaign", "stream_name"]
 
@@ -46,58 +40,56 @@ def stream_pacing(
     report_date: date,
     policy: PacingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
-    """A target, a projection and a throttle proposal for each stream that has delivered so far.
+    """A target, a projection and a throttle proposal for each stream that has ever delivered.
 
-    Forecasts don't name their stream, so a campaign's target is divided by its streams' sessions
-    before the report date. Each stream is projected from its own last five weeks and then paced by
-    the rules for whole campaigns, starting from the campaign's current throttle.
+    A stream's target is what it has delivered this month, plus a share of what its campaign still
+    owes in proportion to the last five weeks. A stream that has ended therefore owes nothing. Each
+    is projected at its recent daily rate and paced by the rules for whole campaigns, starting from
+    the campaign's tightest throttle. Only a campaign that has met its own target is paused.
     """
-    past = dated_hits(_stream_hits(hits)).where(F.col("datekey") < datekey_of(report_date))
-    streams = _divide_target(count_sessions(past, "stream_name").join(targets, "campaign"))
+    so_far, to_come = Period.month_to_date(report_date), Period.rest_of_month(report_date)
+    lately = Period.weeks_before(report_date, BASELINE_WEEKS)
+    periods = {"mtd_sessions": so_far, "recent_sessions": lately}
+    streams = (
+        _stream_hits(hits)
+        .groupBy(*_STREAM, "session_key")
+        .agg(*(F.bool_or(period.holds()).alias(name) for name, period in periods.items()))
+        .groupBy(*_STREAM)
+        .agg(*(F.count_if(name).alias(name) for name in periods))
+    )
+    delivered = count_sessions(hits_in(hits, so_far), name="delivered")
+    campaigns = targets.join(delivered, "campaign", "left").fillna({"delivered": 0})
+
+    mtd, recent, target = F.col("mtd_sessions"), F.col("recent_sessions"), F.col("target")
+    owed = F.greatest(target.cast("double") - F.col("delivered"), F.lit(0))
+    all_recent = F.greatest(F.sum(recent).over(Window.partitionBy("campaign")), F.lit(1))
     progress = (
-        streams.join(weekday_outlook(past, report_date, "stream_name"), _STREAM, "left")
-        .fillna(0, ["mtd_sessions", "sessions_to_come"])
-        .withColumn("projected_sessions", F.col("mtd_sessions") + F.col("sessions_to_come"))
-        .withColumn("mtd_pct", report_percent("mtd_sessions", "stream_target"))
-        .withColumn("projected_pct", report_percent("projected_sessions", "stream_target"))
-        .join(_current_rules(monitor_output), "campaign")
+        streams.join(campaigns.join(_current_settings(monitor_output), "campaign"), "campaign")
+        .withColumn("stream_target", F.when(target > 0, mtd + owed * recent / all_recent))
+        .withColumn("projected_sessions", mtd + recent * len(to_come) / len(lately))
+        .withColumn("projected_pct", percent_of_goal("projected_sessions", "stream_target"))
+        .withColumn("mtd_pct", percent_of_goal("delivered", "target"))
     )
-    return propose_throttles(progress, maxed_out, policy).select(
+    restricted = proposals.with_restrictions(proposals.with_raw_proposal(progress, policy), policy)
+    return proposals.with_exemptions(restricted, maxed_out).select(
         *_STREAM,
-        F.col("target").alias("campaign_target"),
-        "target_share",
+        *periods,
         "stream_target",
-        "mtd_sessions",
-        "mtd_pct",
         "projected_sessions",
         "projected_pct",
-        "datediff",
+        "datediff_value",
         "proposed_datediff",
     )
 
 
-def _divide_target(streams: DataFrame) -> DataFrame:
-    """Split ``target`` into whole parts in proportion to ``sessions``.
-
-    Rounding the running total instead of each part makes the parts add up to the target.
-    """
-    siblings = Window.partitionBy("campaign")
-    total = F.sum("sessions").over(siblings)
-    through = F.sum("sessions").over(siblings.orderBy(F.desc("sessions"), "stream_name"))
-    before = through - F.col("sessions")
-    part = F.round(through / total * F.col("target")) - F.round(before / total * F.col("target"))
-    return streams.withColumns(
-        {"target_share": F.col("sessions") / total, "stream_target": part.try_cast("bigint")}
-    )
-
-
-def _current_rules(monitor_output: DataFrame) -> DataFrame:
-    """One rule text and subscription flag per campaign, by preference the quick guide's."""
-    in_guide = is_campaign_level() & (F.col("monitor_name") == TEN_HOUR_MONITOR)
-    rules = monitor_output.select(
-        "campaign",
-        in_guide.alias("in_guide"),
-        "datediffs",
-        subscription_flag().alias("subscription_program"),
+def _current_settings(monitor_output: DataFrame) -> DataFrame:
+    """Per campaign, its tightest throttle and whether any of its rows calls it a subscription."""
+    return (
+        proposals.with_datediff(monitor_output.withColumn("flag", subscription_flag()))
+        .groupBy("campaign")
+        .agg(
+            F.max(F.struct("datediff_value", "datediff_kind")).alias("throttle"),
+            F.bool_or(is_subscription("flag")).cast("string").alias("subscription_program"),
+        )
+        .select("campaign", "throttle.*", "subscription_program")
     )
-    return latest_per(rules, ["campaign"], rules.columns[1:]).drop("in_guide")

@@ -38,8 +38,8 @@ PACE_DAMPING = 10
 _HOURS_PER_WEEK = 7 * 24
 
 
-def weekday_outlook(hits: DataFrame, report_date: date, *by: str) -> DataFrame:
-    """Per campaign and any further columns, what the last five weeks say about this month.
+def weekday_outlook(hits: DataFrame, report_date: date) -> DataFrame:
+    """Per campaign, what the last five weeks say about this month.
 
     ``mtd_sessions`` were delivered before the report date, and ``sessions_to_come`` gives each
     remaining day of the month the average of its weekday.
@@ -49,9 +49,9 @@ def weekday_outlook(hits: DataFrame, report_date: date, *by: str) -> DataFrame:
     this_month = Period.month_to_date(report_date).holds()
     recent = hits_in(hits, Period.weeks_before(report_date, BASELINE_WEEKS))
     return (
-        campaign_sessions(recent, "datekey", *by)
+        campaign_sessions(recent, "datekey")
         .withColumn("weekday", F.weekday(calendar_day()))
-        .groupBy("campaign", *by)
+        .groupBy("campaign")
         .agg(
             F.count_distinct(F.when(this_month, F.col("session_key"))).alias("mtd_sessions"),
             (F.zeroifnull(F.sum(like_days_to_come)) / BASELINE_WEEKS).alias("sessions_to_come"),

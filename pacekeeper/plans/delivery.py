@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from pacekeeper.functions.dates import Period
-from pacekeeper.operators import campaigns, delivery, message_streams, portfolio, trends
+from pacekeeper.operators import campaigns, delivery, flights, message_streams, portfolio, trends
 from pacekeeper.operators.projections import BASELINE_WEEKS
 from pacekeeper.plans.defaults import LOG_PERIOD, REPORT_DATE
 from pacekeeper.sources.warehouse import Source, Warehouse
@@ -119,3 +119,13 @@ def message_stream_pacing(
     return message_streams.stream_pacing(
         tables.campaign_hits, targets, tables.monitor_output, tables.maxed_out, report_date
     )
+
+
+def campaign_flights(
+    spark: SparkSession, source: Source, report_date: date = REPORT_DATE, quiet_days: int = 7
+) -> DataFrame:
+    """The periods in which each campaign was assigned, to tell an ended from a stalled one."""
+    tables, quiet = Warehouse.at(spark, source), timedelta(quiet_days)
+    return flights.campaign_flights(
+        tables.campaign_changes, tables.campaign_hits, report_date, quiet
+    )

@@ -7,11 +7,13 @@ from pacekeeper.plans.common_sql import (
     DATED_HITS,
     GOALS,
     IN_MONTH,
+    IN_MONTH_TO_DATE,
     MANUFACTURERS,
     MONITORED,
     NOT_EXCLUDED,
+    with_datediff,
 )
-from pacekeeper.plans.reports_sql import session_counts
+from pacekeeper.plans.reports_sql import PROPOSED_DATEDIFF, RESTRICTED_PROPOSAL, session_counts
 
 MONTHLY_COUNTS = f"""(
     SELECT campaign, month_key, count(DISTINCT session_key) AS sessions
@@ -162,3 +164,67 @@ FROM campaign_hits
 JOIN (SELECT campaign, count(*) AS overall FROM {CAMPAIGN_SESSIONS} GROUP BY ALL) USING (campaign)
 WHERE {COUNTABLE} AND {MONITORED} GROUP BY 1, 2
 """
+
+MESSAGE_STREAM_PACING = f"""
+WITH streams AS (
+    SELECT campaign, coalesce(stream_name, 'unknown') AS stream_name,
+           count(DISTINCT session_key) FILTER ({IN_MONTH_TO_DATE}) AS mtd_sessions,
+           count(DISTINCT session_key) FILTER (datekey BETWEEN 20240111 AND 20240214)
+               AS recent_sessions,
+           greatest(sum(recent_sessions) OVER (PARTITION BY campaign), 1) AS total
+    FROM campaign_hits WHERE {COUNTABLE} GROUP BY 1, 2
+),
+owed AS (
+    SELECT campaign, target,
+           greatest(target::DOUBLE - count(DISTINCT session_key) FILTER ({IN_MONTH_TO_DATE}), 0)
+               AS remaining
+    FROM {GOALS} JOIN campaign_hits USING (campaign) GROUP BY campaign, target
+),
+settings AS (
+    SELECT campaign, datediff_value, datediff_kind,
+           bool_or(lower(trim(subscription_program, ' ')) IN ('1', 'true')
+                   AND NOT contains(campaign, 'Survey Control'))
+               OVER (PARTITION BY campaign)::VARCHAR AS subscription_program
+    FROM {with_datediff("monitor_output", "datediffs")}
+    QUALIFY row_number() OVER (
+        PARTITION BY campaign ORDER BY datediff_value DESC NULLS LAST, datediff_kind DESC) = 1
+),
+paced AS (
+    SELECT *, mtd_sessions + recent_sessions * 15 / 35 AS projected_sessions,
+           if(target > 0, mtd_sessions + remaining * recent_sessions / total, NULL)
+               AS stream_target,
+           projected_sessions / nullif(stream_target, 0) * 100 AS projected_pct,
+           if(target > 0 AND remaining = 0, 100, 0) AS mtd_pct
+    FROM streams JOIN owed USING (campaign) JOIN settings USING (campaign)
+)
+SELECT campaign, stream_name, mtd_sessions, recent_sessions, stream_target, projected_sessions,
+       projected_pct, datediff_value, proposed_datediff
+FROM (SELECT *, {RESTRICTED_PROPOSAL}, {PROPOSED_DATEDIFF} FROM paced)
+"""
+
+CAMPAIGN_FLIGHTS = """
+WITH edits AS (
+    SELECT campaign, changed_ts, new_value IS DISTINCT FROM 'unassigned' AS opens
+    FROM campaign_changes WHERE setting = 'assignment' AND changed_ts < TIMESTAMP '2024-02-15'
+    QUALIFY row_number() OVER (PARTITION BY campaign, changed_ts ORDER BY change_id DESC) = 1
+),
+turns AS (
+    SELECT * FROM edits
+    QUALIFY opens <> lag(opens, 1, false) OVER (PARTITION BY campaign ORDER BY changed_ts)
+),
+flights AS (
+    SELECT campaign, ((row_number() OVER in_order + 1) // 2)::INTEGER AS flight_no,
+           changed_ts AS start_ts, lead(changed_ts) OVER in_order AS end_ts
+    FROM turns WINDOW in_order AS (PARTITION BY campaign ORDER BY changed_ts) QUALIFY opens
+)
+SELECT *, CASE WHEN end_ts IS NOT NULL THEN 'ended'
+               WHEN last_hit_ts >= TIMESTAMP '2024-02-08' THEN 'running'
+               WHEN start_ts >= TIMESTAMP '2024-02-08' THEN 'starting'
+               ELSE 'stalled' END AS flight_status
+FROM (
+    SELECT f.*, count(DISTINCT session_key) AS sessions, max(hit_ts) AS last_hit_ts
+    FROM flights f LEFT JOIN campaign_hits h ON h.campaign = f.campaign
+         AND hit_ts >= start_ts AND hit_ts < coalesce(end_ts, TIMESTAMP '2024-02-15')
+    GROUP BY ALL
+)
+"""

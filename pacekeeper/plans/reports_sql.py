@@ -54,10 +54,29 @@ REPORTABLE = retargeted(
     f" WHERE {CAMPAIGN_LEVEL} AND {NOT_EXCLUDED}"
 )
 
+_FORMULA = "100 - (103 * (100 - datediff_value::DOUBLE)) / nullif(projected_pct, 0)"
+
+RESTRICTED_PROPOSAL = f"""
+    CASE WHEN datediff_value NOT IN (99, 999) THEN {half_even(_FORMULA, 10)} END AS raw_proposal,
+    CASE WHEN raw_proposal > 100 THEN 99
+         WHEN raw_proposal < 0 THEN 0
+         WHEN raw_proposal = 100 THEN NULL
+         WHEN datediff_value = 0 AND raw_proposal < 1 THEN NULL
+         WHEN mtd_pct >= 100 AND contains(campaign, 'Survey Control') THEN NULL
+         WHEN mtd_pct >= 100 AND datediff_kind IN ('none', 'single')
+             THEN CASE WHEN datediff_value IN (99, 999) THEN NULL ELSE 999 END
+         WHEN datediff_value = 0 AND raw_proposal <= 1 THEN NULL
+         ELSE raw_proposal END AS restricted_proposal"""
+
+PROPOSED_DATEDIFF = """
+    CASE WHEN campaign IN (SELECT campaign FROM maxed_out)
+           OR lower(trim(subscription_program, ' ')) IN ('1', 'true')
+         THEN CASE WHEN datediff_value = 0 THEN NULL ELSE 0 END
+         ELSE restricted_proposal END AS proposed_datediff"""
+
 
 def report(category_test: str = "true", hit_test: str = "true") -> str:
     """A WITH clause that defines ``monitoring``, ``totals``, ``proposals`` and ``guide``."""
-    formula = "100 - (103 * (100 - datediff_value::DOUBLE)) / nullif(projected_pct, 0)"
     return f"""
 WITH counts AS ({session_counts(f"(SELECT * FROM campaign_hits WHERE {hit_test})")}),
 monitoring AS (
@@ -75,21 +94,7 @@ paired AS (
     WHERE monitor_name = '10 bizhr, 5w avg'
 ),
 proposals AS (
-    SELECT *,
-        CASE WHEN datediff_value NOT IN (99, 999) THEN {half_even(formula, 10)} END AS raw_proposal,
-        CASE WHEN raw_proposal > 100 THEN 99
-             WHEN raw_proposal < 0 THEN 0
-             WHEN raw_proposal = 100 THEN NULL
-             WHEN datediff_value = 0 AND raw_proposal < 1 THEN NULL
-             WHEN mtd_pct >= 100 AND contains(campaign, 'Survey Control') THEN NULL
-             WHEN mtd_pct >= 100 AND datediff_kind IN ('none', 'single')
-                 THEN CASE WHEN datediff_value IN (99, 999) THEN NULL ELSE 999 END
-             WHEN datediff_value = 0 AND raw_proposal <= 1 THEN NULL
-             ELSE raw_proposal END AS restricted_proposal,
-        CASE WHEN campaign IN (SELECT campaign FROM maxed_out)
-               OR lower(trim(subscription_program, ' ')) IN ('1', 'true')
-             THEN CASE WHEN datediff_value = 0 THEN NULL ELSE 0 END
-             ELSE restricted_proposal END AS proposed_datediff
+    SELECT *, {RESTRICTED_PROPOSAL}, {PROPOSED_DATEDIFF}
     FROM {with_datediff("paired", "datediffs")}
 ),
 guide AS (

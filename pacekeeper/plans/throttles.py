@@ -9,7 +9,7 @@ from pacekeeper.cluster.scratch import output_folder
 from pacekeeper.functions.dates import Period, wall_clock
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
 from pacekeeper.models.throttle_response import fit_response
-from pacekeeper.operators import campaigns, changes, follow_up, proposals, throttle_rules
+from pacekeeper.operators import campaigns, changes, follow_up, hindsight, proposals, throttle_rules
 from pacekeeper.plans.defaults import REPORT_DATE, RUN_TIME
 from pacekeeper.report import PacingReport
 from pacekeeper.sources.tables import SnapshotTable
@@ -97,6 +97,20 @@ def pause_latency(
     return follow_up.pause_latency(tables.campaign_hits, tables.campaign_changes, targets, month)
 
 
+def proposal_outcome_replay(
+    spark: SparkSession, source: Source, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Where each campaign's month would have ended under its proposed pause or tighter throttle."""
+    tables = Warehouse.at(spark, source)
+    return hindsight.replay_proposals(
+        PacingReport.of(tables, report_date).proposals(),
+        campaigns.monthly_targets(tables.monitor_output, tables.custom_targets),
+        tables.campaign_hits,
+        tables.audience,
+        report_date,
+    )
+
+
 def throttle_rule_lint(spark: SparkSession, source: Source) -> DataFrame:
     """Campaigns whose rule texts the pacing formula misreads, so their proposals need a look."""
     return throttle_rules.lint_rules(Warehouse.at(spark, source).monitor_output)

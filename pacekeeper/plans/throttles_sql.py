@@ -17,6 +17,17 @@ RULE_CHANGES = with_datediff(
     "new_value",
 )
 
+RULE_VERSIONS = f"""
+SELECT campaign, row_number() OVER in_order::INTEGER AS version_no, change_id,
+       changed_ts AS valid_from, lead(changed_ts) OVER in_order AS valid_to, datediff_value
+FROM (
+    SELECT * FROM {RULE_CHANGES}
+    QUALIFY [new_value] IS DISTINCT FROM
+            lag([new_value]) OVER (PARTITION BY campaign ORDER BY changed_ts)
+)
+WINDOW in_order AS (PARTITION BY campaign ORDER BY changed_ts)
+"""
+
 BIRTH_DATES = "(SELECT member_id, min(date_of_birth) AS born FROM audience GROUP BY member_id)"
 
 _RULES = with_datediff("monitor_output", "datediffs")
@@ -73,7 +84,9 @@ SELECT *, 'dropped' FROM (FROM earlier EXCEPT FROM later)
 PROPOSAL_UPTAKE = f"""{report(hit_test="loaded_ts < TIMESTAMP '2024-02-15 08:00:00'")}
 SELECT DISTINCT campaign, p.datediff_value, proposed_datediff, changed_ts,
        c.datediff_value AS new_threshold,
-       CASE WHEN changed_ts IS NULL THEN 'ignored'
+       CASE WHEN changed_ts IS NULL OR new_threshold = p.datediff_value THEN 'ignored'
+            WHEN new_threshold IS NULL THEN 'unreadable'
+            WHEN new_threshold IN (99, 999) AND proposed_datediff IN (99, 999) THEN 'applied'
             WHEN new_threshold IN (floor(proposed_datediff), ceil(proposed_datediff)) THEN 'applied'
             WHEN sign(new_threshold - p.datediff_value) = sign(proposed_datediff - p.datediff_value)
                 THEN 'followed'
@@ -87,18 +100,52 @@ WHERE proposed_datediff IS NOT NULL AND proposed_datediff IS DISTINCT FROM p.dat
 """
 
 PAUSE_LATENCY = f"""
-SELECT campaign, target, reached_on, sessions - target AS surplus_sessions,
-       min(changed_ts::DATE) FILTER (
-           datediff_value IN (99, 999) AND changed_ts::DATE BETWEEN reached_on AND DATE '2024-02-29'
-       ) AS paused_on,
-       (paused_on - reached_on)::INTEGER AS days_to_pause
-FROM (
-    SELECT campaign, min(hit_date) AS reached_on, count(*) OVER (PARTITION BY campaign) AS sessions,
-           row_number() OVER (PARTITION BY campaign ORDER BY reached_on) AS place
+WITH sessions AS (
+    SELECT campaign, min(coalesce(hit_ts, hit_date)) AS began_ts,
+           row_number() OVER (PARTITION BY campaign ORDER BY began_ts) AS place
     FROM {DATED_HITS} WHERE {COUNTABLE} AND {IN_MONTH} GROUP BY campaign, session_key
-) JOIN {GOALS} USING (campaign) LEFT JOIN {RULE_CHANGES} USING (campaign)
-WHERE place = target AND NOT contains(campaign, 'Survey Control')
-GROUP BY campaign, target, reached_on, sessions
+),
+paused AS (
+    SELECT campaign, target, began_ts AS reached_ts,
+           min(valid_from) FILTER (
+               datediff_value IN (99, 999) AND coalesce(valid_to > began_ts, true)) AS paused_ts
+    FROM sessions JOIN {GOALS} USING (campaign) LEFT JOIN ({RULE_VERSIONS}) USING (campaign)
+    WHERE place = target AND NOT contains(campaign, 'Survey Control') GROUP BY ALL
+)
+SELECT *,
+       CASE WHEN paused_ts IS NULL THEN 'never paused'
+            WHEN paused_ts <= reached_ts THEN 'already paused'
+            WHEN paused_ts < TIMESTAMP '2024-03-01' THEN 'paused' ELSE 'paused later'
+       END AS pause_status,
+       if(paused_ts < reached_ts, 0, (epoch_us(paused_ts) - epoch_us(reached_ts)) / 3600e6)
+           AS hours_to_pause,
+       (SELECT count(*) FROM sessions s
+        WHERE s.campaign = p.campaign AND place > target AND coalesce(began_ts < paused_ts, true))
+           AS surplus_sessions
+FROM paused p
+"""
+
+PROPOSAL_OUTCOME_REPLAY = f"""{report()},
+throttles AS (
+    SELECT campaign, floor(max(proposed_datediff))::BIGINT AS new_threshold
+    FROM proposals WHERE proposed_datediff > datediff_value GROUP BY campaign
+),
+judged AS (
+    SELECT campaign, session_key, hit_date - born AS age,
+           CASE WHEN datekey < 20240215 THEN 'kept' WHEN new_threshold IN (99, 999) THEN 'blocked'
+                WHEN age IS NULL OR age < 0 THEN 'undecided'
+                WHEN age % 100 >= new_threshold THEN 'kept' ELSE 'blocked' END AS verdict
+    FROM {DATED_HITS} JOIN throttles USING (campaign) LEFT JOIN {BIRTH_DATES} USING (member_id)
+    WHERE {IN_MONTH}
+)
+SELECT campaign, new_threshold, target,
+       count(DISTINCT session_key) FILTER (verdict = 'kept') AS kept_sessions,
+       count(DISTINCT session_key) FILTER (verdict <> 'blocked') - kept_sessions
+           AS undecided_sessions,
+       count(DISTINCT session_key) - kept_sessions - undecided_sessions AS blocked_sessions,
+       if(target > 0, kept_sessions / target * 100, NULL) AS replayed_pct
+FROM throttles JOIN {GOALS} USING (campaign) LEFT JOIN judged USING (campaign)
+GROUP BY campaign, new_threshold, target
 """
 
 THROTTLE_RULE_LINT = f"""

@@ -1,6 +1,5 @@
 """Every job against its SQL, on realistic, awkward and empty tables."""
 
-import importlib
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -12,7 +11,7 @@ import pytest
 from pacekeeper.cluster import joins
 from pacekeeper.operators import competition, geo_cells
 from pacekeeper.plans.catalog import JOBS
-from tests.support import assert_same_rows, sql, write_tables
+from tests.support import assert_same_rows, job_sql, sql, write_tables
 
 # These have no single right answer. Their own test modules measure their quality.
 WITHOUT_SQL = {
@@ -23,7 +22,6 @@ WITHOUT_SQL = {
     "audience_expansion",
     "category_suggestions",
     "daypart_clusters",
-    "message_stream_pacing",
     "month_end_forecast",
     "session_audit_sample",
     "underdelivery_risk",
@@ -38,10 +36,6 @@ AS_IF_LARGE = {
 }
 
 
-def job_sql(name: str) -> str:
-    return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper())
-
-
 def run_selected(request, spark, test, source, settings) -> Iterator[dict[str, Future]]:
     """Run the jobs that ``test`` is about to check, several at a time as each uses few cores."""
 
@@ -83,7 +77,7 @@ class TestOnAwkwardTables:
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(joins, "ROWS_PER_SLICE", 5)
             patch.setattr(joins, "LOOKUP_ROWS_PER_KEY", 3)
-            patch.setattr(competition, "KIOSK_HITS", 3)
+            patch.setattr(competition, "KIOSK_CAMPAIGNS", 3)
             patch.setattr(geo_cells, "BROAD_ONE_IN", 25)
             yield from run_selected(request, spark, cls.test_job, awkward, AS_IF_LARGE)
 
