@@ -17,6 +17,7 @@ from pacekeeper.plans.catalog import JOBS
 from pacekeeper.report import publish_report
 from pacekeeper.session import build_session
 from pacekeeper.sources.database import Database, Split
+from pacekeeper.sources.report_queries import ReportQueries
 from pacekeeper.sources.runs import RuleRun
 from pacekeeper.sources.warehouse import Source, Warehouse
 
@@ -45,6 +46,7 @@ def _report(spark: SparkSession, source: Source, options: argparse.Namespace) ->
         group=options.group,
         policy=PacingPolicy(options.goal_pct, options.pause_repeated),
         with_csv=options.csv,
+        queries=options.warehouse and _report_queries(options.warehouse),
     )
     log.info("The report is in %s", run.path)
     return 0
@@ -69,6 +71,7 @@ def _run(spark: SparkSession, source: Source, options: argparse.Namespace) -> in
         "since": options.since,
         "period": options.since and Period(options.since, options.run_time.date()),
         "rebuild": options.rebuild,
+        "rebuild_days": options.rebuild_days,
     }
     wanted = inspect.signature(job).parameters
     settings = {name: offered[name] for name in wanted if offered.get(name) is not None}
@@ -85,9 +88,15 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if not options.database:
         return source
     settings = json.loads(options.database.read_text())
-    database = Database(settings["url"], settings.get("options", {}))
-    splits = {name: split and Split(**split) for name, split in settings["tables"].items()}
-    return Warehouse.at(spark, source).with_database(database, splits)
+    splits = {name: split and Split(**split) for name, split in settings.pop("tables", {}).items()}
+    queries = settings.pop("queries", None)
+    return Warehouse.at(spark, source).with_database(Database(**settings), splits, queries)
+
+
+def _report_queries(file: Path) -> ReportQueries:
+    settings = json.loads(file.read_text())
+    queries = settings.pop("queries")
+    return ReportQueries(Database(**settings), **queries)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -115,6 +124,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--category", help="report on this therapeutic category only")
     report.add_argument("--group", action="store_true", help="report on the analyst group only")
     report.add_argument("--csv", action="store_true", help="add copies for spreadsheets")
+    report.add_argument(
+        "--warehouse",
+        type=Path,
+        help="a JSON file with the connection and queries of a database that counts the sessions",
+    )
     report.add_argument(
         "--goal-pct",
         type=float,
@@ -141,4 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         "--since", type=date.fromisoformat, help="the first day, for jobs that look at a period"
     )
     run.add_argument("--rebuild", type=int, nargs="+", help="stored months to redo, as yyyyMM")
+    run.add_argument(
+        "--rebuild-days", type=date.fromisoformat, nargs="+", help="stored days to redo"
+    )
     return parser

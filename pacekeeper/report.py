@@ -15,6 +15,7 @@ from pacekeeper.functions.dates import Period
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
 from pacekeeper.operators import delivery, monitoring, reports
 from pacekeeper.operators.proposals import propose_throttles, with_progress
+from pacekeeper.sources.report_queries import ReportQueries
 from pacekeeper.sources.runs import ReportRun
 from pacekeeper.sources.warehouse import Warehouse
 
@@ -108,17 +109,27 @@ def publish_report(
     group: bool = False,
     policy: PacingPolicy = STANDARD_POLICY,
     with_csv: bool = False,
+    queries: ReportQueries | None = None,
 ) -> ReportRun:
     """Build the report for the month of ``run_time`` and publish it as one run in ``output``.
 
-    The switch ``group`` selects the analyst group's categories and wins over ``category``.
+    The switch ``group`` selects the analyst group's categories and wins over ``category``. With
+    ``queries``, a SQL warehouse filters the forecasts and labels and counts the sessions, and
+    ``tables`` need hold only the analysts' configuration.
     """
     if group or monitoring.names_report_group(category):
         category = monitoring.REPORT_GROUP
 
     def build() -> dict[str, DataFrame]:
-        tables.check(*COMMON_INPUTS, *GUIDE_INPUTS)
-        return PacingReport.of(tables, run_time.date(), category, policy).frozen().by_title()
+        if queries:
+            inputs = queries.beside(tables)
+            counts = queries.session_counts(tables.spark, Period.month_of(run_time.date()))
+            forecasts = PacingReport.forecasts_of(inputs, category)
+            report = PacingReport(inputs, forecasts, counts, policy)
+        else:
+            tables.check(*COMMON_INPUTS, *GUIDE_INPUTS)
+            report = PacingReport.of(tables, run_time.date(), category, policy)
+        return report.frozen().by_title()
 
     settings = {"category": category or None, **asdict(policy)}
     return ReportRun(output, run_time).publish(build, settings, with_csv)

@@ -4,16 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pacekeeper.sources.schemas import Columns, conform
 
-READ_OPTIONS = {
-    "fetchsize": "10000",
-    "preferTimestampNTZ": "true",
-    # Databases compare text by their own collation, often ignoring case and trailing spaces, and
-    # Spark doesn't repeat a filter that it has handed over. Narrow a read in its query instead.
-    "pushDownPredicate": "false",
-}
+READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 
 @dataclass(frozen=True)
@@ -26,10 +21,16 @@ class Split:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with its options, such as ``user`` and ``password``."""
+    """A JDBC address with its options, such as ``user`` and ``password``.
+
+    ``spelling`` is SQL that differs for texts which the database's own comparison takes as equal.
+    The length does for one that only ignores trailing spaces. One that ignores case as well needs
+    the bytes, such as ``CAST({} AS VARBINARY(8000))``.
+    """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    spelling: str = "LENGTH({})"
 
     def read(
         self, spark: SparkSession, query: str, columns: Columns, split: Split | None = None
@@ -37,12 +38,21 @@ class Database:
         """Run ``query`` in the database and hold its result to the declared ``columns``.
 
         Column names are matched in any case, since databases fold them differently. A large
-        result needs a ``split``, or one task fetches all of it.
+        result needs a ``split``, or one task fetches all of it. Spark hands later filters on
+        numbers and dates over to the database, but compares text itself.
         """
         relation = f"({query}) query_result"
         ranges = self._ranges(spark, relation, split) if split else {}
         rows = self._load(spark, relation, ranges)
-        return conform(rows.toDF(*(name.lower() for name in rows.columns)), columns, query)
+        rows = conform(rows.toDF(*(name.lower() for name in rows.columns)), columns, query)
+        # Databases often ignore case and trailing spaces, and Spark doesn't repeat a filter that
+        # it has handed over. It can't hand over one on an expression.
+        texts = (name for name, kind in columns.items() if kind == "string")
+        return rows.withColumns({name: F.concat(name, F.lit("")) for name in texts})
+
+    def check(self, spark: SparkSession, query: str, columns: Columns) -> None:
+        """Raise ``SchemaMismatch`` unless a query has the declared columns. No row is fetched."""
+        self.read(spark, query, columns)
 
     def _ranges(self, spark: SparkSession, relation: str, split: Split) -> dict[str, str]:
         extremes = f"MIN({split.column}) AS lowest, MAX({split.column}) AS highest"

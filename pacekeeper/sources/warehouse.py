@@ -75,12 +75,22 @@ class Warehouse:
 
         return Warehouse(self.spark, read)
 
-    def with_database(self, database: Database, splits: Mapping[str, Split | None]) -> Warehouse:
-        """The same warehouse, but the tables named in ``splits`` come from a SQL database."""
+    def with_database(
+        self,
+        database: Database,
+        splits: Mapping[str, Split | None] | None = None,
+        queries: Mapping[str, str] | None = None,
+    ) -> Warehouse:
+        """The same warehouse, but the tables in ``splits`` or ``queries`` come from a database.
+
+        A query gives a table that the database keeps under another name or with other columns.
+        """
+        splits = splits or {}
+        queries = {name: f"SELECT * FROM {name}" for name in splits} | dict(queries or {})
         return self.with_tables(
             **{
-                name: database.read(self.spark, f"SELECT * FROM {name}", TABLES[name], split)
-                for name, split in splits.items()
+                name: database.read(self.spark, query, TABLES[name], splits.get(name))
+                for name, query in queries.items()
             }
         )
 

@@ -1,6 +1,8 @@
 """Reading inputs from files, the catalog and a database, and the stored tables."""
 
 import uuid
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,12 +10,16 @@ from pyspark.sql import functions as F
 
 from pacekeeper.functions.numbers import add_known, is_finite
 from pacekeeper.operators.campaigns import campaign_manufacturers
+from pacekeeper.operators.reports import LAYOUTS
 from pacekeeper.plans.reports import quick_guide
+from pacekeeper.plans.steps import month_hits
+from pacekeeper.report import publish_report
 from pacekeeper.sources import tables
 from pacekeeper.sources.database import Database, Split
+from pacekeeper.sources.report_queries import ReportQueries
 from pacekeeper.sources.schemas import SchemaMismatch
 from pacekeeper.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, forecast, frame, sorted_tuples, tuples, warehouse
+from tests.support import assert_same_rows, forecast, frame, hit, sorted_tuples, tuples, warehouse
 
 SCHEMA = "name string, amount bigint"
 
@@ -78,6 +84,66 @@ def test_the_guide_is_the_same_with_the_warehouse_tables_in_a_database(spark, aw
     assert_same_rows(quick_guide(spark, remote), quick_guide(spark, files))
 
 
+def stored_in_database(files, *names):
+    """A new database with these tables, in which the campaign's column is called NAME."""
+    database, queries = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"), {}
+    for name in names:
+        rows = files.table(name).withColumnRenamed("campaign", "name")
+        rows = rows.toDF(*map(str.upper, rows.columns))
+        named = rows.dropna(subset="name").write
+        named.option("createTableColumnTypes", "NAME VARCHAR(100)").jdbc(database.url, name)
+        # Spark can't write a null to Derby's VARCHAR, but it can leave the column out.
+        rows.where("name is null").drop("name").write.jdbc(database.url, name, "append")
+        queries[name] = f"SELECT stored.*, name AS campaign FROM {name} stored"
+    return database, queries
+
+
+def test_the_database_selects_the_month_and_spark_compares_the_text(spark, capsys):
+    hits = [hit("A", 1, 20240131), hit("A", 2, 20240201), hit("A ", 3, 20240229)]
+    files = warehouse(spark, campaign_hits=hits)
+    database, queries = stored_in_database(files, "campaign_hits")
+    rows = month_hits(spark, files.with_database(database, queries=queries)).where("campaign = 'A'")
+    assert tuples(rows.select("session_key")) == [(2,)]
+    rows.explain("formatted")
+    (pushed,) = (line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "*GreaterThanOrEqual(DATEKEY,20240201), *LessThanOrEqual(DATEKEY,20240229)" in pushed
+    assert "EqualTo" not in pushed
+
+
+def test_a_warehouse_that_counts_the_sessions_gives_the_same_four_reports(spark, folder):
+    sessions = {"A": [1, 1, 2, None], "A ": [1], "a": [None], "": [3], None: [4]}
+    labels = [{"label_category": name} for name in ("Manufacturer", "Manufacturer ", "Format")]
+    files = warehouse(
+        spark,
+        campaign_hits=[hit(name, key, 20240229) for name in sessions for key in sessions[name]]
+        + [hit("A", 9, 20240301), hit("Büro", 1, 20240131), hit("Büro", 2, None)],
+        monitor_output=[forecast(name, delivery_target=4) for name in [*sessions, "Büro"]]
+        + [forecast("A", stream_level_projection=flag, notes=flag) for flag in ("FALSE", "false ")],
+        campaign_labels=[{"campaign": "A", "label_name": str(row), **row} for row in labels],
+    )
+    inputs = "monitor_output", "campaign_hits", "campaign_labels"
+    database, texts = stored_in_database(files, *inputs)
+    queries, run_time = ReportQueries(database, **texts), datetime(2024, 2, 15)
+    remote = publish_report(warehouse(spark), folder / "remote", run_time, queries=queries)
+    local = publish_report(files, folder / "local", run_time)
+    for layout in LAYOUTS:
+        assert_same_rows(remote.read(layout), local.read(layout))
+
+    mistyped = "SELECT name AS campaign, name AS datekey FROM campaign_hits"
+    with pytest.raises(SchemaMismatch, match="session_key is missing.*datekey is string"):
+        publish_report(files, folder, run_time, queries=replace(queries, campaign_hits=mistyped))
+
+
+def test_compaction_keeps_every_row_and_few_folders_to_read(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_MERGED_COMMITS", 2)
+    log = tables.CompactingTable(folder, SCHEMA, "amount")
+    for amount, load in enumerate("abcde"):
+        log.write(load, frame(spark, SCHEMA, [(load, amount)]))
+    assert log.loads() == [name for name, _ in sorted_tuples(log.read())] == list("abcde")
+    assert [name for name, _ in sorted_tuples(log.read_before("d"))] == list("abc")
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 2
+
+
 def test_a_load_offered_twice_is_stored_once(spark, folder):
     log = tables.AppendTable(folder, SCHEMA, partition_by=["name"])
     assert tuples(log.read()) == []
