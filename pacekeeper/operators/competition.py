@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from pacekeeper.cluster.components import component_roots
 from pacekeeper.cluster.joins import fan_out, lookup, suffixed
-from pacekeeper.cluster.scratch import materialized
+from pacekeeper.cluster.scratch import Passes, materialized
 from pacekeeper.functions.numbers import at_least_share
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
-from pacekeeper.operators.delivery import countable_hits
+from pacekeeper.operators.delivery import campaign_sessions
 
-# A session with more hits than this is handled as a kiosk's. The number affects speed only.
-KIOSK_HITS = 32
+# A session with more campaigns than this is handled as a kiosk's. The number affects speed only.
+KIOSK_CAMPAIGNS = 32
 
 _PAIR = ["campaign_a", "campaign_b"]
 _MEMBERSHIP = ["campaign", "session_key"]
@@ -27,7 +27,7 @@ class Sessions:
     """Which campaigns each session met, in the most compact form that is safe.
 
     ``mixes`` has a row per distinct set of ``campaigns`` among ordinary sessions, under the key of
-    one of them and with their number as ``weight``. No such set is longer than ``KIOSK_HITS``.
+    one of them and with their number as ``weight``. No such set is longer than ``KIOSK_CAMPAIGNS``.
     A kiosk's session may meet any number of campaigns, so ``kiosks`` keeps a row for each.
     """
 
@@ -36,17 +36,18 @@ class Sessions:
 
     @classmethod
     def of(cls, hits: DataFrame) -> Sessions:
-        """Summarize the hits that have a campaign and a session."""
-        rows = countable_hits(hits).select(*_MEMBERSHIP)
-        busy = materialized(rows.groupBy("session_key").count().where(F.col("count") > KIOSK_HITS))
+        """Summarize the hits that have a campaign and a session, in one pass over them."""
+        rows = materialized(campaign_sessions(hits))
+        widths = rows.groupBy("session_key").count()
+        busy = materialized(widths.where(F.col("count") > KIOSK_CAMPAIGNS))
         mixes = (
-            lookup(rows, busy, "session_key", "left_anti")
+            lookup(rows, busy, "session_key", "left_anti", key_counts=busy)
             .groupBy("session_key")
             .agg(F.sort_array(F.collect_set("campaign")).alias("campaigns"))
             .groupBy("campaigns")
             .agg(F.min("session_key").alias("session_key"), F.count("*").alias("weight"))
         )
-        kiosks = lookup(rows, busy, "session_key", "left_semi").distinct()
+        kiosks = lookup(rows, busy, "session_key", "left_semi", key_counts=busy)
         return cls(materialized(mixes), materialized(kiosks))
 
     def memberships(self) -> DataFrame:
@@ -158,11 +159,11 @@ def allocate_sessions(
     rates = goals.join(sessions.per_campaign(), "campaign").withColumn("admit_rate", F.lit(1.0))
     wanted = F.col("admit_rate") * (policy.goal_pct / 100) * F.col("target")
     adjusted = F.least(wanted / F.col("expected_sessions"), F.lit(1.0))
-    claims = materialized(contested.memberships())
+    claims, state = materialized(contested.memberships()), Passes(hits.sparkSession)
     for _ in range(passes):
-        supplied = _with_supply(materialized(rates), claims)
+        supplied = _with_supply(state.save(rates), claims)
         rates = supplied.withColumn("admit_rate", adjusted).drop("expected_sessions")
-    return _with_supply(materialized(rates), claims)
+    return _with_supply(state.save(rates), claims)
 
 
 def _with_supply(rates: DataFrame, claims: DataFrame) -> DataFrame:

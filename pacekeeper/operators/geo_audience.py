@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import fan_out, lookup
-from pacekeeper.cluster.scratch import checkpointed, materialized
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.clauses import USUAL_MODULUS
 from pacekeeper.functions.dates import Period
 from pacekeeper.operators.campaigns import campaign_names
 from pacekeeper.operators.delivery import countable_hits, hits_in
-from pacekeeper.operators.geo_cells import Cells, both_cells
+from pacekeeper.operators.geo_cells import Cells, all_cells, both_cells
 from pacekeeper.operators.geo_lists import (
     campaign_codes,
     list_codes,
@@ -31,7 +31,7 @@ def audience_matches(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
     The pairs leave the last join already distinct, so this largest result is never shuffled.
     """
     cells = Cells.of(audience)
-    selected = checkpointed(cells.selected_by(list_codes(geo_lists), "list_id"))
+    selected = materialized(cells.selected_by(list_codes(geo_lists), "list_id"))
     placed = cells.members.select("member_id", both_cells())
     return fan_out(selected, placed, "cell").select("list_id", "member_id")
 
@@ -60,8 +60,8 @@ def token_audit(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
 def list_reach(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
     """Each valid list's distinct ``tokens``, its ``members`` and their share of the audience."""
     cells = Cells.of(audience)
-    selected = checkpointed(cells.selected_by(list_codes(geo_lists), "list_id"))
-    reach = _members_per_list(selected, cells.members.withColumn("members", F.lit(1)))
+    counted = materialized(cells.counted_by(list_codes(geo_lists), "list_id"))
+    reach = _members_per_list(counted, cells.members.select(all_cells(), F.lit(1).alias("members")))
     tokens = F.size(F.array_distinct("tokens")).cast("bigint").alias("tokens")
     everyone = cells.members.agg(F.count("*")).scalar()
     return (
@@ -73,24 +73,24 @@ def list_reach(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
     )
 
 
-def _members_per_list(selected: DataFrame, segments: DataFrame) -> DataFrame:
-    total = F.sum("members").alias("members")
-    sizes = segments.select(both_cells(), "members").groupBy("cell").agg(total)
-    return lookup(selected, sizes, "cell").groupBy("list_id").agg(total)
+def _members_per_list(counted: DataFrame, placed: DataFrame) -> DataFrame:
+    sizes = placed.groupBy("cell").agg(F.sum("members").alias("members"))
+    total = F.sum(F.col("members") * F.col("weight")).alias("members")
+    return lookup(counted, sizes, "cell").groupBy("list_id").agg(total)
 
 
 def targeting_load(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
     """For every member, the numbers of valid ``lists`` and of ``campaigns`` that select them."""
     cells = Cells.of(audience)
-    by_list = cells.selected_by(list_codes(geo_lists), "list_id")
-    by_campaign = cells.selected_by(campaign_codes(geo_lists), "campaign")
+    by_list = cells.counted_by(list_codes(geo_lists), "list_id").toDF("list_id", "cell", "lists")
+    by_campaign = cells.counted_by(campaign_codes(geo_lists), "campaign")
     load = materialized(
         by_list.unionByName(by_campaign, allowMissingColumns=True)
         .groupBy("cell")
-        .agg(F.count("list_id").alias("lists"), F.count("campaign").alias("campaigns"))
+        .agg(F.sum("lists").alias("lists"), F.sum("weight").alias("campaigns"))
     )
     return (
-        lookup(cells.members.select("member_id", both_cells()), load, "cell", "left")
+        lookup(cells.members.select("member_id", all_cells()), load, "cell", "left")
         .groupBy("member_id")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("lists", "campaigns")))
     )
@@ -142,7 +142,7 @@ def eligible_audience(
     throttles = with_datediff(monitor_output)
     thresholds = throttles.groupBy("campaign").agg(F.max("datediff_value").alias("threshold"))
     targeted = campaign_names(valid_lists(geo_lists)).join(thresholds, "campaign", "left").fillna(0)
-    area = cells.selected_by(campaign_codes(geo_lists), "campaign")
+    area = materialized(cells.counted_by(campaign_codes(geo_lists), "campaign"))
     area = materialized(lookup(area, thresholds, "campaign", "left").fillna(0))
 
     residues = member_ages(audience, report_date).select(
@@ -152,6 +152,7 @@ def eligible_audience(
     met = campaign_members(hits_in(hits, Period.month_to_date(report_date)))
     reached = lookup(met, aged, "member_id")
 
+    weight = F.col("weight")
     admitted = F.aggregate(
         F.filter("residues", lambda entry: entry["residue"] >= F.col("threshold")),
         F.lit(0).cast("bigint"),
@@ -160,12 +161,15 @@ def eligible_audience(
     in_area = (
         lookup(area, _residue_counts(aged), "cell")
         .groupBy("campaign")
-        .agg(F.sum("members").alias("area_members"), F.sum(admitted).alias("eligible_members"))
+        .agg(
+            F.sum(F.col("members") * weight).alias("area_members"),
+            F.sum(admitted * weight).alias("eligible_members"),
+        )
     )
     already_reached = (
         area.join(_residue_counts(reached, "campaign"), ["campaign", "cell"])
         .groupBy("campaign")
-        .agg(F.sum(admitted).alias("reached"))
+        .agg(F.sum(admitted * weight).alias("reached"))
     )
     return (
         targeted.join(in_area, "campaign", "left")
@@ -179,7 +183,7 @@ def eligible_audience(
 def _residue_counts(aged_members: DataFrame, *by: str) -> DataFrame:
     """Per cell its ``members``, and as ``residues`` their number for each of the 100 residues."""
     return (
-        aged_members.select(*by, both_cells(), "residue")
+        aged_members.select(*by, all_cells(), "residue")
         .groupBy(*by, "cell", "residue")
         .count()
         .groupBy(*by, "cell")
@@ -196,17 +200,16 @@ def greedy_cover(geo_lists: DataFrame, audience: DataFrame, max_picks: int) -> D
     Every pick is a pass over the cells, from which only the winning row is fetched.
     """
     cells = Cells.of(audience)
-    selected = materialized(cells.selected_by(list_codes(geo_lists), "list_id"))
-    segments = checkpointed(
-        cells.members.groupBy("region", "segment").agg(F.count("*").alias("members"))
-    )
+    counted = materialized(cells.counted_by(list_codes(geo_lists), "list_id"))
+    segments = cells.members.groupBy("region", "segment", "narrow").count()
+    placed = materialized(segments.select("segment", all_cells(), F.col("count").alias("members")))
     gains: dict[int, int] = {}
     while len(gains) < max_picks:
-        taken = selected.where(F.col("list_id").isin(list(gains))).select("cell")
-        remaining = segments.join(taken.toDF("segment"), "segment", "left_anti")
-        remaining = lookup(remaining, taken.toDF("region"), "region", "left_anti")
-        best = _members_per_list(selected, remaining).orderBy(F.desc("members"), "list_id").first()
-        if best is None:
+        taken = counted.where(F.col("list_id").isin(list(gains)) & (F.col("weight") > 0))
+        covered = lookup(placed, taken.select("cell"), "cell", "left_semi").select("segment")
+        remaining = placed.join(covered, "segment", "left_anti")
+        best = _members_per_list(counted, remaining).orderBy(F.desc("members"), "list_id").first()
+        if best is None or not best["members"]:
             break
         gains[best["list_id"]] = best["members"]
     columns = {

@@ -3,7 +3,12 @@
 A single state code selects millions of members, so the pairs of list and member far outnumber both
 tables. Members whom the same *broad* codes select form a *region*; those whom the same codes of any
 kind select form a *segment* of it. A list takes regions whole and, outside those, single segments.
-Its cells never overlap, so their sizes add up to an exact count of members.
+These cells never overlap.
+
+Members who moved form segments of their own, which every list with one of their codes would meet.
+To count members, a list therefore takes its narrow codes whole as well, and subtracts only those
+whom that counts twice: an *area*, which is a code within one of its regions, or a segment that has
+several of its codes.
 """
 
 from __future__ import annotations
@@ -22,13 +27,16 @@ from pacekeeper.functions.text import compact_key
 # codes in all addresses. The number affects speed only.
 BROAD_ONE_IN = 200
 
+# An owner's codes set one bit each in this many 64-bit words. The number affects speed only.
+SIGNATURE_WORDS = 32
+
 
 @dataclass(frozen=True)
 class Cells:
     """The audience, divided into cells.
 
-    ``members`` gives each member's ``region`` and ``segment``. The other two tables list each
-    region's broad codes and each segment's further ones.
+    ``members`` gives each member's ``region`` and ``segment``, and their ``broad`` and ``narrow``
+    codes. The other two tables list each region's broad codes and each segment's narrow ones.
     """
 
     members: DataFrame
@@ -48,19 +56,20 @@ class Cells:
             addresses.groupBy("member_id")
             .agg(F.sort_array(F.collect_set("code")).alias("codes"))
             .withColumn("broad", broad)
+            .withColumn("narrow", F.array_except("codes", "broad"))
             .withColumns({"region": _name("R", "broad"), "segment": _name("S", "codes")})
+            .drop("codes")
         )
-        narrow_code = F.explode(F.array_except("codes", "broad")).alias("code")
         return cls(
-            members.drop("codes", "broad"),
+            members,
             members.select("region", F.explode("broad").alias("code")).distinct(),
-            members.select("region", "segment", narrow_code).distinct(),
+            members.select("region", "segment", F.explode("narrow").alias("code")).distinct(),
         )
 
     def selected_by(self, codes: DataFrame, owner: str) -> DataFrame:
         """The non-overlapping cells that each ``owner``, a list or a campaign, selects."""
         wanted = codes.select(owner, "code")
-        regions = fan_out(wanted, self.region_codes, "code").select(owner, "region").distinct()
+        regions = self._regions(wanted, owner)
         segments = (
             fan_out(wanted, self.segment_codes, "code")
             .join(regions, [owner, "region"], "left_anti")
@@ -69,12 +78,75 @@ class Cells:
         )
         return regions.union(segments.drop("region")).toDF(owner, "cell")
 
+    def counted_by(self, codes: DataFrame, owner: str) -> DataFrame:
+        """Cells with a ``weight`` for each ``owner`` of distinct codes.
+
+        Over a member's ``all_cells``, the weights add up to 1 if the owner selects the member, and
+        otherwise to 0. A signature of the owner's codes rules out nearly all cells that need no
+        correction within the join, before they could be shuffled.
+        """
+        wanted = materialized(codes.select(owner, "code"))
+        regions = self._regions(wanted, owner).withColumn("taken", F.lit(1))
+        signed = wanted.join(wanted.groupBy(owner).agg(_signature().alias("signature")), owner)
+        taken = F.zeroifnull("taken")
+        extra = F.when(F.col("is_area"), taken).otherwise((F.col("count") - 1) * (1 - taken))
+        corrections = (
+            fan_out(signed, self._overlaps(), "code")
+            .where(F.exists("partners", _may_be_signed))
+            .groupBy(owner, "region", "cell", "is_area")
+            .count()
+            .join(regions, [owner, "region"], "left")
+            .where(extra > 0)
+            .select(owner, "cell", -extra)
+        )
+        whole = regions.union(wanted.withColumn("taken", F.lit(1)))
+        return whole.union(corrections).toDF(owner, "cell", "weight")
+
+    def _regions(self, wanted: DataFrame, owner: str) -> DataFrame:
+        return fan_out(wanted, self.region_codes, "code").select(owner, "region").distinct()
+
+    def _overlaps(self) -> DataFrame:
+        """Each narrow ``code`` with the cells in which ``partners`` select the same members."""
+        coded = self.members.withColumn("code", F.explode("narrow"))
+        area = F.struct(_area(F.col("code")), F.lit(True), "broad")
+        segment = F.struct("segment", F.lit(False), F.array_remove("narrow", F.col("code")))
+        kind = "struct<cell: string, is_area: boolean, partners: array<string>>"
+        cells = F.inline(F.array(area.cast(kind), segment.cast(kind)))
+        return coded.select("region", "code", cells).where(F.size("partners") > 0).distinct()
+
 
 def both_cells() -> Column:
     """One row for a member's region and one for their segment, as ``cell``."""
     return F.explode(F.array("region", "segment")).alias("cell")
 
 
+def all_cells() -> Column:
+    """One row for each ``cell`` that a member can be counted in or subtracted from."""
+    shared_segment = F.when(F.size("narrow") > 1, F.col("segment"))
+    wholes = F.array_compact(F.array("region", shared_segment))
+    return F.explode(F.concat(wholes, "narrow", F.transform("narrow", _area))).alias("cell")
+
+
+def _area(code: Column) -> Column:
+    return F.concat_ws(",", F.lit("A"), code, "region")
+
+
+def _word_and_bit(code: Column) -> tuple[Column, Column]:
+    return F.pmod(F.shiftright(F.hash(code), 6), SIGNATURE_WORDS), F.pmod(F.hash(code), 64)
+
+
+def _signature() -> Column:
+    word, bit = _word_and_bit(F.col("code"))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = (F.when(word == number, mask).otherwise(0) for number in range(SIGNATURE_WORDS))
+    return F.array(*map(F.bit_or, words))
+
+
+def _may_be_signed(code: Column) -> Column:
+    word, bit = _word_and_bit(code)
+    return F.getbit(F.get("signature", word), bit) == 1
+
+
 def _common_codes(addresses: DataFrame) -> list[str]:
     """The codes that are broad by their frequency; there are fewer than ``BROAD_ONE_IN``."""
     counts = addresses.dropna(subset="code").rollup("code").count()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pacekeeper.cluster.components import component_roots
 from pacekeeper.cluster.joins import fan_out, lookup, suffixed
-from pacekeeper.cluster.scratch import checkpointed, materialized
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.numbers import at_least_share
 from pacekeeper.operators.geo_lists import valid_lists
 
@@ -25,7 +25,7 @@ def similar_lists(geo_lists: DataFrame, min_similarity: Fraction) -> DataFrame:
     search = _Search(geo_lists, min_similarity)
     among_copies = search.sets.where(F.col("copies") > 1).select("set_id", "set_id")
     candidates = search.candidates(search.prefixes, search.prefixes).union(among_copies)
-    pairs = checkpointed(search.verified(candidates))
+    pairs = materialized(search.verified(candidates))
     for side in "ab":
         pairs = fan_out(pairs, suffixed(search.lists, side), f"set_id_{side}")
     first, second = F.col("list_id_a"), F.col("list_id_b")
@@ -64,9 +64,9 @@ class _Search:
     def __init__(self, geo_lists: DataFrame, min_similarity: Fraction) -> None:
         self._min_similarity = min_similarity
         codes = F.sort_array(F.array_distinct("tokens")).alias("codes")
-        lists = checkpointed(valid_lists(geo_lists).select("list_id", codes))
+        lists = materialized(valid_lists(geo_lists).select("list_id", codes))
         first_and_count = F.min("list_id").alias("set_id"), F.count("*").alias("copies")
-        self.sets = checkpointed(lists.groupBy("codes").agg(*first_and_count))
+        self.sets = materialized(lists.groupBy("codes").agg(*first_and_count))
         self.lists = materialized(lookup(lists, self.sets, "codes").select("list_id", "set_id"))
         self.prefixes = materialized(self._prefixes())
 
@@ -110,13 +110,13 @@ class _Search:
             F.min_by("set_id", F.xxhash64("set_id")).alias("set_id_a")
         )
         spokes = lookup(self.prefixes.selectExpr("code", "set_id as set_id_b"), hubs, "code")
-        spokes = materialized(self.verified(checkpointed(spokes)))
+        spokes = materialized(self.verified(materialized(spokes)))
         matched = spokes.selectExpr("code", "set_id_b as set_id")
         settled, others = (
             self.prefixes.join(matched, matched.columns, how) for how in ("left_semi", "left_anti")
         )
         open_pairs = self.candidates(self.prefixes, others).union(self.candidates(others, settled))
-        return self.verified(checkpointed(open_pairs)).select(*_PAIR).union(spokes.select(*_PAIR))
+        return self.verified(materialized(open_pairs)).select(*_PAIR).union(spokes.select(*_PAIR))
 
     def _prefixes(self) -> DataFrame:
         size = F.size("codes").alias("size")

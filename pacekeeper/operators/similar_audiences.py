@@ -2,16 +2,18 @@
 
 Similarity is the members of both campaigns over the members of either. Hashing only proposes
 pairs; each is then counted exactly, so the one possible error is a similar pair that is missed.
+Members whom many campaigns have in common crowd some buckets. The campaigns in those are not paired
+up there, but go through an exact filter on their rarer members.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import fan_out, lookup, suffixed
 from pacekeeper.cluster.resources import shuffle_width
-from pacekeeper.cluster.scratch import checkpointed, materialized
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.numbers import at_least_share
 from pacekeeper.operators.reach import campaign_members
 
@@ -19,14 +21,19 @@ from pacekeeper.operators.reach import campaign_members
 # about one pair in a thousand is missed at a similarity of 0.3, and hardly any above 0.4.
 BANDS = 96
 
+# The most campaigns that are paired up within a bucket. No similar pair is lost by this number.
+PAIRED_IN_BUCKET = 16
+
 # Spark generates code only for aggregations of up to 100 columns, so bands are computed in batches.
 _BANDS_PER_BATCH = 16
 
+_CANDIDATE = ["campaign_a", "size_a", "campaign_b", "size_b"]
+
 
 def similar_audiences(hits: DataFrame, min_similarity: Fraction) -> DataFrame:
     """Nearly all pairs of campaigns that are at least that similar, with their exact similarity."""
-    members = checkpointed(campaign_members(hits))
-    candidates = materialized(_candidates(_band_buckets(members), min_similarity))
+    members = materialized(campaign_members(hits))
+    candidates = materialized(candidate_pairs(members, min_similarity))
     shared = (
         fan_out(suffixed(members, "a", keep="member_id"), candidates, "campaign_a")
         .join(suffixed(members, "b", keep="member_id"), ["member_id", "campaign_b"], "left_semi")
@@ -63,16 +70,44 @@ def _band_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(buckets: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """Pairs that share a bucket and whose sizes are close enough for them to be similar."""
-    buckets = materialized(buckets)
-    crowded = materialized(buckets.groupBy("bucket").count().where(F.col("count") > 1))
-    colliding = materialized(lookup(buckets, crowded, "bucket", "left_semi"))
+def candidate_pairs(members: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """The pairs of campaigns that are worth counting, with their sizes."""
+    buckets = materialized(_band_buckets(members))
+    shared = materialized(buckets.groupBy("bucket").count().where(F.col("count") > 1))
+    colliding = materialized(lookup(buckets, shared, "bucket", key_counts=shared))
+    is_crowded = F.col("count") > PAIRED_IN_BUCKET
+    pairs = _paired_on(colliding.where(~is_crowded).drop("count"), "bucket").select(*_CANDIDATE)
+    if not shared.where(is_crowded).isEmpty():
+        crowd = materialized(colliding.where(is_crowded).select("campaign").distinct())
+        theirs = materialized(lookup(members, crowd, "campaign", "left_semi"))
+        pairs = pairs.union(_sharing_rare_members(theirs, min_similarity))
     sizes = ["size_a", "size_b"]
-    return (
-        fan_out(*(suffixed(colliding, side, keep="bucket") for side in "ab"), "bucket")
-        .where(F.col("campaign_a") < F.col("campaign_b"))
-        .where(at_least_share(F.least(*sizes), F.greatest(*sizes), min_similarity))
-        .drop("bucket")
-        .distinct()
+    close_in_size = at_least_share(F.least(*sizes), F.greatest(*sizes), min_similarity)
+    return pairs.where(close_in_size).distinct()
+
+
+def _sharing_rare_members(members: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """Pairs that include every similar one.
+
+    Two campaigns share no more members than either has ``left`` that are as common as the rarest
+    one they share, or more so. A campaign's commonest members therefore need not be looked at.
+    """
+    counts = materialized(members.groupBy("member_id").count())
+    counted = materialized(lookup(members, counts, "member_id", key_counts=counts))
+    whole = Window.partitionBy("campaign")
+    levels = (
+        counted.groupBy("campaign", "count")
+        .agg(F.count("*").alias("members"))
+        .withColumn("size", F.sum("members").over(whole))
+        .withColumn("left", F.sum("members").over(whole.orderBy(F.desc("count"))))
+        .where((F.col("count") > 1) & at_least_share(F.col("left"), F.col("size"), min_similarity))
     )
+    rare = lookup(counted, materialized(levels), ["campaign", "count"]).drop("count", "members")
+    most = F.least("left_a", "left_b")
+    suffices = at_least_share(most, F.col("size_a") + F.col("size_b") - most, min_similarity)
+    return _paired_on(materialized(rare), "member_id").where(suffices).select(*_CANDIDATE)
+
+
+def _paired_on(rows: DataFrame, key: str) -> DataFrame:
+    pairs = fan_out(*(suffixed(rows, side, keep=key) for side in "ab"), key)
+    return pairs.where(F.col("campaign_a") < F.col("campaign_b"))

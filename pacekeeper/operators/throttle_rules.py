@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import lookup
-from pacekeeper.cluster.scratch import checkpointed, materialized
+from pacekeeper.cluster.scratch import materialized
 from pacekeeper.cluster.timeline import with_running
 from pacekeeper.functions import clauses
 from pacekeeper.functions.numbers import whole_number
@@ -49,12 +49,12 @@ def admitted_audience(monitor_output: DataFrame, audience: DataFrame, day: date)
     No clause meets single members. Each one cuts the residues of its modulus in two, and the
     members at or below the ``cut`` are counted from a histogram of ages.
     """
-    ages = checkpointed(member_ages(audience, day).groupBy("age").count().toDF("age", "members"))
+    ages = materialized(member_ages(audience, day).groupBy("age").count().toDF("age", "members"))
     everyone, oldest = ages.agg(F.sum("members"), F.max("age")).fillna(0).first()
 
     comparison = F.col("comparison")
     cut = F.col("threshold") - comparison.isin("<", ">=").cast("int")
-    used = checkpointed(
+    used = materialized(
         _distinct_rules(monitor_output)
         .select("campaign", F.explode(clauses.clauses("datediffs")).alias("clause"))
         .where(clauses.is_evaluable(F.col("clause")))
