@@ -1,0 +1,90 @@
+"""Shuffle Arrow tables between tasks as compressed parcels instead of row by row.
+
+A parcel is worth its wrapping only if it holds many rows, so no task writes to more than
+``FAN_OUT`` others. With more shards than that, rows are relayed: each hop takes them to some shard
+in an ever narrower range around their own. Every hop loads all tasks evenly.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from pacekeeper.llm.arrays import run_offsets
+from pacekeeper.llm.texts import Batches
+
+Tables = Iterable[pa.Table]
+
+FAN_OUT = 256
+
+_RELAYED_BYTES = 16 << 20
+_PARCELS = "address int, parcel binary"
+
+
+def count_hops(shards: int) -> int:
+    """How many shuffles it takes to reach so many shards."""
+    return 1 if shards <= FAN_OUT else 1 + count_hops(-(-shards // FAN_OUT))
+
+
+def exchange(
+    rows: DataFrame,
+    send: Callable[[Batches], Tables],
+    shards: int,
+    receive: Callable[[Tables], Batches],
+    returns: str,
+) -> DataFrame:
+    """Have ``receive`` see each shard's part of all the tables that ``send`` makes of ``rows``.
+
+    The tables name each row's ``shard``. A row's way depends only on that and on the partition that
+    it starts from, so a retried task sends it the same way again.
+    """
+    for hop in reversed(range(count_hops(shards))):
+        parcels = rows.mapInArrow(partial(_dispatch, send, FAN_OUT**hop, shards), _PARCELS)
+        rows, send = parcels.repartitionById(shards, "address"), _gathered
+    return rows.mapInArrow(lambda batches: receive(_unpacked(batches)), returns)
+
+
+def _dispatch(
+    send: Callable[[Batches], Tables], span: int, shards: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """Address a parcel to one shard in each range of ``span`` shards."""
+    sender = TaskContext.get().partitionId()
+    for table in send(batches):
+        firsts = table["shard"].to_numpy().astype(np.int64) // span * span
+        order = np.argsort(firsts << 32 | np.arange(len(table)))
+        table, offsets = table.take(order), run_offsets(firsts[order])
+        firsts = firsts[order[offsets[:-1]]]
+        addresses = pa.array(firsts + sender % np.minimum(span, shards - firsts), pa.int32())
+        parcels = [_packed(table[low:high]) for low, high in pairwise(offsets.tolist())]
+        yield pa.record_batch({"address": addresses, "parcel": pa.array(parcels, pa.binary())})
+
+
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(batches: Batches) -> Iterator[pa.Table]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
+        yield pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all()
+
+
+def _gathered(batches: Batches) -> Iterator[pa.Table]:
+    """The parcels' rows, in tables that are large enough to be split again."""
+    held, size = [], 0
+    for table in _unpacked(batches):
+        held.append(table)
+        size += table.nbytes
+        if size >= _RELAYED_BYTES:
+            yield pa.concat_tables(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_tables(held)

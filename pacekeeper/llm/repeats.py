@@ -10,7 +10,6 @@ beginnings are neighbours, and all but those of the smallest id are repeats.
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +27,7 @@ from pacekeeper.llm.arrays import (
     ranges,
     run_offsets,
 )
+from pacekeeper.llm.parcels import Tables, count_hops, exchange
 from pacekeeper.llm.segments import ANCHOR_BYTES, cut_segments, fold_copies, segments_per_byte
 from pacekeeper.llm.storage import stored
 from pacekeeper.llm.suffix_sort import MAX_DEPTH, sort_suffixes
@@ -36,7 +36,7 @@ from pacekeeper.llm.texts import Batches, per_text, utf8
 MIN_BYTES = 50
 
 # Segments overlap, and together hold about four times the text. The shards are worked off in
-# passes, and only one pass's shuffle is on disk at a time.
+# passes, so many for each hop that segments make, and only one pass is on disk at a time.
 PASSES = 2
 SHARD_SEGMENTS = 400_000
 
@@ -117,13 +117,10 @@ def _repeated_spans(
         .select("doc_id", "text_key", utf8("row.text").alias("text"))
     )
     plan = _plan(texts, min_bytes, passes, shard_segments)
+    search = partial(_search_shard, plan)
     found = [
-        stored(
-            texts.mapInArrow(partial(_send_parcels, plan, turn), "shard int, parcel binary")
-            .repartitionById(plan.shards, "shard")
-            .mapInArrow(partial(_search_shard, plan), _SPANS)
-        )
-        for turn in range(passes)
+        stored(exchange(texts, partial(_segments_due, plan, turn), plan.shards, search, _SPANS))
+        for turn in range(plan.passes)
     ]
     return reduce(DataFrame.union, found)
 
@@ -132,6 +129,7 @@ def _plan(texts: DataFrame, min_bytes: int, passes: int, shard_segments: int) ->
     """Size the shards, and find the keys that would fill half of one: two per shard at most."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     segments = size * segments_per_byte(min_bytes)
+    passes *= count_hops(math.ceil(segments / passes / shard_segments))
     shards = max(math.ceil(segments / passes / shard_segments), shuffle_width(texts.sparkSession))
     chance = SAMPLED_PER_SHARD * shards * passes / (segments * SAMPLED_DOCUMENTS)
     crowded = (
@@ -155,43 +153,26 @@ def _sample_keys(min_bytes: int, chance: float, batches: Batches) -> Iterator[pa
             yield pa.record_batch({"key": keys[random.random(len(keys)) < chance]})
 
 
-def _send_parcels(plan: _Plan, turn: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """One pass's segments in parcels by shard. Folded copies go along as spans without a text."""
+def _segments_due(plan: _Plan, turn: int, batches: Batches) -> Tables:
+    """One pass's segments with their shards. Folded copies go along as spans without a text."""
     for batch in batches:
         for segments in cut_segments(batch, plan.min_bytes, plan.crowded, turn, plan.passes):
             firsts, copies = fold_copies(segments)
             blanks = copies.drop_columns(["reach", "text"]).append_column("reach", _extents(copies))
             blanks = blanks.append_column("text", pa.repeat(b"", len(copies)))
             rows = pa.concat_tables([firsts, blanks])
-            keys = rows["key"].to_numpy()
-            shards = (keys >> np.uint64(32)).astype(np.int64) % plan.shards
-            order = np.argsort(shards << 32 | np.arange(len(keys)))
-            rows = rows.set_column(0, "key", pa.array(keys.astype(np.uint32))).take(order)
-            offsets = run_offsets(shards[order])
-            parcels = [_packed(rows[low:high]) for low, high in pairwise(offsets.tolist())]
-            addresses = shards[order[offsets[:-1]]].astype(np.int32)
-            yield pa.record_batch({"shard": addresses, "parcel": parcels})
-
-
-def _packed(rows: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        writer.write_table(rows)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpacked(parcel: pa.BinaryScalar) -> pa.Table:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all()
+            # One half of a key chooses the shard, and the other is enough to sort by in there.
+            low, high = rows["key"].to_numpy().view(np.uint32).reshape(-1, 2).T
+            rows = rows.set_column(0, "key", pa.array(low))
+            yield rows.append_column("shard", pa.array(high % plan.shards))
 
 
-def _search_shard(plan: _Plan, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _search_shard(plan: _Plan, arrivals: Tables) -> Iterator[pa.RecordBatch]:
     """A shard's repeated spans. What it holds at a time is bounded by its distinct segments."""
     held, unfolded = [], 0
-    for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
-        held.append(_unpacked(parcel))
-        unfolded += len(held[-1])
+    for segments in arrivals:
+        held.append(segments.drop_columns("shard"))
+        unfolded += len(segments)
         if unfolded > 1.5 * plan.shard_segments:
             yield from _fold(held)
             unfolded = 0
