@@ -150,7 +150,7 @@ def _add_codes(index: _Index, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
-    """Each vector in every table, and there in every pairing of its block with one of its bucket."""
+    """Each vector in every table, and there once for each block that its own is paired with."""
     dealt = coded.select(
         "*",
         F.size("embedding").alias("dimensions"),

@@ -40,7 +40,8 @@ class Island:
             if self.is_optimal(ranked[costs[0]]):
                 break
             one, other, donor = self._random.integers(len(costs), size=3)
-            child = self.mutated(self.crossover(ranked[costs[min(one, other)]], ranked[costs[donor]]))
+            receiver = ranked[costs[min(one, other)]]
+            child = self.mutated(self.crossover(receiver, ranked[costs[donor]]))
             ranked[self._cost(child)] = child
         return [ranked[cost] for cost in sorted(ranked)[:POPULATION]]
 
@@ -66,7 +67,7 @@ class Island:
         return self._best_fit(np.where(dissolved, _UNPLACED, packing), noise=0.1)
 
     def _best_fit(self, packing: np.ndarray, noise: float = 0) -> np.ndarray:
-        """Put the unplaced items, largest first but for ``noise``, in the tightest bin that fits."""
+        """Put the unplaced items, largest first but for ``noise``, where they fit tightest."""
         placed, packing = packing != _UNPLACED, packing.copy()
         packing[placed] = (np.cumsum(np.bincount(packing[placed]) > 0) - 1)[packing[placed]]
         rooms = self._capacity - np.bincount(packing[placed], self._sizes[placed]).astype(np.int64)
