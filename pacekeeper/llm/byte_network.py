@@ -1,8 +1,9 @@
 """A small convolutional network over the bytes of a text, in numpy.
 
 A text is covered by overlapping chunks. In each, bytes are embedded, filters slide over them, each
-filter's strongest response is kept, and a hidden layer turns those into the chunk's log-odds. The
-mean over all chunks is the text's log-odds, so texts of any length are judged alike.
+filter's strongest response is kept, and a hidden layer turns those into the chunk's log-odds. That
+layer is also told how often the strongest responses recur, as filters are too narrow to see that a
+text repeats itself. The mean over all chunks is the text's log-odds, whatever its length.
 """
 
 from typing import NamedTuple
@@ -26,6 +27,7 @@ LEARNING_RATE = 0.01
 CHUNKS_PER_STEP = 6
 
 _PADDING = 256
+_SAME_RESPONSE = 1e-4
 _CHUNKS_AT_ONCE = 16
 
 
@@ -44,24 +46,24 @@ class Network(NamedTuple):
         """For each text between ``offsets``, the probability of the label 1, from all its bytes."""
         counts = _chunk_counts(np.diff(offsets))
         texts, numbers = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
-        strongest = np.empty((len(texts), FILTERS))
+        pooled = np.empty((len(texts), FILTERS + 1))
         for first in range(0, len(texts), _CHUNKS_AT_ONCE):
             some = slice(first, first + _CHUNKS_AT_ONCE)
             chunks = _chunks(data, offsets, texts[some], numbers[some])
-            strongest[some] = self._responses(chunks).max(axis=0)
-        log_odds = self._head(strongest)[-1]
+            pooled[some] = self._pooled(self._responses(chunks))
+        _, log_odds = self._head(pooled)
         return _sigmoid(np.bincount(texts, log_odds) / counts)
 
     def gradient(self, chunks: np.ndarray, texts: np.ndarray, labels: np.ndarray) -> "Network":
         """The slope of the mean log loss, for chunks and the number of each one's text."""
         responses = self._responses(chunks)
-        places = responses.argmax(axis=0)
-        pooled, hidden, log_odds = self._head(responses.max(axis=0))
+        places, pooled = responses.argmax(axis=0), self._pooled(responses)
+        hidden, log_odds = self._head(pooled)
         counts = np.bincount(texts)
         errors = _sigmoid(np.bincount(texts, log_odds) / counts) - labels
         by_odds = (errors / counts / len(labels))[texts].astype(self.output.dtype)
         by_hidden = np.outer(by_odds, self.output) * (hidden > 0)
-        by_pooled = by_hidden @ self.hidden.T * (pooled > 0)
+        by_pooled = (by_hidden @ self.hidden.T * (pooled > 0))[:, :FILTERS]
 
         # Only the bytes under a filter's strongest response have had any effect.
         rows = np.arange(len(chunks))[:, None, None]
@@ -86,10 +88,16 @@ class Network(NamedTuple):
         stacked = windows.transpose(1, 0, 2).copy().reshape(-1, len(self.filters))
         return (stacked @ self.filters).reshape(-1, len(chunks), FILTERS)
 
-    def _head(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pooled = np.maximum(strongest + self.filter_bias, 0)
+    def _pooled(self, responses: np.ndarray) -> np.ndarray:
+        """Per chunk, each filter's strongest response, and then how often those recur."""
+        strongest = responses.max(axis=0)
+        peaks = (responses >= strongest - _SAME_RESPONSE).sum(axis=0, dtype=np.uint16)
+        recurrence = np.log(peaks).sum(axis=1) / FILTERS**0.5
+        return np.column_stack([np.maximum(strongest + self.filter_bias, 0), recurrence])
+
+    def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
-        return pooled, hidden, hidden @ self.output + self.output_bias
+        return hidden, hidden @ self.output + self.output_bias
 
 
 def untrained_network(random: np.random.Generator) -> Network:
@@ -102,7 +110,7 @@ def untrained_network(random: np.random.Generator) -> Network:
         embedding=random.normal(0, 0.5, (_PADDING + 1, EMBEDDING_SIZE)),
         filters=weights(FILTER_BYTES * EMBEDDING_SIZE, FILTERS),
         filter_bias=np.zeros(FILTERS),
-        hidden=weights(FILTERS, HIDDEN_UNITS),
+        hidden=weights(FILTERS + 1, HIDDEN_UNITS),
         hidden_bias=np.zeros(HIDDEN_UNITS),
         output=np.zeros(HIDDEN_UNITS),
         output_bias=np.zeros(1),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pacekeeper.llm.arrays import flat_bytes
 from pacekeeper.llm.byte_network import Network, train_network
+from pacekeeper.llm.storage import stored
 from pacekeeper.llm.texts import Batches, per_text, utf8
 
 MIN_SCORE = 0.3
@@ -38,22 +39,20 @@ def fit_quality(
     Null ids and labels are ignored, repeated rows count once, and labels that disagree count as
     their mean. A null text is empty. Without any labelled document, every text will score 0.5.
     """
-    key = ["doc_id", "text_key"]
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), utf8("text"))
-    texts = texts.toDF(*key, "text")
+    key, lot = ["doc_id", "text_key"], F.xxhash64("doc_id", F.lit(seed))
     verdicts = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
-    drawn = (
-        texts.select(*key, F.octet_length("text").alias("size"))
+    drawn = verdicts.join(documents.select("doc_id"), "doc_id", "left_semi")
+    texts = stored(
+        documents.select("doc_id", utf8("text").alias("text"))
+        .join(F.broadcast(drawn.orderBy(lot).limit(sample_rows)), "doc_id")
+        .withColumns({"text_key": F.xxhash64("text"), "size": F.octet_length("text")})
         .where(F.col("size") <= sample_bytes)
-        .distinct()
-        .join(verdicts, "doc_id")
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), *key)
-        .limit(sample_rows)
-        .toArrow()
+        .dropDuplicates(key)
     )
-    affordable = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= sample_bytes)
+    sizes = texts.select(*key, "size").orderBy(lot, *key).limit(sample_rows).toArrow()
+    affordable = sizes.filter(np.cumsum(sizes["size"].to_numpy()) <= sample_bytes)
     chosen = F.broadcast(documents.sparkSession.createDataFrame(affordable))
-    sample = texts.join(chosen, key).dropDuplicates(key).toArrow()
+    sample = texts.join(chosen, key, "left_semi").toArrow()
     sample = sample.sort_by([(name, "ascending") for name in key])
     return train_network(*flat_bytes(sample["text"]), sample["label"].to_numpy(), steps, seed)
 

@@ -31,7 +31,7 @@ def outputs(spark, sample, good_texts):
     first, second, third, fourth, fifth, *rest = good_texts
     planted = {
         100: first,
-        JUNK: fourth.replace(" ", "$$$ "),
+        JUNK: " ".join(word + "*#%&$"[len(word) % 5] * 3 for word in fourth.split()),
         COPY: first.replace(" ", "  ", 1),
         QUOTE: f"{second}\n{first[:200]}",
         PRIVATE: f"{third} made.up@example.org",
