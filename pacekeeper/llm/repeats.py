@@ -2,9 +2,9 @@
 
 Suffixes that begin with the same ``min_bytes`` bytes have the same minimizer, so shards of
 minimizers can be sorted apart and no match is lost between them. They travel as segments in
-compressed parcels. Identical segments are folded before the shuffle and again as they arrive, so
-the copies of a passage enter a suffix array once however many they are. In the sorted array, equal
-beginnings are neighbours, and all but those of the smallest id are repeats.
+compressed parcels. In a sorted array, equal beginnings are neighbours, and all but those of the
+smallest id are repeats. Crowds of identical segments are folded before the shuffle and again as
+they arrive, so a passage with any number of copies takes up little room in its shard.
 """
 
 import math
@@ -28,7 +28,7 @@ from pacekeeper.llm.arrays import (
     run_offsets,
 )
 from pacekeeper.llm.parcels import Tables, count_hops, exchange
-from pacekeeper.llm.segments import ANCHOR_BYTES, cut_segments, fold_copies, segments_per_byte
+from pacekeeper.llm.segments import ANCHOR_BYTES, cut_segments, fold_crowds, segments_per_byte
 from pacekeeper.llm.storage import stored
 from pacekeeper.llm.suffix_sort import MAX_DEPTH, sort_suffixes
 from pacekeeper.llm.texts import Batches, per_text, utf8
@@ -149,7 +149,7 @@ def _sample_keys(min_bytes: int, chance: float, batches: Batches) -> Iterator[pa
     random = np.random.default_rng(0)
     for batch in batches:
         for segments in cut_segments(batch, min_bytes, crowded=np.empty(0, np.uint64)):
-            keys = fold_copies(segments)[0]["key"].to_numpy().view(np.int64)
+            keys = fold_crowds(segments)[0]["key"].to_numpy().view(np.int64)
             yield pa.record_batch({"key": keys[random.random(len(keys)) < chance]})
 
 
@@ -157,10 +157,10 @@ def _segments_due(plan: _Plan, turn: int, batches: Batches) -> Tables:
     """One pass's segments with their shards. Folded copies go along as spans without a text."""
     for batch in batches:
         for segments in cut_segments(batch, plan.min_bytes, plan.crowded, turn, plan.passes):
-            firsts, copies = fold_copies(segments)
+            staying, copies = fold_crowds(segments)
             blanks = copies.drop_columns(["reach", "text"]).append_column("reach", _extents(copies))
             blanks = blanks.append_column("text", pa.repeat(b"", len(copies)))
-            rows = pa.concat_tables([firsts, blanks])
+            rows = pa.concat_tables([staying, blanks])
             # One half of a key chooses the shard, and the other is enough to sort by in there.
             low, high = rows["key"].to_numpy().view(np.uint32).reshape(-1, 2).T
             rows = rows.set_column(0, "key", pa.array(low))
@@ -183,13 +183,13 @@ def _search_shard(plan: _Plan, arrivals: Tables) -> Iterator[pa.RecordBatch]:
 
 
 def _fold(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Reduce ``held`` to one table of first segments, and yield the spans of all others."""
+    """Reduce ``held`` to one table without crowds, and yield the spans of all folded copies."""
     rows = pa.concat_tables(held).combine_chunks()
     held.clear()
     has_text = pc.binary_length(rows["text"]).to_numpy() > 0
     blanks, rows = rows.filter(~has_text), rows.filter(has_text)
-    firsts, copies = fold_copies(rows)
-    held.append(firsts)
+    staying, copies = fold_crowds(rows)
+    held.append(staying)
     for repeated in (blanks, copies):
         starts = repeated["start"]
         yield from _spans(repeated, starts, pc.add(starts, _extents(repeated)))

@@ -20,6 +20,9 @@ from pacekeeper.llm.texts import PORTION_BYTES
 
 ANCHOR_BYTES = 20
 
+# More copies of one segment than this are a crowd. The number affects speed only.
+CROWD = 16
+
 # Hashes of this many windows fit the processor's cache.
 _BLOCK = 1 << 15
 _SPREADER = np.uint64(0x9E3779B97F4A7C15)
@@ -52,14 +55,14 @@ def cut_segments(
         yield _table(batch, *map(np.concatenate, zip(*blocks)), window)
 
 
-def fold_copies(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """Part segments into those of the first document that has their text, and later copies."""
+def fold_crowds(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The segments that stay, and those of a crowd for which its first document stands in."""
     texts = segments["text"].combine_chunks().dictionary_encode()
     kinds, ids = texts.indices.to_numpy(), segments["doc_id"].to_numpy()
     first_ids = np.full(len(texts.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(first_ids, kinds, ids)
-    is_first = ids == first_ids[kinds]
-    return segments.filter(is_first), segments.filter(~is_first)
+    is_folded = (np.bincount(kinds)[kinds] > CROWD) & (ids > first_ids[kinds])
+    return segments.filter(~is_folded), segments.filter(is_folded)
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, low: int, window: int) -> tuple[np.ndarray, ...]:
