@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding, as DuckDB queries inside each partition.
 
-A recursive query holds a row for every token of every new word. Each round joins neighbouring
+A recursive query holds a row for every token of every new word. Each step joins neighbouring
 tokens to the merge table and contracts each word's leftmost pair of least rank, until no word has
 a pair left. Decoding joins ids to the vocabulary and aggregates their bytes in order. The ids are
 those that tiktoken gives for the same ranks without special tokens. Nothing is shuffled.
@@ -26,7 +26,7 @@ from pacekeeper.llm.word_cache import SPLIT_PATTERN, TOKEN, WordCache, regrouped
 
 Ranks = Mapping[bytes, int]
 
-# One merge per round costs the square of a word's length. Longer words are merged through a heap.
+# One merge per step costs the square of a word's length. Longer words are merged through a heap.
 MAX_QUERY_WORD = 256
 
 _ROWS_PER_QUERY = 250_000

@@ -30,12 +30,14 @@ def token_pieces(
     in a text are ordinary text. Only a document longer than ``capacity`` is cut, into full pieces
     after a first one that may be shorter. The tokenizer travels with the tasks.
 
-    A null or empty text is just ``end_id``. Every row gives its own pieces, whether its id is null
-    or repeated. Other columns are ignored, and no rows give no rows.
+    A null or empty text is just ``end_id``. Bytes that aren't UTF-8 count as U+FFFD. Every row
+    gives its own pieces, whether its id is null or repeated. Other columns are ignored, and no rows
+    give no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     cut = partial(_cut_pieces, definition, _splits_into_words(definition), end_id, capacity)
-    texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    text = utf8(F.make_valid_utf8("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -71,6 +71,13 @@ def test_odd_repeated_and_long_documents_are_cut_right(spark, tokenizer_file, tm
     assert Counter(tuples(pieces)) == Counter(plain_pieces(str(changed), rows, 64))
 
 
+def test_bytes_that_are_not_utf8_spoil_no_other_word(spark, tokenizer_file):
+    # Deliberately corrupted text, made up for the test.
+    broken = spark.sql("select 1L as doc_id, 'a ' || string(x'FF') || ' and more words' as text")
+    expected = plain_pieces(tokenizer_file, [(1, "a \ufffd and more words")], 2048)
+    assert tuples(token_pieces(broken, tokenizer_file, 0)) == list(expected)
+
+
 def test_a_crowd_of_equal_rows_is_spread_over_the_pools(spark):
     lengths = [(0, 7)] * 2000 + [(key, key % 100 + 1) for key in range(1, 3000)]
     table = with_clashing_columns(frame(spark, LENGTHS, lengths), ["pool", "row", "size", "offset"])
