@@ -1,12 +1,14 @@
 """Helpers to build small tables and to compare results."""
 
 import importlib
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest import mock
 
 import duckdb
@@ -107,23 +109,29 @@ class Work:
 
 @contextmanager
 def metered(spark: SparkSession) -> Iterator[Work]:
-    """Record the work of all queries in the block, from the application's own status store."""
-    store = spark._jsparkSession.sharedState().statusStore()
-    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-
-    def newest_first() -> Iterator:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return as_java(store.executionsList().reverseIterator())
-
-    work, latest = Work(), next(newest_first(), None)
-    yield work
-    for execution in newest_first():
-        if latest and execution.executionId() <= latest.executionId():
-            break
-        work.plans.append(execution.physicalPlanDescription())
-        for stage in as_java(execution.stages().iterator()):
-            attempt = spark._jsc.sc().statusStore().lastStageAttempt(stage)
-            work.shuffled_rows += attempt.shuffleWriteRecords()
+    """Record the work of all queries in the block, from an event log of just that block."""
+    java, context, work = spark._jvm, spark._jsc.sc(), Work()
+    settings = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(name, "false")
+    with TemporaryDirectory() as folder:
+        logger = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", java.scala.Option.empty(), java.java.net.URI(Path(folder).as_uri()), settings
+        )
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if event["Event"].endswith("SQLExecutionStart"):
+                work.plans.append(event["physicalPlanDescription"])
+            elif metrics := event.get("Task Metrics"):
+                work.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 class Stopped(Exception):
