@@ -23,8 +23,8 @@ _IDENTITY = [name for name in _COLUMNS if name != "loaded_ts"]
 class HitStore:
     """Every row that is ingested is written to exactly one of ``accepted`` and ``quarantine``.
 
-    Loads may come out of order. If a copy of an accepted hit turns up that was loaded earlier, it is
-    accepted too, and the other is noted as ``displaced``. That one then counts as a repeat.
+    Loads may come out of order. If a copy of an accepted hit turns up that was loaded earlier, it
+    is accepted too, and the other is noted as ``displaced``. That one then counts as a repeat.
     """
 
     def __init__(self, folder: Folder) -> None:

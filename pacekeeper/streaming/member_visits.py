@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacekeeper.cluster.folders import Folder
-from pacekeeper.cluster.joins import lookup
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.dates import DAY, MINUTE, epoch_micros, floor_div, time_slot
 from pacekeeper.sources.tables import CompactingTable, UpsertTable

@@ -161,7 +161,7 @@ def test_a_hit_is_checked_against_the_single_clause_in_force_at_that_instant(spa
     seen = [(noon - TICK, 140), (noon, 140), (noon, 141), (noon, -1), (noon, None), (evening, 140)]
     tables = warehouse(
         spark,
-        campaign_changes=[throttle("A", *each) for each in [(noon, 0), (noon, 40), (evening, 1, 2)]],
+        campaign_changes=[throttle("A", *row) for row in [(noon, 0), (noon, 40), (evening, 1, 2)]],
         audience=[member(age, age, noon) for age in (140, 141, -1)],
         campaign_hits=[timed_hit("A", 1, moment, member_id=key) for moment, key in seen],
     )
