@@ -31,7 +31,7 @@ from pacekeeper.llm.parcels import Tables, count_hops, exchange
 from pacekeeper.llm.segments import ANCHOR_BYTES, cut_segments, fold_crowds, segments_per_byte
 from pacekeeper.llm.storage import stored
 from pacekeeper.llm.suffix_sort import MAX_DEPTH, sort_suffixes
-from pacekeeper.llm.texts import Batches, per_text, utf8
+from pacekeeper.llm.texts import PLACE_BASE, Batches, per_text, place_pair, utf8
 
 MIN_BYTES = 50
 
@@ -239,8 +239,7 @@ def _spans(rows: pa.Table, starts: pa.Array, ends: pa.Array) -> list[pa.RecordBa
 def _cut(documents: DataFrame, spans: DataFrame, whole_characters: bool) -> DataFrame:
     """Each ``row`` beside the ``outcome`` of cutting its spans out of its text."""
     key = ["doc_id", "text_key"]
-    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    gathered = spans.groupBy(*key).agg(F.collect_set(span).alias("spans"))
+    gathered = spans.groupBy(*key).agg(F.collect_set(place_pair("start", "end")).alias("spans"))
     own_spans = F.coalesce("spans", F.array().cast("array<long>"))
     cut = partial(_cut_texts, whole_characters)
     outcome = per_text(cut, _OUTCOME, utf8("row.text"), spans=own_spans)
@@ -251,7 +250,7 @@ def _cut_texts(whole_characters: bool, batches: Batches) -> Iterator[pa.Array]:
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
         rows = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths())
-        starts, ends = offsets[rows] + np.divmod(batch["spans"].flatten().to_numpy(), 1 << 32)
+        starts, ends = offsets[rows] + np.divmod(batch["spans"].flatten().to_numpy(), PLACE_BASE)
         if whole_characters:
             starts = _character_borders(data, starts, offsets[rows], step=-1)
             ends = _character_borders(data, ends, offsets[rows + 1], step=1)

@@ -15,6 +15,10 @@ Batches = Iterable[pa.RecordBatch]
 # Spark sizes batches for transport. Working arrays are many times as large as their text.
 PORTION_BYTES = 4 << 20
 
+# Two places in texts travel as one long in this base. In base 2 ** 32, places that advance together
+# would all get the same Java hash code, and a set of them would take quadratic time to build.
+PLACE_BASE = 3_000_000_019
+
 _WHOLE_WORDS = re.compile(rb".{1,1000000}\S*", re.DOTALL)
 
 
@@ -23,6 +27,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def place_pair(first: str, second: str) -> Column:
+    """Two places as one long, which ``divmod`` by ``PLACE_BASE`` takes apart."""
+    return F.col(first) * PLACE_BASE + F.col(second)
+
+
 def small_batches(batches: Batches, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that their column ``text`` holds about ``size`` bytes."""
     for batch in batches:
