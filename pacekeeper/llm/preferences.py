@@ -1,6 +1,7 @@
 """Format preference pairs for training: one shared prompt and two masked completions.
 
-Everything is a column expression over one pair, so formatting needs no shuffle.
+Formatting is a column expression over one pair and needs no shuffle. Pairs that come as a row per
+turn are gathered first, the very long ones in parts.
 """
 
 from dataclasses import dataclass
@@ -8,7 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacekeeper.cluster.joins import lookup
+from pacekeeper.llm.storage import stored
+
 SIDES = ("chosen", "rejected")
+PART_TURNS = 1024
 
 _TURNS = "array<struct<role: string, text: string>>"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -53,17 +58,6 @@ class ChatTemplate:
 CHAT_ML = ChatTemplate()
 
 
-def gather_turns(turns: DataFrame, key: str = "conv_id") -> DataFrame:
-    """Gather rows of ``turn``, ``role`` and ``text`` into an array ``turns`` for each ``key``.
-
-    Repeated rows count once. Turns with one number are ordered by role and text, and those without
-    a number come first. A row without a key belongs to no conversation and is left out.
-    """
-    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
-    gathered = F.transform(ordered, lambda turn: turn.dropFields("turn"))
-    return turns.where(F.col(key).isNotNull()).groupBy(key).agg(gathered.alias("turns"))
-
-
 def format_preferences(pairs: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
     """Split the conversations ``chosen`` and ``rejected``, arrays of (role, text), where they part.
 
@@ -76,21 +70,84 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = CHAT_ML) -> Da
     Every row gives one row. A null conversation has no turns, null turns are skipped, and a null
     role or text is empty. Other columns stay, unless they bear the name of a result.
     """
+    rendered = _rendered(_with_common_prefix(pairs), template)
+    return rendered.withColumn("usable", F.least(*(F.size(f"{side}_mask") for side in SIDES)) > 0)
+
+
+def format_turn_rows(
+    turns: DataFrame,
+    key: str = "conv_id",
+    template: ChatTemplate = CHAT_ML,
+    part_turns: int = PART_TURNS,
+) -> DataFrame:
+    """``format_preferences`` for rows of ``key``, ``side``, ``turn``, ``role`` and ``text``.
+
+    A pair gives one row, unless it has more than about ``part_turns`` on each side. It then gives
+    several, whose texts add up to the whole ones in the order of ``part``, and whose masks count
+    from the start of their own texts. No task holds a whole such pair.
+
+    Repeated rows count once. Turns with one number all stay, in an order that their content
+    decides, and a null number counts as -1. A row without a key or with neither side belongs to no
+    pair. Other columns are ignored, and no rows give no rows.
+    """
+    rows = (
+        turns.where(F.col(key).isNotNull() & F.col("side").isin(*SIDES))
+        .select(key, "side", F.col("turn").cast("long"), "role", "text")
+        .fillna({"turn": -1, "role": "", "text": ""})
+    )
+    long = stored(rows.groupBy(key).count().where(F.col("count") > 2 * part_turns))
+    few = lookup(rows, long, key, "left_anti", key_counts=long)
+    only_part = F.lit([0, 0]).cast("array<long>")
+    whole = format_preferences(_gathered(few.withColumn("part", only_part), key), template)
+    if long.isEmpty():
+        return whole
+
+    many = lookup(rows, long, key, "left_semi", key_counts=long)
+    parts = stored(_gathered(_in_parts(many, key, part_turns), key))
+    forks = parts.where("chosen <> rejected").groupBy(key).agg(F.min("part").alias("fork"))
+    shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("n_prompt_turns"))
+    split = _with_common_prefix(lookup(parts, stored(forks), key, "left"))
+    rendered = stored(_rendered(split.withColumn("n_prompt_turns", shared).drop("fork"), template))
+    usable = F.least(*(F.max(F.size(f"{side}_mask")) for side in SIDES)) > 0
+    verdicts = stored(rendered.groupBy(key).agg(usable.alias("usable")))
+    return whole.unionByName(lookup(rendered, verdicts, key))
+
+
+def _in_parts(rows: DataFrame, key: str, part_turns: int) -> DataFrame:
+    """Name each row's ``part``: a range of turn numbers, or a lot of the rows that share one."""
+    ranged = rows.withColumn("first", F.col("turn") - F.pmod("turn", F.lit(part_turns)))
+    sizes = ranged.groupBy(key, "first").agg(F.ceil(F.count("*") / (2 * part_turns)).alias("lots"))
+    lot = F.array("turn", F.pmod(F.xxhash64("role", "text"), "lots"))
+    part = F.when(F.col("lots").isNull(), F.array("first", F.lit(0))).otherwise(lot)
+    crowded = stored(sizes.where(F.col("lots") > 1))
+    return lookup(ranged, crowded, [key, "first"], "left").withColumn("part", part)
+
+
+def _gathered(rows: DataFrame, key: str) -> DataFrame:
+    def turns_of(side: str) -> Column:
+        own = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))
+        return F.transform(F.sort_array(own), lambda turn: turn.dropFields("turn")).alias(side)
+
+    return rows.groupBy(key, "part").agg(*map(turns_of, SIDES))
+
+
+def _with_common_prefix(pairs: DataFrame) -> DataFrame:
     tidy = pairs.withColumns({side: _tidy(F.col(side)) for side in SIDES})
     agreements = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
     first_difference = F.array_position(F.array_append(agreements, False), False)
-    split = tidy.withColumn("n_prompt_turns", (first_difference - 1).cast("int"))
+    return tidy.withColumn("n_prompt_turns", (first_difference - 1).cast("int"))
+
 
+def _rendered(split: DataFrame, template: ChatTemplate) -> DataFrame:
     shared = F.col("n_prompt_turns")
     rests = {side: F.slice(side, shared + 1, F.size(side) - shared) for side in SIDES}
-    rendered = split.withColumns(
+    return split.withColumns(
         {
             "prompt": template.render(F.slice("chosen", 1, shared)),
             **{side: template.render(rest) for side, rest in rests.items()},
             **{f"{side}_mask": template.mask(rest) for side, rest in rests.items()},
         }
     )
-    return rendered.withColumn("usable", F.least(*(F.size(f"{side}_mask") for side in SIDES)) > 0)
 
 
 def _tidy(turns: Column) -> Column:

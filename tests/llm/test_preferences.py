@@ -3,11 +3,12 @@
 import random
 import re
 
-from pacekeeper.llm.preferences import ChatTemplate, format_preferences, gather_turns
+from pacekeeper.llm.preferences import ChatTemplate, format_preferences, format_turn_rows
 from tests.llm.support import by_id, records, with_clashing_columns
 from tests.support import frame
 
 TURNS = "array<struct<role: string, text: string>>"
+TURN_ROWS = "conv_id bigint, side string, turn bigint, role string, text string"
 
 
 def pairs(spark, rows):
@@ -70,9 +71,30 @@ def test_repeated_rows_clashing_columns_and_the_plan(spark, capsys):
     assert records(format_preferences(pairs(spark, []))) == []
 
 
-def test_turns_are_gathered_in_order_without_repeats(spark):
-    schema = "conv_id bigint, turn bigint, role string, text string"
-    rows = [(1, 10, "user", "d"), (1, 2, "user", "c"), (1, 2, "user", "b"), (1, None, None, "a")]
-    (row,) = records(gather_turns(frame(spark, schema, [*rows, *rows, (None, 0, "user", "lost")])))
-    assert [turn["text"] for turn in row["turns"]] == list("abcd")
-    assert records(gather_turns(frame(spark, schema, []))) == []
+def test_rows_are_gathered_in_order_without_repeats_and_strays(spark):
+    said = [(10, "user", "d"), (2, "user", "c"), (2, "user", "b"), (None, None, None)]
+    rows = [(1, side, *turn) for side in ("chosen", "rejected", "chosen") for turn in said]
+    strays = [(None, "chosen", 0, "user", "no pair"), (1, None, 0, "user", "no side")]
+    table = with_clashing_columns(frame(spark, TURN_ROWS, rows + strays), ["part", "count"])
+    (row,) = records(format_turn_rows(table))
+    assert row["prompt"] == plain_rendering([("", ""), *(("user", text) for text in "bcd")])[0]
+    assert records(format_turn_rows(frame(spark, TURN_ROWS, []))) == []
+
+
+def test_the_parts_of_long_pairs_add_up_to_the_whole(spark):
+    chosen = [(("user", "assistant")[n % 2], f"said {n}") for n in range(95)]
+    sides = {"chosen": chosen, "rejected": [*chosen[:33], ("assistant", "other"), *chosen[34:70]]}
+    rows = [(1, side, n, *turn) for side in sides for n, turn in enumerate(sides[side])]
+    tied = [(2, side, 5, *turn) for side in sides for turn in chosen]
+    result = records(format_turn_rows(frame(spark, TURN_ROWS, rows + tied), part_turns=10))
+    result.sort(key=lambda row: row["part"])
+    parts, lots = ([row for row in result if row["conv_id"] == key] for key in (1, 2))
+
+    whole = plain_pair(*sides.values())
+    assert len(parts) == 10 and all(row["usable"] for row in parts)
+    for name in ("prompt", *sides):
+        assert "".join(row[name] for row in parts) == whole[name]
+    trained = [row["chosen"][slice(*span.values())] for row in parts for span in row["chosen_mask"]]
+    assert trained == [f"said {n}<|im_end|>" for n in range(33, 95, 2)]
+    sizes = [row["n_prompt_turns"] for row in lots if not row["usable"]]
+    assert sum(sizes) == 95 and max(sizes) < 20
