@@ -57,11 +57,12 @@ def pack(
     """
     pieces = pieces.drop("sequence_id", "offset")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).cast("int")
+    hashable = (f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind)
     rows = stored(
         pieces.select(
             F.struct("*").alias("row"),
             fitting.alias("size"),
-            F.xxhash64("*").alias("lot"),
+            F.xxhash64(*hashable).alias("lot"),
             F.monotonically_increasing_id().alias("serial"),
         )
     )
