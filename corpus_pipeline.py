@@ -2,6 +2,11 @@
 
 A stage takes the session, what its predecessor kept, and the folder of the input tables. All but
 the last return the columns of the documents, with any ``n_chars`` following the text.
+
+Every stage reads whole texts of any length and turns no rows into no rows. Further columns pass
+through whatever their names, until packing leaves them behind. Ties go to the smaller id. A
+repeated row stays once after the second stage, and the others treat each copy alike. A row without
+an id is filtered, redacted and packed, but takes no part in deduplication.
 """
 
 from pyspark.sql import DataFrame, SparkSession
