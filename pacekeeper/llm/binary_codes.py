@@ -2,7 +2,8 @@
 
 A vector is rotated at random and only the signs are kept. Its correction factor is the inner
 product of the vector with its own code. A query's inner product with the code, divided by that
-factor, is an unbiased estimate of its inner product with the vector, with a known spread.
+factor, is an unbiased estimate of its inner product with the vector, with a known spread. For
+its part as a query, a vector is also kept in four bits per component, rounded at random.
 """
 
 from typing import NamedTuple
@@ -10,20 +11,32 @@ from typing import NamedTuple
 import numpy as np
 
 # The half-width of the confidence interval, in standard errors of unrelated vectors. For vectors
-# with a cosine of 0.9 the error is under half as large, so this is 5.7 of theirs.
+# with a cosine of 0.9 the error is under half as large, so this is about five of theirs.
 CONFIDENCE = 2.5
 
 _WORD_BITS = 64
+_TOP_LEVEL = 7
 
 
 class Codes(NamedTuple):
-    """The packed sign bits and the correction factors of some vectors."""
+    """Vectors as packed sign bits with correction factors, and as packed levels with steps."""
 
     bits: np.ndarray
     factors: np.ndarray
+    levels: np.ndarray
+    steps: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "Codes":
+        """The codes of some of the vectors."""
+        return Codes(*(part[rows] for part in self))
+
+    def queries(self) -> np.ndarray:
+        """A row for each vector that equals its rotation on average."""
+        levels = np.hstack([self.levels >> 4, self.levels & 15]).astype(np.float32)
+        return (levels - _TOP_LEVEL) * self.steps[:, None]
 
     def estimators(self) -> np.ndarray:
-        """A column for each vector, whose product with a rotated query estimates their cosine."""
+        """A column for each vector, whose product with a query estimates their cosine."""
         signs = np.unpackbits(self.bits, axis=1).astype(np.float32) * 2 - 1
         return signs.T / (self.factors * np.float32(signs.shape[1] ** 0.5))
 
@@ -40,7 +53,11 @@ def random_rotation(dimensions: int, seed: int) -> np.ndarray:
     return (q * np.sign(np.diag(r))).T
 
 
-def encode(rotated: np.ndarray) -> Codes:
+def encode(rotated: np.ndarray, seed: int) -> Codes:
     """The codes of rotated unit vectors."""
     factors = np.abs(rotated).sum(axis=1) / rotated.shape[1] ** 0.5
-    return Codes(np.packbits(rotated > 0, axis=1), factors.astype(np.float32))
+    steps = np.abs(rotated).max(axis=1) / _TOP_LEVEL
+    dither = np.random.default_rng(seed).random(rotated.shape[1])
+    high, low = np.hsplit((rotated / steps[:, None] + _TOP_LEVEL + dither).astype(np.uint8), 2)
+    bits = np.packbits(rotated > 0, axis=1)
+    return Codes(bits, factors.astype(np.float32), high << 4 | low, steps.astype(np.float32))

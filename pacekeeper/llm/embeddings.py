@@ -2,8 +2,9 @@
 
 Equal vectors are merged, and each distinct one is stored with its code and correction factor.
 Random hyperplanes deal the vectors into buckets, in as many tables as it takes for a pair at the
-threshold to meet with the wanted probability. In a bucket, the codes estimate all cosines, and only
-pairs whose upper confidence bound reaches the threshold are recomputed in double precision.
+threshold to meet with the wanted probability. Only the codes travel to the buckets, where they
+estimate all cosines. A pair whose upper confidence bound reaches the threshold has its full vectors
+fetched and is recomputed in double precision.
 
 A crowded bucket is cut into blocks whose pairings go to different tasks. Tasks report counts and a
 spanning forest, never their pairs.
@@ -11,13 +12,13 @@ spanning forest, never their pairs.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import lookup
@@ -38,24 +39,22 @@ _QUERIES_AT_ONCE = 256
 _COMPONENTS_AT_ONCE = 1 << 20
 _BUCKET = ["dimensions", "table", "bucket"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
+_CODED = """node long, dimensions int, buckets array<long>,
+    bits binary, factors float, levels binary, steps float"""
 
 
-@dataclass(frozen=True)
-class _Index:
+class _Index(NamedTuple):
     """The shape of the index. All of its random matrices follow from the seed."""
 
     min_cosine: float
     tables: int
     bits: int
     seed: int
-    _rotations: dict[int, np.ndarray] = field(default_factory=dict)
 
-    def rotated(self, vectors: np.ndarray) -> np.ndarray:
-        """The vectors' directions in the coordinates of the codes."""
-        dimensions = vectors.shape[1]
-        if dimensions not in self._rotations:
-            self._rotations[dimensions] = random_rotation(dimensions, self.seed)
-        return vectors @ self._rotations[dimensions] / np.linalg.norm(vectors, axis=1)[:, None]
+    def codes(self, vectors: np.ndarray) -> Codes:
+        """The codes of the vectors' directions."""
+        directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        return encode(directions @ random_rotation(vectors.shape[1], self.seed), self.seed)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's bucket in every table."""
@@ -91,12 +90,11 @@ def near_duplicate_vectors(
         .withColumns({"node": F.monotonically_increasing_id(), "digest": digest})
     )
     index = _size_index(vectors.count(), min_cosine, miss_rate, bucket_size, seed)
-    found = stored(
-        _tiles(_coded(vectors, index), block_size=2 * bucket_size)
-        .repartition(shuffle_width(embeddings.sparkSession), *_TILE)
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _search_tile(index, tile), "node long, other long, links long")
-    )
+    tiles = _tiles(vectors, index, block_size=2 * bucket_size)
+    suspects = stored(_by_tile(tiles).applyInArrow(lambda tile: _screen(index, tile), tiles.schema))
+    fetched = _by_tile(suspects.join(vectors.select("node", "copies", "embedding"), "node"))
+    columns = "node long, other long, links long"
+    found = stored(fetched.applyInArrow(lambda tile: _recompute(index, tile), columns))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     outcomes = stored(
@@ -127,35 +125,28 @@ def _size_index(count: int, cosine: float, miss_rate: float, bucket_size: int, s
     return _Index(cosine, tables, bits, seed)
 
 
-def _coded(vectors: DataFrame, index: _Index) -> DataFrame:
-    """The stored index: every vector with its ``code``, ``factor`` and ``buckets``."""
-    plain = vectors.select("node", "copies", "embedding")
-    columns = f"{plain.schema.toDDL()}, code binary, factor float, buckets array<long>"
-    return stored(plain.mapInArrow(partial(_add_codes, index), columns))
-
-
-def _add_codes(index: _Index, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _encode(index: _Index, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             rows = batch.filter(lengths == length)
-            vectors, steps = _vectors(rows), np.arange(len(rows) + 1)
-            bits, factors = encode(index.rotated(vectors))
-            buckets = pa.ListArray.from_arrays(steps * index.tables, index.buckets(vectors).ravel())
-            yield (
-                rows.append_column("code", binary_values(bits.ravel(), steps * bits.shape[1]))
-                .append_column("factor", pa.array(factors))
-                .append_column("buckets", buckets)
-            )
-
-
-def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
-    """Each vector in every table, and there once for each block that its own is paired with."""
-    dealt = coded.select(
-        "*",
-        F.size("embedding").alias("dimensions"),
-        F.posexplode("buckets").alias("table", "bucket"),
-    )
+            vectors, numbers = _vectors(rows), np.arange(len(rows) + 1)
+            buckets = index.buckets(vectors).ravel()
+            columns = {
+                "node": rows["node"],
+                "dimensions": np.full(len(rows), length, np.int32),
+                "buckets": pa.ListArray.from_arrays(numbers * index.tables, buckets),
+                **index.codes(vectors)._asdict(),
+            }
+            for name in ("bits", "levels"):
+                columns[name] = binary_values(columns[name], numbers * columns[name].shape[1])
+            yield pa.record_batch(columns)
+
+
+def _tiles(vectors: DataFrame, index: _Index, block_size: int) -> DataFrame:
+    """Each vector's codes in every table, once for each block that its own is paired with."""
+    coded = stored(vectors.select("node", "embedding").mapInArrow(partial(_encode, index), _CODED))
+    dealt = coded.select("*", F.posexplode("buckets").alias("table", "bucket"))
     sizes = dealt.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     crowded = stored(sizes.where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
@@ -169,13 +160,25 @@ def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _search_tile(index: _Index, tile: pa.Table) -> pa.Table:
+def _by_tile(rows: DataFrame) -> GroupedData:
+    return rows.repartition(shuffle_width(rows.sparkSession), *_TILE).groupBy(*_TILE)
+
+
+def _screen(index: _Index, tile: pa.Table) -> pa.Table:
+    """The rows of a tile that are in any pair which needs recomputing."""
+    is_suspect = np.zeros(len(tile), bool)
+    for pairs in _candidates(index, tile):
+        is_suspect[pairs] = True
+    return tile.filter(is_suspect)
+
+
+def _recompute(index: _Index, tile: pa.Table) -> pa.Table:
     """For the vectors that have links in a tile: their number, and the root of their group."""
     copies, nodes = tile["copies"].to_numpy(), tile["node"].to_numpy()
     vectors = _vectors(tile)
     norms = np.linalg.norm(vectors, axis=1)
     links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
-    for pairs in _candidates(index, tile, vectors):
+    for pairs in _candidates(index, tile):
         parts = 1 + pairs.shape[1] * vectors.shape[1] // _COMPONENTS_AT_ONCE
         for these, those in np.array_split(pairs, parts, axis=1):
             products = np.einsum("pd,pd->p", vectors[these], vectors[those])
@@ -187,17 +190,18 @@ def _search_tile(index: _Index, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "other": nodes[forest.roots], "links": links}).filter(links > 0)
 
 
-def _candidates(index: _Index, tile: pa.Table, vectors: np.ndarray) -> Iterator[np.ndarray]:
+def _candidates(index: _Index, tile: pa.Table) -> Iterator[np.ndarray]:
     """Pairs of rows that the codes can't rule out and that haven't met in an earlier table."""
     table, low, high = (tile[name][0].as_py() for name in ("table", "low_block", "high_block"))
     askers, holders = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    bits = flat_bytes(tile["code"])[0].reshape(len(tile), -1)
-    codes = Codes(bits[holders], tile["factor"].to_numpy()[holders])
-    estimators, least_estimates = codes.estimators(), index.min_cosine - codes.margins()
+    bits, levels = (flat_bytes(tile[name])[0].reshape(len(tile), -1) for name in ("bits", "levels"))
+    codes = Codes(bits, tile["factors"].to_numpy(), levels, tile["steps"].to_numpy())
+    held = codes.take(holders)
+    estimators, least_estimates = held.estimators(), index.min_cosine - held.margins()
     earlier_buckets = _matrix(tile["buckets"]).T[:table]
     for first in range(0, len(askers), _QUERIES_AT_ONCE):
         some, skip = askers[first : first + _QUERIES_AT_ONCE], first if low == high else 0
-        estimates = index.rotated(vectors[some]).astype(np.float32) @ estimators[:, skip:]
+        estimates = codes.take(some).queries() @ estimators[:, skip:]
         rows, columns = np.nonzero(estimates >= least_estimates[skip:])
         pairs = np.stack([some[rows], holders[skip + columns]])
         if low == high:

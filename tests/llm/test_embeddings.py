@@ -88,9 +88,8 @@ def test_estimates_are_unbiased_and_mostly_within_their_margins(cosine):
     pair[0, 0], pair[1, :2] = 1, [cosine, math.sqrt(1 - cosine**2)]
     errors, margins = [], []
     for seed in range(1500):
-        held, query = pair @ binary_codes.random_rotation(48, seed)
-        codes = binary_codes.encode(held[None])
-        errors.append((query @ codes.estimators()).item() - cosine)
-        margins.append(codes.margins().item())
+        codes = binary_codes.encode(pair @ binary_codes.random_rotation(48, seed), seed)
+        errors.append((codes.queries() @ codes.estimators())[1, 0] - cosine)
+        margins.append(codes.margins()[0])
     assert abs(np.mean(errors)) < 0.008
     assert np.mean(np.abs(errors) <= margins) >= (1 if cosine == 0.9 else 0.975)
