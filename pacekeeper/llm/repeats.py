@@ -117,6 +117,8 @@ def _repeated_spans(
         .select("doc_id", "text_key", utf8("row.text").alias("text"))
     )
     plan = _plan(texts, min_bytes, passes, shard_segments)
+    # What gets folded depends on a text's neighbours, which a retried task must find unchanged.
+    texts = texts.sortWithinPartitions("doc_id", "text_key")
     search = partial(_search_shard, plan)
     found = [
         stored(exchange(texts, partial(_segments_due, plan, turn), plan.shards, search, _SPANS))
@@ -158,15 +160,26 @@ def _segments_due(plan: _Plan, turn: int, batches: Batches) -> Tables:
     for batch in batches:
         for segments in cut_segments(batch, plan.min_bytes, plan.crowded, turn, plan.passes):
             staying, copies = fold_crowds(segments)
-            blanks = copies.drop_columns(["reach", "text"]).append_column("reach", _extents(copies))
-            blanks = blanks.append_column("text", pa.repeat(b"", len(copies)))
-            rows = pa.concat_tables([staying, blanks])
+            rows = pa.concat_tables([staying, _blanks(copies)])
             # One half of a key chooses the shard, and the other is enough to sort by in there.
             low, high = rows["key"].to_numpy().view(np.uint32).reshape(-1, 2).T
             rows = rows.set_column(0, "key", pa.array(low))
             yield rows.append_column("shard", pa.array(high % plan.shards))
 
 
+def _blanks(copies: pa.Table) -> pa.Table:
+    """A row without a text for each streak of overlapping copies, which come in their order."""
+    starts = copies["start"].to_numpy()
+    ends = starts + _extents(copies).to_numpy()
+    apart = np.ones(len(copies) + 1, bool)
+    apart[1:-1] = (starts[1:] > ends[:-1]) | (starts[1:] <= starts[:-1]) | (ends[1:] < ends[:-1])
+    for name in ("doc_id", "text_key"):
+        apart[run_offsets(copies[name].to_numpy())] = True
+    blanks = copies.drop_columns(["reach", "text"]).filter(apart[:-1])
+    blanks = blanks.append_column("reach", pa.array(ends[apart[1:]] - starts[apart[:-1]]))
+    return blanks.append_column("text", pa.repeat(b"", len(blanks)))
+
+
 def _search_shard(plan: _Plan, arrivals: Tables) -> Iterator[pa.RecordBatch]:
     """A shard's repeated spans. What it holds at a time is bounded by its distinct segments."""
     held, unfolded = [], 0
