@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from pacekeeper.llm.arrays import run_offsets
-from pacekeeper.llm.texts import Batches
+from pacekeeper.llm.texts import Batches, map_batches
 
 Tables = Iterable[pa.Table]
 
@@ -43,9 +43,9 @@ def exchange(
     it starts from, so a retried task sends it the same way again.
     """
     for hop in reversed(range(count_hops(shards))):
-        parcels = rows.mapInArrow(partial(_dispatch, send, FAN_OUT**hop, shards), _PARCELS)
+        parcels = map_batches(rows, partial(_dispatch, send, FAN_OUT**hop, shards), _PARCELS)
         rows, send = parcels.repartitionById(shards, "address"), _gathered
-    return rows.mapInArrow(lambda batches: receive(_unpacked(batches)), returns)
+    return map_batches(rows, lambda batches: receive(_unpacked(batches)), returns)
 
 
 def _dispatch(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pacekeeper.llm.arrays import binary_values, flat_bytes, offsets_of, ranges
-from pacekeeper.llm.texts import Batches, small_batches, utf8
+from pacekeeper.llm.texts import Batches, map_batches, small_batches, utf8
 from pacekeeper.llm.word_cache import TOKEN, WordCache, sure_borders
 
 SEQUENCE_TOKENS = 2048
@@ -38,7 +38,7 @@ def token_pieces(
     cut = partial(_cut_pieces, definition, _splits_into_words(definition), end_id, capacity)
     text = utf8(F.make_valid_utf8("text"))
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _splits_into_words(definition: str) -> bool:

@@ -38,7 +38,7 @@ MIN_BYTES = 50
 # Segments overlap, and together hold about four times the text. The shards are worked off in
 # passes, so many for each hop that segments make, and only one pass is on disk at a time.
 PASSES = 2
-SHARD_SEGMENTS = 400_000
+SHARD_SEGMENTS = 250_000
 
 # Crowded keys are looked for in a sample. A wrong guess costs balance, but changes no result.
 SAMPLED_DOCUMENTS = 0.05

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.llm.arrays import flat_bytes, portions
@@ -13,7 +13,7 @@ from pacekeeper.llm.arrays import flat_bytes, portions
 Batches = Iterable[pa.RecordBatch]
 
 # Spark sizes batches for transport. Working arrays are many times as large as their text.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 3 << 20
 
 # Two places in texts travel as one long in this base. In base 2 ** 32, places that advance together
 # would all get the same Java hash code, and a set of them would take quadratic time to build.
@@ -50,11 +50,28 @@ def per_text(
     @F.arrow_udf(returns)
     def derive(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from compute(small_batches(map(pa.RecordBatch.from_struct_array, parts)))
+        _release_memory()
 
     columns = {"text": text, **more}
     return derive(F.struct(*(column.alias(name) for name, column in columns.items())))
 
 
+def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], returns: str) -> DataFrame:
+    """``mapInArrow`` for work on texts, which needs much memory for a short while."""
+
+    def run(batches: Batches) -> Batches:
+        yield from compute(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, returns)
+
+
 def words(text: bytes) -> Iterator[bytes]:
     """The stretches between ASCII white space, with A to Z in lower case, never all at once."""
     return chain.from_iterable(part[0].lower().split() for part in _WHOLE_WORDS.finditer(text))
+
+
+def _release_memory() -> None:
+    """Workers are reused, and what one allocator keeps back would add to the other's next peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
