@@ -23,7 +23,7 @@ from pacekeeper.llm.storage import stored
 
 _PACKINGS = pa.schema(
     {
-        "pool": pa.int64(),
+        "pool": pa.int32(),
         "island": pa.int32(),
         "sizes": pa.list_(pa.int32()),
         "packing": pa.list_(pa.int32()),
@@ -66,25 +66,22 @@ def pack(
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    pooled = _with_pools(rows.where(F.col("size").isNotNull()), search.pool_size)
+    pools = max(math.ceil(rows.count() / search.pool_size), 1)
+    pooled = _with_pools(rows.where(F.col("size").isNotNull()), pools, search.pool_size)
     best = _best_packings(pooled.where(F.col("size") < capacity), capacity, search)
     unplaced = rows.where(F.col("size").isNull()).select(
         "row", *(F.lit(None).cast("long").alias(name) for name in ("sequence_id", "offset"))
     )
-    placed = (
-        pooled.groupBy("pool")
-        .cogroup(best.groupBy("pool"))
-        .applyInArrow(_place, unplaced.schema)
-    )
+    contents, plans = (t.repartitionById(pools, "pool").groupBy("pool") for t in (pooled, best))
+    placed = contents.cogroup(plans).applyInArrow(_place, unplaced.schema)
     return placed.union(unplaced).select("row.*", "sequence_id", "offset")
 
 
-def _with_pools(rows: DataFrame, pool_size: int) -> DataFrame:
+def _with_pools(rows: DataFrame, pools: int, pool_size: int) -> DataFrame:
     """Deal rows by their content, but crowds of equal rows by their stored serial numbers."""
-    pools = max(math.ceil(rows.count() / pool_size), 1)
     crowds = stored(rows.groupBy("lot").count().where(F.col("count") > pool_size / 8))
     draw = F.xxhash64("lot", F.when(F.col("count").isNotNull(), F.col("serial")))
-    pool = F.pmod(draw, F.lit(pools)).alias("pool")
+    pool = F.pmod(draw, F.lit(pools)).cast("int").alias("pool")
     return lookup(rows, crowds, "lot", "left").select(pool, "size", "lot", "row")
 
 

@@ -99,7 +99,7 @@ def test_evolution_beats_best_fit_decreasing_under_any_partitioning(spark):
 
 def test_each_islands_best_packing_reaches_the_next(spark):
     sizes = triplets(30, seed=1).tolist()
-    schema = "pool long, island int, sizes array<int>, packing array<int>"
+    schema = "pool int, island int, sizes array<int>, packing array<int>"
     start = spark.createDataFrame([(0, 2, sizes, None)], schema)
     evolved = packing._run_epoch(start, 1000, Search(islands=3), epoch=0)
     after = tuples(evolved.select("island", "packing"))
