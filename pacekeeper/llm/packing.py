@@ -77,6 +77,17 @@ def pack(
     return placed.union(unplaced).select("row.*", "sequence_id", "offset")
 
 
+def sequences(packed: DataFrame) -> DataFrame:
+    """A row for each sequence: its packed ``ids``, and its pieces' ``offsets`` and ``doc_ids``."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate(pieces.ids, F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    return (
+        packed.dropna(subset="sequence_id")
+        .groupBy("sequence_id")
+        .agg(ids.alias("ids"), pieces.offset.alias("offsets"), pieces.doc_id.alias("doc_ids"))
+    )
+
+
 def _with_pools(rows: DataFrame, pools: int, pool_size: int) -> DataFrame:
     """Deal rows by their content, but crowds of equal rows by their stored serial numbers."""
     crowds = stored(rows.groupBy("lot").count().where(F.col("count") > pool_size / 8))

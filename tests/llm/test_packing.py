@@ -78,6 +78,15 @@ def test_bytes_that_are_not_utf8_spoil_no_other_word(spark, tokenizer_file):
     assert tuples(token_pieces(broken, tokenizer_file, 0)) == list(expected)
 
 
+def test_a_sequence_holds_its_pieces_at_their_offsets(spark, tokenizer_file):
+    rows = [(key, prose(key, key)) for key in range(20)]
+    packed, found = pack(token_pieces(documents(spark, rows), tokenizer_file, 0, 32), 32), Counter()
+    for row in records(packing.sequences(packed)):
+        parts = np.split(np.frombuffer(row["ids"], "<u4"), row["offsets"][1:])
+        found.update(zip(row["doc_ids"], map(np.ndarray.tobytes, parts), strict=True))
+    assert found == Counter((row[0], row[4]) for row in plain_pieces(tokenizer_file, rows, 32))
+
+
 def test_a_crowd_of_equal_rows_is_spread_over_the_pools(spark):
     lengths = [(0, 7)] * 2000 + [(key, key % 100 + 1) for key in range(1, 3000)]
     table = with_clashing_columns(frame(spark, LENGTHS, lengths), ["pool", "row", "size", "offset"])
