@@ -9,11 +9,14 @@ repeated row stays once after the second stage, and the others treat each copy a
 an id is filtered, redacted and packed, but takes no part in deduplication.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekeeper.llm import jobs, packing, personal_data, pieces, quality, repeats, simhash
 from pacekeeper.llm.storage import stored
+from pacekeeper.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +70,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    packed = run(build_session("corpus pipeline"), options.input)
+    packing.sequences(packed).write.parquet(options.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     counted = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(counted, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
