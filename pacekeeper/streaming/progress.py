@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacekeeper.cluster.folders import Folder
-from pacekeeper.cluster.scratch import materialized
+from pacekeeper.cluster.scratch import Passes, materialized
 from pacekeeper.functions.dates import Period
 from pacekeeper.functions.numbers import add_known, percent_of_goal
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
@@ -32,6 +32,7 @@ class _CountingJob(StreamJob):
         super().__init__(folder, month=str(month))
         self._month = month
         self._counts = UpsertTable(folder / "counts", _COUNTS, ["campaign"])
+        self._gains = Passes(folder.spark)
         self._result = result
 
     @abstractmethod
@@ -56,7 +57,8 @@ class _CountingJob(StreamJob):
             F.sum(F.when(F.col("new_ever"), has_key)).alias("lifetime_sessions"),
             F.sum(F.when(F.col("new_in_month"), has_key)).alias("monthly_sessions"),
         )
-        return self._counts.merged_with(gains, dict.fromkeys(gains.columns[1:], add_known))
+        gains, adding = self._gains.save(gains), dict.fromkeys(gains.columns[1:], add_known)
+        return self._counts.merged_with(gains, adding, among=gains.select("campaign"))
 
     def _refresh(self, load: str) -> None:
         self._result.write(load, self._result_rows(self._counts.read_load(load)))
