@@ -3,6 +3,7 @@
 import importlib
 import json
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.functions.campaigns import TEN_HOUR_MONITOR
 from pacekeeper.plans.catalog import JOBS
+from pacekeeper.sources.database import Database
 from pacekeeper.sources.schemas import TABLES, ddl
 from pacekeeper.sources.warehouse import Warehouse
 
@@ -79,6 +81,20 @@ def write_tables(folder: Path, **rows: Iterable[Row]) -> str:
     return str(folder)
 
 
+def stored_in_database(files: Warehouse, *names: str) -> tuple[Database, dict[str, str]]:
+    """A new database with these tables, in which the campaign's column is called NAME."""
+    database, queries = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"), {}
+    for name in names:
+        rows = files.table(name).withColumnRenamed("campaign", "name")
+        rows = rows.toDF(*map(str.upper, rows.columns))
+        named = rows.dropna(subset="name").write
+        named.option("createTableColumnTypes", "NAME VARCHAR(100)").jdbc(database.url, name)
+        # Spark can't write a null to Derby's VARCHAR, but it can leave the column out.
+        rows.where("name is null").drop("name").write.jdbc(database.url, name, "append")
+        queries[name] = f"SELECT stored.*, name AS campaign FROM {name} stored"
+    return database, queries
+
+
 def sql(folder: str, query: str, **results: pa.Table) -> pa.Table:
     """Run a DuckDB query over the input tables in a folder and any further tables."""
     with duckdb.connect() as connection:

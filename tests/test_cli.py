@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from pacekeeper.cli import main
-from tests.support import frame, tuples
+from tests.support import forecast, frame, hit, stored_in_database, tuples, warehouse
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -37,6 +37,20 @@ def test_any_job_runs_on_a_mix_of_files_and_database(spark, awkward, folder, tmp
     assert tuples(spark.read.parquet(folder.path)) == [(7, 0, "N/A", "invalid", False, None)]
 
 
+def test_report_lets_a_warehouse_count_the_sessions(spark, awkward, folder, tmp_path):
+    rows = warehouse(spark, campaign_hits=[hit("W", 1, 20240201)], monitor_output=[forecast("W")])
+    inputs = "monitor_output", "campaign_hits", "campaign_labels"
+    database, queries = stored_in_database(rows, *inputs)
+    settings = tmp_path / "warehouse.json"
+    settings.write_text(json.dumps({"url": database.url, "queries": queries}))
+
+    options = ["--warehouse", str(settings), "--run-time", "2024-02-15"]
+    assert main(["report", "--input", awkward, "--output", folder.path, *options]) == 0
+    run = f"{folder.path}/Campaign_Monitoring_20240215_000000"
+    totals = spark.read.parquet(f"{run}/Campaign Totals")
+    assert tuples(totals.select("campaign", "CurrentMonthlyTotal")) == [("W", 1)]
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "top_shortfalls                  The campaigns furthest" in capsys.readouterr().out

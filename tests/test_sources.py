@@ -19,7 +19,16 @@ from pacekeeper.sources.database import Database, Split
 from pacekeeper.sources.report_queries import ReportQueries
 from pacekeeper.sources.schemas import SchemaMismatch
 from pacekeeper.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, forecast, frame, hit, sorted_tuples, tuples, warehouse
+from tests.support import (
+    assert_same_rows,
+    forecast,
+    frame,
+    hit,
+    sorted_tuples,
+    stored_in_database,
+    tuples,
+    warehouse,
+)
 
 SCHEMA = "name string, amount bigint"
 
@@ -84,20 +93,6 @@ def test_the_guide_is_the_same_with_the_warehouse_tables_in_a_database(spark, aw
     assert_same_rows(quick_guide(spark, remote), quick_guide(spark, files))
 
 
-def stored_in_database(files, *names):
-    """A new database with these tables, in which the campaign's column is called NAME."""
-    database, queries = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"), {}
-    for name in names:
-        rows = files.table(name).withColumnRenamed("campaign", "name")
-        rows = rows.toDF(*map(str.upper, rows.columns))
-        named = rows.dropna(subset="name").write
-        named.option("createTableColumnTypes", "NAME VARCHAR(100)").jdbc(database.url, name)
-        # Spark can't write a null to Derby's VARCHAR, but it can leave the column out.
-        rows.where("name is null").drop("name").write.jdbc(database.url, name, "append")
-        queries[name] = f"SELECT stored.*, name AS campaign FROM {name} stored"
-    return database, queries
-
-
 def test_the_database_selects_the_month_and_spark_compares_the_text(spark, capsys):
     hits = [hit("A", 1, 20240131), hit("A", 2, 20240201), hit("A ", 3, 20240229)]
     files = warehouse(spark, campaign_hits=hits)
