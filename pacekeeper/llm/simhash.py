@@ -4,6 +4,9 @@ Equal fingerprints are merged first. A small tree, fitted on a sample, gives eac
 fingerprint a home shard and sends it as a visitor to the later shards whose boundary it overlaps.
 Each shard builds a tree of its own residents and streams the visitors through it. The sample only
 balances the shards: whatever it holds, no pair is missed.
+
+The work in one tree grows faster than its size. Millions of fingerprints are therefore first dealt
+into overlapping regions, one of which holds each close pair, and each region gets its own shards.
 """
 
 import math
@@ -32,6 +35,9 @@ SHARD_SIZE = 1 << 18
 SAMPLE_PER_SHARD = 64
 LEAF_SIZE = 128
 
+# With fewer regions of two shards, their overlap would cost more than the smaller trees save.
+MIN_REGIONS = 8
+
 _HASHES_AT_ONCE = 1 << 15
 _QUERIES_AT_ONCE = 32
 
@@ -117,16 +123,41 @@ def _shingles(text: bytes, size: int) -> Iterator[bytes]:
 
 def _spanning_links(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """Links that connect just what all pairs of fingerprints within ``radius`` would connect."""
-    count, points = nodes.count(), nodes.select("node")
-    if not count:
-        return points.withColumn("other", F.col("node"))
+    regions = nodes.count() // (2 * shard_size)
+    if regions < MIN_REGIONS:
+        return _links_in_one_tree(nodes, radius, shard_size)
+    # A close pair agrees on all bits of at least one of so many blocks.
+    blocks = radius + 1
+    width = 64 // max(blocks, 2)
+    values = (F.pmod(F.shiftright("node", block * width), 1 << width) for block in range(blocks))
+    numbers = F.array(*(value % regions * blocks + block for block, value in enumerate(values)))
+    dealt = nodes.select("node", F.explode(numbers).alias("region"))
+    crowded = stored(dealt.groupBy("region").count().where(F.col("count") > 4 * shard_size))
+    even, rest = (
+        lookup(dealt, crowded, "region", how, key_counts=crowded)
+        for how in ("left_anti", "left_semi")
+    )
+    crowds = _links_in_one_tree(stored(rest.select("node").distinct()), radius, shard_size)
+    return _links_in_regions(even, regions * blocks, _top_tree(nodes, 1), radius).union(crowds)
+
+
+def _links_in_one_tree(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    if not (count := nodes.count()):
+        return nodes.select("node", F.col("node").alias("other"))
     shards = max(count / shard_size, nodes.sparkSession.sparkContext.defaultParallelism)
-    depth = min(math.ceil(math.log2(shards)), count.bit_length() - 1)
-    sample = points.orderBy(F.xxhash64("node")).limit(SAMPLE_PER_SHARD << depth).toArrow()
-    tree, _ = fit_tree(_points(sample), depth)
+    tree = _top_tree(nodes, depth=min(math.ceil(math.log2(shards)), count.bit_length() - 1))
+    return _links_in_regions(nodes.select("node", F.lit(0).alias("region")), 1, tree, radius)
+
+
+def _top_tree(nodes: DataFrame, depth: int) -> VantageTree:
+    sample = nodes.select("node").orderBy(F.xxhash64("node")).limit(SAMPLE_PER_SHARD << depth)
+    return fit_tree(_points(sample.toArrow()), depth)[0]
+
+
+def _links_in_regions(points: DataFrame, regions: int, tree: VantageTree, radius: int) -> DataFrame:
     return (
         points.mapInArrow(partial(_route, tree, radius), "shard int, visitor boolean, node long")
-        .repartitionById(1 << depth, "shard")
+        .repartitionById(regions << tree.depth, "shard")
         .sortWithinPartitions("visitor")
         .mapInArrow(partial(_search_shard, radius), "node long, other long")
     )
@@ -144,8 +175,9 @@ def _route(tree: VantageTree, radius: int, batches: Batches) -> Iterator[pa.Reco
     for batch in batches:
         points = _points(batch)
         homes = tree.home_leaves(points)
-        asking, shards = tree.leaves_near(points, radius, homes)
-        columns = [shards.astype(np.int32), shards != homes[asking], points[asking].view(np.int64)]
+        asking, leaves = tree.leaves_near(points, radius, homes)
+        shards = batch["region"].to_numpy()[asking] << tree.depth | leaves
+        columns = [shards.astype(np.int32), leaves != homes[asking], points[asking].view(np.int64)]
         yield pa.record_batch(columns, ["shard", "visitor", "node"])
 
 

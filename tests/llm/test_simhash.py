@@ -47,8 +47,8 @@ def test_the_sample_is_grouped_as_all_pairs_would_group_it(spark, sample, sample
     assert sorted_tuples(jobs.simhash_groups(spark, sample)) == expected
 
 
-@pytest.mark.parametrize("radius, shard_size", [(3, 100), (5, 10_000)])
-def test_chains_and_crowds_are_whole_across_shards(spark, radius, shard_size):
+@pytest.mark.parametrize("radius, shard_size", [(3, 100), (3, 250), (5, 10_000)])
+def test_chains_and_crowds_are_whole_across_regions_and_shards(spark, radius, shard_size):
     draw = random.Random(radius)
     prints = [draw.getrandbits(64) for _ in range(800)]
     prints += [flipped(bits, draw.randint(radius - 1, radius + 1), draw) for bits in prints]
