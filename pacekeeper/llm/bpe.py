@@ -32,29 +32,26 @@ MAX_QUERY_WORD = 256
 _ROWS_PER_QUERY = 250_000
 _DUCKDB_SETTINGS = {"threads": 1, "memory_limit": "256MB", "temp_directory": ""}
 
-# A token covers its word's bytes from place up to stop. A pair's rank, place and stop are packed
-# into one number, whose minimum is the leftmost pair of least rank.
+# A token covers its word's bytes from place up to stop, and knows the token after it. A pair's
+# rank, place and middle are packed into one number, whose minimum is the leftmost pair of least
+# rank. The row of the pair's second token becomes that of the merged one.
 CONTRACT_WORDS = """
-WITH RECURSIVE tokens(word, place, stop, token, is_final) AS (
-    SELECT word, place, place + 1, token, false FROM letters
+WITH RECURSIVE tokens(word, place, stop, token, next_token, is_final) AS (
+    SELECT word, place, place + 1, token, next_token, false FROM letters
     UNION ALL (
         WITH least AS (
-            SELECT this.word,
-                   min((merged::BIGINT << 32) + (this.place << 16) + next.stop) AS pair
-            FROM tokens AS this
-            JOIN tokens AS next ON next.word = this.word AND next.place = this.stop
-            JOIN merges ON first = this.token AND second = next.token
-            WHERE NOT this.is_final AND NOT next.is_final
-            GROUP BY this.word
+            SELECT word, min((merged::BIGINT << 32) + (place << 16) + stop) AS pair
+            FROM tokens JOIN merges ON first = token AND second = next_token
+            WHERE NOT is_final GROUP BY word
         ), chosen AS (
             SELECT word, (pair >> 32)::INT AS merged,
-                   ((pair >> 16) & 65535)::INT AS pair_place, (pair & 65535)::INT AS pair_stop
+                   ((pair >> 16) & 65535)::INT AS pair_place, (pair & 65535)::INT AS middle
             FROM least
         )
-        SELECT word, place, if(place = pair_place, pair_stop, stop),
-               if(place = pair_place, merged, token), merged IS NULL
+        SELECT word, if(place = middle, pair_place, place), stop, if(place = middle, merged, token),
+               if(stop = pair_place, merged, next_token), merged IS NULL
         FROM tokens LEFT JOIN chosen USING (word)
-        WHERE NOT is_final AND (merged IS NULL OR place <= pair_place OR place >= pair_stop)
+        WHERE NOT is_final AND place IS DISTINCT FROM pair_place
     )
 )
 SELECT word, token FROM tokens WHERE is_final ORDER BY word, place
@@ -156,7 +153,9 @@ class Codec:
             some = short[first:last]
             word, place = _numbered(sizes[some])
             letters = self._byte_ids[data[offsets[some][word] + place]]
-            merged = self._query(CONTRACT_WORDS, "letters", word=word, place=place, token=letters)
+            following = np.roll(np.where(place > 0, letters, -1), -1)
+            rows = {"word": word, "place": place, "token": letters, "next_token": following}
+            merged = self._query(CONTRACT_WORDS, "letters", **rows)
             owners.append(some[merged["word"].to_numpy()])
             ids.append(merged["token"].to_numpy())
         for long in np.flatnonzero((entries < 0) & (sizes > MAX_QUERY_WORD)):
