@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from pacekeeper.llm import bpe, quality
 from pacekeeper.llm.embeddings import near_duplicate_vectors
 from pacekeeper.llm.identifiers import BASE_KINDS
+from pacekeeper.llm.mixing import cycled_weights, plan_mix
+from pacekeeper.llm.ordering import list_digests
 from pacekeeper.llm.packing import pack
 from pacekeeper.llm.passages import remove_passages
 from pacekeeper.llm.personal_data import personal_spans
 from pacekeeper.llm.pieces import token_pieces
+from pacekeeper.llm.prefix_trie import PrefixTrie
 from pacekeeper.llm.repeats import find_repeats
+from pacekeeper.llm.resampling import resample
 from pacekeeper.llm.simhash import near_duplicates
 from pacekeeper.llm.word_cache import TOKEN
 
@@ -20,6 +24,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 FOLDS = 5
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SCALE = 1.5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +117,26 @@ def exact_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node of a trie with its counts, and a digest of the conversations that end there."""
+    node = ["conv_id", "depth"]
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256))
+    return (
+        trie.nodes.join(list_digests(trie.ends, node, "member_id"), node, "left")
+        .withColumn("ends_sha256", digest)
+        .drop("turn_key", "sha256")
+    )
+
+
+def importance_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document looks like the benchmark, and its rank if it is drawn for that."""
+    documents, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return resample(documents, target).drop("row_key")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words a mix of unevenly weighted sources takes."""
+    documents = read_table(spark, folder, "documents")
+    return plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS), MIX_SCALE).drop("row_key")

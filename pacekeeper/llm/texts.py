@@ -27,6 +27,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def word_count(text: Column | str) -> Column:
+    """The number of stretches between ASCII white space. A null text has none."""
+    return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+"))).cast("long")
+
+
 def place_pair(first: str, second: str) -> Column:
     """Two places as one long, which ``divmod`` by ``PLACE_BASE`` takes apart."""
     return F.col(first) * PLACE_BASE + F.col(second)

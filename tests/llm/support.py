@@ -55,6 +55,13 @@ def with_clashing_columns(rows: DataFrame, names: Sequence[str] = CLASHING) -> D
     return rows.withColumns({name: F.lit(name) for name in names})
 
 
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session in which no table counts as small, so that joins take their paths for large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def prose(words: int, seed: int) -> str:
     """Random words that no other seed gives in the same order."""
     draw = random.Random(seed)
