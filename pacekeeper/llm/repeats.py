@@ -1,8 +1,8 @@
 """Remove every stretch of bytes that an earlier document already holds, by a sharded suffix array.
 
 Suffixes that begin with the same ``min_bytes`` bytes have the same minimizer, so shards of
-minimizers can be sorted apart and no match is lost between them. They travel as segments in
-compressed parcels. In a sorted array, equal beginnings are neighbours, and all but those of the
+minimizers can be sorted apart and no match is lost between them. They travel as segments, in one
+shuffle for each pass. In a sorted array, equal beginnings are neighbours, and all but those of the
 smallest id are repeats. Crowds of identical segments are folded before the shuffle and again as
 they arrive, so a passage with any number of copies takes up little room in its shard.
 """
@@ -22,13 +22,14 @@ from pacekeeper.cluster.resources import shuffle_width
 from pacekeeper.llm.arrays import (
     binary_values,
     flat_bytes,
+    mixed,
     offsets_of,
     portions,
     ranges,
     run_offsets,
 )
-from pacekeeper.llm.parcels import Tables, count_hops, exchange
 from pacekeeper.llm.segments import ANCHOR_BYTES, cut_segments, fold_crowds, segments_per_byte
+from pacekeeper.llm.shards import Tables, map_shards
 from pacekeeper.llm.storage import stored
 from pacekeeper.llm.suffix_sort import MAX_DEPTH, sort_suffixes
 from pacekeeper.llm.texts import PLACE_BASE, Batches, per_text, place_pair, utf8
@@ -36,8 +37,8 @@ from pacekeeper.llm.texts import PLACE_BASE, Batches, per_text, place_pair, utf8
 MIN_BYTES = 50
 
 # Segments overlap, and together hold about four times the text. The shards are worked off in
-# passes, so many for each hop that segments make, and only one pass is on disk at a time.
-PASSES = 2
+# passes, and only one pass is on disk at a time.
+PASSES = 3
 SHARD_SEGMENTS = 250_000
 
 # Crowded keys are looked for in a sample. A wrong guess costs balance, but changes no result.
@@ -45,6 +46,12 @@ SAMPLED_DOCUMENTS = 0.05
 SAMPLED_PER_SHARD = 64
 
 _SUFFIXES_AT_ONCE = 100_000
+_SEGMENT = np.dtype(
+    {
+        "names": ["key", "doc_id", "text_key", "start", "reach", "text"],
+        "formats": ["u4", "i8", "i4", "i4", "i4", "u2"],
+    }
+)
 _SPANS = "doc_id long, text_key int, start int, end int"
 _OUTCOME = "struct<kept: binary, removed: array<struct<start: int, end: int>>>"
 
@@ -120,18 +127,15 @@ def _repeated_spans(
     # What gets folded depends on a text's neighbours, which a retried task must find unchanged.
     texts = texts.sortWithinPartitions("doc_id", "text_key")
     search = partial(_search_shard, plan)
-    found = [
-        stored(exchange(texts, partial(_segments_due, plan, turn), plan.shards, search, _SPANS))
-        for turn in range(plan.passes)
-    ]
-    return reduce(DataFrame.union, found)
+    senders = (partial(_segments_due, plan, turn) for turn in range(plan.passes))
+    found = (map_shards(texts, send, _SEGMENT, plan.shards, search, _SPANS) for send in senders)
+    return reduce(DataFrame.union, map(stored, found))
 
 
 def _plan(texts: DataFrame, min_bytes: int, passes: int, shard_segments: int) -> _Plan:
     """Size the shards, and find the keys that would fill half of one: two per shard at most."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     segments = size * segments_per_byte(min_bytes)
-    passes *= count_hops(math.ceil(segments / passes / shard_segments))
     shards = max(math.ceil(segments / passes / shard_segments), shuffle_width(texts.sparkSession))
     chance = SAMPLED_PER_SHARD * shards * passes / (segments * SAMPLED_DOCUMENTS)
     crowded = (
@@ -156,7 +160,10 @@ def _sample_keys(min_bytes: int, chance: float, batches: Batches) -> Iterator[pa
 
 
 def _segments_due(plan: _Plan, turn: int, batches: Batches) -> Tables:
-    """One pass's segments with their shards. Folded copies go along as spans without a text."""
+    """One pass's segments with their shards.
+
+    Folded copies are finished spans without a text. They need meet nothing, and go by document.
+    """
     for batch in batches:
         for segments in cut_segments(batch, plan.min_bytes, plan.crowded, turn, plan.passes):
             staying, copies = fold_crowds(segments)
@@ -176,6 +183,7 @@ def _blanks(copies: pa.Table) -> pa.Table:
     for name in ("doc_id", "text_key"):
         apart[run_offsets(copies[name].to_numpy())] = True
     blanks = copies.drop_columns(["reach", "text"]).filter(apart[:-1])
+    blanks = blanks.set_column(0, "key", [mixed(blanks["doc_id"].to_numpy().view(np.uint64))])
     blanks = blanks.append_column("reach", pa.array(ends[apart[1:]] - starts[apart[:-1]]))
     return blanks.append_column("text", pa.repeat(b"", len(blanks)))
 
@@ -184,7 +192,7 @@ def _search_shard(plan: _Plan, arrivals: Tables) -> Iterator[pa.RecordBatch]:
     """A shard's repeated spans. What it holds at a time is bounded by its distinct segments."""
     held, unfolded = [], 0
     for segments in arrivals:
-        held.append(segments.drop_columns("shard"))
+        held.append(segments)
         unfolded += len(segments)
         if unfolded > 1.5 * plan.shard_segments:
             yield from _fold(held)

@@ -5,12 +5,13 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pacekeeper.llm import jobs, parcels, repeats
+from pacekeeper.llm import jobs, repeats, shards
 from pacekeeper.llm.suffix_sort import BASES, sort_suffixes
 from tests.llm.support import ODD_TEXTS, documents, prose, records, with_clashing_columns
-from tests.support import sorted_tuples, tuples
+from tests.support import metered, sorted_tuples, tuples
 
 
 def plain_repeats(rows, size=50):
@@ -62,10 +63,24 @@ def test_cuttings_and_periodic_runs(spark, min_bytes, passes):
     assert_exact(spark, patchwork(300, min_bytes), min_bytes, passes=passes)
 
 
-def test_segments_are_relayed_when_there_are_many_shards(spark, monkeypatch):
-    monkeypatch.setattr(parcels, "FAN_OUT", 3)
-    assert [parcels.count_hops(shards) for shards in (1, 3, 4, 9, 10)] == [1, 1, 2, 2, 3]
-    assert_exact(spark, patchwork(300, seed=7), passes=1, shard_segments=300)
+def test_many_shards_share_their_tasks_and_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_WIDENING", 1)
+    with metered(spark) as work:
+        assert_exact(spark, patchwork(300, seed=7), passes=1, shard_segments=30)
+    assert "".join(work.plans).lower().count("arguments: shufflepartitionidpassthrough") == 1
+
+
+def test_a_line_in_every_document_loads_all_shards_alike():
+    line = "this very line of over fifty bytes stands in every one of the documents here"
+    texts = [f"{prose(12, key)}\n{line}\n{prose(12, -key - 1)}".encode() for key in range(20_000)]
+    ids = np.arange(len(texts))
+    table = pa.table({"doc_id": ids, "text_key": ids.astype(np.int32), "text": texts})
+    drawn = pa.Table.from_batches(repeats._sample_keys(50, 1, table.to_batches(1000)))
+    keys, counts = np.unique(drawn["key"].to_numpy().view(np.uint64), return_counts=True)
+    plan = repeats._Plan(50, 1, 211, 0, crowded=keys[counts > len(drawn) / 211 / 2])
+    sent = pa.concat_tables(repeats._segments_due(plan, 0, table.to_batches(1000)))
+    loads = np.bincount(sent["shard"])
+    assert loads.max() < 2 * np.median(loads)
 
 
 def test_a_phrase_in_every_document_is_spread_and_still_exact(spark, monkeypatch):
