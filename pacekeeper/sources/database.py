@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,27 +12,60 @@ from pacekeeper.sources.schemas import Columns, conform
 
 READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
+# By the kind of database that a JDBC address names: SQL whose value differs for texts that the
+# database may take as equal. Derby by default overlooks nothing but trailing spaces.
+SPELLINGS = {
+    "db2": "HEX({})",
+    "derby": "LENGTH({})",
+    "mariadb": "SHA2({}, 256)",
+    "mysql": "SHA2({}, 256)",
+    "oracle": "STANDARD_HASH({}, 'SHA256')",
+    "postgresql": "CONVERT_TO({}, 'UTF8')",
+    "sqlserver": "HASHBYTES('SHA2_256', {})",
+}
+
+
+class InexactText(ValueError):
+    """A database can't be relied on to keep texts apart that differ in case, accents or spaces."""
+
 
 @dataclass(frozen=True)
 class Split:
-    """Divide a read among ``parts`` connections by ranges of a numeric or date column."""
+    """Divide a read among ``parts`` connections by equal ranges of a numeric or date column.
+
+    The ranges run from its ``lowest`` to its ``highest`` value. Giving both saves the query for
+    them, and keeps stray values from stretching the ranges. Rows beyond them and nulls are still
+    read, by the outermost parts.
+    """
 
     column: str
     parts: int
+    lowest: int | date | str | None = None
+    highest: int | date | str | None = None
+
+    def __post_init__(self) -> None:
+        if self.parts < 1:
+            raise ValueError(f"a read can't be split into {self.parts} parts")
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC address with its options, such as ``user`` and ``password``.
 
-    ``spelling`` is SQL that differs for texts which the database's own comparison takes as equal.
-    The length does for one that only ignores trailing spaces. One that ignores case as well needs
-    the bytes, such as ``CAST({} AS VARBINARY(8000))``.
+    ``spelling`` takes the place of the database's entry in ``SPELLINGS``. It is needed only where
+    the database groups by text, and there an unknown kind of database is refused without it.
     """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    spelling: str = "LENGTH({})"
+    spelling: str | None = None
+
+    def spelling_of(self, column: str) -> str:
+        """SQL to group by beside a text column, so that only identical texts form a group."""
+        kind = self.url.removeprefix("jdbc:").partition(":")[0].lower()
+        if not (spelling := self.spelling or SPELLINGS.get(kind)):
+            raise InexactText(f"how {kind} compares text is unknown; give the database a spelling")
+        return spelling.replace("{}", column)
 
     def read(
         self, spark: SparkSession, query: str, columns: Columns, split: Split | None = None
@@ -41,9 +76,11 @@ class Database:
         result needs a ``split``, or one task fetches all of it. Spark hands later filters on
         numbers and dates over to the database, but compares text itself.
         """
-        relation = f"({query}) query_result"
-        ranges = self._ranges(spark, relation, split) if split else {}
-        rows = self._load(spark, relation, ranges)
+        ranges = {}
+        if split and (ends := self._ends(spark, query, split)):
+            names = "partitionColumn", "numPartitions", "lowerBound", "upperBound"
+            ranges = dict(zip(names, map(str, (split.column, split.parts, *ends)), strict=True))
+        rows = self._load(spark, query, ranges)
         rows = conform(rows.toDF(*(name.lower() for name in rows.columns)), columns, query)
         # Databases often ignore case and trailing spaces, and Spark doesn't repeat a filter that
         # it has handed over. It can't hand over one on an expression.
@@ -54,18 +91,31 @@ class Database:
         """Raise ``SchemaMismatch`` unless a query has the declared columns. No row is fetched."""
         self.read(spark, query, columns)
 
-    def _ranges(self, spark: SparkSession, relation: str, split: Split) -> dict[str, str]:
-        extremes = f"MIN({split.column}) AS lowest, MAX({split.column}) AS highest"
-        lowest, highest = self._load(spark, f"(SELECT {extremes} FROM {relation}) ends", {}).first()
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": split.column,
-            "lowerBound": str(lowest),
-            "upperBound": str(highest),
-            "numPartitions": str(split.parts),
-        }
-
-    def _load(self, spark: SparkSession, relation: str, ranges: Mapping[str, str]) -> DataFrame:
-        options = {**READ_OPTIONS, **self.options, **ranges}
-        return spark.read.format("jdbc").options(url=self.url, dbtable=relation, **options).load()
+    def parts(self, spark: SparkSession, query: str, split: Split | None) -> list[str]:
+        """Queries that share out the rows of ``query`` by an integer column, each row to one.
+
+        Unlike a split read, this lets the database aggregate each part before it is fetched.
+        """
+        if not (split and split.parts > 1 and (ends := self._ends(spark, query, split))):
+            return [query]
+        (lowest, highest), column = map(int, ends), split.column
+        steps = range(1, split.parts)
+        cuts = sorted({lowest + (highest + 1 - lowest) * step // split.parts for step in steps})
+        conditions = [
+            f"{column} < {cuts[0]} OR {column} IS NULL",
+            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
+            f"{column} >= {cuts[-1]}",
+        ]
+        return [f"SELECT * FROM ({query}) whole WHERE {condition}" for condition in conditions]
+
+    def _ends(self, spark: SparkSession, query: str, split: Split) -> tuple | None:
+        ends = split.lowest, split.highest
+        if None in ends:
+            extremes = f"MIN({split.column}) AS lowest, MAX({split.column}) AS highest"
+            found = self._load(spark, f"SELECT {extremes} FROM ({query}) whole", {}).first()
+            ends = tuple(real if given is None else given for given, real in zip(ends, found))
+        return None if None in ends else ends
+
+    def _load(self, spark: SparkSession, query: str, ranges: Mapping[str, str]) -> DataFrame:
+        options = {**READ_OPTIONS, **self.options, **ranges, "dbtable": f"({query}) query_result"}
+        return spark.read.format("jdbc").options(url=self.url, **options).load()
