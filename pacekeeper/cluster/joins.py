@@ -29,10 +29,12 @@ LOOKUP_ROWS_PER_KEY = 32
 def spread(rows: DataFrame) -> DataFrame:
     """Use every task for rows that are about to multiply.
 
-    Spark sizes tasks by their input and would leave all of the output to a few of them. It would
-    also skip a shuffle by the plain columns of rows that have just been made distinct.
+    Spark sizes tasks by their input and would leave all of the output to a few of them. Equal rows
+    that come from different partitions stay apart.
     """
-    return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*rows.columns))
+    width = shuffle_width(rows.sparkSession)
+    lot = (F.xxhash64(*rows.columns) % width).cast("int") + F.spark_partition_id()
+    return rows.withColumn("_lot", lot).repartitionById(width, "_lot").drop("_lot")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -76,34 +78,47 @@ def lookup(
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
-def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """An inner join with many rows per key on both sides, whose output dwarfs its inputs.
+def fan_out(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join with many rows per key on both sides, whose output dwarfs its inputs.
 
     If ``right`` passes the size check it is broadcast to an evenly spread ``left``. Otherwise a
     heavy key's pairs are cut into a grid: left rows are dealt to its lines and right rows to its
-    columns, in the proportion that needs the fewest copies.
+    columns, in the proportion that needs the fewest copies. ``key_counts`` spare ``left`` a second
+    pass, as in ``lookup``.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a fan-out pairs rows and cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right):
-        return spread(left).join(F.broadcast(right), keys)
-    on_left, on_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+        return spread(left).join(F.broadcast(right), keys, how)
+    right = right.dropna(subset=keys)
+    counts = left.withColumn("count", F.lit(1)) if key_counts is None else key_counts
+    on_left, on_right = F.sum("_count").cast("double"), F.count_if(F.col("_count").isNull())
+    if how == "left":
+        on_right = F.greatest(on_right, F.lit(1))
     sizes = (
-        left.select(*keys, F.lit(True).alias("_is_left"))
-        .union(right.select(*keys, F.lit(False)))
+        counts.select(*keys, F.col("count").alias("_count"))
+        .union(right.select(*keys, F.lit(None)))
         .groupBy(*keys)
-        .agg(
-            (on_left.cast("double") * on_right).alias("_work"),
-            F.try_divide(on_left, on_right).alias("_aspect"),
-        )
+        .agg((on_left * on_right).alias("_work"), F.try_divide(on_left, on_right).alias("_aspect"))
     )
     cells = _slices_due(sizes)
     lines = F.least(F.ceil(F.sqrt(cells * F.col("_aspect"))), cells)
     grid = {"_line": lines, "_column": F.ceil(cells / lines)}
     heavy = _heavy_keys(sizes, keys, grid)
-    left = _copied(_dealt(_with_slice_counts(left, heavy, keys), "_line"), "_column")
-    right = _copied(_dealt(_with_slice_counts(right, heavy, keys), "_column"), "_line")
+    left, right = (_with_slice_counts(side, heavy, keys) for side in (left, right))
+    # Only a key with right rows has several columns, so finding none in one of those means nothing.
+    left = _copied(_dealt(left.withColumn("_sees_all", F.col("_column") == 1), "_line"), "_column")
+    right = _copied(_dealt(right, "_column"), "_line").withColumn("_is_match", F.lit(True))
     cell, width = [*keys, *grid], shuffle_width(left.sparkSession)
-    return left.repartition(width, *cell).join(right.repartition(width, *cell), cell).drop(*grid)
+    pairs = left.repartition(width, *cell).join(right.repartition(width, *cell), cell, how)
+    return pairs.where("_is_match or _sees_all").drop(*grid, "_is_match", "_sees_all")
 
 
 def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:

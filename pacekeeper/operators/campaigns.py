@@ -1,6 +1,6 @@
 """Facts about campaigns that many jobs need: names, goals, categories and manufacturers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.functions.campaigns import MANUFACTURER_LABEL
@@ -27,10 +27,10 @@ def one_per_campaign(entries: DataFrame, table: str) -> DataFrame:
 
     Silently picking one entry would hide the mistake, and keeping both would double report rows.
     """
-    is_alone = F.count("*").over(Window.partitionBy("campaign")) == 1
+    values = (F.first(name).alias(name) for name in entries.drop("campaign").columns)
+    grouped = entries.groupBy("campaign").agg(F.count("*").alias("entries"), *values)
     complaint = F.format_string(f"{table} lists the campaign '%s' more than once", "campaign")
-    checked = F.assert_true("is_alone", complaint).isNull()
-    return entries.withColumn("is_alone", is_alone).where(checked).drop("is_alone")
+    return grouped.where(F.assert_true(F.col("entries") == 1, complaint).isNull()).drop("entries")
 
 
 def campaign_contracts(monitor_output: DataFrame) -> DataFrame:

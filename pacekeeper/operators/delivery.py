@@ -7,7 +7,7 @@ campaign over all tasks, and only then adds up per campaign.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.joins import lookup
+from pacekeeper.cluster.joins import fan_out, lookup
 from pacekeeper.functions.dates import Period, calendar_day, is_calendar_day, month_key
 from pacekeeper.functions.numbers import report_percent
 from pacekeeper.operators.campaigns import campaign_names
@@ -94,15 +94,27 @@ def session_counts(hits: DataFrame, month: Period, *by: str) -> DataFrame:
     )
 
 
-def contract_terms(forecasts: DataFrame) -> DataFrame:
+def contract_terms(
+    forecasts: DataFrame, counts: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
     """Pair each ``contracted_total`` of a campaign with each of its ``monthly_target`` values.
 
     Monitors normally agree, which gives one row. Where they don't, the report shows every reading
-    rather than guess.
+    rather than guess, and many tasks share in that. Any ``counts``, a row per campaign, are joined
+    before the rows multiply.
     """
     contracts = forecasts.select("campaign", "contracted_total").distinct()
     targets = forecasts.select("campaign", "monthly_target").distinct()
-    return contracts.join(targets, "campaign")
+    counted = contracts if counts is None else contracts.join(counts, "campaign", how)
+    terms = fan_out(counted, targets, "campaign", key_counts=contracts.groupBy("campaign").count())
+    return terms.select(*contracts.columns, "monthly_target", *counted.columns[2:])
+
+
+def term_counts(forecasts: DataFrame) -> DataFrame:
+    """Each campaign's number of ``forecasts``, and a ``count`` that its pairs can't exceed."""
+    contracts, targets = map(F.count_distinct, ("contracted_total", "monthly_target"))
+    pairs = (contracts + 1.0) * (targets + 1.0)
+    return forecasts.groupBy("campaign").agg(F.count("*").alias("forecasts"), pairs.alias("count"))
 
 
 def with_contract_pct(rows: DataFrame) -> DataFrame:
@@ -122,7 +134,7 @@ def _with_progress(rows: DataFrame, name: str, sessions: str, goal: str) -> Data
 
 def campaign_totals(forecasts: DataFrame, counts: DataFrame) -> DataFrame:
     """Progress against contract and monthly target for each campaign in ``session_counts``."""
-    progress = with_mtd_pct(with_contract_pct(contract_terms(forecasts).join(counts, "campaign")))
+    progress = with_mtd_pct(with_contract_pct(contract_terms(forecasts, counts)))
     return progress.select(
         "campaign",
         "contracted_total",

@@ -60,8 +60,7 @@ def token_audit(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
 def list_reach(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
     """Each valid list's distinct ``tokens``, its ``members`` and their share of the audience."""
     cells = Cells.of(audience)
-    counted = materialized(cells.counted_by(list_codes(geo_lists), "list_id"))
-    reach = _members_per_list(counted, cells.members.select(all_cells(), F.lit(1).alias("members")))
+    reach = selected_members(cells, list_codes(geo_lists), "list_id")
     tokens = F.size(F.array_distinct("tokens")).cast("bigint").alias("tokens")
     everyone = cells.members.agg(F.count("*")).scalar()
     return (
@@ -73,10 +72,16 @@ def list_reach(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
     )
 
 
-def _members_per_list(counted: DataFrame, placed: DataFrame) -> DataFrame:
+def selected_members(cells: Cells, codes: DataFrame, owner: str) -> DataFrame:
+    """How many ``members`` the distinct codes of each ``owner`` select, where there are any."""
+    placed = cells.members.select(all_cells(), F.lit(1).alias("members"))
+    return _members_per(owner, materialized(cells.counted_by(codes, owner)), placed)
+
+
+def _members_per(owner: str, counted: DataFrame, placed: DataFrame) -> DataFrame:
     sizes = placed.groupBy("cell").agg(F.sum("members").alias("members"))
     total = F.sum(F.col("members") * F.col("weight")).alias("members")
-    return lookup(counted, sizes, "cell").groupBy("list_id").agg(total)
+    return lookup(counted, sizes, "cell").groupBy(owner).agg(total)
 
 
 def targeting_load(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
@@ -208,7 +213,8 @@ def greedy_cover(geo_lists: DataFrame, audience: DataFrame, max_picks: int) -> D
         taken = counted.where(F.col("list_id").isin(list(gains)) & (F.col("weight") > 0))
         covered = lookup(placed, taken.select("cell"), "cell", "left_semi").select("segment")
         remaining = placed.join(covered, "segment", "left_anti")
-        best = _members_per_list(counted, remaining).orderBy(F.desc("members"), "list_id").first()
+        offers = _members_per("list_id", counted, remaining)
+        best = offers.orderBy(F.desc("members"), "list_id").first()
         if best is None or not best["members"]:
             break
         gains[best["list_id"]] = best["members"]

@@ -8,17 +8,18 @@ These cells never overlap.
 Members who moved form segments of their own, which every list with one of their codes would meet.
 To count members, a list therefore takes its narrow codes whole as well, and subtracts only those
 whom that counts twice: an *area*, which is a code within one of its regions, or a segment that has
-several of its codes.
+several of its codes. Such cells are found through the pairs of codes that the list has in common
+with a member.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.joins import fan_out
+from pacekeeper.cluster.joins import fan_out, lookup
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.geo import address_codes, is_state_code
 from pacekeeper.functions.text import compact_key
@@ -27,9 +28,6 @@ from pacekeeper.functions.text import compact_key
 # codes in all addresses. The number affects speed only.
 BROAD_ONE_IN = 200
 
-# An owner's codes set one bit each in this many 64-bit words. The number affects speed only.
-SIGNATURE_WORDS = 32
-
 
 @dataclass(frozen=True)
 class Cells:
@@ -82,37 +80,58 @@ class Cells:
         """Cells with a ``weight`` for each ``owner`` of distinct codes.
 
         Over a member's ``all_cells``, the weights add up to 1 if the owner selects the member, and
-        otherwise to 0. A signature of the owner's codes rules out nearly all cells that need no
-        correction within the join, before they could be shuffled.
+        otherwise to 0.
         """
-        wanted = materialized(codes.select(owner, "code"))
-        regions = self._regions(wanted, owner).withColumn("taken", F.lit(1))
-        signed = wanted.join(wanted.groupBy(owner).agg(_signature().alias("signature")), owner)
-        taken = F.zeroifnull("taken")
-        extra = F.when(F.col("is_area"), taken).otherwise((F.col("count") - 1) * (1 - taken))
-        corrections = (
-            fan_out(signed, self._overlaps(), "code")
-            .where(F.exists("partners", _may_be_signed))
-            .groupBy(owner, "region", "cell", "is_area")
-            .count()
-            .join(regions, [owner, "region"], "left")
-            .where(extra > 0)
-            .select(owner, "cell", -extra)
+        others = F.count("*").over(Window.partitionBy(owner)) - 1
+        wanted = materialized(codes.select(owner, "code", others.alias("others")))
+        regions, overlaps = self._regions(wanted, owner), self._overlaps()
+        pairs = shared_pairs(wanted, overlaps.select("code", "partner").distinct(), owner)
+        counted_twice = (
+            fan_out(pairs, overlaps, ["code", "partner"])
+            .join(regions, [owner, "region"], "left_anti")
+            .select(owner, "cell", "code")
+            .distinct()
         )
-        whole = regions.union(wanted.withColumn("taken", F.lit(1)))
-        return whole.union(corrections).toDF(owner, "cell", "weight")
+        whole = regions.union(wanted.select(owner, "code")).toDF(owner, "cell")
+        subtracted = counted_twice.select(owner, "cell", F.lit(-1))
+        return whole.withColumn("weight", F.lit(1)).union(subtracted)
 
     def _regions(self, wanted: DataFrame, owner: str) -> DataFrame:
         return fan_out(wanted, self.region_codes, "code").select(owner, "region").distinct()
 
     def _overlaps(self) -> DataFrame:
-        """Each narrow ``code`` with the cells in which ``partners`` select the same members."""
-        coded = self.members.withColumn("code", F.explode("narrow"))
-        area = F.struct(_area(F.col("code")), F.lit(True), "broad")
-        segment = F.struct("segment", F.lit(False), F.array_remove("narrow", F.col("code")))
-        kind = "struct<cell: string, is_area: boolean, partners: array<string>>"
-        cells = F.inline(F.array(area.cast(kind), segment.cast(kind)))
-        return coded.select("region", "code", cells).where(F.size("partners") > 0).distinct()
+        """Each narrow ``code`` with the cells in which a ``partner`` selects the same members.
+
+        In a segment, the partners are the smaller codes. Whoever takes its whole ``region`` has
+        subtracted all its codes as areas already.
+        """
+        coded = self.members.select("*", F.posexplode("narrow").alias("smaller", "code"))
+        area = F.struct(_area(F.col("code")), F.lit(None), "broad")
+        segment = F.struct("segment", "region", F.slice("narrow", 1, "smaller"))
+        kind = "struct<cell: string, region: string, partners: array<string>>"
+        cells = coded.select("code", F.inline(F.array(area.cast(kind), segment.cast(kind))))
+        return cells.withColumn("partner", F.explode("partners")).drop("partners").distinct()
+
+
+def shared_pairs(wanted: DataFrame, pairs: DataFrame, owner: str) -> DataFrame:
+    """Two codes of one ``owner``, as ``code`` and ``partner``: at least all that are ``pairs``."""
+    from_members, from_owners = pairs_to_try(wanted, pairs, owner)
+    partners = wanted.select(owner, F.col("code").alias("partner"))
+    return from_owners.unionByName(from_members.join(partners, [owner, "partner"], "left_semi"))
+
+
+def pairs_to_try(wanted: DataFrame, pairs: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
+    """Each wanted code with its partners in ``pairs``, or else with the owner's ``others``.
+
+    It takes whichever are fewer, as in a worst-case optimal join. However many members move, an
+    owner therefore never tries more pairs than its own codes form.
+    """
+    asking = lookup(wanted.where("others > 0"), pairs.groupBy("code").count(), "code")
+    few, many = (
+        asking.where(rule).select(owner, "code") for rule in ("count <= others", "count > others")
+    )
+    partners = wanted.select(owner, F.col("code").alias("partner"))
+    return fan_out(few, pairs, "code"), fan_out(many, partners, owner).where("code <> partner")
 
 
 def both_cells() -> Column:
@@ -131,22 +150,6 @@ def _area(code: Column) -> Column:
     return F.concat_ws(",", F.lit("A"), code, "region")
 
 
-def _word_and_bit(code: Column) -> tuple[Column, Column]:
-    return F.pmod(F.shiftright(F.hash(code), 6), SIGNATURE_WORDS), F.pmod(F.hash(code), 64)
-
-
-def _signature() -> Column:
-    word, bit = _word_and_bit(F.col("code"))
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    words = (F.when(word == number, mask).otherwise(0) for number in range(SIGNATURE_WORDS))
-    return F.array(*map(F.bit_or, words))
-
-
-def _may_be_signed(code: Column) -> Column:
-    word, bit = _word_and_bit(code)
-    return F.getbit(F.get("signature", word), bit) == 1
-
-
 def _common_codes(addresses: DataFrame) -> list[str]:
     """The codes that are broad by their frequency; there are fewer than ``BROAD_ONE_IN``."""
     counts = addresses.dropna(subset="code").rollup("code").count()

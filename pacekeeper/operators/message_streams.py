@@ -71,7 +71,8 @@ def stream_pacing(
         .withColumn("mtd_pct", percent_of_goal("delivered", "target"))
     )
     restricted = proposals.with_restrictions(proposals.with_raw_proposal(progress, policy), policy)
-    return proposals.with_exemptions(restricted, maxed_out).select(
+    forecasts = monitor_output.groupBy("campaign").count()
+    return proposals.with_exemptions(restricted, maxed_out, key_counts=forecasts).select(
         *_STREAM,
         *periods,
         "stream_target",

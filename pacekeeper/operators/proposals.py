@@ -1,9 +1,13 @@
-"""Propose a throttle for every campaign, and put the proposals to use."""
+"""Propose a throttle for every campaign, and put the proposals to use.
+
+Forecasts that disagree multiply a campaign's rows, so no join here gathers them in one task.
+``key_counts`` say roughly how many there are, which saves computing them twice to find out.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.joins import lookup
+from pacekeeper.cluster.joins import fan_out, lookup
 from pacekeeper.functions import clauses, pacing
 from pacekeeper.functions.campaigns import is_subscription, is_survey_control
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
@@ -25,9 +29,13 @@ def with_datediff(rows: DataFrame, rule: str = "datediffs") -> DataFrame:
     )
 
 
-def with_progress(forecasts: DataFrame, totals: DataFrame) -> DataFrame:
+def with_progress(
+    forecasts: DataFrame, totals: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
     """Pair forecasts with their campaign's totals. Campaigns that never delivered drop out."""
-    return forecasts.join(totals.select("campaign", "contract_pct", "mtd_pct"), "campaign")
+    progress = totals.select("campaign", "contract_pct", "mtd_pct")
+    paired = fan_out(progress, forecasts, "campaign", key_counts=key_counts)
+    return paired.select(*forecasts.columns, "contract_pct", "mtd_pct")
 
 
 def with_raw_proposal(rows: DataFrame, policy: PacingPolicy = STANDARD_POLICY) -> DataFrame:
@@ -49,7 +57,9 @@ def with_restrictions(rows: DataFrame, policy: PacingPolicy = STANDARD_POLICY) -
     return rows.withColumn("restricted_proposal", restricted)
 
 
-def with_exemptions(rows: DataFrame, maxed_out: DataFrame) -> DataFrame:
+def with_exemptions(
+    rows: DataFrame, maxed_out: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
     """Add ``proposed_datediff``, which never throttles a subscription or a maxed-out campaign."""
     marked = campaign_names(maxed_out).withColumn("is_maxed_out", F.lit(True))
     final = pacing.exempted_proposal(
@@ -58,18 +68,21 @@ def with_exemptions(rows: DataFrame, maxed_out: DataFrame) -> DataFrame:
         is_exempt=F.col("is_maxed_out") | is_subscription(),
     )
     return (
-        rows.join(marked, "campaign", "left")
+        lookup(rows, marked, "campaign", "left", key_counts=key_counts)
         .withColumn("proposed_datediff", final)
         .drop("is_maxed_out")
     )
 
 
 def propose_throttles(
-    rows: DataFrame, maxed_out: DataFrame, policy: PacingPolicy = STANDARD_POLICY
+    rows: DataFrame,
+    maxed_out: DataFrame,
+    policy: PacingPolicy = STANDARD_POLICY,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add the current datediff and all three stages of the proposal to forecasts with progress."""
     proposed = with_raw_proposal(with_datediff(rows), policy)
-    return with_exemptions(with_restrictions(proposed, policy), maxed_out)
+    return with_exemptions(with_restrictions(proposed, policy), maxed_out, key_counts)
 
 
 def rule_edits(proposals: DataFrame) -> DataFrame:

@@ -6,17 +6,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacekeeper.cluster.joins import fan_out, lookup
 from pacekeeper.operators.campaigns import campaign_manufacturers, one_per_campaign
 
 
-def with_manufacturer(rows: DataFrame, campaign_labels: DataFrame) -> DataFrame:
+def with_manufacturer(
+    rows: DataFrame, campaign_labels: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
     """Add ``manufacturer``: null if the campaign has none, and a row each if it has several."""
-    return rows.join(campaign_manufacturers(campaign_labels), "campaign", "left")
+    return fan_out(rows, campaign_manufacturers(campaign_labels), "campaign", "left", key_counts)
 
 
-def with_note(rows: DataFrame, campaign_notes: DataFrame) -> DataFrame:
+def with_note(
+    rows: DataFrame, campaign_notes: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
     """Add the analyst's ``note`` on the campaign, or null."""
-    return rows.join(one_per_campaign(campaign_notes, "campaign_notes"), "campaign", "left")
+    notes = one_per_campaign(campaign_notes, "campaign_notes")
+    return lookup(rows, notes, "campaign", "left", key_counts=key_counts)
 
 
 def by_campaign(forecasts: DataFrame) -> DataFrame:

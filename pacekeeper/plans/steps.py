@@ -152,7 +152,7 @@ def attach_delivery(
 ) -> DataFrame:
     """Each pairing of contract and target with its campaign's sessions, null without hits."""
     report = PacingReport.of(Warehouse.at(spark, source), report_date)
-    return delivery.contract_terms(report.forecasts).join(report.counts, "campaign", "left")
+    return delivery.contract_terms(report.forecasts, report.counts, "left")
 
 
 def contract_pct(spark: SparkSession, source: Source) -> DataFrame:

@@ -78,17 +78,19 @@ class PacingReport:
     def progress(self) -> DataFrame:
         """The ten-hour monitor's forecasts with their campaigns' progress."""
         ten_hour = monitoring.for_monitor(self.forecasts, TEN_HOUR_MONITOR)
-        return with_progress(ten_hour, self.campaign_totals())
+        return with_progress(ten_hour, self.campaign_totals(), delivery.term_counts(self.forecasts))
 
     def proposals(self) -> DataFrame:
         """``progress`` with the current throttle and every stage of the proposed one."""
-        return propose_throttles(self.progress(), self.tables.maxed_out, self.policy)
+        return propose_throttles(self.progress(), self.tables.maxed_out, self.policy, self._sizes())
 
     def quick_guide(self) -> DataFrame:
         """The proposals with whom to tell, the manufacturer, and with the analyst's own note."""
         self.tables.check(*GUIDE_INPUTS)
-        labelled = reports.with_manufacturer(self.proposals(), self.tables.campaign_labels)
-        return reports.QUICK_GUIDE.select(reports.with_note(labelled, self.tables.campaign_notes))
+        noted = reports.with_note(self.proposals(), self.tables.campaign_notes, self._sizes())
+        shown = noted.select(sorted(reports.QUICK_GUIDE.headers.keys() & noted.columns))
+        labelled = reports.with_manufacturer(shown, self.tables.campaign_labels, self._sizes())
+        return reports.QUICK_GUIDE.select(labelled)
 
     def by_title(self) -> dict[str, DataFrame]:
         """The four tables that a run publishes."""
@@ -99,6 +101,11 @@ class PacingReport:
             reports.CAMPAIGN_TOTALS.title: self.campaign_totals(),
         }
 
+    def _sizes(self) -> DataFrame:
+        """A rough ``count`` of each campaign's rows in ``progress``, told without the log."""
+        terms = delivery.term_counts(self.forecasts)
+        return terms.selectExpr("campaign", "forecasts * count as count")
+
 
 def publish_report(
     tables: Warehouse,

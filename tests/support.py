@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pacekeeper.cluster.folders import Folder
 from pacekeeper.functions.campaigns import TEN_HOUR_MONITOR
@@ -110,12 +111,19 @@ def job_sql(name: str) -> str:
     return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper())
 
 
+def busiest_share(rows):
+    """The share of the rows that the busiest task produces."""
+    counts = [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    return max(counts) / sum(counts)
+
+
 @dataclass
 class Work:
-    """What Spark did for some queries: their plans, and the rows that they wrote to shuffles."""
+    """What Spark did for some queries: their plans, and the rows that passed through shuffles."""
 
     plans: list[str] = field(default_factory=list)
     shuffled_rows: int = 0
+    most_in_a_task: int = 0
 
     def scans_of(self, file: str) -> list[str]:
         """The descriptions of the scans of a file."""
@@ -147,7 +155,10 @@ def metered(spark: SparkSession) -> Iterator[Work]:
             if event["Event"].endswith("SQLExecutionStart"):
                 work.plans.append(event["physicalPlanDescription"])
             elif metrics := event.get("Task Metrics"):
-                work.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                read = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                work.shuffled_rows += written
+                work.most_in_a_task = max(work.most_in_a_task, written, read)
 
 
 class Stopped(Exception):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pacekeeper.cluster import joins, scratch, timeline
 from pacekeeper.cluster.components import component_roots
-from tests.support import assert_same_rows, frame, sorted_tuples, tuples
+from pacekeeper.sources.growth import fingerprint
+from tests.support import assert_same_rows, busiest_share, frame, sorted_tuples
 
 TASKS = 32
 
@@ -27,12 +28,6 @@ def large(spark, monkeypatch):
     return session
 
 
-def busiest_share(rows):
-    """The share of the rows that the busiest task produces."""
-    counts = [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
-    return max(counts) / sum(counts)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_the_join_and_spreads_heavy_keys(large, how):
     key = "case id % 3 when 0 then 0 when 1 then null else id % 999 end as key"
@@ -58,6 +53,20 @@ def test_a_fan_out_equals_the_join_and_spreads_its_output(large):
     assert busiest_share(pairs) < 0.25
 
 
+@pytest.mark.parametrize("partners", [0, 1, 2, 300])
+def test_a_left_fan_out_keeps_unmatched_rows_once_and_spreads_them(large, partners):
+    left = large.range(3000).selectExpr("if(id > 1000, 0, if(id < 9, 1, null)) as key", "id")
+    keys = [0] * partners + [1] * 5000 + [None] * 900 + [2]
+    right = frame(large, "key int, other int", [(key, n) for n, key in enumerate(keys)])
+    paired = joins.fan_out(left, right, "key", "left", left.groupBy("key").count())
+    assert fingerprint(paired) == fingerprint(left.join(right, "key", "left"))
+    assert busiest_share(paired) < 0.25
+
+
+def test_equal_rows_of_different_partitions_stay_apart(spark):
+    assert busiest_share(joins.spread(spark.range(0, 800, 1, 8).select(F.lit(1)))) < 0.25
+
+
 def test_freshly_distinct_rows_are_still_spread(spark):
     assert busiest_share(joins.spread(spark.range(1000).selectExpr("id % 900 x").distinct())) < 0.25
 

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.dates import Period
-from pacekeeper.operators.geo_cells import Cells
+from pacekeeper.operators.geo_cells import Cells, pairs_to_try
 from pacekeeper.operators.similar_audiences import candidate_pairs
-from pacekeeper.plans import audiences, throttles
+from pacekeeper.plans import audiences, reports, throttles
+from pacekeeper.report import PacingReport
 from pacekeeper.stores.session_ledger import SessionLedger
 from pacekeeper.streaming.control_exposure import ControlExposure
 from pacekeeper.streaming.inputs import arriving
 from pacekeeper.streaming.member_visits import MemberVisits
 from pacekeeper.streaming.target_alerts import TargetAlerts
-from tests.support import hit, metered, table, tuples, warehouse
+from tests.support import forecast, hit, metered, table, tuples, warehouse
 
 
 @pytest.mark.parametrize(
-    "job, scans", [(audiences.campaign_overlap, 1), (throttles.throttle_compliance, 2)]
+    "job, scans",
+    [(audiences.campaign_overlap, 1), (throttles.throttle_compliance, 2), (reports.quick_guide, 1)],
 )
 def test_the_log_is_not_scanned_again_to_find_heavy_keys(spark, sample, job, scans):
     session = spark.newSession()
@@ -30,6 +32,35 @@ def test_the_log_is_not_scanned_again_to_find_heavy_keys(spark, sample, job, sca
     assert len(work.scans_of("campaign_hits.parquet")) == scans
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    "terms, forecasts, makers",
+    [(1000, 1, 0), (30, 1000, 1), (1, 1000, 1000)],
+    ids=["contracts by targets", "totals by forecasts", "forecasts by manufacturers"],
+)
+def test_one_campaigns_many_readings_are_spread(spark, threshold, terms, forecasts, makers):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    goals = [{"total_engagements": n + 1, "delivery_target": n + 1} for n in range(terms)]
+    label = {"campaign": "A", "label_category": "Manufacturer"}
+    tables = warehouse(
+        session,
+        campaign_hits=[hit("A", 1, 20240201)],
+        monitor_output=[forecast("A", monitor_name="other", **goal) for goal in goals]
+        + [forecast("A", notes=str(n), **goals[0]) for n in range(forecasts)],
+        campaign_labels=[{**label, "label_name": str(n)} for n in range(makers)],
+        campaign_notes=[{"campaign": "A", "note": "watch"}],
+        maxed_out=[{"campaign": "A"}],
+    )
+    guide = PacingReport.of(tables, date(2024, 2, 1)).quick_guide()
+    rows = terms**2 * forecasts * max(makers, 1)
+    with metered(spark) as work:
+        written = materialized(guide).groupBy("_metadata.file_name").count()
+    sizes = [count for _, count in tuples(written)]
+    assert sum(sizes) == rows and max(*sizes, work.most_in_a_task) < 0.3 * rows
+
+
 def test_the_ledger_asks_the_files_for_later_loads_only(spark, sample_tables, folder):
     ledger, hits = SessionLedger(folder), sample_tables.campaign_hits
     ledger.apply(table(spark, "campaign_hits", [hit("A", 1, None, loaded_ts=datetime(2024, 4, 9))]))
@@ -58,6 +89,18 @@ def test_members_who_moved_add_few_cells_to_a_list(spark):
     assert Cells.of(audience).counted_by(codes, "list_id").count() < 1100
 
 
+def test_the_pairs_of_codes_tried_grow_in_step_with_lists_and_movers(spark):
+    def tried(scale):
+        wanted = spark.range(1000 * scale).selectExpr(
+            "id div 5 as list_id", "id * 7 % 300 as code", "4 as others"
+        )
+        moves = spark.range(3000 * scale).selectExpr("id % 300 as code", "id div 300 as partner")
+        return sum(pairs.count() for pairs in pairs_to_try(wanted, moves, "list_id"))
+
+    # Trying each list against all who moved from one of its codes would take 10,000 and 1,000,000.
+    assert (tried(1), tried(10)) == (4000, 40_000)
+
+
 @pytest.mark.parametrize("kind", [ControlExposure, MemberVisits, TargetAlerts])
 def test_a_small_batch_shuffles_little_however_much_is_stored(spark, folder, tmp_path, kind):
     start, landing = datetime(2024, 2, 1), str(tmp_path / "landing")
