@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
@@ -20,6 +20,7 @@ from pacekeeper.sources.database import Database, Split
 from pacekeeper.sources.report_queries import ReportQueries
 from pacekeeper.sources.runs import RuleRun
 from pacekeeper.sources.warehouse import Source, Warehouse
+from pacekeeper.stores.repaired_log import RepairedLog
 
 log = logging.getLogger(__name__)
 
@@ -85,18 +86,24 @@ def _run(spark: SparkSession, source: Source, options: argparse.Namespace) -> in
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     source = Warehouse.in_catalog(spark, options.catalog) if options.catalog else options.input
-    if not options.database:
-        return source
-    settings = json.loads(options.database.read_text())
-    splits = {name: split and Split(**split) for name, split in settings.pop("tables", {}).items()}
-    queries = settings.pop("queries", None)
-    return Warehouse.at(spark, source).with_database(Database(**settings), splits, queries)
+    if options.database:
+        settings = json.loads(options.database.read_text())
+        splits, queries = _splits(settings.pop("tables", {})), settings.pop("queries", None)
+        source = Warehouse.at(spark, source).with_database(Database(**settings), splits, queries)
+    if options.repaired_log:
+        hits = RepairedLog(Folder(spark, options.repaired_log)).hits()
+        source = Warehouse.at(spark, source).with_tables(campaign_hits=hits)
+    return source
 
 
 def _report_queries(file: Path) -> ReportQueries:
     settings = json.loads(file.read_text())
-    queries = settings.pop("queries")
-    return ReportQueries(Database(**settings), **queries)
+    splits, queries = _splits(settings.pop("tables", {})), settings.pop("queries")
+    return ReportQueries(Database(**settings), **queries, splits=splits)
+
+
+def _splits(tables: Mapping[str, dict | None]) -> dict[str, Split | None]:
+    return {name: split and Split(**split) for name, split in tables.items()}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,6 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument(
         "--database", type=Path, help="a JSON file that names the tables to read over JDBC instead"
     )
+    inputs.add_argument(
+        "--repaired-log", help="a folder stored by hit_log_repair, to read instead of the raw log"
+    )
     inputs.add_argument(
         "--run-time",
         type=datetime.fromisoformat,

@@ -15,5 +15,8 @@ CATEGORY_RUN_TIME = datetime.combine(REPORT_DATE, time(9))
 GROUP_RUN_TIME = datetime.combine(REPORT_DATE, time(10))
 CATEGORY = "Cardiology"
 
+# When the pauses of the report date's month are lifted.
+MONTH_START = datetime(2024, 3, 1)
+
 # The days that the engagement log covers.
 LOG_PERIOD = Period(date(2023, 11, 1), date(2024, 3, 31))

@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.scratch import output_folder
-from pacekeeper.operators import geo_audience, geo_lists, geo_similarity
+from pacekeeper.functions.campaigns import TEN_HOUR_MONITOR
+from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
+from pacekeeper.operators import geo_audience, geo_lists, geo_similarity, geo_widening
+from pacekeeper.operators.campaigns import named_in
+from pacekeeper.operators.monitoring import for_monitor
+from pacekeeper.operators.proposals import with_datediff, with_raw_proposal
 from pacekeeper.plans.defaults import REPORT_DATE, RUN_TIME
+from pacekeeper.report import PacingReport
 from pacekeeper.sources.runs import RuleRun
+from pacekeeper.sources.tables import SnapshotTable
 from pacekeeper.sources.warehouse import Source, Warehouse
 
 NEAR_COPY = Fraction(4, 5)
@@ -80,6 +87,22 @@ def geo_list_cover(spark: SparkSession, source: Source, max_picks: int = 10) ->
     return geo_audience.greedy_cover(tables.geo_lists, tables.audience, max_picks)
 
 
+def geo_area_widening(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    policy: PacingPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Store rules with more ZIP codes for the campaigns that even an open throttle leaves short."""
+    tables = Warehouse.at(spark, source)
+    forecasts = for_monitor(PacingReport.forecasts_of(tables), TEN_HOUR_MONITOR)
+    short = geo_widening.shortfalls(with_raw_proposal(with_datediff(forecasts), policy))
+    delivering = named_in(short, tables.campaign_hits)
+    rules = geo_widening.widen_areas(tables.geo_lists, tables.audience, delivering)
+    published = SnapshotTable(output_folder(spark, output, "widened-rules"))
+    return published.replace(rules.sortWithinPartitions("campaign"))
+
+
 def geo_similar_lists(
     spark: SparkSession, source: Source, min_similarity: Fraction = NEAR_COPY
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The geographic jobs in DuckDB SQL."""
 
 from pacekeeper.plans.common_sql import IN_MONTH_TO_DATE
-from pacekeeper.plans.throttles_sql import BIRTH_DATES, CURRENT_THROTTLES
+from pacekeeper.plans.throttles_sql import BIRTH_DATES, CURRENT_THROTTLES, THROTTLE_PROPOSALS
 
 _SPACE = r"[\s\v\p{Z}\x{85}]"
 
@@ -46,8 +46,7 @@ links AS (
     HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
 )"""
 
-GEO_RULES = f"""{WITH_TOKENS}
-SELECT list_id, '(
+_RULE = """'(
         (
                ContainsAny(
                        PatientAnswer("Contact.CityStateZip"),
@@ -56,9 +55,9 @@ SELECT list_id, '(
                        "|"
                )
         )
-)' AS rule
-FROM codes GROUP BY list_id
-"""
+)'"""
+
+GEO_RULES = f"{WITH_TOKENS} SELECT list_id, {_RULE} AS rule FROM codes GROUP BY list_id"
 
 GEO_RULES_EXPORT = f"""
 SELECT *, 'format_zip_for_config_202402150800' AS run_name FROM ({GEO_RULES})
@@ -156,3 +155,49 @@ relatives AS (
 SELECT *, count(*) OVER (PARTITION BY family_id) AS family_size
 FROM (SELECT list_id, min(kin) AS family_id FROM relatives GROUP BY list_id)
 """
+
+GEO_AREA_WIDENING = f"""{_WITH_MATCHES},
+own_zips AS (SELECT DISTINCT campaign, token FROM codes WHERE regexp_full_match(token, '[0-9]+')),
+needs AS (
+    SELECT campaign, count(member_id) AS area_members,
+           area_members * (100 - mildest) / 100 AS needed_members
+    FROM (
+        SELECT campaign, max(raw_proposal) AS mildest FROM ({THROTTLE_PROPOSALS})
+        WHERE raw_proposal < 0 AND isfinite(raw_proposal) GROUP BY campaign
+    ) LEFT JOIN areas USING (campaign)
+    WHERE campaign IN (SELECT campaign FROM own_zips) GROUP BY campaign, mildest
+),
+outsiders AS (
+    SELECT * FROM (
+        SELECT DISTINCT campaign, member_id, zip
+        FROM needs, audience, unnest(regexp_extract_all(city_state_zip, ', ([0-9]{{5}})', 1)) z(zip)
+    ) ANTI JOIN areas USING (campaign, member_id)
+),
+turns AS (
+    SELECT campaign, zip,
+           row_number() OVER (PARTITION BY campaign ORDER BY min(abs(zip::INT - token::INT)), zip)
+               AS turn
+    FROM (SELECT DISTINCT campaign, zip FROM outsiders) JOIN own_zips USING (campaign)
+    GROUP BY campaign, zip
+),
+arrivals AS (
+    SELECT campaign, member_id, min(turn) AS turn
+    FROM outsiders JOIN turns USING (campaign, zip) GROUP BY ALL
+),
+added AS (
+    SELECT campaign, zip, turn FROM turns t JOIN needs USING (campaign)
+    WHERE needed_members > area_members
+        + (SELECT count(*) FROM arrivals a WHERE a.campaign = t.campaign AND a.turn < t.turn)
+),
+widened AS (
+    SELECT campaign, {_RULE} AS rule
+    FROM (SELECT campaign, token, (0, token) AS pos FROM codes
+          UNION SELECT campaign, zip, (turn, zip) FROM added)
+    GROUP BY campaign
+)
+SELECT n.*, (SELECT count(*) FROM added a WHERE a.campaign = n.campaign) AS added_zips,
+       area_members + (SELECT count(*) FROM arrivals a JOIN added USING (campaign, turn)
+                       WHERE a.campaign = n.campaign) AS widened_members,
+       rule
+FROM needs n JOIN widened USING (campaign)
+"""

@@ -5,12 +5,20 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.scratch import output_folder
+from pacekeeper.cluster.scratch import materialized, output_folder
 from pacekeeper.functions.dates import Period, wall_clock
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
 from pacekeeper.models.throttle_response import fit_response
-from pacekeeper.operators import campaigns, changes, follow_up, hindsight, proposals, throttle_rules
-from pacekeeper.plans.defaults import REPORT_DATE, RUN_TIME
+from pacekeeper.operators import (
+    campaigns,
+    changes,
+    follow_up,
+    hindsight,
+    proposals,
+    resumption,
+    throttle_rules,
+)
+from pacekeeper.plans.defaults import MONTH_START, REPORT_DATE, RUN_TIME
 from pacekeeper.report import PacingReport
 from pacekeeper.sources.tables import SnapshotTable
 from pacekeeper.sources.warehouse import Source, Warehouse
@@ -97,6 +105,26 @@ def pause_latency(
     return follow_up.pause_latency(tables.campaign_hits, tables.campaign_changes, targets, month)
 
 
+def month_start_resume(
+    spark: SparkSession, source: Source, output: str | None = None, run_time: datetime = MONTH_START
+) -> DataFrame:
+    """List the pauses that the report never lifts, and store the rules that resume delivery."""
+    tables, cutoff = Warehouse.at(spark, source), wall_clock(run_time)
+    monitored = tables.monitor_output
+    plan = materialized(
+        resumption.resume_plan(
+            resumption.paced_campaigns(monitored, tables.excluded_campaigns, tables.maxed_out),
+            tables.campaign_changes.where(F.col("changed_ts") < cutoff),
+            tables.campaign_hits.where(F.col("loaded_ts") < cutoff),
+            monitored,
+        )
+    )
+    resumed = plan.where(F.col("resume_action") == resumption.RESUME)
+    change_set = SnapshotTable(output_folder(spark, output, "resumed-rules"))
+    change_set.replace(resumed.select("campaign", "restored_rule", "restored_threshold"))
+    return plan
+
+
 def proposal_outcome_replay(
     spark: SparkSession, source: Source, report_date: date = REPORT_DATE
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pacekeeper.plans.common_sql import (
     DATED_HITS,
     GOALS,
     IN_MONTH,
+    NOT_EXCLUDED,
     with_datediff,
 )
 from pacekeeper.plans.reports_sql import report
@@ -239,3 +240,38 @@ LEFT JOIN campaign_hits h
        ON h.campaign = c.campaign AND hit_ts >= changed_ts AND hit_ts < TIMESTAMP '2024-02-15'
 GROUP BY ALL
 """
+
+MONTH_START_RESUME = f"""
+WITH known AS (SELECT DISTINCT * FROM campaign_changes WHERE changed_ts < TIMESTAMP '2024-03-01'),
+versions AS (
+    SELECT *, max(version_no) FILTER (NOT coalesce(datediff_value IN (99, 999), false))
+                  OVER (PARTITION BY campaign) AS last_running
+    FROM ({RULE_VERSIONS}) JOIN known USING (campaign, change_id)
+),
+paced AS (
+    SELECT campaign, max(total_engagements) AS total FROM monitor_output
+    ANTI JOIN maxed_out USING (campaign)
+    WHERE {NOT_EXCLUDED} AND NOT contains(campaign, 'Survey Control')
+    GROUP BY campaign
+    HAVING count(*) FILTER (lower(trim(subscription_program, ' ')) IN ('1', 'true')) = 0
+),
+delivered AS (
+    SELECT campaign, count(DISTINCT session_key) AS sessions FROM campaign_hits
+    WHERE loaded_ts < TIMESTAMP '2024-03-01' GROUP BY campaign
+),
+assignments AS (
+    SELECT campaign, new_value AS assignment FROM known WHERE setting = 'assignment'
+    QUALIFY row_number() OVER (PARTITION BY campaign ORDER BY changed_ts DESC, change_id DESC) = 1
+)
+SELECT paced.campaign, pause.valid_from AS paused_since, restored.new_value AS restored_rule,
+       restored.datediff_value AS restored_threshold,
+       CASE WHEN total > 0 THEN greatest(total - coalesce(sessions, 0), 0) END
+           AS remaining_sessions,
+       CASE WHEN assignment = 'unassigned' THEN 'ended' WHEN remaining_sessions = 0 THEN 'fulfilled'
+            WHEN pause.last_running IS NULL THEN 'review' ELSE 'resume' END AS resume_action
+FROM paced LEFT JOIN delivered USING (campaign) LEFT JOIN assignments USING (campaign)
+JOIN versions pause
+    ON pause.campaign = paced.campaign AND pause.version_no = coalesce(pause.last_running, 0) + 1
+LEFT JOIN versions restored
+    ON restored.campaign = paced.campaign AND restored.version_no = restored.last_running
+"""

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.scratch import materialized, output_folder
-from pacekeeper.operators import campaigns, changes, delivery, hindsight, trends
+from pacekeeper.functions.dates import Period
+from pacekeeper.operators import campaigns, changes, delivery, hindsight, repairs, trends
 from pacekeeper.plans.defaults import REPORT_DATE
 from pacekeeper.sources.growth import fingerprint, fingerprints
 from pacekeeper.sources.tables import PeriodTable, SnapshotTable
 from pacekeeper.sources.warehouse import Source, Warehouse
 from pacekeeper.stores.hit_store import HitStore
+from pacekeeper.stores.repaired_log import RepairedLog
 from pacekeeper.stores.rule_history import RuleHistory
 from pacekeeper.stores.session_ledger import SessionLedger
 
@@ -35,6 +37,22 @@ def hit_log_ingest(
     return store.summary()
 
 
+def hit_log_repair(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    report_date: date = REPORT_DATE,
+    min_campaigns: int = 10,
+    max_hours: int = 24,
+) -> DataFrame:
+    """Store the log with names and dates mended and robots set aside, and recount the month."""
+    tables = Warehouse.at(spark, source)
+    log = RepairedLog(output_folder(spark, output, "repaired-log"))
+    log.refresh(tables.campaign_hits, tables.monitor_output, min_campaigns, max_hours)
+    targets = campaigns.monthly_targets(tables.monitor_output, tables.custom_targets)
+    return repairs.repair_effects(log.rows(), targets, Period.month_of(report_date))
+
+
 def session_ledger_upsert(
     spark: SparkSession, source: Source, output: str | None = None, recount: bool = True
 ) -> DataFrame:

@@ -1,9 +1,12 @@
 """What the stored tables must hold after their upkeep jobs, in DuckDB SQL."""
 
+from pacekeeper.plans.audits_sql import CAMPAIGN_NAME_MATCHES, SUSPECT_SESSIONS
 from pacekeeper.plans.common_sql import (
     COUNTABLE,
     DATED_HITS,
+    GOALS,
     HIT_DATE,
+    IN_MONTH,
     MONITORED,
     half_even,
     with_datediff,
@@ -26,6 +29,37 @@ FROM (
 GROUP BY ALL
 """
 
+HIT_LOG_REPAIR = f"""
+WITH reported AS (SELECT campaign, session_key, datekey, hit_ts FROM campaign_hits),
+renamed AS (
+    SELECT reported.* REPLACE (coalesce(suggested_campaign, campaign) AS campaign)
+    FROM reported LEFT JOIN ({CAMPAIGN_NAME_MATCHES}) ON campaign = unknown_name
+),
+redated AS (
+    SELECT * REPLACE (CASE WHEN {HIT_DATE} IS NULL AND hit_ts IS NOT NULL
+                           THEN strftime(hit_ts, '%Y%m%d')::INTEGER ELSE datekey END AS datekey)
+    FROM renamed
+),
+stages AS (
+    SELECT 0 AS stage, * FROM reported UNION ALL SELECT 1, * FROM renamed
+    UNION ALL SELECT 2, * FROM redated
+    UNION ALL SELECT 3, * FROM redated ANTI JOIN ({SUSPECT_SESSIONS}) USING (session_key)
+)
+SELECT campaign, target, count(session_key) FILTER (stage = 0) AS reported_sessions,
+       count(session_key) FILTER (stage = 1) - reported_sessions AS renamed_sessions,
+       count(session_key) FILTER (stage = 2) - count(session_key) FILTER (stage = 1)
+           AS redated_sessions,
+       count(session_key) FILTER (stage = 2) - count(session_key) FILTER (stage = 3)
+           AS removed_sessions,
+       count(session_key) FILTER (stage = 3) AS repaired_sessions,
+       CASE WHEN target > 0 THEN reported_sessions >= target END AS met_before,
+       CASE WHEN target > 0 THEN repaired_sessions >= target END AS met_after
+FROM {GOALS}
+LEFT JOIN (SELECT DISTINCT stage, campaign, session_key FROM stages WHERE {IN_MONTH})
+    USING (campaign)
+GROUP BY campaign, target
+"""
+
 SESSION_LEDGER_UPSERT = f"""
 SELECT campaign, session_key, count(*) AS hit_rows,
        min(datekey) FILTER ({HIT_DATE} IS NOT NULL) AS first_datekey,

@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from pacekeeper.functions.dates import datekey_of
-from tests.support import AGE, Row, hit
+from tests.support import AGE, Row, forecast, hit
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -29,6 +29,7 @@ CAMPAIGNS = [
     "  ",
     *(f"Plain {letter}" for letter in "ABCDEFGHIJKL"),
 ]
+PAUSED = [f"Often paused {number:02d}" for number in range(0, 99, 11)]
 STRAY_NAMES = ["giant  2024 ", "Giant 202", "Giant 20245", "Gaint 2024", "Plain Z", "Santé 健康 ?"]
 STRAY_NAMES += ["x" * 299, "x" * 150 + "y" + "x" * 149, "x" * 298]
 CATEGORIES = ["Cardiology", "Cardiology", "cardiology", "Cardiology ", "Sleep", "cm", "Pain", None]
@@ -70,9 +71,9 @@ def awkward_rows(seed: int = 7) -> dict[str, list[Row]]:
     names = CAMPAIGNS + STRAY_NAMES
     return {
         "campaign_hits": _with_repeats(dice, _hits(dice)),
-        "monitor_output": _with_repeats(dice, _forecasts(dice)),
+        "monitor_output": _with_repeats(dice, _forecasts(dice)) + [*map(forecast, PAUSED)],
         "monitor_history": _snapshots(dice),
-        "campaign_changes": _with_repeats(dice, _changes(dice)),
+        "campaign_changes": _with_repeats(dice, _changes(dice)) + _pauses(random.Random(seed)) * 2,
         "campaign_labels": [
             {
                 "campaign": dice.choice([*CAMPAIGNS, None]),
@@ -213,6 +214,19 @@ def _changes(dice: random.Random) -> list[Row]:
     ]
 
 
+def _pauses(dice: random.Random) -> list[Row]:
+    return [
+        {
+            "change_id": change_id,
+            "campaign": dice.choice(PAUSED),
+            "changed_ts": datetime(2024, 3, 1) - timedelta(days=dice.randrange(5)),
+            "setting": "datediffs",
+            "new_value": dice.choice([dice.choice(RULES), f"{AGE}%100 > 99", f"{AGE}%100 > 999"]),
+        }
+        for change_id in range(345, 390)
+    ]
+
+
 def _lists(dice: random.Random) -> list[Row]:
     chain = [CODES[start : start + 9] for start in range(8)]
     random_lists = [dice.choices(CODES, k=dice.randint(1, 6)) for _ in range(40)]

@@ -42,7 +42,8 @@ def test_report_lets_a_warehouse_count_the_sessions(spark, awkward, folder, tmp_
     inputs = "monitor_output", "campaign_hits", "campaign_labels"
     database, queries = stored_in_database(rows, *inputs)
     settings = tmp_path / "warehouse.json"
-    settings.write_text(json.dumps({"url": database.url, "queries": queries}))
+    splits = {"campaign_hits": {"column": "session_key", "parts": 2, "lowest": 0, "highest": 9}}
+    settings.write_text(json.dumps({"url": database.url, "queries": queries, "tables": splits}))
 
     options = ["--warehouse", str(settings), "--run-time", "2024-02-15"]
     assert main(["report", "--input", awkward, "--output", folder.path, *options]) == 0
