@@ -1,7 +1,7 @@
 """Format preference pairs for training: one shared prompt and two masked completions.
 
 Formatting is a column expression over one pair and needs no shuffle. Pairs that come as a row per
-turn are gathered first, the very long ones in parts.
+turn are gathered first, in one shuffle that no repeated row of a task takes part in.
 """
 
 from dataclasses import dataclass
@@ -9,14 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.joins import lookup
-from pacekeeper.llm.storage import stored
-
 SIDES = ("chosen", "rejected")
-PART_TURNS = 1024
 
 _TURNS = "array<struct<role: string, text: string>>"
-_SPANS = "array<struct<start: int, end: int>>"
 
 
 @dataclass(frozen=True)
@@ -41,15 +36,17 @@ class ChatTemplate:
     def mask(self, turns: Column) -> Column:
         """The spans of the rendered turns that count toward the loss, in code points from 0."""
 
-        def add_turn(so_far: Column, turn: Column) -> Column:
-            start = so_far.place + F.length(self._header(turn))
-            end = start + F.length(turn.text) + len(self.closing)
-            more = F.array_append(so_far.spans, F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn.role == self.trained_role, more).otherwise(so_far.spans)
-            return F.struct((end + len(self.separator)).alias("place"), spans.alias("spans"))
+        def size(turn: Column) -> Column:
+            ending = len(self.closing + self.separator)
+            return F.length(self._header(turn)) + F.length(turn.text) + ending
+
+        def span(turn: Column, reached: Column) -> Column:
+            end = reached - len(self.separator)
+            start = end - F.length(turn.text) - len(self.closing)
+            is_trained = turn.role == self.trained_role
+            return F.when(is_trained, F.struct(start.alias("start"), end.alias("end")))
 
-        nothing = F.struct(F.lit(0).alias("place"), F.array().cast(_SPANS).alias("spans"))
-        return F.aggregate(turns, nothing, add_turn, lambda done: done.spans)
+        return F.array_compact(F.zip_with(turns, _running_sums(F.transform(turns, size)), span))
 
     def _header(self, turn: Column) -> Column:
         return F.concat(F.lit(self.opening), turn.role, F.lit(self.after_role))
@@ -75,60 +72,34 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = CHAT_ML) -> Da
 
 
 def format_turn_rows(
-    turns: DataFrame,
-    key: str = "conv_id",
-    template: ChatTemplate = CHAT_ML,
-    part_turns: int = PART_TURNS,
+    turns: DataFrame, key: str = "conv_id", template: ChatTemplate = CHAT_ML
 ) -> DataFrame:
     """``format_preferences`` for rows of ``key``, ``side``, ``turn``, ``role`` and ``text``.
 
-    A pair gives one row, unless it has more than about ``part_turns`` on each side. It then gives
-    several, whose texts add up to the whole ones in the order of ``part``, and whose masks count
-    from the start of their own texts. No task holds a whole such pair.
-
-    Repeated rows count once. Turns with one number all stay, in an order that their content
-    decides, and a null number counts as -1. A row without a key or with neither side belongs to no
-    pair. Other columns are ignored, and no rows give no rows.
+    Every pair gives one row, however long, and a task gathers nothing but the turns in that row.
+    Repeated rows count once. Turns with one number all stay, ordered by role and text, and a null
+    number comes first. A row without a key or with neither side belongs to no pair. Other columns
+    are ignored, and no rows give no rows.
     """
-    rows = (
-        turns.where(F.col(key).isNotNull() & F.col("side").isin(*SIDES))
-        .select(key, "side", F.col("turn").cast("long"), "role", "text")
-        .fillna({"turn": -1, "role": "", "text": ""})
-    )
-    long = stored(rows.groupBy(key).count().where(F.col("count") > 2 * part_turns))
-    few = lookup(rows, long, key, "left_anti", key_counts=long)
-    only_part = F.lit([0, 0]).cast("array<long>")
-    whole = format_preferences(_gathered(few.withColumn("part", only_part), key), template)
-    if long.isEmpty():
-        return whole
-
-    many = lookup(rows, long, key, "left_semi", key_counts=long)
-    parts = stored(_gathered(_in_parts(many, key, part_turns), key))
-    forks = parts.where("chosen <> rejected").groupBy(key).agg(F.min("part").alias("fork"))
-    shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("n_prompt_turns"))
-    split = _with_common_prefix(lookup(parts, stored(forks), key, "left"))
-    rendered = stored(_rendered(split.withColumn("n_prompt_turns", shared).drop("fork"), template))
-    usable = F.least(*(F.max(F.size(f"{side}_mask")) for side in SIDES)) > 0
-    verdicts = stored(rendered.groupBy(key).agg(usable.alias("usable")))
-    return whole.unionByName(lookup(rendered, verdicts, key))
-
-
-def _in_parts(rows: DataFrame, key: str, part_turns: int) -> DataFrame:
-    """Name each row's ``part``: a range of turn numbers, or a lot of the rows that share one."""
-    ranged = rows.withColumn("first", F.col("turn") - F.pmod("turn", F.lit(part_turns)))
-    sizes = ranged.groupBy(key, "first").agg(F.ceil(F.count("*") / (2 * part_turns)).alias("lots"))
-    lot = F.array("turn", F.pmod(F.xxhash64("role", "text"), "lots"))
-    part = F.when(F.col("lots").isNull(), F.array("first", F.lit(0))).otherwise(lot)
-    crowded = stored(sizes.where(F.col("lots") > 1))
-    return lookup(ranged, crowded, [key, "first"], "left").withColumn("part", part)
-
-
-def _gathered(rows: DataFrame, key: str) -> DataFrame:
+    rows = turns.select(key, "side", "turn", "role", "text").fillna({"role": "", "text": ""})
+
     def turns_of(side: str) -> Column:
         own = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))
-        return F.transform(F.sort_array(own), lambda turn: turn.dropFields("turn")).alias(side)
+        return F.sort_array(own).alias(side)
+
+    paired = rows.where(F.col(key).isNotNull() & F.col("side").isin(*SIDES))
+    return format_preferences(paired.groupBy(key).agg(*map(turns_of, SIDES)), template)
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Sums that double their reach in each step. Appending one at a time would cost a square."""
+
+    def doubled(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, place: own + F.zeroifnull(F.get(sums, place - reach)))
 
-    return rows.groupBy(key, "part").agg(*map(turns_of, SIDES))
+    powers = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))
+    return F.aggregate(powers, numbers, doubled)
 
 
 def _with_common_prefix(pairs: DataFrame) -> DataFrame:

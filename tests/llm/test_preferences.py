@@ -81,20 +81,16 @@ def test_rows_are_gathered_in_order_without_repeats_and_strays(spark):
     assert records(format_turn_rows(frame(spark, TURN_ROWS, []))) == []
 
 
-def test_the_parts_of_long_pairs_add_up_to_the_whole(spark):
-    chosen = [(("user", "assistant")[n % 2], f"said {n}") for n in range(95)]
-    sides = {"chosen": chosen, "rejected": [*chosen[:33], ("assistant", "other"), *chosen[34:70]]}
-    rows = [(1, side, n, *turn) for side in sides for n, turn in enumerate(sides[side])]
-    tied = [(2, side, 5, *turn) for side in sides for turn in chosen]
-    result = records(format_turn_rows(frame(spark, TURN_ROWS, rows + tied), part_turns=10))
-    result.sort(key=lambda row: row["part"])
-    parts, lots = ([row for row in result if row["conv_id"] == key] for key in (1, 2))
-
-    whole = plain_pair(*sides.values())
-    assert len(parts) == 10 and all(row["usable"] for row in parts)
-    for name in ("prompt", *sides):
-        assert "".join(row[name] for row in parts) == whole[name]
-    trained = [row["chosen"][slice(*span.values())] for row in parts for span in row["chosen_mask"]]
-    assert trained == [f"said {n}<|im_end|>" for n in range(33, 95, 2)]
-    sizes = [row["n_prompt_turns"] for row in lots if not row["usable"]]
-    assert sum(sizes) == 95 and max(sizes) < 20
+def test_a_pair_gives_one_row_however_long_repeated_or_tied_its_turns_are(spark):
+    said = [(("user", "assistant")[n % 2], f"said {n}") for n in range(30_000)]
+    long = said, [*said[:33], ("assistant", "other"), *said[34:3000]]
+    short = said[:4], [*said[:3], ("assistant", "other")]
+    tied = sorted(said[:3000]), sorted(said[1:3000])
+
+    def rows(key, pair, step):
+        sides = zip(("chosen", "rejected"), pair, strict=True)
+        return [(key, side, step * n, *turn) for side, own in sides for n, turn in enumerate(own)]
+
+    table = frame(spark, TURN_ROWS, rows(0, long, 1) + rows(1, short, 1) * 257 + rows(2, tied, 0))
+    result = sorted(records(format_turn_rows(table.repartition(5))), key=lambda row: row["conv_id"])
+    assert result == [{"conv_id": n, **plain_pair(*x)} for n, x in enumerate([long, short, tied])]
