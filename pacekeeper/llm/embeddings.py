@@ -6,8 +6,8 @@ threshold to meet with the wanted probability. Only the codes travel to the buck
 estimate all cosines. A pair whose upper confidence bound reaches the threshold has its full vectors
 fetched and is recomputed in double precision.
 
-A crowded bucket is cut into blocks whose pairings go to different tasks. Tasks report counts and a
-spanning forest, never their pairs.
+A crowded bucket is cut into blocks whose pairings go to different tasks, and a crowd of suspects in
+one of those is cut again. Tasks report counts and a spanning forest, never their pairs.
 """
 
 import math
@@ -35,10 +35,15 @@ MIN_COSINE = 0.9
 MISS_RATE = 0.001
 BUCKET_SIZE = 2048
 
+# Suspects that hang together are recomputed in parts of this size, each copied so often at most.
+PART_SIZE = 128
+MAX_PARTS = 8
+
 _QUERIES_AT_ONCE = 256
 _COMPONENTS_AT_ONCE = 1 << 20
 _BUCKET = ["dimensions", "table", "bucket"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
+_PAIRING = [*_TILE, "crowd", "low_part", "high_part"]
 _CODED = """node long, dimensions int, buckets array<long>,
     bits binary, factors float, levels binary, steps float"""
 
@@ -90,9 +95,17 @@ def near_duplicate_vectors(
         .withColumns({"node": F.monotonically_increasing_id(), "digest": digest})
     )
     index = _size_index(vectors.count(), min_cosine, miss_rate, bucket_size, seed)
-    tiles = _tiles(vectors, index, block_size=2 * bucket_size)
-    suspects = stored(_by_tile(tiles).applyInArrow(lambda tile: _screen(index, tile), tiles.schema))
-    fetched = _by_tile(suspects.join(vectors.select("node", "copies", "embedding"), "node"))
+    coded = stored(vectors.select("node", "embedding").mapInArrow(partial(_encode, index), _CODED))
+    tiles = _tiles(coded, block_size=2 * bucket_size)
+    marked = tiles.withColumns(dict.fromkeys(["crowd", "parts"], F.col("node"))).schema
+    screened = _grouped(tiles, _TILE).applyInArrow(lambda tile: _screen(index, tile), marked)
+    suspects = (
+        stored(screened)
+        .join(vectors.select("node", "copies", "embedding"), "node")
+        .join(coded.select("node", "buckets"), "node")
+        .withColumn("buckets", F.slice("buckets", 1, "table"))
+    )
+    fetched = _grouped(_paired(suspects, "part", F.col("parts")), _PAIRING)
     columns = "node long, other long, links long"
     found = stored(fetched.applyInArrow(lambda tile: _recompute(index, tile), columns))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -143,42 +156,54 @@ def _encode(index: _Index, batches: Batches) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns)
 
 
-def _tiles(vectors: DataFrame, index: _Index, block_size: int) -> DataFrame:
+def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
     """Each vector's codes in every table, once for each block that its own is paired with."""
-    coded = stored(vectors.select("node", "embedding").mapInArrow(partial(_encode, index), _CODED))
-    dealt = coded.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    dealt = coded.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
     sizes = dealt.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = stored(sizes.where(F.col("blocks") > 1))
-    blocks = F.coalesce("blocks", F.lit(1))
+    sized = lookup(dealt, stored(sizes.where(F.col("blocks") > 1)), _BUCKET, "left")
+    return _paired(sized, "block", F.coalesce("blocks", F.lit(1))).drop("blocks")
+
+
+def _paired(rows: DataFrame, lot: str, lots: Column) -> DataFrame:
+    """Deal rows to so many lots, and copy each to all pairings of its own lot with any."""
     return (
-        lookup(dealt, crowded, _BUCKET, "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("low_block", F.least("block", "partner"))
-        .withColumn("high_block", F.greatest("block", "partner"))
-        .drop("blocks", "partner")
+        rows.withColumn(lot, F.pmod(F.xxhash64("node", F.lit(lot)), lots))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), lots - 1)))
+        .withColumn(f"low_{lot}", F.least(lot, "partner"))
+        .withColumn(f"high_{lot}", F.greatest(lot, "partner"))
+        .drop("partner")
     )
 
 
-def _by_tile(rows: DataFrame) -> GroupedData:
-    return rows.repartition(shuffle_width(rows.sparkSession), *_TILE).groupBy(*_TILE)
+def _grouped(rows: DataFrame, keys: list[str]) -> GroupedData:
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def _screen(index: _Index, tile: pa.Table) -> pa.Table:
-    """The rows of a tile that are in any pair which needs recomputing."""
-    is_suspect = np.zeros(len(tile), bool)
+    """The rows of a tile that are in any pair which needs recomputing, with their crowd if any."""
+    forest = Forest(len(tile))
     for pairs in _candidates(index, tile):
-        is_suspect[pairs] = True
-    return tile.filter(is_suspect)
+        forest.join(*pairs)
+    sizes = np.bincount(forest.roots)[forest.roots]
+    parts = np.minimum(-(-sizes // PART_SIZE), MAX_PARTS)
+    crowded = tile.append_column("crowd", [np.where(parts > 1, forest.roots, -1)])
+    return crowded.append_column("parts", [parts]).filter(sizes > 1)
 
 
 def _recompute(index: _Index, tile: pa.Table) -> pa.Table:
-    """For the vectors that have links in a tile: their number, and the root of their group."""
+    """For the vectors that have links in a tile: their number, and the root of their group.
+
+    A pair counts only in the first table where it meets, and there in the pairing of its two parts.
+    """
+    lots, is_one_part = tile["part"].to_numpy(), tile["low_part"][0] == tile["high_part"][0]
     copies, nodes = tile["copies"].to_numpy(), tile["node"].to_numpy()
     vectors = _vectors(tile)
     norms = np.linalg.norm(vectors, axis=1)
     links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
     for pairs in _candidates(index, tile):
+        pairs = pairs[:, is_one_part | (lots[pairs[0]] != lots[pairs[1]])]
+        for buckets in _matrix(tile["buckets"]).T:
+            pairs = pairs[:, buckets[pairs[0]] != buckets[pairs[1]]]
         parts = 1 + pairs.shape[1] * vectors.shape[1] // _COMPONENTS_AT_ONCE
         for these, those in np.array_split(pairs, parts, axis=1):
             products = np.einsum("pd,pd->p", vectors[these], vectors[those])
@@ -191,24 +216,19 @@ def _recompute(index: _Index, tile: pa.Table) -> pa.Table:
 
 
 def _candidates(index: _Index, tile: pa.Table) -> Iterator[np.ndarray]:
-    """Pairs of rows that the codes can't rule out and that haven't met in an earlier table."""
-    table, low, high = (tile[name][0].as_py() for name in ("table", "low_block", "high_block"))
+    """Pairs of rows that the codes can't rule out."""
+    low, high = (tile[name][0].as_py() for name in ("low_block", "high_block"))
     askers, holders = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     bits, levels = (flat_bytes(tile[name])[0].reshape(len(tile), -1) for name in ("bits", "levels"))
     codes = Codes(bits, tile["factors"].to_numpy(), levels, tile["steps"].to_numpy())
     held = codes.take(holders)
     estimators, least_estimates = held.estimators(), index.min_cosine - held.margins()
-    earlier_buckets = _matrix(tile["buckets"]).T[:table]
     for first in range(0, len(askers), _QUERIES_AT_ONCE):
         some, skip = askers[first : first + _QUERIES_AT_ONCE], first if low == high else 0
         estimates = codes.take(some).queries() @ estimators[:, skip:]
         rows, columns = np.nonzero(estimates >= least_estimates[skip:])
         pairs = np.stack([some[rows], holders[skip + columns]])
-        if low == high:
-            pairs = pairs[:, pairs[0] < pairs[1]]
-        for buckets in earlier_buckets:
-            pairs = pairs[:, buckets[pairs[0]] != buckets[pairs[1]]]
-        yield pairs
+        yield pairs[:, pairs[0] < pairs[1]] if low == high else pairs
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from pacekeeper.llm import binary_codes, jobs
+from pacekeeper.llm import embeddings as search
 from pacekeeper.llm.embeddings import near_duplicate_vectors
 from tests.llm.support import with_clashing_columns
-from tests.support import sorted_tuples
+from tests.support import sorted_tuples, tuples
 
 
 def embeddings(spark, rows, kind=pa.float32()):
@@ -64,6 +65,19 @@ def test_crowds_of_copies_and_near_copies_are_counted_across_blocks(spark):
     assert sorted_tuples(result) == plain_groups(vectors)
 
 
+def test_a_crowd_within_one_block_is_recomputed_by_many_tasks(spark, monkeypatch):
+    random, shuffled, grouped = np.random.default_rng(2), [], search._grouped
+    monkeypatch.setattr(search, "_grouped", lambda *both: shuffled.append(both) or grouped(*both))
+    others = unit(random.normal(size=(2000, 64)))
+    crowd = at_cosine(others[[0] * 1000], random.uniform(0.93, 1, 1000), random)
+    vectors = np.concatenate([others, crowd]).astype("f4")
+    result = near_duplicate_vectors(embeddings(spark, enumerate(vectors)), miss_rate=1e-9)
+    assert sorted_tuples(result) == plain_groups(vectors)
+    (codes, _), (suspects, pairing) = shuffled
+    assert not [name for name, kind in codes.dtypes if kind.startswith("array")]
+    assert max(row[-1] for row in tuples(suspects.groupBy(*pairing).count())) < 350
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (None, [1.0, 1.0]), (20, [1.0, 1.0]), (20, [1.0, 1.0])]
