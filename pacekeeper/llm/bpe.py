@@ -3,32 +3,44 @@
 A recursive query holds a row for every token of every new word. Each step joins neighbouring
 tokens to the merge table and contracts each word's leftmost pair of least rank, until no word has
 a pair left. Decoding joins ids to the vocabulary and aggregates their bytes in order. The ids are
-those that tiktoken gives for the same ranks without special tokens. Nothing is shuffled.
+those that tiktoken gives for the same ranks without special tokens.
+
+All three functions are column expressions over whole texts of any length. Nothing is shuffled, so
+repeated rows are treated alike, other columns are untouched, and no rows give no rows. Of pairs
+that tie in rank the leftmost merges first. Bytes that aren't UTF-8 are encoded as U+FFFD.
 """
 
 import base64
-import heapq
+import re
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pacekeeper.llm.arrays import binary_values, flat_bytes, offsets_of, portions, ranges
+from pacekeeper.llm.arrays import (
+    binary_values,
+    flat_bytes,
+    offsets_of,
+    portions,
+    ranges,
+    run_offsets,
+)
+from pacekeeper.llm.long_words import WINDOW_BYTES, Encoding, encode_in_windows
 from pacekeeper.llm.texts import Batches, per_text, utf8
 from pacekeeper.llm.word_cache import SPLIT_PATTERN, TOKEN, WordCache, regrouped
 
 Ranks = Mapping[bytes, int]
 
-# One merge per step costs the square of a word's length. Longer words are merged through a heap.
-MAX_QUERY_WORD = 256
-
 _ROWS_PER_QUERY = 250_000
 _DUCKDB_SETTINGS = {"threads": 1, "memory_limit": "256MB", "temp_directory": ""}
 
@@ -40,12 +52,12 @@ WITH RECURSIVE tokens(word, place, stop, token, next_token, is_final) AS (
     SELECT word, place, place + 1, token, next_token, false FROM letters
     UNION ALL (
         WITH least AS (
-            SELECT word, min((merged::BIGINT << 32) + (place << 16) + stop) AS pair
+            SELECT word, min((merged::BIGINT << 42) + (place::BIGINT << 21) + stop) AS pair
             FROM tokens JOIN merges ON first = token AND second = next_token
             WHERE NOT is_final GROUP BY word
         ), chosen AS (
-            SELECT word, (pair >> 32)::INT AS merged,
-                   ((pair >> 16) & 65535)::INT AS pair_place, (pair & 65535)::INT AS middle
+            SELECT word, (pair >> 42)::INT AS merged,
+                   ((pair >> 21) & 2097151)::INT AS pair_place, (pair & 2097151)::INT AS middle
             FROM least
         )
         SELECT word, if(place = middle, pair_place, place), stop, if(place = middle, merged, token),
@@ -70,6 +82,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+@cache
+def split_pattern() -> str:
+    """``SPLIT_PATTERN`` with its letters, digits and spaces spelt out as tiktoken knows them.
+
+    Every regular expression library follows its own version of Unicode, and one that knows a newer
+    letter splits around it differently.
+    """
+    classes = {name: _characters_in(name) for name in (r"\p{L}", r"\p{N}", r"\s")}
+
+    def spelt_out(part: re.Match) -> str:
+        named = part[0].replace(r"\S", r"\s")
+        members = "".join(classes[name] for name in classes if name in named)
+        return f"[{members}]" if part[0] in classes else f"[^{members}]"
+
+    return re.sub(r"\[\^.*?\]|\\p\{.\}|\\[sS]", spelt_out, SPLIT_PATTERN)
+
+
 def encoded(ranks: Ranks, text: Column | str) -> Column:
     """A whole text's ids as little-endian unsigned 32-bit integers. A null text has none."""
     return _with_codec(ranks, Codec.encode, "binary", utf8(text))
@@ -93,12 +122,12 @@ def round_trip(ranks: Ranks, text: Column | str) -> Column:
 class Codec:
     """An in-process database that holds a vocabulary and its merge table."""
 
-    def __init__(self, ranks: Ranks) -> None:
-        self._ranks = ranks
+    def __init__(self, ranks: Ranks, pattern: str) -> None:
         self._tokens = pa.array(ranks.keys(), pa.binary())
         self._ids = np.fromiter(ranks.values(), np.int32)
+        self._sizes = np.bincount(self._ids, list(map(len, ranks))).astype(np.int32)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._pattern = re.compile(pattern)
         self._cache = WordCache(self._encode_new)
         self._database = duckdb.connect(config=_DUCKDB_SETTINGS)
         merges = [
@@ -144,26 +173,35 @@ class Codec:
         return regrouped(ids, matches.offsets.to_numpy())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(words)
-        sizes = np.diff(offsets)
+        """A word that is a token is looked up, as tiktoken does. All others are contracted."""
         entries = pc.index_in(words, self._tokens).fill_null(-1).to_numpy()
-        owners, ids = [np.flatnonzero(entries >= 0)], [self._ids[entries[entries >= 0]]]
-        short = np.flatnonzero((entries < 0) & (sizes <= MAX_QUERY_WORD))
-        for first, last in portions(offsets_of(sizes[short]), _ROWS_PER_QUERY):
-            some = short[first:last]
-            word, place = _numbered(sizes[some])
-            letters = self._byte_ids[data[offsets[some][word] + place]]
+        is_long = pc.binary_length(words).to_numpy() > WINDOW_BYTES
+        kinds = np.where(entries >= 0, 0, 1 + is_long)
+        whole = self._ids[entries[kinds == 0]]
+        short, short_counts = self._contract(words.filter(kinds == 1))
+        long = encode_in_windows(words.filter(kinds == 2).to_pylist(), self._windows)
+        counts = np.concatenate([np.ones(len(whole), int), short_counts, *([len(n)] for n in long)])
+        ids = binary_values(np.concatenate([whole, short, *long]).astype(TOKEN), offsets_of(counts))
+        return ids.take(np.argsort(np.argsort(kinds, kind="stable")))
+
+    def _windows(self, windows: list[bytes]) -> Iterator[Encoding]:
+        ids, counts = self._contract(pa.array(windows, pa.binary()))
+        for low, high in pairwise(offsets_of(counts)):
+            yield ids[low:high].tolist(), self._sizes[ids[low:high]].tolist()
+
+    def _contract(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that the recursive query leaves of all words, and how many each word has."""
+        data, offsets = flat_bytes(words)
+        ids, counts = [np.empty(0, np.int32)], np.zeros(len(words), int)
+        for first, last in portions(offsets, _ROWS_PER_QUERY):
+            word, place = _numbered(np.diff(offsets[first : last + 1]))
+            letters = self._byte_ids[data[offsets[first] : offsets[last]]]
             following = np.roll(np.where(place > 0, letters, -1), -1)
             rows = {"word": word, "place": place, "token": letters, "next_token": following}
             merged = self._query(CONTRACT_WORDS, "letters", **rows)
-            owners.append(some[merged["word"].to_numpy()])
+            counts[first:last] = np.bincount(merged["word"].to_numpy())
             ids.append(merged["token"].to_numpy())
-        for long in np.flatnonzero((entries < 0) & (sizes > MAX_QUERY_WORD)):
-            ids.append(_merge_by_heap(words[long].as_py(), self._ranks))
-            owners.append(np.full(len(ids[-1]), long))
-        owners, ids = np.concatenate(owners), np.concatenate(ids).astype(TOKEN)
-        by_word = np.argsort(owners, kind="stable")
-        return binary_values(ids[by_word], offsets_of(np.bincount(owners)))
+        return np.concatenate(ids), counts
 
     def _create(self, table: str, **columns: object) -> None:
         self._database.register("given", pa.table(columns))
@@ -177,10 +215,12 @@ class Codec:
 def _with_codec(
     ranks: Ranks, use: Callable[[Codec, pa.Array], pa.Array], returns: str, values: Column
 ) -> Column:
+    pattern = split_pattern()
+
     def compute(batches: Batches) -> Iterator[pa.Array]:
         if (first := next(batches := iter(batches), None)) is None:
             return
-        with closing(Codec(ranks)) as codec:
+        with closing(Codec(ranks, pattern)) as codec:
             yield use(codec, first["text"])
             for batch in batches:
                 yield use(codec, batch["text"])
@@ -194,22 +234,13 @@ def _numbered(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, ranges(0, sizes).astype(np.int32)
 
 
-def _merge_by_heap(word: bytes, ranks: Ranks) -> list[int]:
-    """The same merges as ``CONTRACT_WORDS`` makes, in n log n steps."""
-    stops, starts_before = list(range(1, len(word) + 2)), list(range(-1, len(word)))
-    pairs: list[tuple[int, int, int, int]] = []
-
-    def offer(place: int) -> None:
-        if place >= 0 and (stop := stops[middle := stops[place]]) <= len(word):
-            if (rank := ranks.get(word[place:stop])) is not None:
-                heapq.heappush(pairs, (rank, place, middle, stop))
-
-    for place in range(len(word)):
-        offer(place)
-    while pairs:
-        _, place, middle, stop = heapq.heappop(pairs)
-        if stops[place] == middle and stops[middle] == stop:
-            stops[place], stops[middle], starts_before[stop] = stop, 0, place
-            offer(starts_before[place])
-            offer(place)
-    return [ranks[word[place:stop]] for place, stop in enumerate(stops[:-1]) if stop]
+def _characters_in(character_class: str) -> str:
+    """The ranges of code points that survive a tokenizer which matches only that class."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding(
+        "sieve", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={}
+    )
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    kept = sieve.decode(sieve.encode_ordinary(everything))
+    runs = run_offsets(np.frombuffer(kept.encode("utf-32-le"), "<u4") - np.arange(len(kept)))
+    return "".join(f"{kept[low]}-{kept[high - 1]}" for low, high in pairwise(runs))

@@ -2,13 +2,15 @@
 
 import hashlib
 import random
+import re
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 
-from pacekeeper.llm import bpe, jobs, word_cache
+from pacekeeper.llm import bpe, jobs, long_words, word_cache
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import sorted_tuples, tuples
 
@@ -18,6 +20,10 @@ def ranks():
     return bpe.read_ranks(jobs.tokenizer_path(jobs.RANKS_FILE))
 
 
+def codec_for(ranks):
+    return bpe.Codec(ranks, bpe.split_pattern())
+
+
 def library_encoder(ranks):
     pattern = word_cache.SPLIT_PATTERN
     encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
@@ -48,7 +54,7 @@ def test_odd_repeated_and_very_long_texts_make_the_round_trip(spark, ranks):
 
 def test_any_mix_of_characters_is_split_alike_while_the_cache_overflows(ranks, monkeypatch):
     monkeypatch.setattr(word_cache, "CACHE_BYTES", 20_000)
-    draw, codec, encode = random.Random(0), bpe.Codec(ranks), library_encoder(ranks)
+    draw, codec, encode = random.Random(0), codec_for(ranks), library_encoder(ranks)
     parts = [*"   \n\t''sStT1.é\u00a0\u0085\u1680\u2003\u3000\x1c\x7f€中٣😀", "re", "ll", "the"]
     for size in (0, 1, 2, 5, 12, 30):
         texts = ["".join(draw.choices(parts, k=size)) for _ in range(2000)]
@@ -57,19 +63,54 @@ def test_any_mix_of_characters_is_split_alike_while_the_cache_overflows(ranks, m
         assert codec.decode(ids).cast(pa.string()).to_pylist() == texts
 
 
-@pytest.mark.parametrize("longest", [0, bpe.MAX_QUERY_WORD], ids=["heap", "query"])
-def test_ties_go_to_the_left_and_ranks_need_not_follow_length(monkeypatch, longest):
-    monkeypatch.setattr(bpe, "MAX_QUERY_WORD", longest)
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # Under these ranks a mark merges with a following byte unless a split comes between them.
+    marks = "a1!"
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [mark.encode() + bytes([byte]) for mark in marks for byte in range(128, 256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    merged = re.compile(b"[%b][\x80-\xff]" % marks.encode())
+    points = [chr(n) for n in range(128, sys.maxunicode + 1) if not 0xD800 <= n <= 0xDFFF]
+    for mark in marks:
+        text = "".join(f"{mark}{point}\n" for point in points)
+        ids = np.frombuffer(library_encoder(ranks)(text), "<u4")
+        own = merged.findall("\0".join(re.findall(bpe.split_pattern(), text)).encode())
+        assert [ranks[pair] for pair in own] == ids[ids > 255].tolist()
+
+
+def test_characters_that_unicode_gained_lately_get_the_librarys_ids(ranks):
+    points = [*range(0x900), *range(0xA7C0, 0xA800), *range(0x10000, 0x34000, 37)]
+    texts = [f"{chr(point)}'s 1{chr(point)} x{chr(point)}" for point in points]
+    ids = codec_for(ranks).encode(pa.array(texts, pa.binary()))
+    assert ids.to_pylist() == list(map(library_encoder(ranks), texts))
+
+
+def test_long_words_go_through_the_query_in_a_few_calls(ranks, monkeypatch):
+    draw, codec, sizes = random.Random(0), codec_for(ranks), []
+    contract = codec._windows
+    monkeypatch.setattr(codec, "_windows", lambda w: sizes.append(max(map(len, w))) or contract(w))
+    texts = ["".join(draw.choices(letters, k=3000)) for letters in ("acgt", "中文没有空格的一是", "07")]
+    texts += ["b" + "a" * 300_000, "x" + "hahe" * 50_000, *("-" * size for size in range(250, 300))]
+    ids = codec.encode(pa.array(texts, pa.binary()))
+    assert ids.to_pylist() == list(map(library_encoder(ranks), texts))
+    assert len(sizes) < 8 and max(sizes) <= 2 * long_words.WINDOW_BYTES
+
+
+@pytest.mark.parametrize("window, overlap", [(3, 1), (5, 3), (256, 64)])
+def test_ties_go_to_the_left_and_ranks_need_not_follow_length(monkeypatch, window, overlap):
+    for module in bpe, long_words:
+        monkeypatch.setattr(module, "WINDOW_BYTES", window)
+    monkeypatch.setattr(long_words, "OVERLAP_BYTES", overlap)
     tokens = [bytes([byte]) for byte in range(256)]
     tokens += [b"aab", b"aa", b"ab", b"bab", b"bbb", b"aaaa"]
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    texts = [f"{number:b}"[1:].translate({48: "a", 49: "b"}) for number in range(1, 512)]
-    ids = bpe.Codec(ranks).encode(pa.array(texts, pa.binary()))
+    texts = [f"{number:b}"[1:].translate({48: "a", 49: "b"}) for number in range(1, 4096)]
+    ids = codec_for(ranks).encode(pa.array(texts, pa.binary()))
     assert ids.to_pylist() == list(map(library_encoder(ranks), texts))
 
 
 def test_ids_that_stand_for_nothing_are_refused(ranks):
-    codec = bpe.Codec(ranks)
+    codec = codec_for(ranks)
     with pytest.raises(Exception, match="unknown token id 60000"):
         codec.decode(pa.array([np.array([5, 60_000], "<u4").tobytes()]))
     with pytest.raises(ValueError, match="4 bytes"):
