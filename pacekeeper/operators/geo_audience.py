@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.joins import fan_out, lookup
+from pacekeeper.cluster.joins import fan_out, fits_broadcast, lookup
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.clauses import USUAL_MODULUS
 from pacekeeper.functions.dates import Period
@@ -75,7 +75,9 @@ def list_reach(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
 def selected_members(cells: Cells, codes: DataFrame, owner: str) -> DataFrame:
     """How many ``members`` the distinct codes of each ``owner`` select, where there are any."""
     placed = cells.members.select(all_cells(), F.lit(1).alias("members"))
-    return _members_per(owner, materialized(cells.counted_by(codes, owner)), placed)
+    counted = cells.counted_by(codes, owner)
+    # Only a join that has to look for heavy cells reads the weights twice.
+    return _members_per(owner, counted if fits_broadcast(placed) else materialized(counted), placed)
 
 
 def _members_per(owner: str, counted: DataFrame, placed: DataFrame) -> DataFrame:

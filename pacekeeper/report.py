@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -78,18 +79,18 @@ class PacingReport:
     def progress(self) -> DataFrame:
         """The ten-hour monitor's forecasts with their campaigns' progress."""
         ten_hour = monitoring.for_monitor(self.forecasts, TEN_HOUR_MONITOR)
-        return with_progress(ten_hour, self.campaign_totals(), delivery.term_counts(self.forecasts))
+        return with_progress(ten_hour, self.campaign_totals(), self._terms)
 
     def proposals(self) -> DataFrame:
         """``progress`` with the current throttle and every stage of the proposed one."""
-        return propose_throttles(self.progress(), self.tables.maxed_out, self.policy, self._sizes())
+        return propose_throttles(self.progress(), self.tables.maxed_out, self.policy, self._sizes)
 
     def quick_guide(self) -> DataFrame:
         """The proposals with whom to tell, the manufacturer, and with the analyst's own note."""
         self.tables.check(*GUIDE_INPUTS)
-        noted = reports.with_note(self.proposals(), self.tables.campaign_notes, self._sizes())
+        noted = reports.with_note(self.proposals(), self.tables.campaign_notes, self._sizes)
         shown = noted.select(sorted(reports.QUICK_GUIDE.headers.keys() & noted.columns))
-        labelled = reports.with_manufacturer(shown, self.tables.campaign_labels, self._sizes())
+        labelled = reports.with_manufacturer(shown, self.tables.campaign_labels, self._sizes)
         return reports.QUICK_GUIDE.select(labelled)
 
     def by_title(self) -> dict[str, DataFrame]:
@@ -101,10 +102,14 @@ class PacingReport:
             reports.CAMPAIGN_TOTALS.title: self.campaign_totals(),
         }
 
+    @cached_property
+    def _terms(self) -> DataFrame:
+        return delivery.term_counts(self.forecasts)
+
+    @cached_property
     def _sizes(self) -> DataFrame:
         """A rough ``count`` of each campaign's rows in ``progress``, told without the log."""
-        terms = delivery.term_counts(self.forecasts)
-        return terms.selectExpr("campaign", "forecasts * count as count")
+        return self._terms.selectExpr("campaign", "forecasts * count as count")
 
 
 def publish_report(
