@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from pacekeeper.cluster.joins import lookup
+from pacekeeper.cluster.joins import fits_broadcast, lookup
 from pacekeeper.llm.groups import Forest, with_component_ids
 from pacekeeper.llm.storage import stored
 from pacekeeper.llm.texts import Batches, per_text, utf8, words
@@ -77,14 +77,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group of ``near_duplicates``, with all columns.
 
-    A repeated row stays once. Rows without an id all stay.
+    A repeated row stays once. Rows without an id all stay. Other texts are shuffled only if the
+    list of those that go is too large to broadcast.
     """
     groups = near_duplicates(documents, shingle_words, max_distance)
     key = ["doc_id", "text_key"]
-    firsts = stored(groups.where(F.col("doc_id") == F.col("component_id")).select(*key))
+    verdicts = groups.groupBy(*key, (F.col("doc_id") == F.col("component_id")).alias("is_first"))
+    is_exception = ~F.col("is_first") | (F.col("is_first") & (F.col("count") > 1))
+    exceptions = stored(verdicts.count().where(is_exception))
     rows = documents.select("doc_id", _text_key(), F.struct("*").alias("row"))
-    kept = rows.dropDuplicates(key).join(firsts, key, "left_semi").select("row.*")
-    return kept.union(documents.where(F.col("doc_id").isNull()))
+    if not fits_broadcast(exceptions):
+        # Merging repeats first also keeps a flood of them from meeting in one task of the join.
+        named = rows.dropna(subset="doc_id").dropDuplicates(key)
+        kept = named.join(exceptions.where(~F.col("is_first")), key, "left_anti")
+        return kept.select("row.*").union(documents.where(F.col("doc_id").isNull()))
+    kept = rows.join(F.broadcast(exceptions), key, "left_anti")
+    if not (repeated := exceptions.where("is_first")).isEmpty():
+        kept = kept.union(rows.join(F.broadcast(repeated), key, "left_semi").dropDuplicates(key))
+    return kept.select("row.*")
 
 
 def with_hamming_components(

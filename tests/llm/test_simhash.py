@@ -8,7 +8,14 @@ from xxhash import xxh64_intdigest
 
 from pacekeeper.llm import jobs, simhash
 from pacekeeper.llm.vantage_tree import fit_tree
-from tests.llm.support import ODD_TEXTS, documents, prose, records, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    records,
+    with_clashing_columns,
+    without_broadcasts,
+)
 from tests.support import frame, sorted_tuples, tuples
 
 
@@ -71,7 +78,9 @@ def test_a_tree_deals_evenly_and_prunes_most_leaves():
     assert len(tree.leaves_near(points, 3, homes)[0]) < 0.12 * 256 * len(points)
 
 
-def test_null_ids_repeated_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_null_ids_repeated_rows_and_clashing_columns(spark, is_large):
+    spark = without_broadcasts(spark) if is_large else spark
     first, second = prose(40, 1), prose(40, 2)
     rows = [(5, first), (5, first), (5, second), (7, first.encode().upper().decode())]
     rows += [(None, first), (None, first), (9, ""), (8, None), (2, second)]
