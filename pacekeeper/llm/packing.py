@@ -19,6 +19,7 @@ from pacekeeper.cluster.resources import shuffle_width
 from pacekeeper.llm.arrays import offsets_of
 from pacekeeper.llm.grouping_search import Island
 from pacekeeper.llm.pieces import SEQUENCE_TOKENS
+from pacekeeper.llm.shards import dealt_to_tasks
 from pacekeeper.llm.storage import stored
 
 _PACKINGS = pa.schema(
@@ -51,9 +52,9 @@ def pack(
     """Give every row a ``sequence_id`` and its ``offset`` there, according to its ``length``.
 
     A sequence is gapless from 0 and holds ``capacity`` at most. No pool needs more sequences than
-    with best-fit decreasing. Repeated rows are each placed. A row whose length is null or outside
-    1 to ``capacity`` gets nulls. Other columns stay, unless they bear the name of a result, and no
-    rows give no rows.
+    with best-fit decreasing. Repeated rows are each placed, and rows that tie in length take their
+    places in the order of their hashes. A row whose length is null or outside 1 to ``capacity``
+    gets nulls. Other columns stay, unless they bear the name of a result, and no rows give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).cast("int")
@@ -72,7 +73,7 @@ def pack(
     unplaced = rows.where(F.col("size").isNull()).select(
         "row", *(F.lit(None).cast("long").alias(name) for name in ("sequence_id", "offset"))
     )
-    contents, plans = (t.repartitionById(pools, "pool").groupBy("pool") for t in (pooled, best))
+    contents, plans = (dealt_to_tasks(t, "pool", pools).groupBy("pool") for t in (pooled, best))
     placed = contents.cogroup(plans).applyInArrow(_place, unplaced.schema)
     return placed.union(unplaced).select("row.*", "sequence_id", "offset")
 

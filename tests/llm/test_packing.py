@@ -106,6 +106,28 @@ def test_evolution_beats_best_fit_decreasing_under_any_partitioning(spark):
     assert_same_rows(pack(table.repartition(5), 1000, Search(children=150)), packed)
 
 
+def fewest_bins(sizes, capacity):
+    """Over all orders of the items: for each subset its fewest bins, and the least in the last."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(sizes)):
+        before = ((*best[subset ^ 1 << n], size) for n, size in enumerate(sizes) if subset >> n & 1)
+        after = ((n, x + size) if x + size <= capacity else (n + 1, size) for n, x, size in before)
+        best.append(min(after))
+    return best[-1][0]
+
+
+def test_small_packings_that_best_fit_misses_reach_the_exhaustive_optimum(spark):
+    random, hard = np.random.default_rng(0), []
+    while len(hard) < 3:
+        sizes = -np.sort(-random.integers(20, 50, 11))
+        best_fit = Island(sizes, 100, [0]).founders()[0].max() + 1
+        if (optimum := fewest_bins(sizes.tolist(), 100)) < best_fit:
+            hard.append((sizes.tolist(), optimum))
+    for sizes, optimum in hard:
+        packed = pack(frame(spark, LENGTHS, enumerate(sizes)), 100)
+        assert count_sequences(records(packed), 100) == optimum
+
+
 def test_each_islands_best_packing_reaches_the_next(spark):
     sizes = triplets(30, seed=1).tolist()
     schema = "pool int, island int, sizes array<int>, packing array<int>"
