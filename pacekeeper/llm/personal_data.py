@@ -24,7 +24,9 @@ def personal_spans(text: Column | str) -> Column:
     """A text's personal data as (kind, start, end), by start and then in the order of ``KINDS``.
 
     Places count code points from 0, and ends are exclusive. Spans of one kind are leftmost and
-    don't overlap, while those of different kinds may. A null or empty text has none.
+    don't overlap, while those of different kinds may. A null or empty text has none, and any other
+    is read whole. Each row is judged alone, so repeated rows get equal spans, other columns play no
+    part, and no rows give no rows.
     """
 
     def compute(batches: Batches) -> Iterator[pa.Array]:

@@ -28,9 +28,9 @@ class PrefixTrie:
     """Every distinct sequence of first turns, from the root without any.
 
     A node is known by its ``depth`` and the smallest ``conv_id`` among its members, which are the
-    conversations that begin with it. ``nodes`` adds ``parent_conv_id``, the ``turn_key`` of its last
-    turn, and its ``n_convs`` and ``n_children``. Its subtree has ``n_leaves``, and ``saved_tokens``
-    are the words there that all members but one need not repeat.
+    conversations that begin with it. ``nodes`` adds ``parent_conv_id``, the ``turn_key`` of its
+    last turn, and its ``n_convs`` and ``n_children``. Its subtree has ``n_leaves``, and
+    ``saved_tokens`` are the words there that all members but one need not repeat.
 
     ``ends`` gives the node at which each ``member_id`` ends, and ``contents`` the ``role`` and
     ``text`` of each ``turn_key``.

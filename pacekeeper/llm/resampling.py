@@ -40,13 +40,13 @@ _WEIGHED = ("n_words", "n_features", "weight")
 
 @dataclass(frozen=True)
 class Features:
-    """All runs of up to ``max_words`` words, joined by spaces and dealt to ``buckets`` by CRC-32."""
+    """All runs of up to ``max_words``, joined by spaces and dealt to ``buckets`` by CRC-32."""
 
     max_words: int = 3
     buckets: int = 10_000
 
     def of(self, text: bytes) -> Iterator[tuple[int, np.ndarray]]:
-        """For one stretch after another, its number of words and the buckets of runs ending in it."""
+        """Stretch by stretch, the number of words and the buckets of the runs that end there."""
         rest, before = words(text.translate(_TO_SPACES)), []
         while new := list(islice(rest, _WORDS_AT_ONCE)):
             some = before + new
@@ -76,8 +76,8 @@ def resample(
     ranked from 1. Ties go to the smaller id, and all other ranks are null.
 
     Whole texts of any length count, and a null one has no features. Repeated rows each count and
-    each take a rank of their own. A row without an id is weighed, but has no score and takes no part
-    in the draw. Other columns are ignored. No documents give no rows, and a target without any
+    each take a rank of their own. A row without an id is weighed, but has no score and takes no
+    part in the draw. Other columns are ignored. No documents give no rows, and a target without any
     features stands for all buckets alike.
     """
     if not 0 <= share <= 1:

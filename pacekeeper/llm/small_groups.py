@@ -13,7 +13,7 @@ from pacekeeper.llm.texts import Batches, map_batches
 def map_groups(
     rows: DataFrame, key: str, compute: Callable[[pa.Table], Batches], returns: str, size: int
 ) -> DataFrame:
-    """Apply ``compute`` to tables of whole groups by the integer ``key``, of about ``size`` rows."""
+    """Apply ``compute`` to whole groups by the integer ``key``, about ``size`` rows at a time."""
 
     def run(batches: Batches) -> Batches:
         for groups in whole_groups(batches, key, size):

@@ -56,7 +56,7 @@ def with_clashing_columns(rows: DataFrame, names: Sequence[str] = CLASHING) -> D
 
 
 def without_broadcasts(spark: SparkSession) -> SparkSession:
-    """A session in which no table counts as small, so that joins take their paths for large ones."""
+    """A session in which no table counts as small, so joins take their paths for large ones."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

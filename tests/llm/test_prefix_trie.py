@@ -1,4 +1,4 @@
-"""The trie against a dictionary of all prefixes. All conversations here are made up for the tests."""
+"""The trie against a dictionary of all prefixes. All conversations are made up for the tests."""
 
 import hashlib
 import random

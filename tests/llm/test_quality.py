@@ -1,6 +1,8 @@
 """The quality classifier, on labels that it wasn't shown."""
 
+import math
 import zlib
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -110,3 +112,30 @@ def test_the_gradient_is_the_slope_of_the_loss():
         step = random.normal(0, 1e-7, slope.shape)
         rise = (loss(number, step) - loss(number, -step)) / 2
         assert (slope * step).sum() == pytest.approx(rise, rel=1e-3)
+
+
+def plain_log_odds(network, chunk):
+    """One chunk through all layers, a weight at a time."""
+    weights = byte_network.Network(*(layer.tolist() for layer in network))
+    embedded = [weights.embedding[byte] for byte in [*chunk, *[256] * (256 - len(chunk))]]
+    windows = [sum(embedded[place : place + 5], []) for place in range(252)]
+    pooled, recurrence = [], 0
+    for taps, bias in zip(zip(*weights.filters), weights.filter_bias, strict=True):
+        strongest = max(responses := [sum(map(mul, window, taps)) for window in windows])
+        pooled.append(max(strongest + bias, 0))
+        recurrence += math.log(sum(each >= strongest - 1e-4 for each in responses)) / 32**0.5
+    units = zip(zip(*weights.hidden), weights.hidden_bias, strict=True)
+    hidden = [max(sum(map(mul, [*pooled, recurrence], taps)) + bias, 0) for taps, bias in units]
+    return sum(map(mul, hidden, weights.output)) + weights.output_bias[0]
+
+
+def test_scores_equal_a_forward_pass_in_plain_loops():
+    random = np.random.default_rng(1)
+    layers = (random.normal(0, 0.2, each.shape) for each in byte_network.untrained_network(random))
+    network, expected = byte_network.Network(*layers), []
+    texts = [b"", b"ab", b"la " * 100, *map(random.bytes, (256, 257, 900))]
+    for text in texts:
+        last = max(len(text) - 256, 0)
+        odds = [plain_log_odds(network, text[at : at + 256]) for at in [*range(0, last, 240), last]]
+        expected.append(1 / (1 + math.exp(-sum(odds) / len(odds))))
+    assert network.probabilities(*flat_bytes(pa.array(texts))) == pytest.approx(expected)
