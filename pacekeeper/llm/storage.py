@@ -1,13 +1,20 @@
 """Intermediate tables of jobs whose shuffles are as large as the corpus."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
-from pacekeeper.cluster.scratch import materialized
+from pyspark.sql import DataFrame, SparkSession
+
+from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.scratch import materialized, shared_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and have Spark free the shuffles that made them.
 
     Later steps recover from the table, so those files would only take up disk until the JVM
@@ -17,6 +24,14 @@ def stored(rows: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialized(rows)
+        return materialized(rows, folder)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """Lend a form of ``stored`` whose tables are discarded at the end of the block."""
+    with shared_folder(spark).draft() as folder:
+        numbers = count()
+        yield lambda rows: stored(rows, folder / f"table-{next(numbers)}")
