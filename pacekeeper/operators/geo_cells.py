@@ -82,8 +82,7 @@ class Cells:
         Over a member's ``all_cells``, the weights add up to 1 if the owner selects the member, and
         otherwise to 0.
         """
-        others = F.count("*").over(Window.partitionBy(owner)) - 1
-        wanted = materialized(codes.select(owner, "code", others.alias("others")))
+        wanted = materialized(with_code_counts(codes.select(owner, "code"), owner))
         regions, overlaps = self._regions(wanted, owner), self._overlaps()
         pairs = shared_pairs(wanted, overlaps.select("code", "partner").distinct(), owner)
         counted_twice = (
@@ -113,6 +112,13 @@ class Cells:
         return cells.withColumn("partner", F.explode("partners")).drop("partners").distinct()
 
 
+def with_code_counts(codes: DataFrame, owner: str) -> DataFrame:
+    """Add how many ``states`` and ``zips`` each code's owner has."""
+    is_state, own = is_state_code(F.col("code")), Window.partitionBy(owner)
+    kinds = {"states": is_state, "zips": ~is_state}
+    return codes.withColumns({name: F.count_if(kinds[name]).over(own) for name in kinds})
+
+
 def shared_pairs(wanted: DataFrame, pairs: DataFrame, owner: str) -> DataFrame:
     """Two codes of one ``owner``, as ``code`` and ``partner``: at least all that are ``pairs``."""
     from_members, from_owners = pairs_to_try(wanted, pairs, owner)
@@ -121,17 +127,20 @@ def shared_pairs(wanted: DataFrame, pairs: DataFrame, owner: str) -> DataFrame:
 
 
 def pairs_to_try(wanted: DataFrame, pairs: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
-    """Each wanted code with its partners in ``pairs``, or else with the owner's ``others``.
+    """Each wanted ZIP code with its partners in ``pairs``, or else with its owner's other codes.
 
-    It takes whichever are fewer, as in a worst-case optimal join. However many members move, an
-    owner therefore never tries more pairs than its own codes form.
+    Of states and of ZIP codes it takes whichever are fewer, as in a worst-case optimal join.
+    However many members move, an owner therefore never tries more pairs than its own codes form.
     """
-    asking = lookup(wanted.where("others > 0"), pairs.groupBy("code").count(), "code")
-    few, many = (
-        asking.where(rule).select(owner, "code") for rule in ("count <= others", "count > others")
-    )
-    partners = wanted.select(owner, F.col("code").alias("partner"))
-    return fan_out(few, pairs, "code"), fan_out(many, partners, owner).where("code <> partner")
+    kind = is_state_code(F.col("partner")).alias("is_state")
+    pairs = pairs.select("*", kind)
+    partners = wanted.select(owner, F.col("code").alias("partner")).select("*", kind)
+    asking = lookup(wanted, pairs.groupBy("code", "is_state").count(), "code")
+    are_fewer = F.expr("count <= if(is_state, states, zips - 1)")
+    few, many = (asking.where(x).select(owner, "code", "is_state") for x in (are_fewer, ~are_fewer))
+    from_members = fan_out(few, pairs, ["code", "is_state"])
+    from_owners = fan_out(many, partners, [owner, "is_state"]).where("code <> partner")
+    return from_members.drop("is_state"), from_owners.drop("is_state")
 
 
 def both_cells() -> Column:

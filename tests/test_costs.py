@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.dates import Period
-from pacekeeper.operators.geo_cells import Cells, pairs_to_try
+from pacekeeper.operators.geo_cells import Cells, pairs_to_try, with_code_counts
 from pacekeeper.operators.similar_audiences import candidate_pairs
 from pacekeeper.plans import audiences, reports, throttles
 from pacekeeper.report import PacingReport
@@ -91,10 +91,9 @@ def test_members_who_moved_add_few_cells_to_a_list(spark):
 
 def test_the_pairs_of_codes_tried_grow_in_step_with_lists_and_movers(spark):
     def tried(scale):
-        wanted = spark.range(1000 * scale).selectExpr(
-            "id div 5 as list_id", "id * 7 % 300 as code", "4 as others"
-        )
-        moves = spark.range(3000 * scale).selectExpr("id % 300 as code", "id div 300 as partner")
+        codes = spark.range(1000 * scale).selectExpr("id div 5 list_id", "string(id % 300) code")
+        moves = spark.range(3000 * scale).selectExpr("string(id % 300)", "string(id div 300)")
+        wanted, moves = with_code_counts(codes, "list_id"), moves.toDF("code", "partner")
         return sum(pairs.count() for pairs in pairs_to_try(wanted, moves, "list_id"))
 
     # Trying each list against all who moved from one of its codes would take 10,000 and 1,000,000.
