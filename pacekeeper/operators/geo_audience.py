@@ -12,7 +12,7 @@ from pacekeeper.functions.clauses import USUAL_MODULUS
 from pacekeeper.functions.dates import Period
 from pacekeeper.operators.campaigns import campaign_names
 from pacekeeper.operators.delivery import countable_hits, hits_in
-from pacekeeper.operators.geo_cells import Cells, all_cells, both_cells
+from pacekeeper.operators.geo_cells import Cells, all_cells, both_cells, common_codes
 from pacekeeper.operators.geo_lists import (
     campaign_codes,
     list_codes,
@@ -30,7 +30,7 @@ def audience_matches(geo_lists: DataFrame, audience: DataFrame) -> DataFrame:
 
     The pairs leave the last join already distinct, so this largest result is never shuffled.
     """
-    cells = Cells.of(audience)
+    cells = Cells.of(audience, common_codes(audience))
     selected = materialized(cells.selected_by(list_codes(geo_lists), "list_id"))
     placed = cells.members.select("member_id", both_cells())
     return fan_out(selected, placed, "cell").select("list_id", "member_id")
@@ -208,7 +208,7 @@ def greedy_cover(geo_lists: DataFrame, audience: DataFrame, max_picks: int) -> D
     """
     cells = Cells.of(audience)
     counted = materialized(cells.counted_by(list_codes(geo_lists), "list_id"))
-    segments = cells.members.groupBy("region", "segment", "narrow").count()
+    segments = cells.members.groupBy("region", "segment", "broad", "narrow").count()
     placed = materialized(segments.select("segment", all_cells(), F.col("count").alias("members")))
     gains: dict[int, int] = {}
     while len(gains) < max_picks:

@@ -5,15 +5,16 @@ tables. Members whom the same *broad* codes select form a *region*; those whom t
 kind select form a *segment* of it. A list takes regions whole and, outside those, single segments.
 These cells never overlap.
 
-Members who moved form segments of their own, which every list with one of their codes would meet.
-To count members, a list therefore takes its narrow codes whole as well, and subtracts only those
-whom that counts twice: an *area*, which is a code within one of its regions, or a segment that has
-several of its codes. Such cells are found through the pairs of codes that the list has in common
-with a member.
+Members who moved form cells of their own, which every list with one of their codes would meet. To
+count members, a list therefore takes each of its codes whole, and subtracts only those whom an
+earlier one of its codes has counted: a whole *area*, which is a code within a region, or else
+single segments. Such cells are found through the pairs of codes that the list has in common with a
+member, so a list meets none that it selects by one code alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +25,8 @@ from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.geo import address_codes, is_state_code
 from pacekeeper.functions.text import compact_key
 
-# Every state code is broad, and so is a ZIP code that makes up more than one in this many of the
-# codes in all addresses. The number affects speed only.
+# A code is common if it makes up more than one in this many of the codes in all addresses. The
+# number affects speed only.
 BROAD_ONE_IN = 200
 
 
@@ -42,14 +43,15 @@ class Cells:
     segment_codes: DataFrame
 
     @classmethod
-    def of(cls, audience: DataFrame) -> Cells:
+    def of(cls, audience: DataFrame, common: Sequence[str] = ()) -> Cells:
         """Divide an audience into cells that are named by their codes.
 
-        A member's set of codes is bounded by the codes that exist, however many rows they have.
+        State codes are broad, and so are any ``common`` ones. Those help only to list members, as
+        counts take every code whole. A member's set of codes is bounded by the codes that exist,
+        however many rows they have.
         """
         addresses = audience.select("member_id", F.explode_outer(address_codes()).alias("code"))
-        common = _common_codes(addresses)
-        broad = F.filter("codes", lambda code: is_state_code(code) | code.isin(common))
+        broad = F.filter("codes", lambda code: is_state_code(code) | code.isin(list(common)))
         members = materialized(
             addresses.groupBy("member_id")
             .agg(F.sort_array(F.collect_set("code")).alias("codes"))
@@ -67,7 +69,7 @@ class Cells:
     def selected_by(self, codes: DataFrame, owner: str) -> DataFrame:
         """The non-overlapping cells that each ``owner``, a list or a campaign, selects."""
         wanted = codes.select(owner, "code")
-        regions = self._regions(wanted, owner)
+        regions = fan_out(wanted, self.region_codes, "code").select(owner, "region").distinct()
         segments = (
             fan_out(wanted, self.segment_codes, "code")
             .join(regions, [owner, "region"], "left_anti")
@@ -83,32 +85,32 @@ class Cells:
         otherwise to 0.
         """
         wanted = materialized(with_code_counts(codes.select(owner, "code"), owner))
-        regions, overlaps = self._regions(wanted, owner), self._overlaps()
+        overlaps = self._overlaps()
         pairs = shared_pairs(wanted, overlaps.select("code", "partner").distinct(), owner)
+        area = [owner, "code", "region"]
+        # An area that is subtracted whole stands for all its segments.
         counted_twice = (
             fan_out(pairs, overlaps, ["code", "partner"])
-            .join(regions, [owner, "region"], "left_anti")
-            .select(owner, "cell", "code")
+            .withColumn("rank", F.rank().over(Window.partitionBy(*area).orderBy("is_segment")))
+            .where(F.col("rank") == 1)
+            .select(*area, "cell")
             .distinct()
         )
-        whole = regions.union(wanted.select(owner, "code")).toDF(owner, "cell")
-        subtracted = counted_twice.select(owner, "cell", F.lit(-1))
-        return whole.withColumn("weight", F.lit(1)).union(subtracted)
-
-    def _regions(self, wanted: DataFrame, owner: str) -> DataFrame:
-        return fan_out(wanted, self.region_codes, "code").select(owner, "region").distinct()
+        whole = wanted.select(owner, F.col("code").alias("cell"), F.lit(1).alias("weight"))
+        return whole.union(counted_twice.select(owner, "cell", F.lit(-1)))
 
     def _overlaps(self) -> DataFrame:
-        """Each narrow ``code`` with the cells in which a ``partner`` selects the same members.
+        """Each ``code`` with the cells in which an earlier ``partner`` selects the same members.
 
-        In a segment, the partners are the smaller codes. Whoever takes its whole ``region`` has
-        subtracted all its codes as areas already.
+        Broad codes come first. They are the partners in an area, and the narrow ones in a segment.
         """
-        coded = self.members.select("*", F.posexplode("narrow").alias("smaller", "code"))
-        area = F.struct(_area(F.col("code")), F.lit(None), "broad")
-        segment = F.struct("segment", "region", F.slice("narrow", 1, "smaller"))
-        kind = "struct<cell: string, region: string, partners: array<string>>"
-        cells = coded.select("code", F.inline(F.array(area.cast(kind), segment.cast(kind))))
+        coded = self.members.select("*", F.posexplode(_codes()).alias("earlier", "code"))
+        narrow = F.slice("narrow", 1, F.greatest(F.col("earlier") - F.size("broad"), F.lit(0)))
+        area = F.struct(_area(F.col("code")), F.lit(False), F.slice("broad", 1, "earlier"))
+        segment = F.struct("segment", F.lit(True), narrow)
+        kind = "struct<cell: string, is_segment: boolean, partners: array<string>>"
+        both = F.inline(F.array(area.cast(kind), segment.cast(kind)))
+        cells = coded.select("code", "region", both)
         return cells.withColumn("partner", F.explode("partners")).drop("partners").distinct()
 
 
@@ -127,7 +129,7 @@ def shared_pairs(wanted: DataFrame, pairs: DataFrame, owner: str) -> DataFrame:
 
 
 def pairs_to_try(wanted: DataFrame, pairs: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
-    """Each wanted ZIP code with its partners in ``pairs``, or else with its owner's other codes.
+    """Each wanted code with its partners in ``pairs``, or else with its owner's other codes.
 
     Of states and of ZIP codes it takes whichever are fewer, as in a worst-case optimal join.
     However many members move, an owner therefore never tries more pairs than its own codes form.
@@ -149,23 +151,27 @@ def both_cells() -> Column:
 
 
 def all_cells() -> Column:
-    """One row for each ``cell`` that a member can be counted in or subtracted from."""
-    shared_segment = F.when(F.size("narrow") > 1, F.col("segment"))
-    wholes = F.array_compact(F.array("region", shared_segment))
-    return F.explode(F.concat(wholes, "narrow", F.transform("narrow", _area))).alias("cell")
-
-
-def _area(code: Column) -> Column:
-    return F.concat_ws(",", F.lit("A"), code, "region")
+    """One row for each ``cell`` that a member can be counted in or subtracted from, or a null."""
+    areas = F.transform(F.slice(_codes(), 2, F.size(_codes())), _area)
+    shared_segment = F.array_compact(F.array(F.when(F.size("narrow") > 1, F.col("segment"))))
+    return F.explode_outer(F.concat(_codes(), areas, shared_segment)).alias("cell")
 
 
-def _common_codes(addresses: DataFrame) -> list[str]:
-    """The codes that are broad by their frequency; there are fewer than ``BROAD_ONE_IN``."""
-    counts = addresses.dropna(subset="code").rollup("code").count()
+def common_codes(audience: DataFrame) -> list[str]:
+    """The codes that very many addresses have; there are fewer than ``BROAD_ONE_IN``."""
+    counts = audience.select(F.explode(address_codes()).alias("code")).rollup("code").count()
     commonest = dict(counts.orderBy(F.desc("count"), "code").take(BROAD_ONE_IN))
     total = commonest.pop(None, 0)
     return [code for code, count in commonest.items() if count * BROAD_ONE_IN > total]
 
 
+def _codes() -> Column:
+    return F.concat("broad", "narrow")
+
+
+def _area(code: Column) -> Column:
+    return F.concat_ws(",", F.lit("A"), code, "region")
+
+
 def _name(level: str, codes: str) -> Column:
     return compact_key(F.concat_ws(",", F.lit(level), codes))

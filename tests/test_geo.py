@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pacekeeper.operators import geo_lists, geo_similarity
+from pacekeeper.operators import geo_audience, geo_lists, geo_similarity
 from pacekeeper.plans import geo
 from pacekeeper.sources.runs import RuleRun
 from tests.support import sorted_tuples, table, tuples, warehouse
@@ -83,6 +83,23 @@ def test_the_export_gives_each_list_its_rule_or_its_message_once(spark, folder):
         run.rule_text(1)
 
 
+def test_members_with_many_addresses_count_once_in_every_list_that_selects_them(spark):
+    codes = ["AB", "CD", "EF", "00001", "00002", "00003", "00004"]
+    sets = [set(chosen) for size in range(8) for chosen in combinations(codes, size)]
+    homes = [*sets, *sets[::3]]
+    rows = [
+        {"member_id": key, "city_state_zip": f"Town, {code}"}
+        for key, own in enumerate(homes)
+        for code in own or [""]
+    ]
+    inputs = lists_of(spark, map(",".join, sets[1:])), table(spark, "audience", rows)
+    reach = geo_audience.list_reach(*inputs).select("list_id", "members")
+    load = geo_audience.targeting_load(*inputs).select("member_id", "lists")
+    for result, these, those in (reach, sets[1:], homes), (load, homes, sets):
+        expected = [sum(bool(own & other) for other in those) for own in these]
+        assert sorted_tuples(result) == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_no_similar_pair_is_missed_among_all_subsets(spark, threshold):
     codes = ["AB", "CD", "00001", "00002", "00003", "00004", "00005"]
