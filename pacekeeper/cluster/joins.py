@@ -37,10 +37,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_lot", lot).repartitionById(width, "_lot").drop("_lot")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size. For a stored table it is the size of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """True if Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def lookup(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacekeeper.cluster.joins import lookup
 from pacekeeper.functions.campaigns import MANUFACTURER_LABEL
 from pacekeeper.functions.dates import to_month_key
 
@@ -12,14 +13,30 @@ def campaign_names(rows: DataFrame) -> DataFrame:
     return rows.select("campaign").dropna().distinct()
 
 
-def named_in(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows whose campaign occurs in ``table``, for rows that are few per campaign."""
-    return rows.join(campaign_names(table), "campaign", "left_semi")
+def rows_per_campaign(rows: DataFrame) -> DataFrame:
+    """The ``count`` of each campaign's rows, by which a join tells the heavy campaigns."""
+    return rows.groupBy("campaign").count()
 
 
-def not_named_in(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows whose campaign doesn't occur in ``table``, for rows that are few per campaign."""
-    return rows.join(campaign_names(table), "campaign", "left_anti")
+def named_in(rows: DataFrame, table: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
+    """The rows whose campaign occurs in ``table``.
+
+    Unless the rows are few per campaign, give rough ``key_counts`` to have the heavy ones spread.
+    """
+    return _matched(rows, campaign_names(table), "left_semi", key_counts)
+
+
+def not_named_in(
+    rows: DataFrame, table: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``named_in`` leaves out."""
+    return _matched(rows, campaign_names(table), "left_anti", key_counts)
+
+
+def _matched(rows: DataFrame, names: DataFrame, how: str, counts: DataFrame | None) -> DataFrame:
+    if counts is None:
+        return rows.join(names, "campaign", how)
+    return lookup(rows, names, "campaign", how, key_counts=counts)
 
 
 def one_per_campaign(entries: DataFrame, table: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pacekeeper.cluster.joins import fan_out, lookup
 from pacekeeper.functions.dates import Period, calendar_day, is_calendar_day, month_key
 from pacekeeper.functions.numbers import report_percent
-from pacekeeper.operators.campaigns import campaign_names
+from pacekeeper.operators.campaigns import campaign_names, rows_per_campaign
 
 
 def hits_in(hits: DataFrame, period: Period) -> DataFrame:
@@ -105,8 +105,10 @@ def contract_terms(
     """
     contracts = forecasts.select("campaign", "contracted_total").distinct()
     targets = forecasts.select("campaign", "monthly_target").distinct()
-    counted = contracts if counts is None else contracts.join(counts, "campaign", how)
-    terms = fan_out(counted, targets, "campaign", key_counts=contracts.groupBy("campaign").count())
+    counted, sizes = contracts, rows_per_campaign(contracts)
+    if counts is not None:
+        counted = lookup(contracts, counts, "campaign", how, key_counts=sizes)
+    terms = fan_out(counted, targets, "campaign", key_counts=sizes)
     return terms.select(*contracts.columns, "monthly_target", *counted.columns[2:])
 
 

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from pacekeeper.cluster.joins import lookup
 from pacekeeper.functions.campaigns import is_campaign_level, subscription_flag
 from pacekeeper.functions.numbers import report_percent, round_half_away
-from pacekeeper.operators.campaigns import analyst_groups, not_named_in, one_per_campaign
+from pacekeeper.operators.campaigns import (
+    analyst_groups,
+    not_named_in,
+    one_per_campaign,
+    rows_per_campaign,
+)
 
 # As a category argument this word, in any case, stands for the analyst group of that code.
 REPORT_GROUP = "cm"
@@ -36,7 +41,9 @@ def as_forecasts(monitor_output: DataFrame) -> DataFrame:
     )
 
 
-def apply_custom_targets(forecasts: DataFrame, custom_targets: DataFrame) -> DataFrame:
+def apply_custom_targets(
+    forecasts: DataFrame, custom_targets: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
     """Where an analyst has set a target, use it and restate the projection against it."""
     overrides = one_per_campaign(custom_targets, "custom_targets")
     restated = F.when(F.col("custom_target").isNull(), F.col("projected_pct")).otherwise(
@@ -44,22 +51,23 @@ def apply_custom_targets(forecasts: DataFrame, custom_targets: DataFrame) -> Dat
     )
     target = F.coalesce("custom_target", "monthly_target")
     return (
-        forecasts.join(overrides, "campaign", "left")
+        lookup(forecasts, overrides, "campaign", "left", key_counts=key_counts)
         .withColumns({"monthly_target": target, "projected_pct": restated})
         .select(*forecasts.columns)
     )
 
 
 def reportable_forecasts(
-    monitor_output: DataFrame, custom_targets: DataFrame, excluded_campaigns: DataFrame
+    forecasts: DataFrame, custom_targets: DataFrame, excluded_campaigns: DataFrame
 ) -> DataFrame:
-    """Distinct campaign-level forecasts with the analysts' exclusions and targets applied.
+    """The distinct forecasts with the analysts' exclusions and targets applied.
 
     Repeats are merged before targets are replaced, so rows that differed only in their standard
     target stay apart.
     """
-    forecasts = as_forecasts(campaign_level(monitor_output)).distinct()
-    return apply_custom_targets(not_named_in(forecasts, excluded_campaigns), custom_targets)
+    sizes = rows_per_campaign(forecasts)
+    included = not_named_in(forecasts.distinct(), excluded_campaigns, sizes)
+    return apply_custom_targets(included, custom_targets, sizes)
 
 
 def for_monitor(forecasts: DataFrame, monitor_name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import fan_out, lookup
@@ -27,17 +27,26 @@ def with_note(
 
 def by_campaign(forecasts: DataFrame) -> DataFrame:
     """Order forecasts by campaign, then monitor."""
-    return forecasts.orderBy("campaign", "monitor_name")
+    return _ordered(forecasts, "campaign", "monitor_name")
 
 
 def by_completion(totals: DataFrame) -> DataFrame:
     """Order totals from the most complete contract down, unknown completion last."""
-    return totals.orderBy(F.desc_nulls_last("contract_pct"), "campaign")
+    return _ordered(totals, F.desc_nulls_last("contract_pct"), "campaign")
 
 
 def by_category(guide: DataFrame) -> DataFrame:
     """Order the guide by category, unknown ones last, then campaign and manufacturer."""
-    return guide.orderBy(F.asc_nulls_last("category"), "campaign", "manufacturer")
+    return _ordered(guide, F.asc_nulls_last("category"), "campaign", "manufacturer")
+
+
+def _ordered(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort without sending all tied rows, of which one campaign can have very many, to one task.
+
+    A hash of the row settles ties in the same way in every run, and its partition parts equal rows.
+    """
+    ties = {"_lot": F.xxhash64(*rows.columns), "_origin": F.spark_partition_id()}
+    return rows.withColumns(ties).orderBy(*order, *ties).drop(*ties)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pacekeeper.cluster.scratch import output_folder
 from pacekeeper.functions.campaigns import SEVEN_DAY_MONITOR, TEN_HOUR_MONITOR
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
 from pacekeeper.operators import monitoring, reports
-from pacekeeper.operators.campaigns import named_in
+from pacekeeper.operators.campaigns import named_in, rows_per_campaign
 from pacekeeper.plans import defaults
 from pacekeeper.plans.defaults import REPORT_DATE
 from pacekeeper.report import PacingReport, publish_report
@@ -19,19 +19,25 @@ def monitoring_table(spark: SparkSession, source: Source, category: str | None =
     """Every monitor's forecasts for delivering campaigns, with custom targets and exclusions."""
     tables = Warehouse.at(spark, source)
     forecasts = PacingReport.forecasts_of(tables, category)
-    return reports.by_campaign(named_in(forecasts, tables.campaign_hits))
+    sizes = rows_per_campaign(tables.monitor_output)
+    return reports.by_campaign(named_in(forecasts, tables.campaign_hits, sizes))
 
 
 def projection_10_hour(
     spark: SparkSession, source: Source, category: str | None = None
 ) -> DataFrame:
     """The forecasts of the monitor that follows the last ten business hours."""
-    return monitoring.for_monitor(monitoring_table(spark, source, category), TEN_HOUR_MONITOR)
+    return _projection(Warehouse.at(spark, source), TEN_HOUR_MONITOR, category)
 
 
 def projection_7_day(spark: SparkSession, source: Source, category: str | None = None) -> DataFrame:
     """The forecasts of the monitor that follows the last seven days."""
-    return monitoring.for_monitor(monitoring_table(spark, source, category), SEVEN_DAY_MONITOR)
+    return _projection(Warehouse.at(spark, source), SEVEN_DAY_MONITOR, category)
+
+
+def _projection(tables: Warehouse, monitor_name: str, category: str | None) -> DataFrame:
+    rows = monitoring.for_monitor(tables.monitor_output, monitor_name)
+    return monitoring_table(tables.spark, tables.with_tables(monitor_output=rows), category)
 
 
 def campaign_totals(

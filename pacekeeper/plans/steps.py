@@ -50,13 +50,15 @@ def distinct_rows(spark: SparkSession, source: Source) -> DataFrame:
 def campaigns_with_hits(spark: SparkSession, source: Source) -> DataFrame:
     """The forecasts of campaigns that have ever had a hit."""
     tables = Warehouse.at(spark, source)
-    return campaigns.named_in(monitor_projection(spark, tables), tables.campaign_hits)
+    rows = monitor_projection(spark, tables)
+    return campaigns.named_in(rows, tables.campaign_hits, campaigns.rows_per_campaign(rows))
 
 
 def exclude_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """The forecasts of campaigns that analysts have not excluded."""
     tables = Warehouse.at(spark, source)
-    return campaigns.not_named_in(monitor_projection(spark, tables), tables.excluded_campaigns)
+    rows, excluded = monitor_projection(spark, tables), tables.excluded_campaigns
+    return campaigns.not_named_in(rows, excluded, campaigns.rows_per_campaign(rows))
 
 
 def target_override(spark: SparkSession, source: Source) -> DataFrame:

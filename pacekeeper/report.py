@@ -7,14 +7,17 @@ from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.joins import fits_broadcast
 from pacekeeper.cluster.resources import side_by_side
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.campaigns import SEVEN_DAY_MONITOR, TEN_HOUR_MONITOR
 from pacekeeper.functions.dates import Period
 from pacekeeper.functions.pacing import STANDARD_POLICY, PacingPolicy
 from pacekeeper.operators import delivery, monitoring, reports
+from pacekeeper.operators.campaigns import named_in, rows_per_campaign
 from pacekeeper.operators.proposals import propose_throttles, with_progress
 from pacekeeper.sources.report_queries import ReportQueries
 from pacekeeper.sources.runs import ReportRun
@@ -49,17 +52,23 @@ class PacingReport:
         """The report for the whole calendar month of ``report_date``."""
         tables.check(*COMMON_INPUTS)
         counts = delivery.session_counts(tables.campaign_hits, Period.month_of(report_date))
-        return cls(tables, cls.forecasts_of(tables, category), counts, policy)
+        forecasts = cls.forecasts_of(tables, category)
+        # Every join that can't broadcast the forecasts reads them again to find heavy campaigns.
+        if not fits_broadcast(tables.monitor_output):
+            forecasts = materialized(forecasts)
+        return cls(tables, forecasts, counts, policy)
 
     @staticmethod
     def forecasts_of(tables: Warehouse, category: str | None = None) -> DataFrame:
         """The forecasts to report: all, those of one category, or for 'cm' those of that group."""
-        forecasts = monitoring.reportable_forecasts(
-            tables.monitor_output, tables.custom_targets, tables.excluded_campaigns
-        )
+        forecasts = monitoring.as_forecasts(monitoring.campaign_level(tables.monitor_output))
         if monitoring.names_report_group(category):
-            return monitoring.in_group(forecasts, tables.category_groups, category)
-        return monitoring.in_category(forecasts, category)
+            chosen = monitoring.in_group(forecasts, tables.category_groups, category)
+        else:
+            chosen = monitoring.in_category(forecasts, category)
+        return monitoring.reportable_forecasts(
+            chosen, tables.custom_targets, tables.excluded_campaigns
+        )
 
     def frozen(self) -> PacingReport:
         """The same report on saved forecasts and counts, so its tables agree and share the work."""
@@ -69,8 +78,8 @@ class PacingReport:
 
     def projection(self, monitor_name: str) -> DataFrame:
         """One monitor's forecasts for the campaigns that have delivered."""
-        delivering = self.forecasts.join(self.counts, "campaign", "left_semi")
-        return monitoring.for_monitor(delivering, monitor_name)
+        forecasts = monitoring.for_monitor(self.forecasts, monitor_name)
+        return named_in(forecasts, self.counts, rows_per_campaign(forecasts))
 
     def campaign_totals(self) -> DataFrame:
         """Progress against contracts and monthly targets."""
@@ -89,7 +98,9 @@ class PacingReport:
         """The proposals with whom to tell, the manufacturer, and with the analyst's own note."""
         self.tables.check(*GUIDE_INPUTS)
         noted = reports.with_note(self.proposals(), self.tables.campaign_notes, self._sizes)
-        shown = noted.select(sorted(reports.QUICK_GUIDE.headers.keys() & noted.columns))
+        # Rows that differ only in what isn't shown should still be dealt to different tasks.
+        lot = F.xxhash64(*noted.columns).alias("lot")
+        shown = noted.select(*sorted(reports.QUICK_GUIDE.headers.keys() & noted.columns), lot)
         labelled = reports.with_manufacturer(shown, self.tables.campaign_labels, self._sizes)
         return reports.QUICK_GUIDE.select(labelled)
 
@@ -133,15 +144,14 @@ def publish_report(
         category = monitoring.REPORT_GROUP
 
     def build() -> dict[str, DataFrame]:
+        month = Period.month_of(run_time.date())
         if queries:
-            inputs = queries.beside(tables)
-            counts = queries.session_counts(tables.spark, Period.month_of(run_time.date()))
-            forecasts = PacingReport.forecasts_of(inputs, category)
-            report = PacingReport(inputs, forecasts, counts, policy)
+            inputs, counts = queries.beside(tables), queries.session_counts(tables.spark, month)
         else:
             tables.check(*COMMON_INPUTS, *GUIDE_INPUTS)
-            report = PacingReport.of(tables, run_time.date(), category, policy)
-        return report.frozen().by_title()
+            inputs, counts = tables, delivery.session_counts(tables.campaign_hits, month)
+        forecasts = PacingReport.forecasts_of(inputs, category)
+        return PacingReport(inputs, forecasts, counts, policy).frozen().by_title()
 
     settings = {"category": category or None, **asdict(policy)}
     return ReportRun(output, run_time).publish(build, settings, with_csv)

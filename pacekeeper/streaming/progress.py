@@ -95,7 +95,7 @@ class LiveQuickGuide(_CountingJob):
     ) -> None:
         super().__init__(folder, month, GroupUpsertTable(folder / "guide", _GUIDE, ["campaign"]))
         self._tables = tables
-        self._forecasts = PacingReport.forecasts_of(tables)
+        self._forecasts = materialized(PacingReport.forecasts_of(tables))
         self._policy = policy
 
     def _result_rows(self, counts: DataFrame) -> DataFrame:

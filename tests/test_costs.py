@@ -6,12 +6,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from pacekeeper.cluster import joins
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.dates import Period
 from pacekeeper.operators.geo_cells import Cells, pairs_to_try, with_code_counts
 from pacekeeper.operators.similar_audiences import candidate_pairs
-from pacekeeper.plans import audiences, reports, throttles
-from pacekeeper.report import PacingReport
+from pacekeeper.plans import audiences, geo, reports, throttles
 from pacekeeper.stores.session_ledger import SessionLedger
 from pacekeeper.streaming.control_exposure import ControlExposure
 from pacekeeper.streaming.inputs import arriving
@@ -53,7 +53,7 @@ def test_one_campaigns_many_readings_are_spread(spark, threshold, terms, forecas
         campaign_notes=[{"campaign": "A", "note": "watch"}],
         maxed_out=[{"campaign": "A"}],
     )
-    guide = PacingReport.of(tables, date(2024, 2, 1)).quick_guide()
+    guide = reports.quick_guide(session, tables, date(2024, 2, 1))
     rows = terms**2 * forecasts * max(makers, 1)
     with metered(spark) as work:
         written = materialized(guide).groupBy("_metadata.file_name").count()
@@ -61,6 +61,46 @@ def test_one_campaigns_many_readings_are_spread(spark, threshold, terms, forecas
     assert sum(sizes) == rows and max(*sizes, work.most_in_a_task) < 0.3 * rows
 
 
+@pytest.mark.parametrize(
+    "job, varying",
+    [
+        (reports.monitoring_table, "delivered_engagements"),
+        (reports.campaign_totals, "total_engagements"),
+        (reports.quick_guide, "delivered_engagements"),
+    ],
+)
+def test_one_campaigns_forecasts_are_spread_from_scan_to_sort(spark, monkeypatch, job, varying):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tables = warehouse(
+        session,
+        campaign_hits=[hit("A", 1, 20240201)],
+        custom_targets=[{"campaign": "A", "custom_target": 5}],
+        excluded_campaigns=[{"campaign": "B"}],
+    )
+    fixed = {name: F.lit(value) for name, value in forecast("A").items()}
+    many = session.range(0, 20_000, numPartitions=8).toDF(varying).withColumns(fixed)
+    forecasts = materialized(tables.monitor_output.unionByName(many, allowMissingColumns=True))
+    with metered(spark) as work:
+        result = materialized(job(session, tables.with_tables(monitor_output=forecasts)))
+    assert result.count() == 20_000 and work.most_in_a_task < 8000
+
+
+def test_large_forecasts_are_worked_out_once_for_all_joins_of_the_guide(spark, sample):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    files = reports.quick_guide(session, sample).inputFiles()
+    assert not any("monitor_output.parquet" in file for file in files)
+
+
+def test_counting_members_reads_the_audience_once(spark, sample):
+    with metered(spark) as work:
+        geo.geo_list_reach(spark, sample).toArrow()
+    assert len(work.scans_of("audience.parquet")) == 1
+
+
 def test_the_ledger_asks_the_files_for_later_loads_only(spark, sample_tables, folder):
     ledger, hits = SessionLedger(folder), sample_tables.campaign_hits
     ledger.apply(table(spark, "campaign_hits", [hit("A", 1, None, loaded_ts=datetime(2024, 4, 9))]))
@@ -89,6 +129,17 @@ def test_members_who_moved_add_few_cells_to_a_list(spark):
     assert Cells.of(audience).counted_by(codes, "list_id").count() < 1100
 
 
+def test_a_list_of_one_state_meets_none_of_the_moves_between_states(spark):
+    def state(number):
+        return f"char(65 + pmod({number}, 20)) || 'X'"
+
+    audience = spark.range(4000).selectExpr(
+        "id div 2 as member_id", f"'Town, ' || {state('hash(id)')} as city_state_zip"
+    )
+    codes = spark.range(100).selectExpr("id as list_id", f"{state('id')} as code")
+    assert Cells.of(audience).counted_by(codes, "list_id").count() == 100
+
+
 def test_the_pairs_of_codes_tried_grow_in_step_with_lists_and_movers(spark):
     def tried(scale):
         codes = spark.range(1000 * scale).selectExpr("id div 5 list_id", "string(id % 300) code")
