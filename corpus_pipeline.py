@@ -63,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, handing them on through the shared folder."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = jobs.read_documents(spark, sf_dir)
     *cleaning, last = (stage for _, stage in STAGES)
     for stage in cleaning:
         docs = stored(stage(spark, docs, sf_dir))

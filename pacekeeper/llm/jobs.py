@@ -18,6 +18,7 @@ from pacekeeper.llm.prefix_trie import PrefixTrie
 from pacekeeper.llm.repeats import find_repeats
 from pacekeeper.llm.resampling import resample
 from pacekeeper.llm.simhash import near_duplicates
+from pacekeeper.llm.storage import for_all_cores
 from pacekeeper.llm.word_cache import TOKEN
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -33,6 +34,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents, for work that costs far more than reading them."""
+    return for_all_cores(read_table(spark, folder, "documents"))
+
+
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     """A file in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -45,7 +51,7 @@ def is_held_out() -> Column:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id among its near duplicates."""
-    groups = near_duplicates(read_table(spark, folder, "documents"))
+    groups = near_duplicates(read_documents(spark, folder))
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
@@ -77,7 +83,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, from a network that never saw the held-out labels."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_documents(spark, folder)
     labels = read_table(spark, folder, "labels").where(~is_held_out())
     score = quality.quality_score(quality.fit_quality(documents, labels), "text")
     scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
@@ -87,7 +93,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     both = bpe.round_trip(bpe.read_ranks(tokenizer_path(RANKS_FILE, tokenizer_dir)), "text")
-    coded = read_table(spark, folder, "documents").select("doc_id", both.alias("coded"))
+    coded = read_documents(spark, folder).select("doc_id", both.alias("coded"))
     return coded.select(
         "doc_id",
         (F.octet_length("coded.ids") / TOKEN.itemsize).cast("long").alias("n_tokens"),
@@ -103,14 +109,14 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in a training sequence, and a checksum of it."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_documents(spark, folder)
     pieces = token_pieces(documents, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def exact_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats an earlier one byte for byte, and a digest of the rest."""
-    return find_repeats(read_table(spark, folder, "documents")).select(
+    return find_repeats(read_documents(spark, folder)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -132,7 +138,7 @@ def trie_report(trie: PrefixTrie) -> DataFrame:
 
 def importance_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document looks like the benchmark, and its rank if it is drawn for that."""
-    documents, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    documents, target = read_documents(spark, folder), read_table(spark, folder, "benchmark")
     return resample(documents, target).drop("row_key")
 
 

@@ -7,10 +7,15 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.joins import estimated_bytes
 from pacekeeper.cluster.scratch import materialized, shared_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+# What Parquet writers usually put into a row group, and the least text that is worth a task.
+ROW_GROUP_BYTES = 128 << 20
+MIN_TASK_BYTES = 1 << 20
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,6 +34,19 @@ def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def for_all_cores(table: DataFrame) -> DataFrame:
+    """The same rows, stored anew in smaller files if most cores would otherwise get none of them.
+
+    Spark can't split a row group, and one of those is minutes of work for a task that reads its
+    texts in Python. A table with enough files or bytes is neither shuffled nor copied.
+    """
+    size = estimated_bytes(table)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if size // ROW_GROUP_BYTES >= tasks // 2 or len(table.inputFiles()) >= tasks // 2:
+        return table
+    return stored(table.repartition(tasks))
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Store]:
     """Lend a form of ``stored`` whose tables are discarded at the end of the block."""
