@@ -124,6 +124,7 @@ class Work:
     plans: list[str] = field(default_factory=list)
     shuffled_rows: int = 0
     most_in_a_task: int = 0
+    shuffled_bytes: int = 0
 
     def scans_of(self, file: str) -> list[str]:
         """The descriptions of the scans of a file."""
@@ -158,6 +159,7 @@ def metered(spark: SparkSession) -> Iterator[Work]:
                 written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 read = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 work.shuffled_rows += written
+                work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 work.most_in_a_task = max(work.most_in_a_task, written, read)
 
 
