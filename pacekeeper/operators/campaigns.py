@@ -23,7 +23,9 @@ def named_in(rows: DataFrame, table: DataFrame, key_counts: DataFrame | None = N
 
     Unless the rows are few per campaign, give rough ``key_counts`` to have the heavy ones spread.
     """
-    return _matched(rows, campaign_names(table), "left_semi", key_counts)
+    # Spark would move a semi-join below any aggregation, and shuffle its input by campaign alone.
+    how = "inner" if key_counts is None else "left_semi"
+    return _matched(rows, campaign_names(table), how, key_counts)
 
 
 def not_named_in(

@@ -3,7 +3,43 @@
 import pytest
 
 from pacekeeper.cluster import joins
-from tests.support import tuples
+from pacekeeper.cluster.scratch import materialized
+from pacekeeper.plans import delivery
+from tests.support import forecast, metered, tuples, warehouse
+
+HITS = 40_000
+
+
+@pytest.fixture
+def session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def tables_with_log(session, **columns):
+    """A made-up log of twenty campaigns, whose columns are SQL over the number of the hit."""
+    columns = {
+        "campaign": "string(id % 20)",
+        "session_key": "id",
+        "datekey": "int(20240201 + id % 9)",
+        "member_id": "id div 3",
+        "stream_name": "'intake'",
+        "hit_ts": "timestamp_ntz '2024-02-01' + make_dt_interval(0, 0, 0, id)",
+        "loaded_ts": "timestamp_ntz '2024-02-10'",
+    } | columns
+    hits = session.range(0, HITS, numPartitions=16)
+    hits = hits.selectExpr(*(f"{value} as {name}" for name, value in columns.items()))
+    monitored = [forecast(str(n), condition_category=str(n % 4)) for n in range(20)]
+    tables = warehouse(session, monitor_output=monitored)
+    return tables.with_tables(campaign_hits=materialized(hits))
+
+
+def work_of(job, tables):
+    """A job's rows, and what Spark did for them."""
+    with metered(tables.spark) as work:
+        rows = tuples(job(tables.spark, tables))
+    return rows, work
 
 
 @pytest.mark.parametrize("words, most", [(1, 10_001), (1 << 20, 1100)])
@@ -14,3 +50,9 @@ def test_a_sieve_passes_every_key_and_the_rest_is_what_remains(spark, monkeypatc
     passed, rest = (tuples(joins.sifted(rows, keys, side)) for side in (True, False))
     assert set(tuples(keys)) <= set(passed) and len(passed) <= most
     assert len(passed) + len(rest) == len({*passed, *rest}) == 10_001
+
+
+def test_the_session_counts_of_one_large_campaign_are_shared_by_all_tasks(session):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, work = work_of(delivery.campaign_session_counts, tables_with_log(session, campaign="'0'"))
+    assert rows == [("0", HITS, HITS)] and work.most_in_a_task < HITS / 4
