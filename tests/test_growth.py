@@ -4,7 +4,7 @@ import pytest
 
 from pacekeeper.cluster import joins
 from pacekeeper.cluster.scratch import materialized
-from pacekeeper.plans import delivery
+from pacekeeper.plans import delivery, steps
 from tests.support import forecast, metered, tuples, warehouse
 
 HITS = 40_000
@@ -56,3 +56,10 @@ def test_the_session_counts_of_one_large_campaign_are_shared_by_all_tasks(sessio
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows, work = work_of(delivery.campaign_session_counts, tables_with_log(session, campaign="'0'"))
     assert rows == [("0", HITS, HITS)] and work.most_in_a_task < HITS / 4
+
+
+@pytest.mark.parametrize("job", [steps.lifetime_sessions, steps.monthly_sessions])
+def test_a_single_count_of_one_large_campaign_is_shared_by_all_tasks(session, job):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, work = work_of(job, tables_with_log(session, campaign="'0'"))
+    assert rows == [("0", HITS)] and work.most_in_a_task < HITS / 4
