@@ -1,82 +1,100 @@
 """Delivery per therapeutic category in windows that advance every hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacekeeper.cluster.folders import Folder
-from pacekeeper.cluster.joins import lookup
+from pacekeeper.cluster.joins import fits_broadcast, lookup
+from pacekeeper.cluster.tasks import small_tasks
 from pacekeeper.functions.dates import HOUR, hour_slot_start, time_slot
 from pacekeeper.functions.numbers import add_known
-from pacekeeper.sources.tables import UpsertTable
-from pacekeeper.streaming.job import StreamJob, first_seen
+from pacekeeper.sources.tables import CompactingTable, UpsertTable
+from pacekeeper.streaming.job import StreamJob
 
 _SCHEMA = "category string, window_start timestamp_ntz, hit_rows bigint, sessions bigint"
+_SEEN = "category string, session_key bigint, hour bigint"
+_SESSION = ["session_key", "category"]
+
+# As many windows as a positive long has bits for, with one to spare.
+_BLOCK = 62
 
 
 class CategoryWindows(StreamJob):
     """Hits and exact distinct sessions per category and window of ``hours`` hours.
 
-    Windows are numbered by their first hour and taken in blocks of ``hours`` windows. The state has
-    one entry per session and block, which says in which of the block's windows the session is
-    already counted. A hit thus touches two entries at most, not one for each of its windows.
+    Hits may be late by any time, so all are remembered, in a narrow table of which a batch shuffles
+    only the hours in its reach. Windows are numbered by their first hour and taken in blocks. The
+    windows of a block that hold a session are the bits of one number, so a hit rarely makes more
+    than one row, not one for each of its windows.
     """
 
     def __init__(self, folder: Folder, categories: DataFrame, hours: int) -> None:
-        super().__init__(folder, hours=hours)
+        super().__init__(folder, hours=hours, sessions_in="seen")
         self._categories = categories
         self._hours = hours
+        self._seen = CompactingTable(folder / "seen", _SEEN, "hour")
         self._windows = UpsertTable(folder / "windows", _SCHEMA, ["category", "window_start"])
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        timed = stream.select("campaign", "session_key", time_slot("hit_ts", HOUR).alias("last"))
+        timed = stream.select("campaign", "session_key", time_slot("hit_ts", HOUR).alias("hour"))
+        hits = timed.dropna(subset=["campaign", "hour"])
+        return [self._to_table(hits, self._seen, self._categorized, self._update_windows)]
+
+    def read(self) -> DataFrame:
+        return self._windows.read()
+
+    def _categorized(self, hits: DataFrame) -> DataFrame:
+        return lookup(hits, self._categories, "campaign").drop("campaign")
+
+    def _update_windows(self, load: str) -> None:
+        arrived, hour = self._seen.read_load(load), F.col("hour")
         hits = (
-            lookup(timed.dropna(subset="last"), self._categories, "campaign")
-            .withColumn("first", F.col("last") - (self._hours - 1))
-            .drop("campaign")
+            arrived.groupBy("category", "hour")
+            .agg(F.count("*").alias("hit_rows"))
+            .withColumn("window", F.explode(F.sequence(hour - (self._hours - 1), hour)))
         )
+        sessions = self._new_sessions(arrived, self._in_reach(load))
+        sums = {"hit_rows": add_known, "sessions": add_known}
         gains = (
-            hits.drop("session_key")
-            .withColumn("is_hit", F.lit(True))
-            .unionByName(self._new_sessions(hits).withColumn("is_hit", F.lit(False)))
+            hits.unionByName(sessions, allowMissingColumns=True)
+            .groupBy("category", hour_slot_start(F.col("window")).alias("window_start"))
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums))
         )
-        return [self._to_table(gains, self._windows, self._add_up)]
+        with small_tasks(arrived):
+            self._windows.write(load, self._windows.merged_with(gains, sums))
 
-    def read(self) -> DataFrame:
-        return self._windows.read()
+    def _in_reach(self, load: str) -> DataFrame:
+        """The earlier hits that may share both a session and a window with one of the load."""
+        arrived, earlier = self._seen.read_load(load), self._seen.read_before(load)
+        hours, reach = arrived.agg(F.collect_set("hour")).first()[0], self._hours - 1
+        near = sorted({hour + shift for hour in hours for shift in range(-reach, reach + 1)})
+        earlier = earlier.where(f"hour IN ({', '.join(map(str, near)) or 'NULL'})")
+        if fits_broadcast(arrived):
+            return earlier.join(F.broadcast(arrived.select(*_SESSION)), _SESSION, "left_semi")
+        return earlier
 
-    def _new_sessions(self, hits: DataFrame) -> DataFrame:
-        """One row for each window, as both ``first`` and ``last``, that a session newly enters."""
-        blocks = (F.col(end) - F.pmod(end, F.lit(self._hours)) for end in ("first", "last"))
-        enters = {
-            f"enters_{place}": F.expr(f"block + {place} between first and last")
-            for place in range(self._hours)
-        }
-        entered = first_seen(
-            hits.where(F.col("session_key").isNotNull()).withColumn(
-                "block", F.explode(F.array_distinct(F.array(*blocks)))
-            ),
-            ["category", "session_key", "block"],
-            **enters,
-        )
-        flags = F.posexplode(F.array(*enters)).alias("place", "is_new")
-        window = F.col("block") + F.col("place")
+    def _new_sessions(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Numbers of ``sessions`` that enter a category's ``window`` for the first time."""
+        first, last, block = F.col("hour") - (self._hours - 1), F.col("hour"), F.col("block")
+        ends = (end - F.pmod(end, F.lit(_BLOCK)) for end in (first, last))
+        low, high = F.greatest(first - block, F.lit(0)), F.least(last + 1 - block, F.lit(_BLOCK))
+        holding = _bit(high) - _bit(low)
+        counted = F.bit_or(F.when(F.col("is_earlier"), holding).otherwise(0))
         return (
-            entered.select("category", "block", flags)
-            .where("is_new")
-            .select("category", window.alias("first"), window.alias("last"))
+            earlier.withColumn("is_earlier", F.lit(True))
+            .unionByName(arrived, allowMissingColumns=True)
+            .dropna(subset="session_key")
+            .withColumn("block", F.explode(F.sequence(*ends, F.lit(_BLOCK))))
+            .groupBy(*_SESSION, "block")
+            .agg((F.bit_or(holding) - counted).alias("entered"))
+            .groupBy("category", "block", "entered")
+            .agg(F.count("*").alias("sessions"))
+            .withColumn("window", F.explode(F.sequence(block, block + (_BLOCK - 1))))
+            .where(F.col("entered").bitwiseAND(_bit(F.col("window") - block)) != 0)
+            .select("category", "window", "sessions")
         )
 
-    def _add_up(self, gains: DataFrame) -> DataFrame:
-        is_hit, count = F.col("is_hit"), F.col("count")
-        per_window = (
-            gains.groupBy("category", "first", "last", "is_hit")
-            .count()
-            .withColumn("window", F.explode(F.sequence("first", "last")))
-            .groupBy("category", hour_slot_start(F.col("window")).alias("window_start"))
-            .agg(
-                F.sum(F.when(is_hit, count).otherwise(0)).alias("hit_rows"),
-                F.sum(F.when(~is_hit, count).otherwise(0)).alias("sessions"),
-            )
-        )
-        return self._windows.merged_with(per_window, {"hit_rows": add_known, "sessions": add_known})
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pacekeeper.cluster import joins
+from pacekeeper.cluster import joins, tasks
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.plans import delivery, steps
 from tests.support import forecast, metered, tuples, warehouse
@@ -63,3 +63,13 @@ def test_a_single_count_of_one_large_campaign_is_shared_by_all_tasks(session, jo
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows, work = work_of(job, tables_with_log(session, campaign="'0'"))
     assert rows == [("0", HITS)] and work.most_in_a_task < HITS / 4
+
+
+def test_small_tasks_keep_smaller_settings_and_leave_the_session_as_it_was(session):
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    before = session.conf.getAll
+    with pytest.raises(KeyError), tasks.small_tasks(session.range(1 << 30)):
+        assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+        assert len(session.conf.getAll.items() - before.items()) == 2
+        raise KeyError
+    assert session.conf.getAll == before

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pacekeeper.functions.dates import Period
 from pacekeeper.plans import streams, streams_sql
 from pacekeeper.sources.schemas import TABLES, SchemaMismatch
+from pacekeeper.streaming.category_windows import CategoryWindows
 from pacekeeper.streaming.control_exposure import ControlExposure
 from pacekeeper.streaming.feeds import BillableSessions, GeoRuleFeed, LatestForecasts
 from pacekeeper.streaming.inputs import arriving
@@ -193,3 +194,16 @@ def test_a_replayed_table_may_gain_files_or_be_rewritten(spark, awkward, folder,
     answers = replay(lists.where("pmod(list_id, 3) = 1"), 1, "append")
     assert answers.count() == lists.where("pmod(list_id, 3) < 2").count()
     assert_same_rows(replay(lists, 4, "overwrite"), sql(awkward, streams_sql.STREAM_GEO_RULES))
+
+
+@pytest.mark.parametrize("length", [1, 10, 130])
+def test_a_session_enters_each_window_once_without_a_state_store(spark, folder, deliver, length):
+    categories = frame(spark, "campaign string, category string", [("A", "C")])
+    job, hours = CategoryWindows(folder, categories, length), []
+    for batch in [0, 61, 200], [5, 61, 62, 124, -500_000]:
+        windows = deliver(job, *(hit("A", 1, None, hit_ts=minute(60 * hour)) for hour in batch))
+        hours += batch
+    starts = [hour - back for hour in hours for back in range(length)]
+    expected = [("C", minute(60 * start), starts.count(start), 1) for start in sorted(set(starts))]
+    assert sorted_tuples(windows) == expected
+    assert not (folder / "_progress/main/state").exists()
