@@ -12,6 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacekeeper.cluster.folders import Folder
 from pacekeeper.cluster.resources import shuffle_width
 from pacekeeper.cluster.scratch import materialized
 
@@ -156,6 +157,18 @@ def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | Non
     return materialized(few), materialized(many)
 
 
+def split_heavy(rows: DataFrame, key: str, folder: Folder | None = None) -> list[DataFrame]:
+    """The rows of the keys that one task may take whole, and then those of the rest, if any.
+
+    The list of the heavy keys is stored, in ``folder`` if one is given.
+    """
+    counts = rows.groupBy(key).count()
+    heavy = materialized(counts.where(F.col("count") > ROWS_PER_SLICE), folder)
+    if heavy.isEmpty():
+        return [rows]
+    return [lookup(rows, heavy, key, how, key_counts=heavy) for how in ("left_anti", "left_semi")]
+
+
 def suffixed(rows: DataFrame, suffix: str, keep: str | None = None) -> DataFrame:
     """One side of a self-join: every column but ``keep`` is renamed to ``<name>_<suffix>``."""
     return rows.toDF(*(name if name == keep else f"{name}_{suffix}" for name in rows.columns))

@@ -1,15 +1,20 @@
 """Each member's visits by inactivity, as a check on the portal's own session keys.
 
 Time is cut into slots as long as the pause that ends a visit. A member's hits in one slot always
-belong to one visit, so visits are found among slots, of which even a kiosk has few per day.
+belong to one visit, so the visits of a very busy member, such as a kiosk, are found among slots and
+counted by all tasks. Any other member's take a single shuffle.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.joins import fits_broadcast, split_heavy
 from pacekeeper.cluster.scratch import materialized
+from pacekeeper.cluster.tasks import small_tasks
 from pacekeeper.functions.dates import DAY, MINUTE, epoch_micros, floor_div, time_slot
 from pacekeeper.sources.tables import CompactingTable, UpsertTable
 from pacekeeper.streaming.job import StreamJob
@@ -67,7 +72,7 @@ class MemberVisits(StreamJob):
     def _reopened(self, arrived: DataFrame) -> DataFrame:
         """The stored visits that hold or adjoin any of the slots."""
         earliest = arrived.agg(F.min("slot")).first()[0] or 0
-        members = arrived.select("member_id").distinct()
+        members = arrived.select("member_id").distinct() if fits_broadcast(arrived) else None
         visits = _standing(self._visits.read(F.col("last_slot") >= earliest - 1, among=members))
         nearby = F.explode(F.sequence(F.col("first_slot") - 1, F.col("last_slot") + 1))
         return (
@@ -77,23 +82,47 @@ class MemberVisits(StreamJob):
             .distinct()
         )
 
-    def _activity_in(self, slots: DataFrame) -> DataFrame:
+    def _activity_before(self, load: str, slots: DataFrame) -> DataFrame:
         shelves = slots.agg(F.collect_set(self._shelf())).first()[0]
         on_shelves = f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})"
-        return self._activity.read().where(on_shelves).join(slots, _SLOT, "left_semi")
+        return self._activity.read_before(load).where(on_shelves).join(slots, _SLOT, "left_semi")
 
     def _rebuild_visits(self, load: str) -> None:
-        arrived = self._activity.read_load(load).select(*_SLOT).distinct()
-        with self.folder.draft() as scratch:
-            reopened = materialized(self._reopened(arrived), scratch / "reopened")
-            each_slot = F.explode(F.sequence("first_slot", "former_last_slot"))
-            held = reopened.select("member_id", each_slot)
-            activity = self._activity_in(materialized(arrived.union(held), scratch / "slots"))
-            continued = materialized(self._continued_slots(activity), scratch / "continued")
-            # A reopened visit that was absorbed by another one leaves a row without a start.
-            rows = _count_visits(activity, continued).join(reopened, _KEY, "full")
-            rows = rows.withColumn("last_slot", F.coalesce("last_slot", "former_last_slot"))
-            self._visits.write(load, rows.drop("former_last_slot"))
+        """A reopened visit that is absorbed by another one leaves a row without a start."""
+        arrived = self._activity.read_load(load)
+        with self.folder.draft() as scratch, small_tasks(arrived):
+            slots = arrived.select(*_SLOT).distinct()
+            reopened = materialized(self._reopened(slots), scratch / "reopened")
+            activity = arrived
+            if not reopened.isEmpty():
+                each_slot = F.explode(F.sequence("first_slot", "former_last_slot")).alias("slot")
+                earlier = self._activity_before(load, reopened.select("member_id", each_slot))
+                activity = arrived.unionByName(materialized(earlier, scratch / "earlier"))
+            stubs = reopened.withColumnRenamed("former_last_slot", "slot")
+            rows = activity.drop("shelf").unionByName(stubs, allowMissingColumns=True)
+            usual, *busy = split_heavy(rows, "member_id", scratch / "busy")
+            visits = self._usual_visits(usual)
+            if busy:
+                visits = visits.unionByName(self._busy_visits(*busy, scratch / "continued"))
+            self._visits.write(load, visits)
+
+    def _usual_visits(self, rows: DataFrame) -> DataFrame:
+        """The visits of members with few rows. Only the stubs come with a ``first_slot``."""
+        in_order = Window.partitionBy("member_id").orderBy("first_ts")
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        pause = epoch_micros("first_ts") - F.max(epoch_micros("last_ts")).over(before)
+        opens_none = F.col("first_ts").isNull() | (pause <= self._pause)
+        placed = rows.withColumn("opening", F.when(opens_none, None).otherwise(F.col("slot")))
+        first_slot = F.coalesce("first_slot", F.max("opening").over(in_order))
+        return _count_visits(placed.withColumn("first_slot", first_slot), _count_few)
+
+    def _busy_visits(self, rows: DataFrame, scratch: Folder) -> DataFrame:
+        """The same for members with any number of rows."""
+        activity, stubs = rows.dropna(subset="first_ts"), rows.dropna(subset="first_slot")
+        continued = materialized(self._continued_slots(activity), scratch)
+        placed = activity.drop("first_slot").join(continued, _SLOT, "left")
+        placed = placed.withColumn("first_slot", F.coalesce("first_slot", "slot"))
+        return _count_visits(placed.unionByName(stubs), F.count_distinct)
 
     def _continued_slots(self, activity: DataFrame) -> DataFrame:
         """The slots that carry on a visit, each with the ``first_slot`` of that visit."""
@@ -111,20 +140,21 @@ class MemberVisits(StreamJob):
         )
 
 
-def _count_visits(activity: DataFrame, continued_slots: DataFrame) -> DataFrame:
-    return (
-        activity.join(continued_slots, _SLOT, "left")
-        .groupBy("member_id", F.coalesce("first_slot", "slot").alias("first_slot"))
-        .agg(
-            F.max("slot").alias("last_slot"),
-            F.min("first_ts").alias("visit_start"),
-            F.max("last_ts").alias("visit_end"),
-            F.sum("hit_rows").alias("hit_rows"),
-            F.count_distinct("session_key").alias("sessions"),
-            F.count_distinct("campaign").alias("campaigns"),
-        )
+def _count_visits(rows: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
+    return rows.groupBy(*_KEY).agg(
+        F.max("slot").alias("last_slot"),
+        F.min("first_ts").alias("visit_start"),
+        F.max("last_ts").alias("visit_end"),
+        F.sum("hit_rows").alias("hit_rows"),
+        count_distinct("session_key").alias("sessions"),
+        count_distinct("campaign").alias("campaigns"),
     )
 
 
+def _count_few(name: str) -> Column:
+    """Counts distinct values without the further shuffles that two ``count_distinct`` take."""
+    return F.size(F.collect_set(name)).cast("bigint")
+
+
 def _standing(visits: DataFrame) -> DataFrame:
     return visits.where(F.col("visit_start").isNotNull())

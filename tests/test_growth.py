@@ -4,8 +4,8 @@ import pytest
 
 from pacekeeper.cluster import joins, tasks
 from pacekeeper.cluster.scratch import materialized
-from pacekeeper.plans import delivery, steps
-from tests.support import forecast, metered, tuples, warehouse
+from pacekeeper.plans import delivery, steps, streams, streams_sql
+from tests.support import assert_same_rows, forecast, metered, sql, tuples, warehouse
 
 HITS = 40_000
 
@@ -73,3 +73,15 @@ def test_small_tasks_keep_smaller_settings_and_leave_the_session_as_it_was(sessi
         assert len(session.conf.getAll.items() - before.items()) == 2
         raise KeyError
     assert session.conf.getAll == before
+
+
+def test_visits_take_few_shuffles_of_the_log(session):
+    rows, work = work_of(streams.stream_member_visits, tables_with_log(session))
+    assert len(rows) == HITS // 3 + 1 and work.shuffled_rows < 4 * HITS
+
+
+@pytest.mark.parametrize("few", [0, 4])
+def test_busy_members_get_the_same_visits(spark, awkward, monkeypatch, few):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", few)
+    visits = streams.stream_member_visits(spark, awkward, batches=3)
+    assert_same_rows(visits, sql(awkward, streams_sql.STREAM_MEMBER_VISITS))
