@@ -7,7 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.scratch import output_folder
+from pacekeeper.cluster.scratch import materialized, output_folder
+from pacekeeper.cluster.tasks import small_tasks
 from pacekeeper.functions.dates import Period
 from pacekeeper.operators import campaigns, delivery, estimates
 from pacekeeper.operators.similar_audiences import similar_audiences
@@ -23,7 +24,8 @@ def approx_campaign_sessions(
     """Estimated lifetime and monthly sessions of every monitored campaign, for dashboards."""
     tables = Warehouse.at(spark, source)
     estimated = estimates.estimated_sessions(tables.campaign_hits, Period.month_of(report_date))
-    return campaigns.named_in(estimated, tables.monitor_output)
+    with small_tasks(tables.campaign_hits):
+        return materialized(campaigns.named_in(estimated, tables.monitor_output))
 
 
 def approx_manufacturer_reach(

@@ -4,7 +4,7 @@ import pytest
 
 from pacekeeper.cluster import joins, tasks
 from pacekeeper.cluster.scratch import materialized
-from pacekeeper.plans import delivery, steps, streams, streams_sql
+from pacekeeper.plans import delivery, estimates, steps, streams, streams_sql
 from tests.support import assert_same_rows, forecast, metered, sql, tuples, warehouse
 
 HITS = 40_000
@@ -17,6 +17,16 @@ def session(spark):
     return session
 
 
+@pytest.fixture
+def small_tasks_session(session, monkeypatch):
+    """A session that by itself would give half the log to a task, with tasks sized to the test."""
+    monkeypatch.setattr(tasks, "TASK_BYTES", 64 << 10)
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
 def tables_with_log(session, **columns):
     """A made-up log of twenty campaigns, whose columns are SQL over the number of the hit."""
     columns = {
@@ -85,3 +95,9 @@ def test_busy_members_get_the_same_visits(spark, awkward, monkeypatch, few):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", few)
     visits = streams.stream_member_visits(spark, awkward, batches=3)
     assert_same_rows(visits, sql(awkward, streams_sql.STREAM_MEMBER_VISITS))
+
+
+def test_sketches_of_many_campaigns_are_made_in_small_tasks(small_tasks_session):
+    tables = tables_with_log(small_tasks_session, campaign="string(id)")
+    rows, work = work_of(estimates.approx_campaign_sessions, tables)
+    assert len(rows) == 20 and work.most_in_a_task < HITS / 4
