@@ -4,6 +4,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacekeeper.cluster.scratch import materialized
+from pacekeeper.cluster.tasks import small_tasks
 from pacekeeper.functions.dates import Period
 from pacekeeper.operators import campaigns, delivery, flights, message_streams, portfolio, trends
 from pacekeeper.operators.projections import BASELINE_WEEKS
@@ -38,7 +40,9 @@ def contract_completion_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 def rolling_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each campaign's exact sessions over the trailing day, week and five weeks."""
-    return trends.rolling_sessions(Warehouse.at(spark, source).campaign_hits, spans=(1, 7, 35))
+    hits = Warehouse.at(spark, source).campaign_hits
+    with small_tasks(hits):
+        return materialized(trends.rolling_sessions(hits, spans=(1, 7, 35)))
 
 
 def delivery_gaps(
@@ -73,7 +77,8 @@ def category_month_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Delivery by therapeutic category and month, with totals that count no session twice."""
     tables = Warehouse.at(spark, source)
     categories = campaigns.campaign_categories(tables.monitor_output)
-    return portfolio.category_month_rollup(tables.campaign_hits, categories)
+    with small_tasks(tables.campaign_hits):
+        return materialized(portfolio.category_month_rollup(tables.campaign_hits, categories))
 
 
 def manufacturer_scorecard(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.scratch import materialized, output_folder
+from pacekeeper.cluster.tasks import small_tasks
 from pacekeeper.functions.dates import Period
 from pacekeeper.operators import campaigns, changes, delivery, hindsight, repairs, trends
 from pacekeeper.plans.defaults import REPORT_DATE
@@ -104,7 +105,8 @@ def monthly_delivery_backfill(
 
     schema = trends.monthly_delivery(hits).schema.toDDL()
     stored = PeriodTable(output_folder(spark, output, "monthly-delivery"), schema, "month_key")
-    stored.refresh(states, counts, rebuild)
+    with small_tasks(hits):
+        stored.refresh(states, counts, rebuild)
     return stored.read()
 
 

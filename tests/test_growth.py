@@ -101,3 +101,8 @@ def test_sketches_of_many_campaigns_are_made_in_small_tasks(small_tasks_session)
     tables = tables_with_log(small_tasks_session, campaign="string(id)")
     rows, work = work_of(estimates.approx_campaign_sessions, tables)
     assert len(rows) == 20 and work.most_in_a_task < HITS / 4
+
+
+def test_rolling_sessions_are_counted_in_small_tasks(small_tasks_session):
+    _, work = work_of(delivery.rolling_sessions, tables_with_log(small_tasks_session))
+    assert work.most_in_a_task < HITS / 4
