@@ -5,6 +5,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacekeeper.cluster.scratch import materialized
+from pacekeeper.cluster.tasks import small_tasks
 from pacekeeper.functions.dates import Period
 from pacekeeper.models import dayparts
 from pacekeeper.models.audience_expansion import suggest_members
@@ -21,7 +23,8 @@ def reach_and_frequency(spark: SparkSession, source: Source) -> DataFrame:
 def delivery_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """Each campaign's delivery by the state in its members' addresses."""
     tables = Warehouse.at(spark, source)
-    return reach.delivery_by_state(tables.campaign_hits, tables.audience)
+    with small_tasks(tables.campaign_hits):
+        return materialized(reach.delivery_by_state(tables.campaign_hits, tables.audience))
 
 
 def survey_control_contamination(spark: SparkSession, source: Source) -> DataFrame:

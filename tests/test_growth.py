@@ -4,7 +4,7 @@ import pytest
 
 from pacekeeper.cluster import joins, tasks
 from pacekeeper.cluster.scratch import materialized
-from pacekeeper.plans import delivery, estimates, steps, streams, streams_sql
+from pacekeeper.plans import audiences, delivery, estimates, steps, streams, streams_sql
 from tests.support import assert_same_rows, forecast, metered, sql, tuples, warehouse
 
 HITS = 40_000
@@ -106,3 +106,8 @@ def test_sketches_of_many_campaigns_are_made_in_small_tasks(small_tasks_session)
 def test_rolling_sessions_are_counted_in_small_tasks(small_tasks_session):
     _, work = work_of(delivery.rolling_sessions, tables_with_log(small_tasks_session))
     assert work.most_in_a_task < HITS / 4
+
+
+def test_delivery_by_state_is_counted_in_small_tasks(small_tasks_session):
+    _, work = work_of(audiences.delivery_by_state, tables_with_log(small_tasks_session))
+    assert work.most_in_a_task < HITS / 2
