@@ -5,11 +5,14 @@ Subtracting a campaign's own entries gives exactly the model learned from all ot
 every campaign is judged without its own answer and nothing is fitted twice.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacekeeper.cluster.joins import lookup
+from pacekeeper.cluster.joins import lookup, split_heavy
 from pacekeeper.cluster.scratch import materialized
+from pacekeeper.cluster.tasks import small_tasks
 from pacekeeper.operators.reach import campaign_members
 
 # Every member or label starts out as if seen with this many campaigns of the usual mix.
@@ -19,34 +22,61 @@ SMOOTHING = 5
 def suggest_categories(monitor_output: DataFrame, hits: DataFrame, labels: DataFrame) -> DataFrame:
     """Every monitored campaign's ``known_category``, if its rows agree, and a suggested one."""
     campaigns = materialized(_known_categories(monitor_output))
-    category_sizes = materialized(_count_by_category(campaigns).toDF("category", "size"))
-    labelled = category_sizes.agg(F.sum("size")).first()[0]
-
-    traits = materialized(lookup(_traits(hits, labels), campaigns, "campaign"))
-    trait_counts = lookup(_count_by_category(traits, "trait"), category_sizes, "category")
-    evidence = lookup(traits, materialized(trait_counts), "trait").withColumn(
-        "count", _without_own("count")
-    )
+    sizes = _count_by_category(campaigns).toDF("category", "size")
+    categories = materialized(sizes.withColumn("number", F.monotonically_increasing_id()))
+    labelled = categories.agg(F.sum("size")).first()[0]
     # Without evidence the commonest category wins. Leaving a campaign out can only demote the
     # first to second, so two fallbacks suffice.
-    commonest = category_sizes.orderBy(F.desc("size"), "category").limit(2)
-    fallbacks = campaigns.withColumn(
-        "fallbacks", commonest.agg(F.collect_list(F.struct("category", "size"))).scalar()
-    ).select(*campaigns.columns, F.inline("fallbacks"), F.lit(0).alias("count"))
+    commonest = [row.number for row in categories.orderBy(F.desc("size"), "category").take(2)]
+    fallback = {"numbers": commonest, "counts": [0] * len(commonest)}
+    fallback = {name: F.lit(values).cast("array<bigint>") for name, values in fallback.items()}
+
+    with small_tasks(hits):
+        # Each campaign also has one row without a trait, which stands for its fallbacks.
+        traits = lookup(_traits(hits, labels), campaigns, "campaign")
+        traits = materialized(traits.unionByName(campaigns, allowMissingColumns=True))
+        model = materialized(_model(traits.dropna(subset="trait"), categories))
+
+        def evidence(rows: DataFrame) -> DataFrame:
+            fallbacks = rows.where(F.col("trait").isNull()).withColumns(fallback)
+            found = lookup(rows.dropna(subset="trait"), model, "trait")
+            return found.unionByName(fallbacks).drop("trait")
+
+        # A campaign's evidence is many times as large once it is unpacked, so it is gathered
+        # first. That of the few very large campaigns is added up wherever it lies.
+        usual, *large = map(evidence, split_heavy(traits, "campaign"))
+        parts = usual.repartition("campaign"), *large
+        best = reduce(DataFrame.union, (_best(part, categories, labelled) for part in parts))
+        return campaigns.join(materialized(best), "campaign", "left")
+
+
+def _model(traits: DataFrame, categories: DataFrame) -> DataFrame:
+    """For each trait, the ``numbers`` of the categories that have it, and their ``counts``."""
+    return (
+        lookup(_count_by_category(traits, "trait"), categories, "category")
+        .groupBy("trait")
+        .agg(F.sort_array(F.collect_list(F.struct("number", "count"))).alias("seen"))
+        .select("trait", F.col("seen.number").alias("numbers"), F.col("seen.count").alias("counts"))
+    )
 
+
+def _best(evidence: DataFrame, categories: DataFrame, labelled: int | None) -> DataFrame:
+    """Each campaign's ``suggested_category``. A count of 0 in its evidence marks a fallback."""
+    entries = F.inline(F.arrays_zip("numbers", "counts")).alias("number", "count")
     others = F.lit(labelled) - F.col("known_category").isNotNull().cast("int")
     weight = F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
-    scores = (
-        evidence.where(F.col("count") > 0)
-        .drop("trait")
-        .unionByName(fallbacks)
+    best = F.min_by("category", F.struct(-F.col("score"), "category")).alias("suggested_category")
+    return (
+        lookup(evidence.select("campaign", "known_category", entries), categories, "number")
+        .where((F.col("count") == 0) | (_without_own("count") > 0))
+        .withColumn("count", F.greatest(_without_own("count"), F.lit(0)))
         .withColumn("prior", F.try_divide(_without_own("size"), others))
         .where(F.col("prior") > 0)
         .groupBy("campaign", "category")
         .agg((F.sum(_millionths(weight)) + _millionths(F.log(F.max("prior")))).alias("score"))
+        .groupBy("campaign")
+        .agg(best)
     )
-    best = F.min_by("category", F.struct(-F.col("score"), "category")).alias("suggested_category")
-    return campaigns.join(scores.groupBy("campaign").agg(best), "campaign", "left")
 
 
 def _known_categories(monitor_output: DataFrame) -> DataFrame:

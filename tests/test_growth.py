@@ -4,7 +4,7 @@ import pytest
 
 from pacekeeper.cluster import joins, tasks
 from pacekeeper.cluster.scratch import materialized
-from pacekeeper.plans import audiences, delivery, estimates, steps, streams, streams_sql
+from pacekeeper.plans import audiences, audits, delivery, estimates, steps, streams, streams_sql
 from tests.support import assert_same_rows, forecast, metered, sql, tuples, warehouse
 
 HITS = 40_000
@@ -111,3 +111,14 @@ def test_rolling_sessions_are_counted_in_small_tasks(small_tasks_session):
 def test_delivery_by_state_is_counted_in_small_tasks(small_tasks_session):
     _, work = work_of(audiences.delivery_by_state, tables_with_log(small_tasks_session))
     assert work.most_in_a_task < HITS / 2
+
+
+def test_evidence_is_not_shuffled_once_for_each_category(spark, monkeypatch):
+    monitored = [forecast(str(n), condition_category=str(n % 200)) for n in range(4000)]
+    hits = tables_with_log(spark, campaign="string(id div 10)", member_id="pmod(hash(id), 100L)")
+    tables = warehouse(spark, monitor_output=monitored)
+    tables = tables.with_tables(campaign_hits=hits.campaign_hits)
+    rows, work = work_of(audits.category_suggestions, tables)
+    assert len(rows) == 4000 and work.shuffled_rows < 6 * HITS
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+    assert sorted(tuples(audits.category_suggestions(spark, tables))) == sorted(rows)
