@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacekeeper.cluster.folders import Folder
-from pacekeeper.cluster.joins import fan_out, lookup
+from pacekeeper.cluster.joins import fan_out, fits_broadcast, lookup, sifted
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.campaigns import base_campaign, control_campaign, has_control_suffix
 from pacekeeper.functions.dates import DAY, WEEK, epoch_micros, floor_div
@@ -25,7 +25,7 @@ class ControlExposure(StreamJob):
     Either hit may arrive first, and any campaign may yet get a control group, so every hit has to
     be remembered. A join of the stream with itself would hold the whole log in the executors'
     state. It is kept as a narrow table instead, of which a batch reads only the time in its reach
-    and shuffles only its own members' hits of its own campaigns.
+    and shuffles little besides the hits of control groups and their members' exposures.
     """
 
     def __init__(self, folder: Folder, days: int) -> None:
@@ -50,13 +50,17 @@ class ControlExposure(StreamJob):
             return
         earlier = self._seen.read_before(load)
         with self.folder.draft() as scratch:
-            touched = arrived.select(*_KEY).union(_controls(arrived).select(*_KEY)).distinct()
+            touched = arrived.select(*_KEY).union(_controls(arrived).select(*_KEY))
             in_reach = _controls(earlier.where(at.between(first, last + self._reach)))
-            known = lookup(in_reach, touched, _KEY, "left_semi", no_larger_than=arrived)
+            if not fits_broadcast(arrived):
+                touched = sifted(touched, in_reach.select(*_KEY))
+            known = lookup(in_reach, touched.distinct(), _KEY, "left_semi", no_larger_than=arrived)
             controls = materialized(_marked(_controls(arrived), known), scratch / "controls")
 
             watched = controls.select(*_KEY).distinct()
             sides = arrived, earlier.where(at.between(first - self._reach, last))
+            if not fits_broadcast(watched):
+                sides = [sifted(side, controls.select(*_KEY)) for side in sides]
             exposures = _marked(*(lookup(side, watched, _KEY, "left_semi") for side in sides))
             exposures = materialized(exposures, scratch / "exposures")
             pairs = self._pair_up(controls.where(is_new), exposures).union(

@@ -122,3 +122,9 @@ def test_evidence_is_not_shuffled_once_for_each_category(spark, monkeypatch):
     assert len(rows) == 4000 and work.shuffled_rows < 6 * HITS
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
     assert sorted(tuples(audits.category_suggestions(spark, tables))) == sorted(rows)
+
+
+def test_hits_of_members_outside_any_control_group_are_not_shuffled(session):
+    tables = tables_with_log(session, campaign="if(id % 300 = 2, 'A Survey Control', 'A')")
+    rows, work = work_of(streams.stream_control_exposure, tables)
+    assert len(rows) == 2 * len(range(2, HITS, 300)) and work.shuffled_rows < HITS / 4
