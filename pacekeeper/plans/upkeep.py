@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacekeeper.cluster.joins import estimated_bytes
 from pacekeeper.cluster.scratch import materialized, output_folder
 from pacekeeper.cluster.tasks import small_tasks
 from pacekeeper.functions.dates import Period
@@ -123,7 +124,7 @@ def proposal_history_backfill(
     """
     tables, folder = Warehouse.at(spark, source), output_folder(spark, output, "proposal-history")
     inputs = tables.monitor_history, tables.campaign_hits, tables.campaign_changes
-    with folder.draft() as scratch:
+    with folder.draft() as scratch, small_tasks(max(inputs, key=estimated_bytes)):
         rows = materialized(hindsight.past_proposals(*inputs), scratch / "proposals")
         stored = PeriodTable(folder, rows.schema.toDDL(), "run_date")
         stored.refresh(fingerprints(rows, F.col("run_date")), lambda days: rows, rebuild_days)

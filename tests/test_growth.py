@@ -4,7 +4,16 @@ import pytest
 
 from pacekeeper.cluster import joins, tasks
 from pacekeeper.cluster.scratch import materialized
-from pacekeeper.plans import audiences, audits, delivery, estimates, steps, streams, streams_sql
+from pacekeeper.plans import (
+    audiences,
+    audits,
+    delivery,
+    estimates,
+    steps,
+    streams,
+    streams_sql,
+    upkeep,
+)
 from tests.support import assert_same_rows, forecast, metered, sql, tuples, warehouse
 
 HITS = 40_000
@@ -128,3 +137,8 @@ def test_hits_of_members_outside_any_control_group_are_not_shuffled(session):
     tables = tables_with_log(session, campaign="if(id % 300 = 2, 'A Survey Control', 'A')")
     rows, work = work_of(streams.stream_control_exposure, tables)
     assert len(rows) == 2 * len(range(2, HITS, 300)) and work.shuffled_rows < HITS / 4
+
+
+def test_past_proposals_are_rebuilt_in_small_tasks(small_tasks_session):
+    _, work = work_of(upkeep.proposal_history_backfill, tables_with_log(small_tasks_session))
+    assert work.most_in_a_task < HITS / 4
