@@ -81,4 +81,5 @@ def audience_expansion(
     """The members whom each campaign has not reached yet but most likely will."""
     learned_from = Period(since, report_date - timedelta(days=1))
     hits = delivery.hits_in(Warehouse.at(spark, source).campaign_hits, learned_from)
-    return suggest_members(hits, suggestions, min_members)
+    with small_tasks(hits):
+        return materialized(suggest_members(hits, suggestions, min_members))

@@ -142,3 +142,11 @@ def test_hits_of_members_outside_any_control_group_are_not_shuffled(session):
 def test_past_proposals_are_rebuilt_in_small_tasks(small_tasks_session):
     _, work = work_of(upkeep.proposal_history_backfill, tables_with_log(small_tasks_session))
     assert work.most_in_a_task < HITS / 4
+
+
+def test_audiences_are_expanded_in_small_tasks(small_tasks_session, monkeypatch):
+    monkeypatch.setattr(tasks, "MAX_PARTITIONS", 16)
+    small_tasks_session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    tables = tables_with_log(small_tasks_session, campaign="string(if(id < 60, 0, id div 10))")
+    rows, work = work_of(audiences.audience_expansion, tables)
+    assert len(rows) == 10 and work.most_in_a_task < HITS / 6
