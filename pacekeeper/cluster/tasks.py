@@ -1,6 +1,6 @@
 """Tasks whose memory doesn't depend on the size of their table."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,16 @@ _FIRST_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNu
 _UNKNOWN_BYTES = 1 << 55
 
 
+def by_key(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Shuffle rows that are few per key, to as many tasks as files of ``size`` bytes call for.
+
+    Unlike ``small_tasks``, this holds whenever the rows are read.
+    """
+    width = size * PARTITIONS_PER_TASK // TASK_BYTES
+    is_large = width > rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(width, *keys) if is_large else rows.repartition(*keys)
+
+
 @contextmanager
 def small_tasks(table: DataFrame) -> Iterator[None]:
     """Give each task of the block's actions about ``TASK_BYTES`` of ``table`` and its shuffles.

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacekeeper.cluster.folders import Folder
-from pacekeeper.cluster.joins import lookup
+from pacekeeper.cluster.joins import estimated_bytes, lookup
 from pacekeeper.cluster.scratch import materialized
+from pacekeeper.cluster.tasks import by_key
 from pacekeeper.sources.growth import fingerprint
 
 COMMIT = "commit"
@@ -118,7 +119,10 @@ class UpsertTable(AppendTable):
         rows = self._scan(commits) if where is None else self._scan(commits).where(where)
         if among is not None:
             rows = lookup(rows, among, among.columns, "left_semi").select(*rows.columns)
-        return (self._newest(rows) if len(commits) > 1 else rows).drop(COMMIT)
+        if len(commits) > 1:
+            is_whole = where is None and among is None
+            rows = self._newest(self._gathered(rows) if is_whole else rows)
+        return rows.drop(COMMIT)
 
     def merged_with(
         self,
@@ -136,6 +140,10 @@ class UpsertTable(AppendTable):
         merged = (merge(name, names[name]).alias(name) for name, merge in combine.items())
         return rows.join(stored, self._keys, "left").select(*self._keys, *merged)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The whole table, ready to be merged. No scan then sorts all that it reads."""
+        return by_key(rows, self._keys, estimated_bytes(rows))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(COMMIT))
         ranked = rows.withColumn("recency", F.row_number().over(newest_first))
@@ -150,6 +158,10 @@ class UpsertTable(AppendTable):
 class GroupUpsertTable(UpsertTable):
     """An upsert table with any number of rows per key; a load replaces all of a key's rows."""
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """One key may have too many rows for a task, so they stay apart."""
+        return rows
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(*self._keys).agg(F.max(COMMIT).alias(COMMIT))
         return lookup(rows, newest, [*self._keys, COMMIT], "left_semi").select(*rows.columns)

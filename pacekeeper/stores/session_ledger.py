@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.tasks import small_tasks
 from pacekeeper.functions.dates import is_calendar_day, to_month_key, wall_clock
 from pacekeeper.functions.numbers import add_known
 from pacekeeper.operators.delivery import countable_hits
@@ -60,7 +61,7 @@ class SessionLedger:
                 self._redo_grown_months(hits.where(F.col("loaded_ts") <= wall_clock(through)))
             hits = hits.where(F.col("loaded_ts") > wall_clock(through))
         _, applied = self._progress()
-        with self._table.folder.draft() as draft:
+        with self._table.folder.draft() as draft, small_tasks(hits):
             pending = _entries(hits, _month())
             pending.write.mode("append").partitionBy("month").parquet(draft.path)
             staged = draft.spark.read.schema(pending.schema).parquet(draft.path)

@@ -150,3 +150,10 @@ def test_audiences_are_expanded_in_small_tasks(small_tasks_session, monkeypatch)
     tables = tables_with_log(small_tasks_session, campaign="string(if(id < 60, 0, id div 10))")
     rows, work = work_of(audiences.audience_expansion, tables)
     assert len(rows) == 10 and work.most_in_a_task < HITS / 6
+
+
+def test_the_ledger_is_merged_in_small_tasks(small_tasks_session):
+    loaded = "timestamp_ntz '2024-02-10' + make_ym_interval(0, int(id % 2))"
+    tables = tables_with_log(small_tasks_session, loaded_ts=loaded)
+    rows, work = work_of(upkeep.session_ledger_upsert, tables)
+    assert len(rows) == HITS and work.most_in_a_task < HITS / 4
