@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.folders import Folder
+from pacekeeper.cluster.joins import sifted
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.functions.dates import is_calendar_day
 from pacekeeper.sources.growth import surplus, unseen_rows
@@ -64,7 +65,7 @@ class HitStore:
         judged = hits.select(*_COLUMNS, fault.alias("outcome"))
         sound = judged.where(F.col("outcome").isNull()).drop("outcome")
         self.accepted.write(load, lambda: self._new_hits(sound).hint("rebalance", "datekey"))
-        repeats = surplus(sound, self.accepted.read_load(load))
+        repeats = _left_over(sound, self.accepted.read_load(load))
         repeats = repeats.withColumn("outcome", F.lit("repeat"))
         self.quarantine.write(load, judged.dropna(subset="outcome").unionByName(repeats))
         self._note_displaced()
@@ -98,6 +99,18 @@ class HitStore:
             self.displaced.write(load, rivals.join(gone, _agree(rivals, gone, _COLUMNS), "anti"))
 
 
+def _left_over(hits: DataFrame, taken: DataFrame) -> DataFrame:
+    """The ``surplus`` of hits over those ``taken`` from among them.
+
+    Most are taken, so their hashes are counted first. Whole rows are compared only where the two
+    counts of a hash differ.
+    """
+    sides = [rows.withColumn("lot", F.hash(*_COLUMNS)) for rows in (hits, taken)]
+    plus, minus = (side.select("lot", F.lit(n).alias("sign")) for side, n in zip(sides, (1, -1)))
+    uneven = plus.union(minus).groupBy("lot").agg(F.sum("sign").alias("sign")).where("sign != 0")
+    return surplus(*(sifted(side, uneven.select("lot")).drop("lot") for side in sides))
+
+
 def _on_days_of(load: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.where(F.col("datekey").isin(load.agg(F.collect_set("datekey")).first()[0]))
 

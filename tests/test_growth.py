@@ -157,3 +157,12 @@ def test_the_ledger_is_merged_in_small_tasks(small_tasks_session):
     tables = tables_with_log(small_tasks_session, loaded_ts=loaded)
     rows, work = work_of(upkeep.session_ledger_upsert, tables)
     assert len(rows) == HITS and work.most_in_a_task < HITS / 4
+
+
+def test_repeats_are_found_without_shuffling_all_hits_again(session):
+    wide = "concat_ws('', transform(sequence(1, 8), n -> sha2(string(id * 8 + n), 256)))"
+    tables = tables_with_log(session, stream_name=wide)
+    log = tables.campaign_hits.union(tables.campaign_hits.where("session_key < 100"))
+    rows, work = work_of(upkeep.hit_log_ingest, tables.with_tables(campaign_hits=log))
+    assert sorted(row[1:3] for row in rows) == [("accepted", HITS), ("repeat", 100)]
+    assert work.shuffled_bytes < 3 * 512 * HITS
