@@ -25,7 +25,7 @@ def approx_campaign_sessions(
     tables = Warehouse.at(spark, source)
     estimated = estimates.estimated_sessions(tables.campaign_hits, Period.month_of(report_date))
     with small_tasks(tables.campaign_hits):
-        return materialized(campaigns.named_in(estimated, tables.monitor_output))
+        return campaigns.named_in(materialized(estimated), tables.monitor_output)
 
 
 def approx_manufacturer_reach(
