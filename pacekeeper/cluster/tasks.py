@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from pacekeeper.cluster.joins import estimated_bytes
-from pacekeeper.cluster.resources import WIDTH_SETTING
+from pacekeeper.cluster.resources import WIDTH_SETTING, shuffle_width
 
 # In a hash table or a sort, the log takes ten times the room that it does in files, and more.
 TASK_BYTES = 16 << 20
@@ -31,7 +31,8 @@ def by_key(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     Unlike ``small_tasks``, this holds whenever the rows are read.
     """
     width = size * PARTITIONS_PER_TASK // TASK_BYTES
-    is_large = width > rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    is_large = width > min(spark.sparkContext.defaultParallelism, shuffle_width(spark))
     return rows.repartition(width, *keys) if is_large else rows.repartition(*keys)
 
 
