@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from pacekeeper.cluster.joins import estimated_bytes
 from pacekeeper.cluster.resources import WIDTH_SETTING, shuffle_width
+from pacekeeper.cluster.scratch import materialized
 
 # In a hash table or a sort, the log takes ten times the room that it does in files, and more.
 TASK_BYTES = 16 << 20
@@ -36,14 +37,31 @@ def by_key(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.repartition(width, *keys) if is_large else rows.repartition(*keys)
 
 
+def in_small_tasks(totals: DataFrame) -> DataFrame:
+    """The same rows, stored now under ``small_tasks`` if they sum up a table that calls for it.
+
+    Where the session's own tasks get no more of any table than that, nothing is run or stored.
+    """
+    spark = totals.sparkSession
+    # The estimate for a join is the product of its inputs, so only the tables themselves count.
+    leaves = totals._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
+    size = max((size for size in sizes if size < _UNKNOWN_BYTES), default=0)
+    if size <= TASK_BYTES * min(spark.sparkContext.defaultParallelism, shuffle_width(spark)):
+        return totals
+    with small_tasks(totals, size):
+        return materialized(totals)
+
+
 @contextmanager
-def small_tasks(table: DataFrame) -> Iterator[None]:
+def small_tasks(table: DataFrame, size: int | None = None) -> Iterator[None]:
     """Give each task of the block's actions about ``TASK_BYTES`` of ``table`` and its shuffles.
 
     This is for steps that keep most of their rows in memory, such as grouping hits by session. It
     changes the session's settings until the block ends, except those that ask for still less.
+    A ``size`` in bytes takes the place of Spark's estimate for the table.
     """
-    spark, size = table.sparkSession, estimated_bytes(table)
+    spark, size = table.sparkSession, size or estimated_bytes(table)
     conf, as_bytes = spark.conf, spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes
     wanted = {name: TASK_BYTES for name in _SIZE_SETTINGS if as_bytes(conf.get(name)) > TASK_BYTES}
     width = min(size * PARTITIONS_PER_TASK // TASK_BYTES, MAX_PARTITIONS)

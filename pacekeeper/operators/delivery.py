@@ -1,13 +1,15 @@
 """Count delivery in the engagement log. The unit is the distinct session, never the hit.
 
 Every count first groups by campaign and session together, which spreads even the largest
-campaign over all tasks, and only then adds up per campaign.
+campaign over all tasks, and only then adds up per campaign. A task holds all the sessions that it
+is given, so the session counts of a large log are made at once, in small tasks, and stored.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import fan_out, lookup
+from pacekeeper.cluster.tasks import in_small_tasks
 from pacekeeper.functions.dates import Period, calendar_day, is_calendar_day, month_key
 from pacekeeper.functions.numbers import report_percent
 from pacekeeper.operators.campaigns import campaign_names, rows_per_campaign
@@ -55,7 +57,8 @@ def session_periods(hits: DataFrame, period: Column, name: str) -> DataFrame:
 def count_sessions(hits: DataFrame, *by: str, name: str = "sessions") -> DataFrame:
     """Sessions per campaign and any further columns; 0 where no hit has a session key."""
     named = hits.where(F.col("campaign").isNotNull())
-    return named.groupBy("campaign", *by).agg(F.count_distinct("session_key").alias(name))
+    counts = named.groupBy("campaign", *by).agg(F.count_distinct("session_key").alias(name))
+    return in_small_tasks(counts)
 
 
 def daily_sessions(hits: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def session_counts(hits: DataFrame, month: Period, *by: str) -> DataFrame:
     The monthly count is null without a hit in the month, and 0 if those hits lack a session key.
     """
     has_key = F.col("session_key").isNotNull().cast("bigint")
-    return (
+    return in_small_tasks(
         hits.where(F.col("campaign").isNotNull())
         .groupBy("campaign", *by, "session_key")
         .agg(F.bool_or(month.holds()).alias("in_month"))

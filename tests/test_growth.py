@@ -84,6 +84,22 @@ def test_a_single_count_of_one_large_campaign_is_shared_by_all_tasks(session, jo
     assert rows == [("0", HITS)] and work.most_in_a_task < HITS / 4
 
 
+@pytest.mark.parametrize(
+    "job", [steps.lifetime_sessions, steps.monthly_sessions, delivery.campaign_session_counts]
+)
+def test_the_sessions_of_a_large_log_are_counted_in_small_tasks(small_tasks_session, job):
+    rows, work = work_of(job, tables_with_log(small_tasks_session))
+    assert sorted(row[:2] for row in rows) == sorted((str(n), HITS // 20) for n in range(20))
+    assert work.most_in_a_task < HITS / 4
+
+
+def test_counting_the_sessions_of_a_small_log_stores_nothing(session):
+    tables = tables_with_log(session)
+    with metered(session) as work:
+        steps.lifetime_sessions(session, tables)
+    assert work.plans == []
+
+
 def test_small_tasks_keep_smaller_settings_and_leave_the_session_as_it_was(session):
     session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     before = session.conf.getAll
