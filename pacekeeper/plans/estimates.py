@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacekeeper.cluster.joins import sifted
 from pacekeeper.cluster.scratch import materialized, output_folder
 from pacekeeper.cluster.tasks import small_tasks
 from pacekeeper.functions.dates import Period
@@ -25,7 +26,9 @@ def approx_campaign_sessions(
     tables = Warehouse.at(spark, source)
     estimated = estimates.estimated_sessions(tables.campaign_hits, Period.month_of(report_date))
     with small_tasks(tables.campaign_hits):
-        return campaigns.named_in(materialized(estimated), tables.monitor_output)
+        estimated = materialized(estimated)
+    likely = sifted(estimated, tables.monitor_output.select("campaign"))
+    return campaigns.named_in(likely, tables.monitor_output)
 
 
 def approx_manufacturer_reach(
