@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pacekeeper.cluster.joins import estimated_bytes
 from pacekeeper.cluster.scratch import materialized, output_folder
-from pacekeeper.cluster.tasks import small_tasks
+from pacekeeper.cluster.tasks import in_small_tasks, small_tasks
 from pacekeeper.functions.dates import Period
 from pacekeeper.operators import campaigns, changes, delivery, hindsight, repairs, trends
 from pacekeeper.plans.defaults import REPORT_DATE
@@ -61,7 +61,7 @@ def session_ledger_upsert(
     """Merge the log, one month of loads at a time, into a ledger of delivered sessions."""
     ledger = SessionLedger(output_folder(spark, output, "session-ledger"))
     ledger.apply(Warehouse.at(spark, source).campaign_hits, recount)
-    return ledger.read()
+    return in_small_tasks(ledger.read())
 
 
 def custom_targets_merge(
