@@ -2,6 +2,7 @@
 
 import pytest
 
+from pacekeeper.cluster.joins import estimated_bytes
 from pacekeeper.llm import storage
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, busiest_share
@@ -39,3 +40,11 @@ def test_neither_is_a_file_of_many_row_groups_or_of_little_text(
     monkeypatch.setattr(storage, setting, size)
     table = corpus(spark, files=1)
     assert storage.for_all_cores(table) is table
+
+
+def test_a_dense_table_is_smaller_and_leaves_later_tables_as_they_were(spark):
+    rows = documents(spark, [(key, prose(2000, key)) for key in range(200)])
+    before, dense, after = (storage.stored(rows, dense=choice) for choice in (False, True, False))
+    assert_same_rows(dense, rows)
+    assert estimated_bytes(dense) < 0.85 * estimated_bytes(before)
+    assert estimated_bytes(dense) < 0.85 * estimated_bytes(after)

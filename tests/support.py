@@ -4,6 +4,7 @@ import importlib
 import json
 import math
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -125,6 +126,7 @@ class Work:
     shuffled_rows: int = 0
     most_in_a_task: int = 0
     shuffled_bytes: int = 0
+    rows_by_step: Counter[int] = field(default_factory=Counter)
 
     def scans_of(self, file: str) -> list[str]:
         """The descriptions of the scans of a file."""
@@ -161,6 +163,9 @@ def metered(spark: SparkSession) -> Iterator[Work]:
                 work.shuffled_rows += written
                 work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 work.most_in_a_task = max(work.most_in_a_task, written, read)
+                for metric in event["Task Info"]["Accumulables"]:
+                    if metric.get("Name") == "number of output rows":
+                        work.rows_by_step[metric["ID"]] += int(metric["Update"])
 
 
 class Stopped(Exception):
