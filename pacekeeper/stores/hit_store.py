hit_log_ingest: fill the quarantine with two scans fewer

Symptom: Storing a log read seven times its rows: the log four times and the stored hits three times.
Evidence: On 6 million hits the quarantine alone read 29.7 million rows, with a scan just for faulty rows and a read-back just to count hashes.
Fix: Faulty and repeated rows now come out of one scan, and a store's first load finds its repeated hashes from the log alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1250 -> 1096 s, shuffle 6.09 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.49 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5289 -> 4282 s, shuffle 37.91 -> 37.16 GB, spill 0.13 -> 0.13 GB, read 42.16 -> 27.20 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1229 -> 1199 s, shuffle 6.00 -> 5.86 GB, spill 0.27 -> 0.27 GB, read 6.81 -> 4.40 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -57,17 +57,13 @@ class HitStore:
         A row is set aside with the ``outcome`` 'no_campaign' or 'bad_date', or else as a 'repeat'
         if the same hit was loaded earlier, in this load or a former one.
         """
-        fault = (
-            F.when(F.coalesce(F.trim("campaign"), F.lit("")) == "", "no_campaign")
-            .when(is_calendar_day(), None)
-            .otherwise("bad_date")
-        )
-        judged = hits.select(*_COLUMNS, fault.alias("outcome"))
-        sound = judged.where(F.col("outcome").isNull()).drop("outcome")
+        hits = hits.select(*_COLUMNS)
+        sound = hits.where(_fault().isNull())
         self.accepted.write(load, lambda: self._new_hits(sound).hint("rebalance", "datekey"))
-        repeats = _left_over(sound, self.accepted.read_load(load))
-        repeats = repeats.withColumn("outcome", F.lit("repeat"))
-        self.quarantine.write(load, judged.dropna(subset="outcome").unionByName(repeats))
+        is_first = load == self.accepted.loads()[0]
+        rejected = _left_over(hits, self.accepted.read_load(load), is_first)
+        outcome = F.coalesce(_fault(), F.lit("repeat"))
+        self.quarantine.write(load, rejected.withColumn("outcome", outcome))
         self._note_displaced()
 
     def summary(self) -> DataFrame:
@@ -99,16 +95,32 @@ class HitStore:
             self.displaced.write(load, rivals.join(gone, _agree(rivals, gone, _COLUMNS), "anti"))
 
 
-def _left_over(hits: DataFrame, taken: DataFrame) -> DataFrame:
-    """The ``surplus`` of hits over those ``taken`` from among them.
+def _fault() -> Column:
+    """What is wrong with a hit in itself, or null."""
+    return (
+        F.when(F.coalesce(F.trim("campaign"), F.lit("")) == "", "no_campaign")
+        .when(is_calendar_day(), None)
+        .otherwise("bad_date")
+    )
+
+
+def _left_over(hits: DataFrame, taken: DataFrame, is_first: bool) -> DataFrame:
+    """The ``surplus`` of a load's hits over those ``taken`` from among them.
 
     Most are taken, so their hashes are counted first. Whole rows are compared only where the two
-    counts of a hash differ.
+    counts of a hash differ. A store's first load takes one copy of every sound hit, so there the
+    hits alone tell which hashes those can be: the repeated ones and the faulty ones.
     """
-    sides = [rows.withColumn("lot", F.hash(*_COLUMNS)) for rows in (hits, taken)]
-    plus, minus = (side.select("lot", F.lit(n).alias("sign")) for side, n in zip(sides, (1, -1)))
-    uneven = plus.union(minus).groupBy("lot").agg(F.sum("sign").alias("sign")).where("sign != 0")
-    return surplus(*(sifted(side, uneven.select("lot")).drop("lot") for side in sides))
+    hits, taken = (rows.withColumn("lot", F.xxhash64(*_IDENTITY)) for rows in (hits, taken))
+    if is_first:
+        weight = F.when(_fault().isNull(), 1).otherwise(2)
+        weights, even = hits.select("lot", weight.alias("weight")), 1
+    else:
+        plus, minus = hits.select("lot", F.lit(1).alias("weight")), taken.select("lot", F.lit(-1))
+        weights, even = plus.union(minus), 0
+    totals = weights.groupBy("lot").agg(F.sum("weight").alias("weight"))
+    uneven = totals.where(F.col("weight") != even).select("lot")
+    return surplus(*(sifted(side, uneven).drop("lot") for side in (hits, taken)))
 
 
 def _on_days_of(load: DataFrame, stored: DataFrame) -> DataFrame:

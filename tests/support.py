@@ -120,9 +120,10 @@ def busiest_share(rows):
 
 @dataclass
 class Work:
-    """What Spark did for some queries: their plans, and the rows that passed through shuffles."""
+    """What Spark did for some queries: their plans, and the rows that it read and shuffled."""
 
     plans: list[str] = field(default_factory=list)
+    rows_read: int = 0
     shuffled_rows: int = 0
     most_in_a_task: int = 0
     shuffled_bytes: int = 0
@@ -160,6 +161,7 @@ def metered(spark: SparkSession) -> Iterator[Work]:
             elif metrics := event.get("Task Metrics"):
                 written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 read = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.shuffled_rows += written
                 work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 work.most_in_a_task = max(work.most_in_a_task, written, read)

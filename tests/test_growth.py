@@ -182,3 +182,13 @@ def test_repeats_are_found_without_shuffling_all_hits_again(session):
     rows, work = work_of(upkeep.hit_log_ingest, tables.with_tables(campaign_hits=log))
     assert sorted(row[1:3] for row in rows) == [("accepted", HITS), ("repeat", 100)]
     assert work.shuffled_bytes < 3 * 512 * HITS
+
+
+def test_a_first_load_is_read_three_times_and_what_it_stored_twice(session):
+    rows, work = work_of(upkeep.hit_log_ingest, tables_with_log(session, datekey="int(id % 99)"))
+    assert [row[1:3] for row in rows] == [("bad_date", HITS)] and work.rows_read <= 4 * HITS
+    tables = tables_with_log(session)
+    log = materialized(tables.campaign_hits.union(tables.campaign_hits.where("session_key < 100")))
+    rows, work = work_of(upkeep.hit_log_ingest, tables.with_tables(campaign_hits=log))
+    assert sorted(row[1:3] for row in rows) == [("accepted", HITS), ("repeat", 100)]
+    assert work.rows_read <= 5 * (HITS + 100)

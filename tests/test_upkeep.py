@@ -67,6 +67,26 @@ def test_a_hit_from_an_earlier_load_is_a_repeat(spark, folder):
     assert days == {"datekey=20240201", "datekey=20240202"}
 
 
+@pytest.mark.parametrize("earlier_loads", [0, 1])
+def test_null_faulty_and_repeated_hits_are_each_stored_once(spark, folder, earlier_loads):
+    store, epoch, later = HitStore(folder), datetime(1970, 1, 1), datetime(2024, 3, 1)
+    for load in range(earlier_loads):
+        store.ingest(f"empty-{load}", table(spark, "campaign_hits", []))
+    # Hashes skip nulls, so the first two hits share theirs.
+    accepted = [hit("A", 7, 20240201, member_id=0), hit("A", 7, 20240201, hit_ts=epoch)]
+    accepted += [hit("A", None, 20240201), hit("B", 1, 20240202, loaded_ts=None)]
+    rejected = {
+        "repeat": [accepted[2] | {"loaded_ts": at} for at in (later, later, None)] + [accepted[3]],
+        "no_campaign": [hit(None, None, None, loaded_ts=None)] * 2 + [hit(" ", 1, 20240201)],
+        "bad_date": [hit("A", 1, 20240230)] * 2 + [hit("A", 1, None)],
+    }
+    store.ingest("odd", table(spark, "campaign_hits", sum(rejected.values(), accepted)))
+    assert_same_rows(store.clean_hits(), table(spark, "campaign_hits", accepted))
+    for outcome, rows in rejected.items():
+        stored = store.quarantine.read().where(f"outcome = '{outcome}'").drop("outcome")
+        assert_same_rows(stored, table(spark, "campaign_hits", rows))
+
+
 def test_a_late_hit_updates_its_ledger_entry_once(spark, folder):
     ledger, later = SessionLedger(folder), datetime(2024, 2, 20)
     on_time = [hit("A", 1, 20240205), hit("A", 9, None)]
