hit_log_ingest: keep faulty rows out of the filter for repeats

Symptom: Since faulty and repeated rows share a scan, every faulty row added a key to the broadcast filter.
Evidence: On 6 million hits the filter grew from 8 to 17 MB, and the tasks that probe it from 25 to 30 MB.
Fix: All faulty rows share one key. Later loads count their rows by the short hash again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1250 -> 1096 s, shuffle 6.09 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.49 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5289 -> 4282 s, shuffle 37.91 -> 37.16 GB, spill 0.13 -> 0.13 GB, read 42.16 -> 27.20 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1229 -> 1199 s, shuffle 6.00 -> 5.86 GB, spill 0.27 -> 0.27 GB, read 6.81 -> 4.40 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -107,20 +107,19 @@ def _fault() -> Column:
 def _left_over(hits: DataFrame, taken: DataFrame, is_first: bool) -> DataFrame:
     """The ``surplus`` of a load's hits over those ``taken`` from among them.
 
-    Most are taken, so their hashes are counted first. Whole rows are compared only where the two
-    counts of a hash differ. A store's first load takes one copy of every sound hit, so there the
-    hits alone tell which hashes those can be: the repeated ones and the faulty ones.
+    Most are taken, so they are first counted in lots, by hash. Whole rows are compared only where
+    the two counts of a lot differ. All faulty hits form one lot, which keeps the sieve small. A
+    store's first load takes one copy of every sound hit, so what it took needs no counting.
     """
-    hits, taken = (rows.withColumn("lot", F.xxhash64(*_IDENTITY)) for rows in (hits, taken))
+    lot = F.xxhash64(*_IDENTITY) if is_first else F.hash(*_COLUMNS)
+    hits = hits.withColumn("lot", F.when(_fault().isNull(), lot))
+    taken = taken.withColumn("lot", lot)
     if is_first:
-        weight = F.when(_fault().isNull(), 1).otherwise(2)
-        weights, even = hits.select("lot", weight.alias("weight")), 1
+        uneven = hits.groupBy("lot").count().where("count > 1 or lot is null")
     else:
-        plus, minus = hits.select("lot", F.lit(1).alias("weight")), taken.select("lot", F.lit(-1))
-        weights, even = plus.union(minus), 0
-    totals = weights.groupBy("lot").agg(F.sum("weight").alias("weight"))
-    uneven = totals.where(F.col("weight") != even).select("lot")
-    return surplus(*(sifted(side, uneven).drop("lot") for side in (hits, taken)))
+        signed = hits.select("lot", F.lit(1).alias("sign")).union(taken.select("lot", F.lit(-1)))
+        uneven = signed.groupBy("lot").agg(F.sum("sign").alias("sign")).where("sign != 0")
+    return surplus(*(sifted(side, uneven.select("lot")).drop("lot") for side in (hits, taken)))
 
 
 def _on_days_of(load: DataFrame, stored: DataFrame) -> DataFrame:

@@ -192,3 +192,9 @@ def test_a_first_load_is_read_three_times_and_what_it_stored_twice(session):
     rows, work = work_of(upkeep.hit_log_ingest, tables.with_tables(campaign_hits=log))
     assert sorted(row[1:3] for row in rows) == [("accepted", HITS), ("repeat", 100)]
     assert work.rows_read <= 5 * (HITS + 100)
+
+
+def test_faulty_hits_do_not_fill_the_sieve_for_repeats(session):
+    rows, work = work_of(upkeep.hit_log_ingest, tables_with_log(session, campaign="' '"))
+    assert [row[1:3] for row in rows] == [("no_campaign", HITS)]
+    assert work.shuffled_rows < 3.1 * HITS
