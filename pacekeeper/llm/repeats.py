@@ -4,7 +4,8 @@ Suffixes that begin with the same ``min_bytes`` bytes have the same minimizer, s
 minimizers can be sorted apart and no match is lost between them. They travel as segments, in one
 shuffle for each pass. In a sorted array, equal beginnings are neighbours, and all but those of the
 smallest id are repeats. Crowds of identical segments are folded before the shuffle and again as
-they arrive, so a passage with any number of copies takes up little room in its shard.
+they arrive, so a passage with any number of copies takes up little room in its shard. Segments are
+cut only from the stretches that a text may share with another.
 """
 
 import math
@@ -30,7 +31,8 @@ from pacekeeper.llm.arrays import (
 )
 from pacekeeper.llm.segments import ANCHOR_BYTES, cut_segments, fold_crowds, segments_per_byte
 from pacekeeper.llm.shards import Tables, map_shards
-from pacekeeper.llm.storage import stored
+from pacekeeper.llm.storage import MIN_TASK_BYTES, scratch_space, stored
+from pacekeeper.llm.stretches import shared_stretches
 from pacekeeper.llm.suffix_sort import MAX_DEPTH, sort_suffixes
 from pacekeeper.llm.texts import PLACE_BASE, Batches, per_text, place_pair, utf8
 
@@ -57,13 +59,17 @@ _OUTCOME = "struct<kept: binary, removed: array<struct<start: int, end: int>>>"
 
 
 class _Plan(NamedTuple):
-    """How windows of ``min_bytes`` are dealt to passes, and to the shards of a pass."""
+    """How windows of ``min_bytes`` are dealt to passes, and to the shards of a pass.
+
+    It ``narrows`` the texts down first, unless they are too little to be worth two further jobs.
+    """
 
     min_bytes: int
     passes: int
     shards: int
     shard_segments: int
     crowded: np.ndarray
+    narrows: bool = False
 
 
 def find_repeats(
@@ -124,12 +130,16 @@ def _repeated_spans(
         .select("doc_id", "text_key", utf8("row.text").alias("text"))
     )
     plan = _plan(texts, min_bytes, passes, shard_segments)
-    # What gets folded depends on a text's neighbours, which a retried task must find unchanged.
-    texts = texts.sortWithinPartitions("doc_id", "text_key")
     search = partial(_search_shard, plan)
     senders = (partial(_segments_due, plan, turn) for turn in range(plan.passes))
-    found = (map_shards(texts, send, _SEGMENT, plan.shards, search, _SPANS) for send in senders)
-    return reduce(DataFrame.union, map(stored, found))
+    with scratch_space(texts.sparkSession) as store:
+        if plan.narrows:
+            rows = shared_stretches(texts, min_bytes, plan.shards, store)
+        else:
+            # Folding depends on a text's neighbours, which a retried task must find unchanged.
+            rows = texts.sortWithinPartitions("doc_id", "text_key")
+        found = (map_shards(rows, send, _SEGMENT, plan.shards, search, _SPANS) for send in senders)
+        return reduce(DataFrame.union, map(stored, found))
 
 
 def _plan(texts: DataFrame, min_bytes: int, passes: int, shard_segments: int) -> _Plan:
@@ -148,7 +158,7 @@ def _plan(texts: DataFrame, min_bytes: int, passes: int, shard_segments: int) ->
         .limit(2 * shards * passes)
     )
     keys = np.sort(crowded.toArrow()["key"].to_numpy().view(np.uint64))
-    return _Plan(min_bytes, passes, shards, shard_segments, keys)
+    return _Plan(min_bytes, passes, shards, shard_segments, keys, narrows=size > MIN_TASK_BYTES)
 
 
 def _sample_keys(min_bytes: int, chance: float, batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,8 @@ def cut_segments(
     """Tables of segments that hold every window whose key falls into one of several ``shares``.
 
     A window whose key is ``crowded`` becomes a segment of its own, keyed by all of its bytes, so
-    the many contexts of a common phrase are spread out.
+    the many contexts of a common phrase are spread out. If the texts are stretches of longer ones,
+    a column ``start`` says where each begins.
     """
     data, offsets = flat_bytes(batch["text"])
     blocks, load = [], 0
@@ -55,6 +56,26 @@ def cut_segments(
         yield _table(batch, *map(np.concatenate, zip(*blocks)), window)
 
 
+def window_runs(
+    batch: pa.RecordBatch, window: int, anchor: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The start, end and key of each run of windows with one minimizer of ``anchor`` bytes.
+
+    Places count from the batch's first byte. The runs come for a few megabytes of text at a time.
+    """
+    data, offsets = flat_bytes(batch["text"])
+    lows, at_once = range(0, len(data) - window + 1, _BLOCK), PORTION_BYTES // _BLOCK
+    for first in range(0, len(lows), at_once):
+        blocks = []
+        for low in lows[first : first + at_once]:
+            starts, counts, keys = _runs(data, offsets, low, window, anchor)
+            apart = np.ones(len(keys) + 1, bool)
+            apart[1:-1] = (keys[1:] != keys[:-1]) | (np.diff(starts) != counts[:-1])
+            ends = starts + counts + window - 1
+            blocks.append((starts[apart[:-1]], ends[apart[1:]], keys[apart[:-1]]))
+        yield tuple(map(np.concatenate, zip(*blocks)))
+
+
 def fold_crowds(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The segments that stay, and those of a crowd for which its first document stands in."""
     texts = segments["text"].combine_chunks().dictionary_encode()
@@ -65,12 +86,14 @@ def fold_crowds(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
     return segments.filter(~is_folded), segments.filter(is_folded)
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, low: int, window: int) -> tuple[np.ndarray, ...]:
+def _runs(
+    data: np.ndarray, offsets: np.ndarray, low: int, window: int, anchor: int = ANCHOR_BYTES
+) -> tuple[np.ndarray, ...]:
     """The start, number of windows and key of each segment in the block from ``low`` on."""
     eights = unaligned(data[low : low + _BLOCK + window - 1], "<u8").copy()
-    count = len(eights) - ANCHOR_BYTES + 8
-    anchors = _hashes([eights[skip : skip + count] for skip in _strides(ANCHOR_BYTES)])
-    keys = sliding_min(anchors, window - ANCHOR_BYTES + 1)
+    count = len(eights) - anchor + 8
+    anchors = _hashes([eights[skip : skip + count] for skip in _strides(anchor)])
+    keys = sliding_min(anchors, window - anchor + 1)
     opens = np.ones(len(keys), bool)
     opens[1:] = (keys[1:] != keys[:-1]) | (anchors[: len(keys) - 1] == keys[:-1])
     borders = offsets[slice(*np.searchsorted(offsets, [low, low + _BLOCK + window]))] - low
@@ -124,12 +147,15 @@ def _table(
     repeats = same_text & (np.diff(starts) == counts[:-1])
     firsts, lasts = np.flatnonzero(~np.r_[False, repeats]), np.flatnonzero(~np.r_[repeats, False])
     rows = np.searchsorted(offsets, starts[firsts], "right") - 1
+    places = starts[firsts] - offsets[rows]
+    if "start" in batch.column_names:
+        places += batch["start"].to_numpy()[rows]
     return pa.table(
         {
             "key": keys[firsts],
             "doc_id": batch["doc_id"].take(rows),
             "text_key": batch["text_key"].take(rows),
-            "start": (starts[firsts] - offsets[rows]).astype(np.int32),
+            "start": places.astype(np.int32),
             "reach": (starts[lasts] - starts[firsts]).astype(np.int32),
             "text": texts.take(firsts),
         }

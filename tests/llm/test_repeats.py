@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pacekeeper.llm import jobs, repeats, shards
+from pacekeeper.llm import jobs, repeats, shards, stretches
+from pacekeeper.llm.storage import stored
 from pacekeeper.llm.suffix_sort import BASES, sort_suffixes
 from tests.llm.support import ODD_TEXTS, documents, prose, records, with_clashing_columns
 from tests.support import metered, sorted_tuples, tuples
@@ -100,6 +101,42 @@ def test_odd_repeated_and_very_long_rows(spark):
     assert_exact(spark, [*rows, (None, short), (None, None), (2**62, short), (-(2**62), "x" * 50)])
 
 
+def test_text_that_no_other_document_has_is_not_shuffled_as_segments(spark):
+    rows = [(key, prose(400, key) + prose(20, key % 100 + 1000)) for key in range(1000)]
+    table = stored(documents(spark, rows))
+    with metered(spark) as work:
+        found = tuples(repeats.find_repeats(table).select("doc_id", "removed"))
+    assert sorted(key for key, removed in found if removed) == list(range(100, 1000))
+    assert work.shuffled_bytes < 2 * sum(len(text.encode()) for _, text in rows)
+
+
+@pytest.mark.parametrize("min_bytes", [20, 50, 111])
+def test_narrowing_loses_no_repeat_and_takes_two_shuffles(spark, monkeypatch, min_bytes):
+    monkeypatch.setattr(repeats, "MIN_TASK_BYTES", 0)
+    monkeypatch.setattr(shards, "MAX_WIDENING", 1)
+    rows, short = patchwork(300, min_bytes), prose(30, 2)
+    rows += [(key, text and text * 3) for key, text in enumerate(ODD_TEXTS * 2)]
+    rows += [(None, short), (None, None), (400, short), (400, short), (401, short * 2)]
+    with metered(spark) as work:
+        assert_exact(spark, rows, min_bytes, passes=1, shard_segments=100)
+    assert "".join(work.plans).lower().count("arguments: shufflepartitionidpassthrough") == 2 + 1
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", *["short"] * 90], [prose(40, 1), prose(40, 2)]])
+def test_narrowing_may_leave_nothing_to_search(spark, monkeypatch, texts):
+    monkeypatch.setattr(repeats, "MIN_TASK_BYTES", 0)
+    assert_exact(spark, list(enumerate(texts)), passes=1)
+
+
+def test_the_keys_of_a_line_in_every_document_load_all_shards_alike():
+    line = "this very line of over fifty bytes stands in every one of the documents here"
+    texts = [f"{prose(12, key)}\n{line}".encode() for key in range(20_000)]
+    table = pa.table({"home": np.arange(len(texts), dtype=np.int32) % 211, "text": texts})
+    sent = pa.concat_tables(stretches._keys_due(50, 32, 211, table.to_batches(1000)))
+    loads = np.bincount(sent["shard"])
+    assert loads.max() < 2 * np.median(loads)
+
+
 def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
     shared = "0123456789" * 6
     rows = [(1, f"ä{shared}é"), (2, f"<Ĥ{shared}è>"), (3, f" {shared}\n"), (4, None), (5, "")]
