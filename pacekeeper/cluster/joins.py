@@ -29,6 +29,9 @@ LOOKUP_ROWS_PER_KEY = 32
 # A sieve has at most this many words of 64 bits, however many keys it is made of.
 SIEVE_WORDS = 1 << 20
 
+# A sketch of this many common keys overlooks none that has over five in as many rows.
+SKETCH_KEYS = 10_000
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Use every task for rows that are about to multiply.
@@ -157,11 +160,22 @@ def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | Non
     return materialized(few), materialized(many)
 
 
-def split_heavy(rows: DataFrame, key: str, folder: Folder | None = None) -> list[DataFrame]:
+def most_per_key(key: str) -> Column:
+    """An upper bound on the rows of any one key, as an aggregate that a write can observe."""
+    commonest = F.get(F.call_function("approx_top_k", F.col(key), F.lit(1), F.lit(SKETCH_KEYS)), 0)
+    return F.greatest(commonest["count"], F.ceil(F.count("*") * 5 / SKETCH_KEYS))
+
+
+def split_heavy(
+    rows: DataFrame, key: str, folder: Folder | None = None, most: int | None = None
+) -> list[DataFrame]:
     """The rows of the keys that one task may take whole, and then those of the rest, if any.
 
-    The list of the heavy keys is stored, in ``folder`` if one is given.
+    The list of the heavy keys is stored, in ``folder`` if one is given. Finding them takes a pass
+    over the rows, unless the ``most`` that any key has is known to be few enough.
     """
+    if most is not None and most <= ROWS_PER_SLICE:
+        return [rows]
     counts = rows.groupBy(key).count()
     heavy = materialized(counts.where(F.col("count") > ROWS_PER_SLICE), folder)
     if heavy.isEmpty():

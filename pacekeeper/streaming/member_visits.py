@@ -7,12 +7,12 @@ counted by all tasks. Any other member's take a single shuffle.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacekeeper.cluster.folders import Folder
-from pacekeeper.cluster.joins import fits_broadcast, split_heavy
+from pacekeeper.cluster.joins import fits_broadcast, most_per_key, split_heavy
 from pacekeeper.cluster.scratch import materialized
 from pacekeeper.cluster.tasks import small_tasks
 from pacekeeper.functions.dates import DAY, MINUTE, epoch_micros, floor_div, time_slot
@@ -51,7 +51,16 @@ class MemberVisits(StreamJob):
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         hits = stream.select("member_id", "hit_ts", "session_key", "campaign")
         usable = hits.dropna(subset=["member_id", "hit_ts"])
-        return [self._to_table(usable, self._activity, self._summarize, self._rebuild_visits)]
+        observed: list[Observation] = []
+
+        def summarize(batch: DataFrame) -> DataFrame:
+            observed.append(Observation())
+            return self._summarize(batch).observe(observed[-1], *_outline())
+
+        def rebuild(load: str) -> None:
+            self._rebuild_visits(load, observed.pop().get if observed else None)
+
+        return [self._to_table(usable, self._activity, summarize, rebuild)]
 
     def read(self) -> DataFrame:
         return _standing(self._visits.read()).drop("first_slot", "last_slot")
@@ -69,9 +78,8 @@ class MemberVisits(StreamJob):
         day = floor_div(F.col("slot") * self._pause, DAY)
         return day * SHELVES_PER_DAY + F.pmod(F.xxhash64("member_id"), F.lit(SHELVES_PER_DAY))
 
-    def _reopened(self, arrived: DataFrame) -> DataFrame:
-        """The stored visits that hold or adjoin any of the slots."""
-        earliest = arrived.agg(F.min("slot")).first()[0] or 0
+    def _reopened(self, arrived: DataFrame, earliest: int) -> DataFrame:
+        """The stored visits that hold or adjoin any of the slots, which begin at ``earliest``."""
         members = arrived.select("member_id").distinct() if fits_broadcast(arrived) else None
         visits = _standing(self._visits.read(F.col("last_slot") >= earliest - 1, among=members))
         nearby = F.explode(F.sequence(F.col("first_slot") - 1, F.col("last_slot") + 1))
@@ -87,20 +95,27 @@ class MemberVisits(StreamJob):
         on_shelves = f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})"
         return self._activity.read_before(load).where(on_shelves).join(slots, _SLOT, "left_semi")
 
-    def _rebuild_visits(self, load: str) -> None:
-        """A reopened visit that is absorbed by another one leaves a row without a start."""
+    def _rebuild_visits(self, load: str, outline: dict[str, int] | None) -> None:
+        """A reopened visit that is absorbed by another one leaves a row without a start.
+
+        A load's ``outline`` is observed as it is written. One from before a stop is read for it.
+        """
         arrived = self._activity.read_load(load)
+        outline = outline or arrived.agg(*_outline()).first().asDict()
         with self.folder.draft() as scratch, small_tasks(arrived):
             slots = arrived.select(*_SLOT).distinct()
-            reopened = materialized(self._reopened(slots), scratch / "reopened")
-            activity = arrived
+            reopened = materialized(self._reopened(slots, outline["slot"]), scratch / "reopened")
+            activity, most = arrived, outline["most"]
             if not reopened.isEmpty():
                 each_slot = F.explode(F.sequence("first_slot", "former_last_slot")).alias("slot")
                 earlier = self._activity_before(load, reopened.select("member_id", each_slot))
+                earlier = earlier.observe(observed := Observation(), *_outline())
                 activity = arrived.unionByName(materialized(earlier, scratch / "earlier"))
+                # A member has no more stubs than rows of earlier activity.
+                most += 2 * observed.get["most"]
             stubs = reopened.withColumnRenamed("former_last_slot", "slot")
             rows = activity.drop("shelf").unionByName(stubs, allowMissingColumns=True)
-            usual, *busy = split_heavy(rows, "member_id", scratch / "busy")
+            usual, *busy = split_heavy(rows, "member_id", scratch / "busy", most)
             visits = self._usual_visits(usual)
             if busy:
                 visits = visits.unionByName(self._busy_visits(*busy, scratch / "continued"))
@@ -140,6 +155,12 @@ class MemberVisits(StreamJob):
         )
 
 
+def _outline() -> list[Column]:
+    """The earliest ``slot`` of some activity, and the ``most`` rows that a member has in it."""
+    earliest = F.coalesce(F.min("slot"), F.lit(0))
+    return [earliest.alias("slot"), most_per_key("member_id").alias("most")]
+
+
 def _count_visits(rows: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
     return rows.groupBy(*_KEY).agg(
         F.max("slot").alias("last_slot"),

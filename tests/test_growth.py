@@ -115,6 +115,27 @@ def test_visits_take_few_shuffles_of_the_log(session):
     assert len(rows) == HITS // 3 + 1 and work.shuffled_rows < 4 * HITS
 
 
+def test_activity_is_not_read_again_to_find_its_start_and_busy_members(session):
+    # The replay reads the log three times. The rest is for reopening, building and giving visits.
+    tables = tables_with_log(session, member_id="id")
+    rows, work = work_of(streams.stream_member_visits, tables)
+    assert len(rows) == HITS and work.rows_read <= 6 * HITS
+
+
+@pytest.mark.parametrize("copies", [0, 30, 5000])
+def test_no_key_has_more_rows_than_the_sketch_says(spark, copies):
+    rows = spark.range(200_000).selectExpr(f"if(id < {copies}, 0, id) as key")
+    most = rows.agg(joins.most_per_key("key")).first()[0]
+    assert max(copies, 1) <= most <= copies + 100
+
+
+def test_a_busy_member_is_still_shared_by_all_tasks(session, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 1000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, work = work_of(streams.stream_member_visits, tables_with_log(session, member_id="1L"))
+    assert [row[3:] for row in rows] == [(HITS, HITS, 20)] and work.most_in_a_task < HITS / 4
+
+
 @pytest.mark.parametrize("few", [0, 4])
 def test_busy_members_get_the_same_visits(spark, awkward, monkeypatch, few):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", few)

@@ -129,6 +129,16 @@ def test_a_late_hit_joins_two_visits(folder, deliver):
     assert visits(410, 560) == [early, (minute(410), minute(560), 6, 2)]
 
 
+def test_visits_take_empty_unusable_and_repeated_batches(folder, deliver):
+    job = MemberVisits(folder, pause_minutes=30)
+    unusable = [hit("A", 1, None, member_id=1), hit("A", 1, None, hit_ts=minute(0))]
+    nameless = hit(None, None, None, member_id=1, hit_ts=minute(0))
+    assert tuples(deliver(job)) == []
+    assert tuples(deliver(job, nameless, nameless)) == [(1, minute(0), minute(0), 2, 0, 0)]
+    assert tuples(deliver(job, *unusable)) == [(1, minute(0), minute(0), 2, 0, 0)]
+    assert tuples(deliver(job, nameless)) == [(1, minute(0), minute(0), 3, 0, 0)]
+
+
 def test_an_exposure_pairs_up_once_whichever_hit_comes_first(folder, deliver):
     job = ControlExposure(folder, days=1)
     control = hit("A Survey Control", 1, None, member_id=1, hit_ts=minute(1440))
